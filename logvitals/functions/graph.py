@@ -1,6 +1,6 @@
 """Graph algorithms as repeated joins over an edge table ``(source, target)``.
 
-Each iteration is written to the shared checkpoint folder, so plans stay short and a lost executor costs one step.
+Progress is written to the shared checkpoint folder, so plans stay short and a lost executor costs a few steps at most.
 """
 
 from __future__ import annotations
@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from logvitals.sources.scratch import checkpointed, staged
 
+_HUB_SALTS = 64
+_STEPS_PER_CHECKPOINT = 5
+
 
 def shortest_hops(edges: DataFrame) -> DataFrame:
     """``(source, target, hops)`` for every other node that each node reaches, searched breadth first."""
@@ -63,27 +66,38 @@ def follow_chains(links: DataFrame, scope: str) -> DataFrame:
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """``(node, score)`` for a stored graph of distinct edges with a ``weight``; scores sum to 1.
 
-    Whatever does not travel along an edge, the damping share and the scores of nodes without a way out, is
-    spread evenly over all nodes.
+    Whatever does not travel along an edge, the damping share and the scores of nodes without a way out, is spread
+    evenly. That even share is held once, by a hub with a null name, which stands for every node and so has all their
+    routes. An iteration is then one join and one sum, with no total to fetch in between.
     """
     out_weights = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"))
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    routes = edges.join(out_weights, "source").select(
-        F.col("source").alias("node"), "target", (damping * F.col("weight") / F.col("out_weight")).alias("share")
+    names = edges.select(F.explode(F.array("source", "target")).alias("source")).distinct()
+    nodes = staged(names.join(out_weights, "source", "left"))
+    node_count = max(nodes.count(), 1)
+    hub = F.lit(None).cast(edges.schema["source"].dataType)
+
+    followed = damping * F.col("weight") / F.col("out_weight")
+    leaked = F.when(F.isnull("out_weight"), 1.0).otherwise(1 - damping) / node_count
+    own_routes = edges.join(nodes, "source").select("source", "target", followed.alias("share"))
+    own_routes = own_routes.union(nodes.select("source", hub, leaked)).withColumn("salt", F.lit(0))
+    hub_routes = (
+        own_routes.groupBy("target")
+        .agg(F.sum("share").alias("share"))
+        .withColumns({"source": hub, "salt": F.pmod(F.hash("target"), _HUB_SALTS)})
     )
-    # An empty route from each node to itself keeps nodes that nobody points at in the sums.
-    routes = staged(routes.unionByName(nodes.withColumns({"target": F.col("node"), "share": F.lit(0.0)})))
-    inflows = checkpointed(nodes.withColumn("inflow", F.lit(0.0)))
-    node_count = max(inflows.count(), 1)
-    even_share = 1 / node_count
-    for _ in range(iterations):
-        inflows = checkpointed(
-            routes.join(inflows, "node")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum((F.col("inflow") + even_share) * F.col("share")).alias("inflow"))
-        )
-        even_share = (1 - (inflows.agg(F.sum("inflow")).first()[0] or 0)) / node_count
-    return inflows.select("node", (F.col("inflow") + even_share).alias("score"))
+    routes = staged(own_routes.unionByName(hub_routes))
+
+    salts = F.explode(F.sequence(F.lit(0), F.when(F.isnull("node"), _HUB_SALTS - 1).otherwise(0))).alias("node_salt")
+    leads_from_node = F.col("source").eqNullSafe(F.col("node")) & (F.col("salt") == F.col("node_salt"))
+    arrives_at, arriving = F.col("target").alias("node"), F.sum(F.col("held") * F.col("share")).alias("held")
+    holdings = edges.sparkSession.range(1).select(hub.alias("node"), F.lit(1 / node_count).alias("held"))
+    for step in range(1, iterations + 1):
+        holdings = holdings.select("*", salts).join(routes, leads_from_node).groupBy(arrives_at).agg(arriving)
+        if step % _STEPS_PER_CHECKPOINT == 0 or step == iterations:
+            holdings = checkpointed(holdings)
+    even_share = holdings.where(F.isnull("node")).agg(F.zeroifnull(F.sum("held"))).first()[0]
+    scored = nodes.select(F.col("source").alias("node")).join(holdings, "node", "left")
+    return scored.select("node", (F.zeroifnull("held") + even_share).alias("score"))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

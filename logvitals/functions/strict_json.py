@@ -6,6 +6,8 @@ value. A log pipeline has to notice such damage, so these helpers close the gaps
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,26 +29,23 @@ def evaluated_once(*columns: Column) -> Column:
     return F.inline(F.array(F.struct(*columns)))
 
 
-def with_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add the top-level fields of ``text`` as a map; null unless it is exactly one object with distinct keys.
+def with_values(rows: DataFrame, name: str, text: str, keys: tuple[str, ...]) -> DataFrame:
+    """Add an array of the values of ``keys`` in column ``text``; null unless that is one object with distinct keys.
 
-    Strings are unquoted, JSON null is null, and other values are JSON text. To see trailing junk, the text is
-    parsed as the first element of an array that ends in a seal, which only a text holding one whole value leaves
-    in second place. The seal is the text's own hash, so the text cannot supply it.
+    Strings are unquoted, an absent key or JSON null is null, and other values are JSON text.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    fields = F.get(name, 0)
-    is_one_object = (F.size(name) == 2) & (F.get(name, 1)["seal"] == seal)
-    has_distinct_keys = F.size(F.array_distinct(F.map_keys(fields))) == F.size(fields)
-    parsed = rows.withColumn(name, F.from_json(sealed, "array<map<string,string>>", _STANDARD_JSON))
-    return parsed.withColumn(name, F.when(is_one_object & has_distinct_keys, fields))
+    return rows.withColumn(name, _parse_sealed(text)).withColumn(name, _values(name, text, keys))
+
 
+def with_tagged_object(rows: DataFrame, name: str, text: str) -> DataFrame:
+    """Add a map of all fields in column ``text``; null unless that is one object with distinct keys.
 
-def with_tagged_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Like :func:`with_object`, but keys and strings start with an apostrophe, so ``"1"`` differs from ``1``."""
+    Keys and strings are tagged with a leading apostrophe, so that ``"1"`` can be told from ``1``.
+    """
     tagged = rows.withColumn("_tagged", F.regexp_replace(text, _STRING_TOKEN, "\"'$1"))
-    return with_object(tagged, name, F.col("_tagged")).select(*rows.columns, evaluated_once(F.col(name)))
+    fields = F.get(name, 0)
+    checked = F.when(_is_sealed(name, "_tagged") & _has_distinct_keys(fields), fields).alias(name)
+    return tagged.withColumn(name, _parse_sealed("_tagged")).select(*rows.columns, evaluated_once(checked))
 
 
 def tag(key: Column) -> Column:
@@ -90,3 +89,36 @@ def to_instant(value: Column) -> Column:
         value.rlike(rf"\A{_WALL_CLOCK}\z"), F.concat(value, F.lit("Z"))
     )
     return zoned.try_cast("timestamp")
+
+
+def _seal(text: str) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+@cache
+def _parse_sealed(text: str) -> Column:
+    """Parse a text as the first element of an array that ends in a seal.
+
+    Only a text that holds exactly one whole value leaves the seal in second place, so trailing junk shows. The seal
+    is the text's own hash, which the text cannot supply.
+    """
+    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), _seal(text), F.lit('"}]'))
+    return F.from_json(sealed, "array<map<string,string>>", _STANDARD_JSON)
+
+
+def _is_sealed(parsed: str, text: str) -> Column:
+    return (F.size(parsed) == 2) & (F.get(parsed, 1)["seal"] == _seal(text))
+
+
+def _has_distinct_keys(fields: Column) -> Column:
+    return F.size(F.array_distinct(F.map_keys(fields))) == F.size(fields)
+
+
+@cache
+def _values(parsed: str, text: str, keys: tuple[str, ...]) -> Column:
+    fields = F.get(parsed, 0)
+    # A logger nearly always writes just these keys in just this order, which saves checking and searching them.
+    values = F.when(F.map_keys(fields) == F.lit(list(keys)), F.map_values(fields)).when(
+        _has_distinct_keys(fields), F.array(*[fields[key] for key in keys])
+    )
+    return F.when(_is_sealed(parsed, text), values)

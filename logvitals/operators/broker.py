@@ -18,9 +18,15 @@ def decode(records: DataFrame) -> DataFrame:
     return records.withColumns({"outcome": outcome, "raw_payload": text})
 
 
-def as_deliveries(records: DataFrame) -> DataFrame:
-    """Records in the shape that Silver is built from, landed when the broker appended them."""
-    return decode(records).select("raw_payload", F.col("appended_at").alias("landed_at"))
+def as_deliveries(decoded: DataFrame) -> DataFrame:
+    """Decoded records as deliveries that landed when the broker appended them. Each partition is a channel."""
+    return decoded.select(
+        F.xxhash64("topic", "partition_id").alias("channel_id"),
+        (F.col("record_offset") + 1).cast("string").alias("offset_token"),
+        F.col("topic").alias("service_tag"),
+        "raw_payload",
+        F.col("appended_at").alias("landed_at"),
+    )
 
 
 def validate(records: DataFrame, rules: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from logvitals.functions import strict_json
 
+_LINE_KEYS = ("channel_id", "offset_token", "service_tag", "raw_payload", "landed_at")
+
 
 def stamped(deliveries: DataFrame) -> DataFrame:
     """Give the deliveries that lack a landing time the time of ingest."""
@@ -18,19 +20,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     ``is_intact`` is false for a line that is not one whole object, or whose landing time or channel is unreadable.
     """
-    fields = F.col("_fields")
-    columns = {
-        "channel_id": fields["channel_id"].try_cast("bigint"),
-        "offset_token": fields["offset_token"],
-        "service_tag": fields["service_tag"],
-        "raw_payload": fields["raw_payload"],
-        "landed_at": strict_json.to_instant(fields["landed_at"]),
+    text = {key: F.col("_values")[index] for index, key in enumerate(_LINE_KEYS)}
+    conversions = {
+        "channel_id": text["channel_id"].try_cast("bigint"),
+        "landed_at": strict_json.to_instant(text["landed_at"]),
     }
-    is_intact = fields.isNotNull()
-    for name in ("channel_id", "landed_at"):
-        is_intact &= fields[name].isNull() | F.isnotnull(name)
-    parsed = strict_json.with_object(lines, "_fields", F.col("line")).withColumns(columns)
-    return parsed.select(*lines.columns, strict_json.evaluated_once(*map(F.col, columns), is_intact.alias("is_intact")))
+    is_intact = F.isnotnull("_values")
+    for key in conversions:
+        is_intact &= text[key].isNull() | F.isnotnull(key)
+    parsed = strict_json.with_values(lines, "_values", "line", _LINE_KEYS).withColumns(text | conversions)
+    delivery = strict_json.evaluated_once(*map(F.col, _LINE_KEYS), is_intact.alias("is_intact"))
+    return parsed.select(*lines.columns, delivery)
 
 
 def volume(bronze: DataFrame) -> DataFrame:

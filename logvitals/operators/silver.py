@@ -34,14 +34,14 @@ _REQUIRED_KEYS = ("event_id", "event_ts", "service")
 @cache
 def _typing_rules() -> tuple[dict[str, Column], Column]:
     """The conversions of the non-text fields, and the projection of all typed fields with the verdict."""
-    payload, fields = F.col("raw_payload"), F.col("_fields")
-    text = {key: fields[key] for key in PAYLOAD_KEYS}
+    payload, values = F.col("raw_payload"), F.col("_values")
+    text = {key: values[index] for index, key in enumerate(PAYLOAD_KEYS)}
     conversions = {
         "event_ts": strict_json.to_instant(text["event_ts"]),
         "status_code": strict_json.to_int(text["status_code"], payload, "status_code"),
         "latency_ms": strict_json.to_int(text["latency_ms"], payload, "latency_ms").cast("bigint"),
     }
-    reason = F.when(fields.isNull(), "bad_json")
+    reason = F.when(values.isNull(), "bad_json")
     for key in _REQUIRED_KEYS:
         reason = reason.when(text[key].isNull(), f"missing_{key}")
     for key in conversions:
@@ -56,7 +56,7 @@ def flatten(deliveries: DataFrame) -> DataFrame:
     An absent, null or unreadable field gives null; no payload, however damaged, raises an error.
     """
     conversions, typed = _typing_rules()
-    parsed = strict_json.with_object(deliveries, "_fields", F.col("raw_payload"))
+    parsed = strict_json.with_values(deliveries, "_values", "raw_payload", PAYLOAD_KEYS)
     return parsed.withColumns(conversions).select(*deliveries.columns, typed)
 
 

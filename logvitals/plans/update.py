@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from logvitals.functions import clock
-from logvitals.operators import bronze, changes, gold, silver
+from logvitals.operators import changes, gold, silver
 from logvitals.plans import build
 from logvitals.sources.inputs import spread
 from logvitals.sources.schemas import GOLD_KEY
@@ -47,14 +47,19 @@ def update_serving(warehouse: Warehouse, label: str) -> None:
         build.publish_serving(warehouse, label)
 
 
-def apply_deliveries(warehouse: Warehouse, deliveries: DataFrame, label: str) -> None:
-    """Take a batch of deliveries through Bronze, Quarantine, Silver, Gold and Serving."""
-    warehouse.bronze.append(bronze.stamped(deliveries), label)
+def follow_bronze(warehouse: Warehouse, label: str) -> None:
+    """Carry a write to Bronze through Quarantine, Silver, Gold and Serving."""
     upsert_silver(warehouse, warehouse.bronze.changes(label).drop(REMOVED), label)
     update_gold(warehouse, label)
     update_serving(warehouse, label)
 
 
+def compact(warehouse: Warehouse, beyond: int = 1) -> None:
+    """Compact those of Silver, Gold and Serving that have more than ``beyond`` commits."""
+    for table in (warehouse.silver, warehouse.gold, warehouse.serving):
+        table.compact(beyond)
+
+
 def merge_into_silver(warehouse: Warehouse, records: DataFrame, label: str) -> None:
     """Insert, replace and delete Silver rows as change records say, and set the unusable records aside.
 

@@ -72,5 +72,6 @@ def broker_schema_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def broker_cutover_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per service, the events that came through the broker against those delivered directly."""
-    brokered = silver.service_events(broker.as_deliveries(read_input(spark, data_dir, "broker_records")))
+    records = broker.decode(read_input(spark, data_dir, "broker_records"))
+    brokered = silver.service_events(broker.as_deliveries(records))
     return broker.cutover_diff(brokered, recording.events(spark, data_dir))

@@ -11,7 +11,7 @@ from logvitals.functions import clock
 from logvitals.operators import silver
 from logvitals.operators.gold import service_health
 from logvitals.plans import build
-from logvitals.sources.inputs import read_input, spread
+from logvitals.sources.inputs import read_input, spread, stream_input
 from logvitals.sources.scratch import staged
 from logvitals.sources.warehouse import Warehouse
 
@@ -31,6 +31,11 @@ def deliveries(spark: SparkSession, data_dir: str, by: datetime | None = None) -
     return spread(landed(spark, data_dir, by))
 
 
+def delivery_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries as a stream. All recorded files come in one batch, so none is read out of landing order."""
+    return spread(stream_input(spark, data_dir, "log_deliveries"), like=landed(spark, data_dir))
+
+
 def events(spark: SparkSession, data_dir: str, by: datetime | None = None) -> DataFrame:
     """Silver."""
     return silver.service_events(deliveries(spark, data_dir, by))

@@ -9,75 +9,82 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logvitals.operators import changes
 from logvitals.operators.silver import SILVER_COLUMNS
+from logvitals.plans import landing
+from logvitals.queries.recording import delivery_stream
 from logvitals.sources.inputs import stream_input
 from logvitals.sources.warehouse import Warehouse
 from logvitals.streaming import bounded, ingest, notifications, refresh
 from logvitals.streaming.runtime import UNTIL_DRAINED, finish, start_files
 
 
-def _drained(spark: SparkSession, data_dir: str, source: str, job: Callable[..., StreamingQuery]) -> Warehouse:
-    warehouse = Warehouse.scratch(spark)
-    finish(job(stream_input(spark, data_dir, source), warehouse, warehouse.location("progress"), UNTIL_DRAINED))
+def _drained(job: Callable[..., StreamingQuery], source: DataFrame) -> Warehouse:
+    warehouse = Warehouse.scratch(source.sparkSession)
+    finish(job(source, warehouse, warehouse.location("progress"), UNTIL_DRAINED))
     return warehouse
 
 
-def _final_rows(spark: SparkSession, data_dir: str, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    rows, warehouse = transform(stream_input(spark, data_dir, "log_deliveries")), Warehouse.scratch(spark)
+def _appended(rows: DataFrame) -> DataFrame:
+    warehouse = Warehouse.scratch(rows.sparkSession)
     finish(start_files(rows, warehouse.location("final"), warehouse.location("progress"), UNTIL_DRAINED))
-    return spark.read.schema(rows.schema.toDDL()).parquet(warehouse.location("final"))
+    return rows.sparkSession.read.schema(rows.schema.toDDL()).parquet(warehouse.location("final"))
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze, after every delivery has been appended untouched."""
-    return _drained(spark, data_dir, "log_deliveries", ingest.land_deliveries).bronze.read()
+    return _drained(ingest.land_deliveries, stream_input(spark, data_dir, "log_deliveries")).bronze.read()
 
 
 def broker_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each broker record once, landed as text or kept as a dead letter."""
-    return ingest.stored_broker_records(_drained(spark, data_dir, "broker_records", ingest.land_broker_records))
+    warehouse = _drained(ingest.land_broker_records, stream_input(spark, data_dir, "broker_records"))
+    return landing.stored_broker_records(warehouse)
 
 
 def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver, kept current by upserts with no limit on lateness."""
-    return _drained(spark, data_dir, "log_deliveries", refresh.refresh_silver).silver.read().select(*SILVER_COLUMNS)
+    warehouse = _drained(refresh.refresh_silver, delivery_stream(spark, data_dir))
+    return warehouse.silver.read().select(*SILVER_COLUMNS)
 
 
 def medallion_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serving, at the end of the live chain through Bronze, Silver and Gold."""
-    return _drained(spark, data_dir, "log_deliveries", refresh.refresh_layers).serving.read()
+    warehouse = _drained(refresh.refresh_layers, delivery_stream(spark, data_dir))
+    return warehouse.serving.read()
 
 
 def cdc_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of every event that the change records have not deleted."""
-    warehouse = _drained(spark, data_dir, "event_changes", refresh.track_changes)
+    warehouse = _drained(refresh.track_changes, stream_input(spark, data_dir, "event_changes"))
     return changes.current_state(warehouse.latest_changes.read())
 
 
 def silver_stream_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that landed on time, each appended once when final."""
-    return _final_rows(spark, data_dir, bounded.final_events)
+    return _appended(bounded.final_events(delivery_stream(spark, data_dir)))
 
 
 def gold_stream_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Health per service and minute from on-time events, each minute appended once when final."""
-    return _final_rows(spark, data_dir, bounded.final_minutes)
+    return _appended(bounded.final_minutes(delivery_stream(spark, data_dir)))
 
 
 def stream_rolling_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute health that slides every minute, with each window's own P95."""
-    return _final_rows(spark, data_dir, bounded.rolling_health)
+    return _appended(bounded.rolling_health(delivery_stream(spark, data_dir)))
 
 
 def stream_error_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's bursts of errors, with start and end to the microsecond."""
-    return _final_rows(spark, data_dir, bounded.error_bursts)
+    return _appended(bounded.error_bursts(delivery_stream(spark, data_dir)))
 
 
 def stream_alert_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outbox of alerts that opened and closed."""
-    return _drained(spark, data_dir, "log_deliveries", notifications.notify_alerts).alert_outbox.read()
+    warehouse = _drained(notifications.notify_alerts, delivery_stream(spark, data_dir))
+    return warehouse.alert_outbox.read()
 
 
 def stream_failure_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each failed request with the failure it met in its dependency."""
-    return _drained(spark, data_dir, "log_deliveries", notifications.record_failure_pairs).failure_pairs.read()
+    warehouse = _drained(notifications.record_failure_pairs, delivery_stream(spark, data_dir))
+    return warehouse.failure_pairs.read()

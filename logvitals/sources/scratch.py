@@ -6,7 +6,11 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from contextlib import suppress
+from functools import cache
 
+from py4j.protocol import Py4JError
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from logvitals.session import overridden
@@ -33,8 +37,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing has used yet. What is written there lasts until the process ends."""
+    return f"{_own_run_folder(spark.sparkContext, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
 
 
 def staged(rows: DataFrame) -> DataFrame:
@@ -55,6 +59,22 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@cache
+def _own_run_folder(context: SparkContext, parent: str) -> str:
+    """Make a new, uniquely named folder for this process's intermediate tables, and remove only that at exit."""
+    name = f"{parent}/logvitals-{uuid.uuid4().hex}"
+    made = context._jvm.org.apache.hadoop.fs.Path(name)
+    file_system = made.getFileSystem(context._jsc.hadoopConfiguration())
+    file_system.mkdirs(made)
+
+    def remove() -> None:
+        with suppress(Py4JError, OSError):
+            file_system.delete(made, True)
+
+    atexit.register(remove)
+    return name
+
+
 def _own_temporary_folder() -> str:
     made = tempfile.mkdtemp(prefix="logvitals-")
     atexit.register(shutil.rmtree, made, ignore_errors=True)

@@ -144,9 +144,9 @@ class Table:
             # What changes: the newcomers that won and the stored rows that lost.
             self.amend(contest.withColumn("_lost", place > 1).where(F.col("_lost") == F.col(REMOVED)), label)
 
-    def compact(self) -> None:
-        """Fold the current commits into one, so that reads open fewer files and have no removals to apply."""
-        if len(self._current_commits()) > 1:
+    def compact(self, beyond: int = 1) -> None:
+        """Rewrite the table as one commit if it has more than ``beyond``, so that reads open fewer files."""
+        if len(self._current_commits()) > beyond:
             self.replace(self.read())
 
     def superseded_folders(self) -> list[str]:
@@ -193,10 +193,13 @@ class Table:
         return f"{self.path}/commit={'.'.join(commit)}"
 
     def _commits(self) -> list[_Commit]:
-        markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/commit=*/_SUCCESS")
-        found = markers.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(markers) or []
-        names = sorted(status.getPath().getParent().getName() for status in found)
-        return [_Commit(*name.removeprefix("commit=").split(".")) for name in names]
+        jvm = self.spark._jvm
+        hadoop = jvm.org.apache.hadoop.fs
+        markers = hadoop.Path(f"{self.path}/commit=*/_SUCCESS")
+        found = markers.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).globStatus(markers)
+        # Rendered in one call, since fetching thousands of names from the JVM one by one is slow.
+        listing = jvm.org.apache.commons.lang3.ArrayUtils.toString(hadoop.FileUtil.stat2Paths(found))
+        return sorted(_Commit(*name.split(".")) for name in re.findall(r"/commit=([^/]+)/_SUCCESS", listing))
 
     def _current_commits(self) -> list[_Commit]:
         commits = self._commits()

@@ -38,14 +38,14 @@ class Warehouse:
         self.rejected_changes = self.table("rejected_changes", schemas.EVENT_CHANGES)
         self.rejected_lines = self.table("rejected_lines", "line string, source_file string")
 
-        record = "topic string, partition_id bigint, record_offset bigint, appended_at timestamp, landed_at timestamp"
-        self.broker_bronze = self.table(
-            "broker_bronze", f"{record}, schema_id bigint, raw_payload string", time_column="appended_at"
+        record = (
+            "topic string, partition_id bigint, record_offset bigint, schema_id bigint, "
+            "appended_at timestamp, landed_at timestamp"
         )
+        by_hour = {"time_column": "appended_at", "period": clock.HOUR, "sort_by": ("appended_at",)}
+        self.broker_bronze = self.table("broker_bronze", f"{record}, raw_payload string", **by_hour)
         self.broker_dead_letters = self.table(
-            "broker_dead_letters",
-            f"{record}, schema_id bigint, outcome string, record_key binary, record_value binary",
-            time_column="appended_at",
+            "broker_dead_letters", f"{record}, outcome string, record_key binary, record_value binary", **by_hour
         )
 
         alert = "service string, minute_bucket timestamp"

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logvitals.operators import broker, bronze
+from logvitals.plans import landing
 from logvitals.sources.warehouse import Warehouse
 from logvitals.streaming.runtime import EVERY_MINUTE, Schedule, start_batches
 
@@ -14,44 +16,21 @@ from logvitals.streaming.runtime import EVERY_MINUTE, Schedule, start_batches
 def land_deliveries(
     deliveries: DataFrame, warehouse: Warehouse, checkpoint: str, schedule: Schedule = EVERY_MINUTE
 ) -> StreamingQuery:
-    """Append every delivery to Bronze untouched, and count the ``rows_written``."""
-    counted = bronze.stamped(deliveries).observe("bronze", F.count("*").alias("rows_written"))
-    return start_batches(counted, warehouse.bronze.append, checkpoint, schedule)
+    """Append every delivery to Bronze, counting the ``rows_written`` and the ``rows_stamped`` with a landing time."""
+    counters = [F.count("*").alias("rows_written"), F.count_if(F.isnull("landed_at")).alias("rows_stamped")]
+    counted = deliveries.observe("bronze", *counters)
+    return start_batches(counted, partial(landing.append_deliveries, warehouse), checkpoint, schedule)
 
 
 def land_lines(
     lines: DataFrame, warehouse: Warehouse, checkpoint: str, schedule: Schedule = EVERY_MINUTE
 ) -> StreamingQuery:
-    """Append the intact lines of JSON log files to Bronze, and keep the others verbatim in ``rejected_lines``."""
-
-    def land(batch: DataFrame, label: str) -> None:
-        parsed = bronze.parse_lines(batch)
-        warehouse.rejected_lines.append(parsed.where("NOT is_intact"), label)
-        warehouse.bronze.append(bronze.stamped(parsed.where("is_intact")), label)
-
-    return start_batches(lines, land, checkpoint, schedule)
+    """Append the intact lines of a growing folder of JSON files to Bronze, each file once, and keep the others."""
+    return start_batches(lines, partial(landing.append_lines, warehouse), checkpoint, schedule)
 
 
 def land_broker_records(
     records: DataFrame, warehouse: Warehouse, checkpoint: str, schedule: Schedule = EVERY_MINUTE
 ) -> StreamingQuery:
-    """Store each broker record once: as text in ``broker_bronze``, or with its bytes in ``broker_dead_letters``.
-
-    A record that is read again has the same broker time, so only the periods of a batch are searched for it.
-    """
-
-    def land(batch: DataFrame, label: str) -> None:
-        decoded = broker.decode(batch.distinct()).withColumn("landed_at", F.current_timestamp())
-        is_text = F.col("outcome") == "landed"
-        periods = warehouse.broker_bronze.around(batch)
-        for table, belongs in ((warehouse.broker_bronze, is_text), (warehouse.broker_dead_letters, ~is_text)):
-            table.append(decoded.where(belongs).join(table.read(periods), broker.RECORD_KEY, "left_anti"), label)
-
-    return start_batches(records, land, checkpoint, schedule)
-
-
-def stored_broker_records(warehouse: Warehouse) -> DataFrame:
-    """Every broker record stored so far, landed or dead, with its outcome."""
-    landed = warehouse.broker_bronze.read().withColumn("outcome", F.lit("landed"))
-    both = landed.unionByName(warehouse.broker_dead_letters.read(), allowMissingColumns=True)
-    return both.select(*broker.RECORD_KEY, "outcome", "raw_payload", "appended_at", "landed_at")
+    """Store each broker record once, however often it is read, with undecodable ones as dead letters."""
+    return start_batches(records, partial(landing.store_broker_records, warehouse), checkpoint, schedule)

@@ -5,13 +5,14 @@ The tables themselves are the state, so the split into batches, their order, rep
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from logvitals.operators import bronze, changes
-from logvitals.plans import update
+from logvitals.plans import landing, update
 from logvitals.sources.warehouse import Warehouse
 from logvitals.streaming.runtime import EVERY_MINUTE, Schedule, start_batches
 
@@ -24,10 +25,26 @@ def refresh_silver(
 
 
 def refresh_layers(
-    deliveries: DataFrame, warehouse: Warehouse, checkpoint: str, schedule: Schedule = EVERY_MINUTE
+    deliveries: DataFrame,
+    warehouse: Warehouse,
+    checkpoint: str,
+    schedule: Schedule = EVERY_MINUTE,
+    land: Callable[[Warehouse, DataFrame, str], None] = landing.append_deliveries,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
-    """Keep Bronze, Quarantine, Silver, Gold and Serving in step. Late events correct their own minutes."""
-    return start_batches(deliveries, partial(update.apply_deliveries, warehouse), checkpoint, schedule)
+    """Keep Bronze, Quarantine, Silver, Gold and Serving in step. Late events correct their own minutes.
+
+    ``land`` puts a batch in Bronze; :mod:`logvitals.plans.landing` has one for each kind of source. With
+    ``compact_every``, the derived layers are rewritten after that many batches.
+    """
+
+    def refresh(batch: DataFrame, label: str) -> None:
+        land(warehouse, batch, label)
+        update.follow_bronze(warehouse, label)
+        if compact_every:
+            update.compact(warehouse, compact_every)
+
+    return start_batches(deliveries, refresh, checkpoint, schedule)
 
 
 def track_changes(
