@@ -17,7 +17,8 @@ _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
 _PLAIN_DECIMAL = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 _EXPONENT_FORM = r"\A-?[0-9]\.[0-9]+E-?[0-9]{1,3}\z"
 _WALL_CLOCK = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
-_ZONE = r"(?:Z|[+-][0-9]{2}:[0-9]{2})"
+_USUAL_ZONE = r"(?:Z|[+-](?:0[0-9]|1[0-7]):[0-5][0-9])"
+_FAR_ZONE = r"[+-](?:1[89]|2[0-3]):[0-5][0-9]"
 
 
 def evaluated_once(*columns: Column) -> Column:
@@ -85,10 +86,20 @@ def to_int(value: Column, text: Column, key: str) -> Column:
 
 def to_instant(value: Column) -> Column:
     """An ISO-8601 date and time with ``Z``, an offset or no zone (UTC); null if it is not one, or does not exist."""
-    zoned = F.when(value.rlike(rf"\A{_WALL_CLOCK}{_ZONE}\z"), value).when(
-        value.rlike(rf"\A{_WALL_CLOCK}\z"), F.concat(value, F.lit("Z"))
+
+    def ends_in(zone: str) -> Column:
+        return value.rlike(rf"\A{_WALL_CLOCK}{zone}\z")
+
+    def as_utc(wall_clock: Column) -> Column:
+        return F.concat(wall_clock, F.lit("Z")).try_cast("timestamp")
+
+    # Spark's cast stops at offsets of 18 hours, so those beyond are applied here.
+    far_offset = F.right(value, F.lit(6)).try_cast("interval hour to minute")
+    return (
+        F.when(ends_in(_USUAL_ZONE), value.try_cast("timestamp"))
+        .when(ends_in(""), as_utc(value))
+        .when(ends_in(_FAR_ZONE), as_utc(F.left(value, F.length(value) - 6)) - far_offset)
     )
-    return zoned.try_cast("timestamp")
 
 
 def _seal(text: str) -> Column:

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logvitals.functions import graph, ordered
-from logvitals.functions.measures import is_error
+from logvitals.functions import graph
+from logvitals.functions.measures import heaviest, is_error
 from logvitals.functions.text import ascii_lower, mask_digits
 from logvitals.operators.gold import minute_bucket
 from logvitals.sources.scratch import staged
 
+_DEPENDENCY = "<dependency>"
 _STACK_FRAMES = r"(?:\r?\n[ \t]++at [^\n]*+)++"
 
 
@@ -22,7 +23,7 @@ def signature(message: Column) -> Column:
 
 def template(message: Column, dependency: Column) -> Column:
     """A whole message with placeholders for numbers and the dependency it blames, and stack frames folded away."""
-    anonymous = F.replace(message, F.coalesce(dependency, F.lit("")), F.lit("<dependency>"))
+    anonymous = F.replace(message, F.coalesce(dependency, F.lit("")), F.lit(_DEPENDENCY))
     return F.trim(F.regexp_replace(mask_digits(F.lower(F.regexp_replace(anonymous, _STACK_FRAMES, ""))), r"\s+", " "))
 
 
@@ -56,16 +57,15 @@ def frequent_messages(events: DataFrame, min_percent: float = 1) -> DataFrame:
     return counts.where(100 * F.col("estimated_count") >= min_percent * total).withColumn("total_errors", total)
 
 
-def message_families(events: DataFrame, min_share: float = 0.25, min_occasions: int = 2) -> DataFrame:
+def message_families(events: DataFrame, min_share: float = 0.1, min_occasions: int = 2) -> DataFrame:
     """Learn which message templates mean the same failure. One row per template, with its ``family``.
 
     Two wordings, in whatever language, describe one failure if they keep turning up on the same *occasion*: in the
-    same service and minute, blaming the same dependency. Each occasion is led by its template with the most errors
-    overall. A template joins the leader it meets most, if that is on at least ``min_share`` of its occasions and
-    at least ``min_occasions`` of them; a family is named after its commonest template. No pairs are enumerated.
+    same service and minute, blaming the same dependency. So do two that differ only in whom they name. A family is
+    named after its commonest template. Each template gets a few links at most; no pairs are enumerated.
     """
     sightings = staged(
-        events.where(is_error() & F.isnotnull("message"))
+        events.where(is_error() & F.col("message").rlike(r"\S"))
         .groupBy(
             template(F.col("message"), F.col("dependency")).alias("template"),
             F.struct("service", minute_bucket(), "dependency").alias("occasion"),
@@ -82,18 +82,46 @@ def message_families(events: DataFrame, min_share: float = 0.25, min_occasions:
         )
         .withColumn("node", F.struct((-F.col("error_count")).alias("rarity"), "template"))
     )
+    links = _companions(sightings, templates, min_share, min_occasions).union(_namesakes(sightings, templates))
+    members = graph.connected_components(templates, links).select(
+        F.col("component.template").alias("family"), "template", "error_count", "service_count", "first_seen"
+    )
+    sizes = [F.count("*").alias("family_size"), F.sum("error_count").alias("family_errors")]
+    return members.join(members.groupBy("family").agg(*sizes), "family")
+
+
+def _companions(sightings: DataFrame, templates: DataFrame, min_share: float, min_occasions: int) -> DataFrame:
+    """Link each template to the commoner one that it usually appears with.
+
+    An occasion is led by its commonest template. The leader must account for at least half of the occasions on which
+    the template is led at all, for ``min_share`` of all its occasions, and for ``min_occasions`` of them.
+    """
     present = sightings.join(templates, "template").select("occasion", "occasions", F.col("node").alias("source"))
     leaders = present.groupBy("occasion").agg(F.min("source").alias("target"))
-    meetings = (
+    needed = F.greatest(F.sum("count") / 2, min_share * F.col("occasions"), F.lit(min_occasions))
+    return (
         present.join(leaders, "occasion")
         .where(F.col("source") != F.col("target"))
         .groupBy("source", "occasions", "target")
         .count()
-        .where(F.col("count") >= F.greatest(F.lit(min_occasions), min_share * F.col("occasions")))
+        .groupBy("source", "occasions")
+        .agg(heaviest(F.col("target"), F.col("count")).alias("target"), (F.max("count") >= needed).alias("is_usual"))
+        .where("is_usual")
+        .select("source", "target")
     )
-    links = ordered.first_per_key(meetings, ["source"], [F.desc("count"), "target"])
-    members = graph.connected_components(templates, links).select(
-        F.col("component.template").alias("family"), "template", "error_count", "service_count", "first_seen"
+
+
+def _namesakes(sightings: DataFrame, templates: DataFrame) -> DataFrame:
+    """Link a template that spells out a known dependency to the one that has the placeholder in its stead."""
+    names = sightings.select(F.lower("occasion.dependency").alias("word")).distinct()
+    words = F.array_distinct(F.regexp_extract_all("template", F.lit(r"[^ :,;()]+"), 0))
+    # Words travel with a hash of their template, which may be very long, and not with its text.
+    hashed = templates.withColumn("hash", F.xxhash64("template"))
+    return (
+        hashed.select("hash", F.explode(words).alias("word"))
+        .join(names, "word", "left_semi")
+        .join(hashed, "hash")
+        .select(F.col("node").alias("source"), F.replace("template", "word", F.lit(_DEPENDENCY)).alias("template"))
+        .join(templates, "template")
+        .select("source", F.col("node").alias("target"))
     )
-    sizes = members.groupBy("family").agg(F.count("*").alias("family_size"), F.sum("error_count").alias("family_errors"))
-    return members.join(sizes, "family")

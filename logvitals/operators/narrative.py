@@ -99,7 +99,7 @@ def _impact() -> Column:
         return F.when(F.size(names) > 0, _say(f"{title} hit: %s.", F.array_join(names, ", ")))
 
     return _sentences(
-        _say("%d of %d requests failed, in %d known traces.", "error_count", "request_count", "failed_traces"),
+        _say("%d of %d requests failed. Known traces hit: %d.", "error_count", "request_count", "failed_traces"),
         F.when(F.isnotnull("worst_p95_latency_ms"), _say("P95 latency reached %.0f ms.", "worst_p95_latency_ms")),
         listed("Endpoints", "endpoints"),
         listed("Regions", "regions"),

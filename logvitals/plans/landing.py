@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logvitals.operators import broker, bronze
+from logvitals.sources.scratch import cached
 from logvitals.sources.warehouse import Warehouse
 
 
@@ -23,9 +24,10 @@ def append_payloads(warehouse: Warehouse, lines: DataFrame, label: str) -> None:
 
 def append_lines(warehouse: Warehouse, lines: DataFrame, label: str) -> None:
     """Append a shipper's file, in which every line is one delivery. Torn lines go verbatim to ``rejected_lines``."""
-    parsed = bronze.parse_lines(lines)
-    warehouse.rejected_lines.append(parsed.where("NOT is_intact"), label)
-    append_deliveries(warehouse, parsed.where("is_intact"), label)
+    is_torn = ~F.col("is_intact")
+    with cached(bronze.parse_lines(lines).withColumn("line", F.when(is_torn, F.col("line")))) as parsed:
+        warehouse.rejected_lines.append(parsed.where(is_torn), label)
+        append_deliveries(warehouse, parsed.where(~is_torn), label)
 
 
 def store_broker_records(warehouse: Warehouse, records: DataFrame, label: str) -> None:
@@ -33,11 +35,12 @@ def store_broker_records(warehouse: Warehouse, records: DataFrame, label: str) -
 
     A record that is read again has the same broker time, so only the hours of a batch are searched for it.
     """
-    decoded = broker.decode(records.distinct()).withColumn("landed_at", F.current_timestamp())
     is_text = F.col("outcome") == "landed"
-    hours = warehouse.broker_bronze.around(records)
-    for table, belongs in ((warehouse.broker_bronze, is_text), (warehouse.broker_dead_letters, ~is_text)):
-        table.append(decoded.where(belongs).join(table.read(hours), broker.RECORD_KEY, "left_anti"), label)
+    with cached(broker.decode(records.distinct())) as decoded:
+        hours = warehouse.broker_bronze.around(decoded)
+        for table, belongs in ((warehouse.broker_bronze, is_text), (warehouse.broker_dead_letters, ~is_text)):
+            unseen = decoded.where(belongs).join(table.read(hours), broker.RECORD_KEY, "left_anti")
+            table.append(unseen.withColumn("landed_at", F.current_timestamp()), label)
 
 
 def append_broker_records(warehouse: Warehouse, records: DataFrame, label: str) -> None:

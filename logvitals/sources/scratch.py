@@ -6,7 +6,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from functools import cache
 
 from py4j.protocol import Py4JError
@@ -59,6 +60,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a micro-batch on the executors while it is written to several tables. Lost blocks are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 @cache
 def _own_run_folder(context: SparkContext, parent: str) -> str:
     """Make a new, uniquely named folder for this process's intermediate tables, and remove only that at exit."""

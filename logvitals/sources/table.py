@@ -76,6 +76,13 @@ class Table:
             rows = rows.where(~F.col(REMOVED)).alias("row").join(removals, [*matches, is_later], "left_anti")
         return rows.select(self._columns())
 
+    def last_replacement(self) -> DataFrame:
+        """The rows of the last replacing write, with the schema they were written with."""
+        commits = [commit for commit in self._commits() if commit.kind == "replace"]
+        if not commits:
+            raise LookupError(f"Nothing has been published at {self.path}.")
+        return self.spark.read.parquet(self._location(commits[-1])).drop(REMOVED, *self._folders())
+
     def changes(self, label: str) -> DataFrame:
         """The rows that one write added and removed, told apart by ``is_removed``."""
         commits = [commit for commit in self._commits() if commit.label == label]
@@ -152,7 +159,7 @@ class Table:
     def superseded_folders(self) -> list[str]:
         """The commits that new reads no longer use, for a retention policy to clear away."""
         commits = self._commits()
-        return [self._location(commit) for commit in commits[: _last_replacement(commits)]]
+        return [self._location(commit) for commit in commits[: _start_of_current(commits)]]
 
     def _commit(self, kind: str, rows: DataFrame, label: str) -> None:
         if not re.fullmatch(r"[A-Za-z0-9_-]*", label):
@@ -203,10 +210,10 @@ class Table:
 
     def _current_commits(self) -> list[_Commit]:
         commits = self._commits()
-        return commits[_last_replacement(commits) :]
+        return commits[_start_of_current(commits) :]
 
 
-def _last_replacement(commits: Sequence[_Commit]) -> int:
+def _start_of_current(commits: Sequence[_Commit]) -> int:
     return max((index for index, commit in enumerate(commits) if commit.kind == "replace"), default=0)
 
 

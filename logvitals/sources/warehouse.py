@@ -78,6 +78,10 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
+    def report(self, name: str) -> DataFrame:
+        """The latest version of a published report."""
+        return Table(self.spark, self.location(name), schema="").last_replacement()
+
     def create_views(self) -> None:
         """Make the layers, as they are now, available to ``spark.sql`` under their names."""
         for name in ("bronze", "quarantine", "silver", "gold", "serving"):

@@ -80,23 +80,23 @@ def failure_pairs(deliveries: DataFrame) -> DataFrame:
     Copies are dropped before the join. Its key includes the minute, so a trace id that never changes still meets
     only its neighbours in time. A pair comes more than once only if copies of an event differ in their time.
     """
-    failures = (
-        silver.request_copies(silver.flatten(deliveries))
-        .where(is_on_time() & is_error() & is_traced())
-        .select("trace_id", "event_id", "event_ts", "service", "dependency")
-        .withWatermark("event_ts", f"{FINAL_AFTER_SECONDS} seconds")
-        .dropDuplicates()
-    )
+    failures = silver.request_copies(silver.flatten(deliveries)).where(is_on_time() & is_error() & is_traced())
 
-    def side(name: str, called: str, minute: Column) -> DataFrame:
+    def side(name: str, called: str) -> DataFrame:
         own = [F.col(column).alias(f"{name}_{column}") for column in ("event_id", "service", "event_ts")]
-        return failures.select("trace_id", F.col(called).alias("called"), minute.alias("minute"), *own)
+        # Each side deduplicates under its own names: in a step shared by both sides, one never drops its state.
+        return (
+            failures.select("trace_id", F.col(called).alias("called"), *own)
+            .withWatermark(f"{name}_event_ts", f"{FINAL_AFTER_SECONDS} seconds")
+            .dropDuplicates()
+            .withColumn("minute", clock.minute_number(f"{name}_event_ts"))
+        )
 
-    minute = clock.minute_number("event_ts")
-    callers = side("caller", "dependency", F.explode(F.sequence(minute - 1, minute + 1)))
+    nearby = F.sequence(F.col("minute") - 1, F.col("minute") + 1)
+    callers = side("caller", "dependency").withColumn("minute", F.explode(nearby))
     reach = F.expr("INTERVAL 60 SECONDS")
     return (
-        callers.join(side("callee", "service", minute), ["trace_id", "called", "minute"])
+        callers.join(side("callee", "service"), ["trace_id", "called", "minute"])
         .where(F.col("callee_event_ts").between(F.col("caller_event_ts") - reach, F.col("caller_event_ts") + reach))
         .where(F.col("caller_event_id") != F.col("callee_event_id"))
         .select("trace_id", "caller_event_id", "caller_service", "callee_event_id", "callee_service")

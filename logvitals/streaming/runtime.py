@@ -21,6 +21,7 @@ _STREAM_SETTINGS = {
     # Tasks merge their own sessions before the shuffle, so one service's errors do not all reach one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _POLL_SECONDS = 2
 
 
@@ -58,12 +59,15 @@ def start_batches(
 
     The label is the same when a batch is replayed after a failure, and differs between checkpoints.
     """
+    # A stateful stream turns adaptive execution off, but the jobs run on its batches are ordinary ones and need it.
+    adaptive = {_ADAPTIVE: rows.sparkSession.conf.get(_ADAPTIVE)}
 
     def labelled(batch: DataFrame, number: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         if stream_id is None:
             raise RuntimeError("The stream's id is not visible to foreachBatch; leave PYSPARK_PIN_THREAD on.")
-        apply(batch, f"{stream_id}_{number}")
+        with overridden(batch.sparkSession, adaptive):
+            apply(batch, f"{stream_id}_{number}")
 
     return _start(rows, rows.writeStream.foreachBatch(labelled), checkpoint, schedule)
 
