@@ -6,6 +6,7 @@ import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,7 @@ from logvitals.session import get_session
 from logvitals.sources import inputs, schemas
 from logvitals.sources.warehouse import Warehouse
 from logvitals.streaming import bounded, ingest, notifications, refresh
-from logvitals.streaming.runtime import Schedule, finish, start_files
+from logvitals.streaming.runtime import Schedule, finish
 
 _LANDINGS = {
     "deliveries": landing.append_deliveries,
@@ -27,13 +28,11 @@ _LANDINGS = {
     "broker": landing.append_broker_records,
 }
 _INGESTS = {"deliveries": ingest.land_deliveries, "lines": ingest.land_lines, "broker": ingest.land_broker_records}
-_FINAL_STREAMS = {
-    "final_events": bounded.final_events,
-    "final_minutes": bounded.final_minutes,
-    "rolling_health": bounded.rolling_health,
-    "error_bursts": bounded.error_bursts,
+_WATCHES = {
+    **{table: partial(bounded.append_final, table) for table in bounded.FINAL_TABLES},
+    "alert_outbox": notifications.notify_alerts,
+    "failure_pairs": notifications.record_failure_pairs,
 }
-_NOTIFYING_STREAMS = {"alert_outbox": notifications.notify_alerts, "failure_pairs": notifications.record_failure_pairs}
 _PANELS = {
     "freshness": panels.freshness,
     "feed": panels.raw_feed,
@@ -70,13 +69,8 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """Run one of the event-time streams that append rows once they are final."""
-    warehouse, deliveries = Warehouse(spark, options.warehouse), _stream(spark, options)
-    if options.table in _NOTIFYING_STREAMS:
-        job = _NOTIFYING_STREAMS[options.table](deliveries, warehouse, *_progress(options))
-    else:
-        rows = _FINAL_STREAMS[options.table](deliveries)
-        job = start_files(rows, warehouse.location(options.table), *_progress(options))
-    print(finish(job))
+    warehouse = Warehouse(spark, options.warehouse)
+    print(finish(_WATCHES[options.table](_stream(spark, options), warehouse, *_progress(options))))
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
@@ -145,6 +139,10 @@ def _existing(spark: SparkSession, options: Namespace) -> Warehouse:
 
 
 def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
+    if options.kafka:
+        if options.format != "broker":
+            raise SystemExit("--kafka goes with --format broker.")
+        return inputs.stream_kafka(spark, options.kafka, options.source)
     if options.format in ("payloads", "lines"):
         return inputs.stream_lines(spark, options.source, options.files_per_batch)
     schema = schemas.BROKER_RECORDS if options.format == "broker" else schemas.DELIVERIES
@@ -163,6 +161,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--interval", default=Schedule.interval, help="time between batches (default: %(default)s)")
     stream.add_argument("--drain", action="store_true", help="stop when the input that is there has been read")
     stream.add_argument("--files-per-batch", type=int, help="read at most this many new files in a batch")
+    stream.add_argument("--kafka", metavar="SERVERS", help="read from these brokers; --source then names the topics")
     shown.add_argument("--rows", type=int, default=50, help="rows to print (default: %(default)s)")
     shown.add_argument("--output", help="write the whole result to this new Parquet folder instead of printing")
     timed.add_argument("--now", type=datetime.fromisoformat, help="ISO time, UTC unless stated (default: the clock)")
@@ -182,7 +181,7 @@ def _parser() -> ArgumentParser:
     entry.add_argument("--format", choices=_LANDINGS, default="deliveries")
     entry.add_argument("--compact-every", type=int, help="rewrite the derived layers after this many batches")
     entry = command("watch", _watch, source, stored, stream)
-    entry.add_argument("table", choices=[*_FINAL_STREAMS, *_NOTIFYING_STREAMS])
+    entry.add_argument("table", choices=_WATCHES)
     entry.set_defaults(format="deliveries")
     entry = command("backfill", _backfill, stored)
     entry.add_argument("--start", required=True, type=datetime.fromisoformat, help="first minute, inclusive")

@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logvitals.functions.joins import with_totals
 from logvitals.sources.scratch import checkpointed, staged
 
 _HUB_SALTS = 64
@@ -108,12 +109,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     links = staged(_downhill(edges.select("source", "target")))
     while not _is_star_forest(links):
-        both_ways = links.union(links.select("target", "source"))
-        large_star = checkpointed(
-            _downhill(links.toDF("larger", "source").join(_lowest(both_ways), "source").select("larger", "lowest"))
-        )
-        lowest = _lowest(large_star)
-        links = staged(_downhill(large_star.join(lowest, "source").select("target", "lowest").union(lowest)))
+        neighbours = _with_lowest(links.union(links.select("target", "source")))
+        large_star = staged(_downhill(neighbours.where(F.col("target") > F.col("source")).select("target", "lowest")))
+        small_star = _with_lowest(large_star).select(F.explode(F.array("source", "target")), "lowest")
+        links = staged(_downhill(small_star))
     labelled = nodes.join(links.toDF("node", "component"), "node", "left")
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
@@ -125,8 +124,9 @@ def _downhill(pairs: DataFrame) -> DataFrame:
     return ordered.where(F.col("source") != F.col("target")).distinct()
 
 
-def _lowest(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("source").agg(F.min(F.least("source", "target")).alias("lowest"))
+def _with_lowest(edges: DataFrame) -> DataFrame:
+    """Add the smallest node in the neighbourhood of each edge's source."""
+    return with_totals(edges, ["source"], ["target"], lowest=(F.min, F.least("source", "target")))
 
 
 def _is_star_forest(links: DataFrame) -> bool:

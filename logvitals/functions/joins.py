@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BITS_PER_GRID = 4
+_SALTS = 256
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -17,6 +18,34 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def with_totals(
+    rows: DataFrame, keys: Sequence[str], salt_by: Sequence[str], **totals: tuple[Callable, Column | str]
+) -> DataFrame:
+    """Add to each row figures for its whole key, such as ``size=(F.sum, F.lit(1))``; use sums, minima or maxima.
+
+    A window would bring all rows of a key to one task, and so would a join to their aggregate, which adaptive
+    execution cannot split. Here a key is split by a hash of ``salt_by``, columns that vary within it, and only its
+    subtotals meet. ``rows`` is read twice, so it should be stored.
+    """
+    salted = _salted(rows, salt_by)
+    whole_key = Window.partitionBy(*keys)
+    subtotals = salted.groupBy(*keys, "_salt").agg(*[fold(value).alias(name) for name, (fold, value) in totals.items()])
+    figures = subtotals.withColumns({name: fold(name).over(whole_key) for name, (fold, _) in totals.items()})
+    return null_safe_join(salted, figures, [*keys, "_salt"]).drop("_salt")
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join, null matching null, for ``rows`` that may nearly all share a key.
+
+    Keys are split as in :func:`with_totals`. A ``lookup`` row is repeated only for the parts that its key really has.
+    """
+    salted = _salted(rows, salt_by)
+    repeated = null_safe_join(salted.select(*keys, "_salt").distinct(), lookup, keys)
+    return null_safe_join(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def range_join(
     points: DataFrame, ranges: DataFrame, keys: Sequence[str], point: str, first: str, last: str
 ) -> DataFrame:
@@ -40,3 +69,7 @@ def range_join(
         .where(F.col(point).between(F.col(first), F.col(last)))
         .drop("_grid", "_cell")
     )
+
+
+def _salted(rows: DataFrame, salt_by: Sequence[str]) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), _SALTS))

@@ -11,6 +11,8 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logvitals.functions.projection import evaluated_once
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
@@ -21,15 +23,6 @@ _USUAL_ZONE = r"(?:Z|[+-](?:0[0-9]|1[0-7]):[0-5][0-9])"
 _FAR_ZONE = r"[+-](?:1[89]|2[0-3]):[0-5][0-9]"
 
 
-def evaluated_once(*columns: Column) -> Column:
-    """Select named expressions so that later filters read their values instead of recomputing them.
-
-    Catalyst pushes a filter below a projection by pasting the projected expressions into it, which would repeat
-    a JSON parse for every field the filter mentions. It does not push filters through a generator.
-    """
-    return F.inline(F.array(F.struct(*columns)))
-
-
 def with_values(rows: DataFrame, name: str, text: str, keys: tuple[str, ...]) -> DataFrame:
     """Add an array of the values of ``keys`` in column ``text``; null unless that is one object with distinct keys.
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logvitals.functions import strict_json
+from logvitals.functions.joins import salted_join
 from logvitals.operators import silver
 
 RECORD_KEY = ["topic", "partition_id", "record_offset"]
@@ -35,17 +36,20 @@ def validate(records: DataFrame, rules: DataFrame) -> DataFrame:
     def finding(field_name: Column, violation: Column) -> Column:
         return F.struct(field_name.alias("field_name"), violation.alias("violation"))
 
-    def check(rule: Column) -> Column:
-        value = F.col("fields")[strict_json.tag(rule["field_name"])]
-        kind = strict_json.json_type(value)
+    def with_value(rule: Column) -> Column:
+        return F.struct(rule.alias("rule"), F.col("fields")[strict_json.tag(rule["field_name"])].alias("value"))
+
+    def check(pair: Column) -> Column:
+        rule, value = pair["rule"], pair["value"]
         is_listed = F.array_position(rule["allowed_values"], strict_json.untag(value)) > 0
         # A number too large for a double is rendered as a quoted "Infinity".
         number = F.btrim(value, F.lit('"')).try_cast("double")
+        is_out_of_range = (number < rule["min_value"]) | (number > rule["max_value"])
         violation = (
             F.when(value.isNull(), F.when(rule["is_required"], "missing"))
-            .when(kind != rule["json_type"], "wrong_type")
-            .when((kind == "string") & ~is_listed, "not_allowed")
-            .when((kind == "number") & ((number < rule["min_value"]) | (number > rule["max_value"])), "out_of_range")
+            .when(strict_json.json_type(value) != rule["json_type"], "wrong_type")
+            .when((rule["json_type"] == "string") & ~is_listed, "not_allowed")
+            .when((rule["json_type"] == "number") & is_out_of_range, "out_of_range")
         )
         return finding(rule["field_name"], violation)
 
@@ -55,14 +59,12 @@ def validate(records: DataFrame, rules: DataFrame) -> DataFrame:
         .when(F.isnull("rules"), "unknown_schema")
     )
     violations = F.when(unreadable.isNotNull(), F.array(finding(F.lit(None).cast("string"), unreadable))).otherwise(
-        F.filter(F.transform("rules", check), lambda entry: entry["violation"].isNotNull())
+        F.filter(F.transform(F.transform("rules", with_value), check), lambda entry: entry["violation"].isNotNull())
     )
     registry = rules.groupBy("schema_id").agg(F.collect_set(F.struct(*rules.drop("schema_id").columns)).alias("rules"))
-    return (
-        strict_json.with_tagged_object(decode(records.distinct()), "fields", F.col("raw_payload"))
-        .join(registry, "schema_id", "left")
-        .select(*records.columns, violations.alias("violations"))
-    )
+    governed = salted_join(records.distinct(), registry, ["schema_id"], ["record_offset"], "left")
+    parsed = strict_json.with_tagged_object(decode(governed), "fields", "raw_payload")
+    return parsed.select(*records.columns, violations.alias("violations"))
 
 
 def cutover_diff(brokered: DataFrame, direct: DataFrame) -> DataFrame:

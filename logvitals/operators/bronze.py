@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logvitals.functions import strict_json
+from logvitals.functions.projection import evaluated_once
 
 _LINE_KEYS = ("channel_id", "offset_token", "service_tag", "raw_payload", "landed_at")
 
@@ -29,7 +30,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     for key in conversions:
         is_intact &= text[key].isNull() | F.isnotnull(key)
     parsed = strict_json.with_values(lines, "_values", "line", _LINE_KEYS).withColumns(text | conversions)
-    delivery = strict_json.evaluated_once(*map(F.col, _LINE_KEYS), is_intact.alias("is_intact"))
+    delivery = evaluated_once(*map(F.col, _LINE_KEYS), is_intact.alias("is_intact"))
     return parsed.select(*lines.columns, delivery)
 
 

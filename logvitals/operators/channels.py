@@ -6,9 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logvitals.functions import clock, ordered
-
-# A channel's offsets meet its counters in this many parts, so that a busy channel does not fill one task.
-_SALTS = 32
+from logvitals.functions.joins import salted_join
 
 
 def offset_number(token: str) -> Column:
@@ -71,11 +69,8 @@ def ingest_counters(deliveries: DataFrame, reports: DataFrame) -> DataFrame:
         *[F.max(name).alias(name) for name in ("sent", "append_errors", "rows_error_count")],
         clock.elapsed(F.min("reported_at"), F.max("reported_at"), clock.SECOND).alias("elapsed_seconds"),
     )
-    limits = counters.select("channel_id", "sent", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("salt"))
     landed = (
-        _landed_offsets(deliveries)
-        .withColumn("salt", F.pmod(F.hash("offset"), _SALTS))
-        .join(limits, ["channel_id", "salt"], "left")
+        salted_join(_landed_offsets(deliveries), counters, ["channel_id"], ["offset"], "left")
         .groupBy("channel_id")
         .agg(F.sum("copies").alias("rows"), F.count_if(F.col("offset") <= F.col("sent")).alias("offsets"))
     )

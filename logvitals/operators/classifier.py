@@ -54,7 +54,9 @@ def minute_features(events: DataFrame) -> DataFrame:
 def train(features: DataFrame, reviews: DataFrame, trees: int = 40, depth: int = 7) -> PipelineModel:
     """Fit a random forest to the judged minutes that are not held out. With none, it calls everything healthy."""
     names = [name for name in features.columns if name not in GOLD_KEY]
-    examples = staged(features.where(~is_held_out()).join(latest_verdicts(reviews), list(GOLD_KEY)))
+    judged = features.where(~is_held_out()).join(latest_verdicts(reviews), list(GOLD_KEY))
+    # The forest samples rows by position, so a fixed order makes training repeatable.
+    examples = staged(judged.repartition(*GOLD_KEY).sortWithinPartitions(*GOLD_KEY))
     if examples.isEmpty():
         examples = features.sparkSession.range(1).withColumns(
             {"verdict": F.lit(HEALTHY), **dict.fromkeys(names, F.lit(0.0))}

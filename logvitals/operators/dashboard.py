@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logvitals.functions import clock, ordered
-from logvitals.functions.joins import null_safe_join
+from logvitals.functions.joins import salted_join, with_totals
 from logvitals.functions.measures import DEGRADED_ERROR_RATE, is_error, ratio, request_counts
 from logvitals.functions.text import percent_text
 from logvitals.operators import silver
@@ -117,7 +117,7 @@ def worst_on_both(gold: DataFrame, now: datetime | None = None) -> DataFrame:
         return F.max(F.when(F.col("measure") == measure, F.col("worse") + 1)).cast("int")
 
     return (
-        null_safe_join(scores, levels, ["measure", "figure"])
+        salted_join(scores, levels, ["measure", "figure"], ["service"])
         .groupBy("service", "error_rate", "p95_latency_ms")
         .agg(
             rank_on("errors").alias("error_rank"),
@@ -155,12 +155,9 @@ def current_root_cause(
         .groupBy("service", "dependency")
         .agg(*request_counts(), newest_error.alias("newest"))
     )
-    degrading = (
-        groups.groupBy("service")
-        .agg(F.sum("request_count").alias("requests"), F.sum("error_count").alias("errors"))
-        .where(ratio("errors", "requests") >= threshold)
-    )
-    suspects = groups.where(F.col("error_count") > 0).join(degrading, "service")
+    totals = {"requests": (F.sum, "request_count"), "errors": (F.sum, "error_count")}
+    is_suspect = (F.col("error_count") > 0) & (ratio("errors", "requests") >= threshold)
+    suspects = with_totals(groups, ["service"], ["dependency"], **totals).where(is_suspect)
     likeliest_first = [F.desc("error_count"), F.asc_nulls_last("dependency")]
     return ordered.top_per_key(suspects, ["service"], likeliest_first, causes, "cause_rank").select(
         "service",

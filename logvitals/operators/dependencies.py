@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logvitals.functions import graph
+from logvitals.functions.joins import with_totals
 from logvitals.functions.measures import (
     DEGRADED_ERROR_RATE,
     heaviest,
@@ -72,8 +73,8 @@ def cascade_root_causes(events: DataFrame, threshold: float = DEGRADED_ERROR_RAT
 def blast_radius(events: DataFrame) -> DataFrame:
     """Every service that each dependency can take down, directly or through others."""
     reach = graph.shortest_hops(events.select(F.col("dependency").alias("source"), F.col("service").alias("target")))
-    sizes = reach.groupBy("source").count()
-    return reach.join(sizes, "source").toDF("dependency", "service", "hops", "affected_count")
+    counted = with_totals(reach, ["source"], ["target"], size=(F.sum, F.lit(1)))
+    return counted.toDF("dependency", "service", "hops", "affected_count")
 
 
 def blame_rank(events: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -110,12 +111,10 @@ def incident_clusters(events: DataFrame, gold: DataFrame, threshold: float = DEG
             incident.alias("source"), "minute_bucket", F.explode(names).alias("name")
         )
     )
-    firsts = meetings.groupBy("name", "minute_bucket").agg(F.min("source").alias("target"))
-    links = meetings.join(firsts, ["name", "minute_bucket"]).select("source", "target")
+    links = with_totals(meetings, ["name", "minute_bucket"], ["source"], target=(F.min, "source"))
     nodes = minutes.where(F.col("minute_bucket") == F.col("start_minute")).select(incident.alias("node"))
     members = graph.connected_components(nodes, links)
-    sizes = members.groupBy("component").agg(F.count("*").alias("cluster_size"))
-    return members.join(sizes, "component").select(
+    return with_totals(members, ["component"], ["node"], cluster_size=(F.sum, F.lit(1))).select(
         "node.service",
         "node.start_minute",
         F.col("component.service").alias("lead_service"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logvitals.functions import ordered
+from logvitals.functions.joins import with_totals
 from logvitals.functions.measures import error_rate, is_error, latency_percentile, ratio, request_counts, summed_counts
 from logvitals.operators.gold import hour_bucket
 from logvitals.sources.scratch import staged
@@ -51,11 +52,9 @@ def endpoint_health(events: DataFrame) -> DataFrame:
             latency_percentile(95),
         )
     )
-    # Paths with ids in them give a service any number of endpoints, so this is a join and not a window.
-    services = endpoints.groupBy("service", "hour_bucket").agg(F.sum("error_count").alias("service_errors"))
-    return endpoints.join(services, ["service", "hour_bucket"]).select(
-        *endpoints.columns, ratio("error_count", "service_errors").alias("error_share")
-    )
+    # Paths with ids in them give a service any number of endpoints.
+    shares = with_totals(endpoints, ["service", "hour_bucket"], ["endpoint"], service_errors=(F.sum, "error_count"))
+    return shares.select(*endpoints.columns, ratio("error_count", "service_errors").alias("error_share"))
 
 
 def latency_histogram(events: DataFrame) -> DataFrame:

@@ -223,10 +223,11 @@ def detection_delay(events: DataFrame, gold: DataFrame, threshold: float = DEGRA
 def recovery_stats(gold: DataFrame, threshold: float = DEGRADED_ERROR_RATE) -> DataFrame:
     """A scorecard per service: how often it degrades, how long it takes to recover and how long it stays well."""
     in_time = Window.partitionBy("service").orderBy("minute_bucket")
+    is_degraded = F.col("error_rate") >= threshold
     degraded, previous = F.col("degraded_minute"), F.col("previous_degraded")
     opens = degraded.isNotNull() & ~previous.eqNullSafe(degraded - 1)
     return (
-        gold.withColumn("degraded_minute", F.when(F.col("error_rate") >= threshold, clock.minute_number("minute_bucket")))
+        gold.withColumn("degraded_minute", F.when(is_degraded, clock.minute_number("minute_bucket")))
         .withColumn("previous_degraded", F.max(degraded).over(in_time.rowsBetween(Window.unboundedPreceding, -1)))
         .withColumn("length_so_far", degraded - F.max(F.when(opens, degraded)).over(in_time) + 1)
         .groupBy("service")

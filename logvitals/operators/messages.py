@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logvitals.functions import graph
+from logvitals.functions.joins import with_totals
 from logvitals.functions.measures import heaviest, is_error
 from logvitals.functions.text import ascii_lower, mask_digits
 from logvitals.operators.gold import minute_bucket
@@ -86,8 +87,8 @@ def message_families(events: DataFrame, min_share: float = 0.1, min_occasions: i
     members = graph.connected_components(templates, links).select(
         F.col("component.template").alias("family"), "template", "error_count", "service_count", "first_seen"
     )
-    sizes = [F.count("*").alias("family_size"), F.sum("error_count").alias("family_errors")]
-    return members.join(members.groupBy("family").agg(*sizes), "family")
+    sizes = {"family_size": (F.sum, F.lit(1)), "family_errors": (F.sum, "error_count")}
+    return with_totals(members, ["family"], ["template"], **sizes)
 
 
 def _companions(sightings: DataFrame, templates: DataFrame, min_share: float, min_occasions: int) -> DataFrame:
@@ -97,10 +98,9 @@ def _companions(sightings: DataFrame, templates: DataFrame, min_share: float, mi
     the template is led at all, for ``min_share`` of all its occasions, and for ``min_occasions`` of them.
     """
     present = sightings.join(templates, "template").select("occasion", "occasions", F.col("node").alias("source"))
-    leaders = present.groupBy("occasion").agg(F.min("source").alias("target"))
     needed = F.greatest(F.sum("count") / 2, min_share * F.col("occasions"), F.lit(min_occasions))
     return (
-        present.join(leaders, "occasion")
+        with_totals(present, ["occasion"], ["source"], target=(F.min, "source"))
         .where(F.col("source") != F.col("target"))
         .groupBy("source", "occasions", "target")
         .count()

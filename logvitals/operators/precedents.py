@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logvitals.functions import clock, ordered
+from logvitals.functions import ordered
+from logvitals.functions.joins import with_totals
 from logvitals.functions.measures import DEGRADED_ERROR_RATE, is_error
 from logvitals.functions.text import ascii_words
 from logvitals.operators import incidents
@@ -72,7 +73,8 @@ def best_precedents(cases: DataFrame, words: DataFrame, k: int = 3) -> DataFrame
 def _best(matches: DataFrame, k: int) -> DataFrame:
     match = ["similar_service", "similar_start_minute", "similarity"]
     best_first = [F.desc("similarity"), F.desc("similar_start_minute"), "similar_service"]
-    ranked = ordered.top_per_key(matches.select(*INCIDENT_KEY, *match).distinct(), INCIDENT_KEY, best_first, k, "match_rank")
+    distinct = matches.select(*INCIDENT_KEY, *match).distinct()
+    ranked = ordered.top_per_key(distinct, INCIDENT_KEY, best_first, k, "match_rank")
     return ranked.select(*INCIDENT_KEY, "match_rank", *match)
 
 
@@ -93,8 +95,8 @@ def _with_similarity(matches: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 def _near_wordings(seekers: DataFrame, members: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """For each pool and wording of the seekers, the other wordings that might reach the lowest of their floors."""
-    frequencies = vocabulary.groupBy("word").count()
-    rarest_first = ordered.numbered(vocabulary.join(frequencies, "word"), ["wording"], ["count", "word"], "place")
+    frequencies = with_totals(vocabulary, ["word"], ["wording"], frequency=(F.sum, F.lit(1)))
+    rarest_first = ordered.numbered(frequencies, ["wording"], ["frequency", "word"], "place")
     size, other_size, floor = F.col("wording.size"), F.col("other_wording.size"), F.col("lowest_floor")
     probes = (
         seekers.groupBy("pool", "wording")
@@ -134,12 +136,12 @@ def _latest_before(asks: DataFrame, members: DataFrame, keys: list[str], k: int)
     timeline = moments.unionByName(
         ordered.top_per_key(endings, [*keys, "minute"], ["entry"], k, "place"), allowMissingColumns=True
     ).withColumn("challenger", F.col("entry"))
-    earlier = Window.partitionBy(keys).orderBy("minute", F.asc_nulls_first("entry"))
+    # Asks, whose entry is null, sort before the endings of their minute: an incident still running is no precedent.
+    earlier = Window.partitionBy(keys).orderBy("minute", "entry").rowsBetween(Window.unboundedPreceding, -1)
     places = [f"best_{place}" for place in range(k)]
     for best in places:
         loser = F.when(F.isnotnull(best) & F.isnotnull("challenger"), F.greatest(best, "challenger"))
-        timeline = timeline.withColumn(best, F.min("challenger").over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
-        timeline = timeline.withColumn("challenger", loser)
+        timeline = timeline.withColumn(best, F.min("challenger").over(earlier)).withColumn("challenger", loser)
     answers = timeline.where(F.isnull("entry")).select(
         *keys, F.col("minute").alias("start_minute"), F.inline(F.array_compact(F.array(*places)))
     )

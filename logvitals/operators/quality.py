@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logvitals.functions import clock, ordered, strict_json
+from logvitals.functions.joins import with_totals
 from logvitals.functions.measures import FRESHNESS_TARGET_MS, heaviest, is_error
 from logvitals.operators import silver
 from logvitals.operators.dashboard import window_start
@@ -23,22 +24,27 @@ def layer_reconciliation(deliveries: DataFrame) -> DataFrame:
         .when(F.col("log_level") == silver.HEARTBEAT, "heartbeats")
         .otherwise("competing")
     )
-    flat = silver.flatten(deliveries)
-    # A winning copy is listed twice, as competing and as kept. Parsing again costs less than storing the payloads.
-    arrivals = flat.select("landed_at", "service", fate.alias("fate"))
-    winners = silver.latest_copies(flat).select("landed_at", "service", F.lit("kept").alias("fate"))
+    group = ["landing_hour", "service"]
+    contenders = (
+        silver.flatten(deliveries)
+        .withColumns({"landing_hour": clock.hour_of("landed_at"), "fate": fate})
+        .groupBy(*group, "fate", F.when(F.col("fate") == "competing", F.col("event_id")).alias("event_id"))
+        .agg(F.count("*").alias("copies"), F.max(F.struct("landed_at", "raw_payload")).alias("best"))
+    )
+    # Each group fields its best copy of an event. The rows that do not compete each get a window to themselves.
+    rivals = Window.partitionBy("event_id", F.when(F.isnull("event_id"), F.struct(*group))).orderBy(F.desc("best"))
 
     def count(name: str) -> Column:
-        return F.count_if(F.col("fate") == name)
+        return F.sum(F.when(F.col("fate") == name, F.col("copies")).otherwise(0))
 
     return (
-        arrivals.unionByName(winners)
-        .groupBy(clock.hour_of("landed_at").alias("landing_hour"), "service")
+        contenders.withColumn("wins", F.isnotnull("event_id") & (F.row_number().over(rivals) == 1))
+        .groupBy(group)
         .agg(
-            (F.count("*") - count("kept")).alias("deliveries"),
+            F.sum("copies").alias("deliveries"),
             *[count(name).alias(name) for name in ("quarantined", "no_level", "heartbeats")],
-            (count("competing") - count("kept")).alias("superseded"),
-            count("kept").alias("kept"),
+            (count("competing") - F.count_if("wins")).alias("superseded"),
+            F.count_if("wins").alias("kept"),
         )
     )
 
@@ -65,12 +71,13 @@ def quarantine_volume(deliveries: DataFrame, spike_count: int = 5, spike_share:
 
 def redelivery_audit(deliveries: DataFrame) -> DataFrame:
     """The events that were delivered more than once, and whether their copies disagree."""
-    valid = staged(silver.valid_deliveries(deliveries).select(*silver.SILVER_COLUMNS, "channel_id"))
+    serial = F.monotonically_increasing_id().alias("serial")
+    valid = staged(silver.valid_deliveries(deliveries).select(*silver.SILVER_COLUMNS, "channel_id", serial))
     # Counting ids first keeps the events that came once, nearly all of them, out of the distinct counts.
-    repeated = valid.groupBy("event_id").count().where(F.col("count") > 1)
+    counted = with_totals(valid, ["event_id"], ["serial"], total=(F.sum, F.lit(1)))
     bucket = F.struct("service", minute_bucket())
     return (
-        valid.join(repeated, "event_id", "left_semi")
+        counted.where(F.col("total") > 1)
         .groupBy("event_id")
         .agg(
             F.count("*").alias("copies"),
@@ -86,7 +93,7 @@ def redelivery_audit(deliveries: DataFrame) -> DataFrame:
 def schema_drift(deliveries: DataFrame) -> DataFrame:
     """Which top-level keys and JSON types the payloads carry, from how many senders, and since when."""
     return (
-        strict_json.with_tagged_object(deliveries, "fields", F.col("raw_payload"))
+        strict_json.with_tagged_object(deliveries, "fields", "raw_payload")
         .select("service_tag", "landed_at", F.explode("fields"))
         .groupBy("key", strict_json.json_type(F.col("value")).alias("json_type"))
         .agg(
@@ -133,10 +140,9 @@ def ingest_lag(deliveries: DataFrame, target_ms: int = FRESHNESS_TARGET_MS) -> D
         )
         .count()
     )
-    sizes = histogram.groupBy("landing_minute").agg(F.sum(count).alias("total"))
+    sized = with_totals(histogram, ["landing_minute"], ["lag_ms"], total=(F.sum, count))
     return (
-        ordered.with_preceding(histogram, ["landing_minute"], [lag], sums={"before": count})
-        .join(sizes, "landing_minute")
+        ordered.with_preceding(sized, ["landing_minute"], [lag], sums={"before": count})
         .groupBy("landing_minute")
         .agg(
             F.sum(count).alias("deliveries"),

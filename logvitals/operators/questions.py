@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logvitals.functions import clock
 from logvitals.functions.joins import range_join
+from logvitals.functions.projection import evaluated_once
 from logvitals.operators import replay
 from logvitals.operators.dashboard import WINDOW_MINUTES
 from logvitals.operators.semantic import SERVICE_HEALTH
@@ -17,40 +19,56 @@ from logvitals.sources.scratch import staged
 _ANSWER_KEY = ("request_id", "service", "minute_bucket", "metric_name")
 
 
+@cache
 def _resolved_terms() -> Column:
-    """All terms of a request, metrics first, each with what it resolves to."""
+    """``terms``: all terms of a request, metrics first, each with the term it is a ``match`` for, if any."""
 
     def listed(kind: str) -> Column:
-        words = F.coalesce(f"{kind}_terms", F.array())
         return F.transform(
-            words,
+            F.coalesce(f"{kind}_terms", F.array()),
             lambda word, index: F.struct(
-                F.lit(kind).alias("asked_as"), (index + 1).alias("term_index"), word.alias("term")
+                F.lit(kind).alias("asked_as"),
+                (index + 1).alias("term_index"),
+                word.alias("term"),
+                SERVICE_HEALTH.lookup(word).alias("match"),
             ),
         )
 
-    def resolved(entry: Column) -> Column:
-        match = SERVICE_HEALTH.lookup(entry["term"])
-        status = F.when(match.isNull(), "unknown").when(match["kind"] == entry["asked_as"], "ok")
-        return entry.withField("resolved_name", match["name"]).withField("status", status.otherwise("wrong_kind"))
+    return evaluated_once(F.concat(listed("metric"), listed("dimension")).alias("terms"))
 
-    return F.transform(F.concat(listed("metric"), listed("dimension")), resolved)
+
+def _status(entry: Column) -> Column:
+    is_fitting = entry["match"]["kind"] == entry["asked_as"]
+    return F.when(is_fitting, "ok").when(~is_fitting, "wrong_kind").otherwise("unknown")
 
 
 def resolve_terms(requests: DataFrame) -> DataFrame:
     """One row per term as typed, with its canonical name and whether it is ``ok``, ``wrong_kind`` or ``unknown``."""
-    return requests.select("request_id", F.inline(_resolved_terms()))
+    entries = requests.select("request_id", _resolved_terms()).withColumn("entry", F.explode("terms"))
+    return entries.select(
+        "request_id",
+        "entry.asked_as",
+        "entry.term_index",
+        "entry.term",
+        F.col("entry.match.name").alias("resolved_name"),
+        _status(F.col("entry")).alias("status"),
+    )
 
 
 def _interpreted(requests: DataFrame) -> DataFrame:
     """Add the canonical ``names`` that a request asks for, and the ``reason`` if it must be refused."""
-    failure = F.get(F.filter("terms", lambda entry: entry["status"] != "ok"), 0)
-    has_metric = F.exists("terms", lambda entry: entry["asked_as"] == "metric")
-    return requests.withColumn("terms", _resolved_terms()).select(
-        *requests.columns,
-        F.col("terms.resolved_name").alias("names"),
-        F.when(has_metric, failure["status"]).otherwise("no_metric").alias("reason"),
-        F.when(has_metric, failure["term"]).alias("failed_term"),
+    failure = F.get(F.filter("terms", lambda entry: _status(entry) != "ok"), 0)
+    has_metric = F.size("metric_terms") > 0
+    fault = F.when(F.isnotnull("failure"), _status(F.col("failure")))
+    return (
+        requests.select("*", _resolved_terms())
+        .withColumn("failure", failure)
+        .select(
+            *requests.columns,
+            F.col("terms.match.name").alias("names"),
+            F.when(has_metric, fault).otherwise("no_metric").alias("reason"),
+            F.when(has_metric, F.col("failure.term")).alias("failed_term"),
+        )
     )
 
 
@@ -120,9 +138,9 @@ def answer(requests: DataFrame, gold: DataFrame) -> DataFrame:
     return _answers(_subtotals_in_range(requests, gold))
 
 
-def answer_as_asked(requests: DataFrame, deliveries: DataFrame) -> DataFrame:
+def answer_as_asked(requests: DataFrame, gold_history: DataFrame) -> DataFrame:
     """Answer every request from Gold as it stood at the last refresh before the question was put."""
-    covered = _subtotals_in_range(requests, replay.gold_history(deliveries), replay.VISIBILITY)
+    covered = _subtotals_in_range(requests, gold_history, replay.VISIBILITY)
     return _answers(covered.where(replay.is_visible_at(F.col("asked_minute"))))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logvitals.functions import clock, ordered
+from logvitals.functions.joins import salted_join
 from logvitals.functions.measures import error_rate, latency_percentile, ratio, request_counts, summed_counts
 from logvitals.operators import dashboard, silver
 from logvitals.operators.gold import minute_bucket
@@ -46,7 +47,7 @@ def gold_history(deliveries: DataFrame) -> DataFrame:
         .withColumn("last_tick", F.lead("tick").over(Window.partitionBy(*GOLD_KEY).orderBy("tick")) - 1)
     )
     return (
-        tallies.join(versions, list(GOLD_KEY))
+        salted_join(tallies, versions, GOLD_KEY, ["latency_ms"])
         .where(is_visible_at(F.col("tick")))
         .groupBy(*GOLD_KEY, F.col("tick").alias("visible_from"), F.col("last_tick").alias("visible_through"))
         .agg(*summed_counts(), latency_percentile(95, F.col("request_count")))

@@ -81,11 +81,11 @@ class SemanticModel:
 
     def lookup(self, word: Column) -> Column:
         """The ``name`` and ``kind`` of the term in a column of words, null for an unknown one."""
-        terms = self._vocabulary.values()
-        entries = F.arrays_zip(
-            F.lit([term.name for term in terms]).alias("name"), F.lit([term.kind for term in terms]).alias("kind")
-        )
-        return F.map_from_arrays(F.lit(list(self._vocabulary)), entries)[ascii_lower(F.trim(word))]
+        entries = [
+            F.struct(F.lit(known), F.struct(F.lit(term.name).alias("name"), F.lit(term.kind).alias("kind")))
+            for known, term in self._vocabulary.items()
+        ]
+        return F.map_from_entries(F.array(*entries))[ascii_lower(F.trim(word))]
 
     def query(
         self,

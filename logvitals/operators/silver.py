@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from logvitals.functions import strict_json
 from logvitals.functions.ordered import first_per_key
+from logvitals.functions.projection import evaluated_once
 
 # The top-level keys of a log payload. Each becomes a column of the same name, except level.
 PAYLOAD_KEYS = (
@@ -47,7 +48,7 @@ def _typing_rules() -> tuple[dict[str, Column], Column]:
     for key in conversions:
         reason = reason.when(text[key].isNotNull() & F.isnull(key), f"bad_{key}")
     typed = [F.col(key) if key in conversions else text[key].alias(name) for key, name in zip(text, EVENT_COLUMNS)]
-    return conversions, strict_json.evaluated_once(*typed, reason.alias("reason"))
+    return conversions, evaluated_once(*typed, reason.alias("reason"))
 
 
 def flatten(deliveries: DataFrame) -> DataFrame:

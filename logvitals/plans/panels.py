@@ -56,5 +56,6 @@ def _window(table: Table, now: datetime) -> DataFrame:
 
 def _newest(table: Table, time: str, now: datetime, count: int) -> DataFrame:
     """Rows that include the table's ``count`` newest: the recent ones if there are enough of them, else all."""
-    recent = _window(table, now) if time == table.time_column else table.read(F.col(time) >= dashboard.window_start(now))
+    start = dashboard.window_start(now)
+    recent = table.read(table.during(start) if time == table.time_column else F.col(time) >= start)
     return recent if len(recent.select(time).take(count)) == count else table.read()

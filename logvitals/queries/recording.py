@@ -32,7 +32,7 @@ def deliveries(spark: SparkSession, data_dir: str, by: datetime | None = None) -
 
 
 def delivery_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deliveries as a stream. All recorded files come in one batch, so none is read out of landing order."""
+    """The deliveries as a stream, in no particular order."""
     return spread(stream_input(spark, data_dir, "log_deliveries"), like=landed(spark, data_dir))
 
 

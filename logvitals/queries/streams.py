@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,80 +12,84 @@ from logvitals.operators import changes
 from logvitals.operators.silver import SILVER_COLUMNS
 from logvitals.plans import landing
 from logvitals.queries.recording import delivery_stream
-from logvitals.sources.inputs import stream_input
+from logvitals.sources.inputs import input_path, stream_input
 from logvitals.sources.warehouse import Warehouse
 from logvitals.streaming import bounded, ingest, notifications, refresh
-from logvitals.streaming.runtime import UNTIL_DRAINED, finish, start_files
+from logvitals.streaming.backlog import in_landing_order
+from logvitals.streaming.runtime import UNTIL_DRAINED, finish
 
 
-def _drained(job: Callable[..., StreamingQuery], source: DataFrame) -> Warehouse:
-    warehouse = Warehouse.scratch(source.sparkSession)
-    finish(job(source, warehouse, warehouse.location("progress"), UNTIL_DRAINED))
+def _drained(spark: SparkSession, job: Callable[..., StreamingQuery], runs: Iterable[DataFrame]) -> Warehouse:
+    """Run a job until drained, once for each state of its source, into a scratch warehouse."""
+    warehouse = Warehouse.scratch(spark)
+    for source in runs:
+        finish(job(source, warehouse, warehouse.location("progress"), UNTIL_DRAINED))
     return warehouse
 
 
-def _appended(rows: DataFrame) -> DataFrame:
-    warehouse = Warehouse.scratch(rows.sparkSession)
-    finish(start_files(rows, warehouse.location("final"), warehouse.location("progress"), UNTIL_DRAINED))
-    return rows.sparkSession.read.schema(rows.schema.toDDL()).parquet(warehouse.location("final"))
+def _replayed(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery]) -> Warehouse:
+    return _drained(spark, job, in_landing_order(spark, input_path(data_dir, "log_deliveries")))
+
+
+def _final_rows(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return bounded.read_final(_replayed(spark, data_dir, partial(bounded.append_final, table)), table)
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze, after every delivery has been appended untouched."""
-    return _drained(ingest.land_deliveries, stream_input(spark, data_dir, "log_deliveries")).bronze.read()
+    warehouse = _drained(spark, ingest.land_deliveries, [stream_input(spark, data_dir, "log_deliveries")])
+    return warehouse.bronze.read()
 
 
 def broker_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each broker record once, landed as text or kept as a dead letter."""
-    warehouse = _drained(ingest.land_broker_records, stream_input(spark, data_dir, "broker_records"))
+    warehouse = _drained(spark, ingest.land_broker_records, [stream_input(spark, data_dir, "broker_records")])
     return landing.stored_broker_records(warehouse)
 
 
 def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver, kept current by upserts with no limit on lateness."""
-    warehouse = _drained(refresh.refresh_silver, delivery_stream(spark, data_dir))
+    warehouse = _drained(spark, refresh.refresh_silver, [delivery_stream(spark, data_dir)])
     return warehouse.silver.read().select(*SILVER_COLUMNS)
 
 
 def medallion_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serving, at the end of the live chain through Bronze, Silver and Gold."""
-    warehouse = _drained(refresh.refresh_layers, delivery_stream(spark, data_dir))
+    warehouse = _drained(spark, refresh.refresh_layers, [delivery_stream(spark, data_dir)])
     return warehouse.serving.read()
 
 
 def cdc_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of every event that the change records have not deleted."""
-    warehouse = _drained(refresh.track_changes, stream_input(spark, data_dir, "event_changes"))
+    warehouse = _drained(spark, refresh.track_changes, [stream_input(spark, data_dir, "event_changes")])
     return changes.current_state(warehouse.latest_changes.read())
 
 
 def silver_stream_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that landed on time, each appended once when final."""
-    return _appended(bounded.final_events(delivery_stream(spark, data_dir)))
+    return _final_rows(spark, data_dir, "final_events")
 
 
 def gold_stream_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Health per service and minute from on-time events, each minute appended once when final."""
-    return _appended(bounded.final_minutes(delivery_stream(spark, data_dir)))
+    return _final_rows(spark, data_dir, "final_minutes")
 
 
 def stream_rolling_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute health that slides every minute, with each window's own P95."""
-    return _appended(bounded.rolling_health(delivery_stream(spark, data_dir)))
+    return _final_rows(spark, data_dir, "rolling_health")
 
 
 def stream_error_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's bursts of errors, with start and end to the microsecond."""
-    return _appended(bounded.error_bursts(delivery_stream(spark, data_dir)))
+    return _final_rows(spark, data_dir, "error_bursts")
 
 
 def stream_alert_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outbox of alerts that opened and closed."""
-    warehouse = _drained(notifications.notify_alerts, delivery_stream(spark, data_dir))
-    return warehouse.alert_outbox.read()
+    return _replayed(spark, data_dir, notifications.notify_alerts).alert_outbox.read()
 
 
 def stream_failure_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each failed request with the failure it met in its dependency."""
-    warehouse = _drained(notifications.record_failure_pairs, delivery_stream(spark, data_dir))
-    return warehouse.failure_pairs.read()
+    return _replayed(spark, data_dir, notifications.record_failure_pairs).failure_pairs.read()

@@ -10,8 +10,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from functools import cache
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JError
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from logvitals.session import overridden
@@ -20,6 +20,12 @@ from logvitals.session import overridden
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path for a location, be it local, on HDFS or in an object store."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, from ``spark.checkpoint.dir``.
 
@@ -39,7 +45,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet. What is written there lasts until the process ends."""
-    return f"{_own_run_folder(spark.sparkContext, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_own_run_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
 
 
 def staged(rows: DataFrame) -> DataFrame:
@@ -71,11 +77,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @cache
-def _own_run_folder(context: SparkContext, parent: str) -> str:
+def _own_run_folder(spark: SparkSession, parent: str) -> str:
     """Make a new, uniquely named folder for this process's intermediate tables, and remove only that at exit."""
     name = f"{parent}/logvitals-{uuid.uuid4().hex}"
-    made = context._jvm.org.apache.hadoop.fs.Path(name)
-    file_system = made.getFileSystem(context._jsc.hadoopConfiguration())
+    file_system, made = hadoop_path(spark, name)
     file_system.mkdirs(made)
 
     def remove() -> None:

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from logvitals.functions import clock
 from logvitals.session import overridden
-from logvitals.sources.scratch import PARQUET_SETTINGS, staged
+from logvitals.sources.scratch import PARQUET_SETTINGS, hadoop_path, staged
 
 REMOVED = "is_removed"
 
@@ -200,12 +200,11 @@ class Table:
         return f"{self.path}/commit={'.'.join(commit)}"
 
     def _commits(self) -> list[_Commit]:
-        jvm = self.spark._jvm
-        hadoop = jvm.org.apache.hadoop.fs
-        markers = hadoop.Path(f"{self.path}/commit=*/_SUCCESS")
-        found = markers.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).globStatus(markers)
+        file_system, markers = hadoop_path(self.spark, f"{self.path}/commit=*/_SUCCESS")
+        apache = self.spark._jvm.org.apache
+        found = apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(markers))
         # Rendered in one call, since fetching thousands of names from the JVM one by one is slow.
-        listing = jvm.org.apache.commons.lang3.ArrayUtils.toString(hadoop.FileUtil.stat2Paths(found))
+        listing = apache.commons.lang3.ArrayUtils.toString(found)
         return sorted(_Commit(*name.split(".")) for name in re.findall(r"/commit=([^/]+)/_SUCCESS", listing))
 
     def _current_commits(self) -> list[_Commit]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logvitals.functions import clock
 from logvitals.sources import schemas
@@ -83,6 +84,10 @@ class Warehouse:
         return Table(self.spark, self.location(name), schema="").last_replacement()
 
     def create_views(self) -> None:
-        """Make the layers, as they are now, available to ``spark.sql`` under their names."""
-        for name in ("bronze", "quarantine", "silver", "gold", "serving"):
+        """Make the layers, as they are now, available to ``spark.sql`` under their names.
+
+        Bronze also offers each payload as a variant, for paths such as ``payload:service::string``.
+        """
+        self.bronze.read().withColumn("payload", F.try_parse_json("raw_payload")).createOrReplaceTempView("bronze")
+        for name in ("quarantine", "silver", "gold", "serving"):
             getattr(self, name).read().createOrReplaceTempView(name)

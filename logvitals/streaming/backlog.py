@@ -1,0 +1,46 @@
+"""Feed stored deliveries to an event-time stream in landing order.
+
+Files of a table come in no useful order, so reading them a few at a time would leave events behind the watermark,
+and reading them all at once would put the whole history in the stream's state.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from logvitals.sources import inputs, schemas
+from logvitals.sources.scratch import hadoop_path, new_folder
+
+ROWS_PER_TASK = 250_000
+
+
+def in_landing_order(spark: SparkSession, path: str, rows_per_task: int = ROWS_PER_TASK) -> Iterator[DataFrame]:
+    """Yield the deliveries at ``path`` as a stream, once for each slice of time that is released into it.
+
+    Drain the stream, always with the same checkpoint, before asking for the next slice. A backlog that fits in one
+    slice is streamed from where it lies.
+    """
+    backlog = spark.read.schema(schemas.DELIVERIES).parquet(path)
+    tasks = spark.sparkContext.defaultParallelism
+    slices = math.ceil(backlog.count() / (tasks * rows_per_task))
+    if slices <= 1:
+        yield inputs.spread(inputs.stream_parquet(spark, path, schemas.DELIVERIES), like=backlog)
+        return
+
+    waiting, released = new_folder(spark, "waiting"), new_folder(spark, "released")
+    # The second sort key lets the flood that lands at one instant after a stall be cut up too.
+    ordered = backlog.repartitionByRange(slices * tasks, "landed_at", F.xxhash64("channel_id", "offset_token"))
+    ordered.withColumn("slice", F.floor(F.spark_partition_id() / tasks)).write.partitionBy("slice").parquet(waiting)
+    file_system, feed = hadoop_path(spark, released)
+    file_system.mkdirs(feed)
+    stream = spark.readStream.schema(schemas.DELIVERIES).parquet(f"{released}/*")
+    for number in range(slices):
+        _, source = hadoop_path(spark, f"{waiting}/slice={number}")
+        if file_system.exists(source):
+            if not file_system.rename(source, hadoop_path(spark, f"{released}/{number}")[1]):
+                raise OSError(f"Could not release slice {number} of {path} into {released}.")
+            yield stream

@@ -11,11 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from logvitals.functions import clock
 from logvitals.functions.measures import is_error, is_traced
 from logvitals.operators import silver
 from logvitals.operators.gold import FACTS, health_by
+from logvitals.sources import schemas
+from logvitals.sources.warehouse import Warehouse
+from logvitals.streaming.runtime import EVERY_MINUTE, Schedule, start_files
 
 MAX_EARLY_SECONDS = 60
 MAX_LATE_SECONDS = 120
@@ -103,6 +107,28 @@ def failure_pairs(deliveries: DataFrame) -> DataFrame:
     )
 
 
+# The append-only tables, each with the stream that fills it.
+FINAL_TABLES = {
+    "final_events": final_events,
+    "final_minutes": final_minutes,
+    "rolling_health": rolling_health,
+    "error_bursts": error_bursts,
+}
+
+
+def append_final(
+    table: str, deliveries: DataFrame, warehouse: Warehouse, checkpoint: str, schedule: Schedule = EVERY_MINUTE
+) -> StreamingQuery:
+    """Fill one of :data:`FINAL_TABLES`. Spark's file sink stores each row exactly once."""
+    return start_files(FINAL_TABLES[table](deliveries), warehouse.location(table), checkpoint, schedule)
+
+
+def read_final(warehouse: Warehouse, table: str) -> DataFrame:
+    """The rows that :func:`append_final` has stored so far, if any."""
+    shape = FINAL_TABLES[table](warehouse.spark.createDataFrame([], schemas.DELIVERIES))
+    return warehouse.spark.read.schema(shape.schema.toDDL()).parquet(warehouse.location(table))
+
+
 def _latest_copies(copies: DataFrame, keys: list[Column | str], columns: list[str]) -> DataFrame:
     """An aggregation keeps the copy that landed last; Spark's own stream deduplication would keep the first."""
     latest = F.max(F.struct("landed_at", "raw_payload", *columns)).alias("latest")

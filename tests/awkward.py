@@ -99,7 +99,8 @@ def _deliveries(random: Random) -> list[dict]:
     for number in range(1300):
         happened, fields = _moment(random), _fields(random)
         for _ in range(random.choice([1, 1, 1, 2, 3])):
-            sent.append((payload(number, happened, **fields), happened + timedelta(seconds=random.choice(_LAG_SECONDS))))
+            lag = timedelta(seconds=random.choice(_LAG_SECONDS))
+            sent.append((payload(number, happened, **fields), happened + lag))
             happened = random.choice([happened, happened, _moment(random)])
             fields = random.choice([fields, _fields(random)])
     for link in range(12):

@@ -43,6 +43,7 @@ def test_build_correct_and_query_a_warehouse(command, result, tmp_path, capsys):
     assert result("ask", "traffic", "--service", "api", "--minutes", 5, *now) == [(1,)]
     assert result("panel", "worst", *now)[0][:4] == ("api", 1, 1, 1.0)
     assert result("sql", "SELECT count(*) FROM silver JOIN serving USING (service)") == [(5,)]
+    assert result("sql", "SELECT max(payload:status_code::int) FROM bronze") == [(500,)]
     command("incidents")
     assert "the suspected dependency is db" in capsys.readouterr().out
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logvitals.functions import clock, graph, ordered
-from logvitals.functions.joins import range_join
+from logvitals.functions.joins import range_join, salted_join, with_totals
 from logvitals.functions.measures import ratio
 from tests.comparison import tuples
 from tests.samples import at
@@ -58,6 +58,21 @@ def test_numbering_without_keys_covers_all_ranges(cluster_like):
     assert tuples(result) == [(n, 100 - n) for n in range(100)]
 
 
+def test_salted_joins_are_exact_and_spread_a_hot_key_over_the_tasks(cluster_like):
+    rows = cluster_like.range(3000).selectExpr("CASE WHEN id > 9 THEN 'hot' WHEN id > 4 THEN 'rare' END AS key", "id")
+    lookup = cluster_like.createDataFrame([("hot", 1), (None, 2), ("unused", 3)], "key string, found int")
+    totals = with_totals(rows, ["key"], ["id"], size=(F.sum, F.lit(1)), least=(F.min, "id"))
+    joined = salted_join(rows, lookup, ["key"], ["id"], "left")
+    assert tuples(totals.groupBy("key", "size", "least").count()) == [
+        (None, 5, 0, 5),
+        ("hot", 2990, 10, 2990),
+        ("rare", 5, 5, 5),
+    ]
+    assert tuples(joined.groupBy("key", "found").count()) == [(None, 2, 5), ("hot", 1, 2990), ("rare", None, 5)]
+    for result in (totals, joined):
+        assert max(count for _, count in tuples(result.groupBy(F.spark_partition_id()).count())) < 1300
+
+
 def test_range_join_finds_each_point_once_for_ranges_of_any_length(cluster_like):
     random = Random(2)
     points = sorted({(random.choice("ab"), random.randrange(-300, 300)) for _ in range(150)})
@@ -71,7 +86,7 @@ def test_range_join_finds_each_point_once_for_ranges_of_any_length(cluster_like)
         "low",
         "high",
     )
-    expected = [(key, n, low, high) for key, n in points for other, low, high in ranges if key == other and low <= n <= high]
+    expected = [("a", n, low, high) for key, n in points if key == "a" for _, low, high in ranges if low <= n <= high]
     assert tuples(result) == sorted(expected)
 
 

@@ -29,7 +29,8 @@ def test_midnight_does_not_end_an_incident_but_silence_does(spark):
 
 
 def test_the_onset_score_carries_across_arrow_batches_but_not_across_services(spark):
-    session = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2", "spark.sql.shuffle.partitions": "1"})
+    tiny_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "2", "spark.sql.shuffle.partitions": "1"}
+    session = session_with(spark, tiny_batches)
     rows = [minute("a", 10 * n, 1, 1) for n in range(11)] + [minute("b", 0, 1, 1), minute("c", 0, 20, 6)]
     assert tuples(alerts.error_onsets(frame(session, rows, schemas.GOLD))) == [
         ("a", at(50), at(0), 114, 6),
@@ -38,7 +39,8 @@ def test_the_onset_score_carries_across_arrow_batches_but_not_across_services(sp
 
 
 def search(cases, k):
-    return precedents.best_precedents(cases, cases.select("service", "start_minute", F.explode("words").alias("word")), k)
+    words = cases.select("service", "start_minute", F.explode("words").alias("word"))
+    return precedents.best_precedents(cases, words, k)
 
 
 @pytest.mark.parametrize(("vocabulary", "k"), [(4, 3), (25, 3), (9, 1)])

@@ -39,7 +39,8 @@ def judged_traffic() -> tuple[list[dict], list[dict]]:
         verdict = random.choice(list(SYMPTOMS) + ["healthy"] * 5)
         for request in range(8):
             usual = {"service": service, "latency_ms": random.choice([None, -1, 20, 50, 90])}
-            events.append(event((number, request), moment, **usual | (SYMPTOMS[verdict] if random.random() < 0.6 else {})))
+            symptoms = SYMPTOMS[verdict] if random.random() < 0.6 else {}
+            events.append(event((number, request), moment, **usual | symptoms))
         given = random.choice([None, *SYMPTOMS]) if random.random() < 0.03 else verdict
         reviews.append(
             {"review_id": number, "service": service, "minute_bucket": moment, "verdict": given, "reviewed_at": at(999)}
@@ -78,7 +79,8 @@ def test_held_out_verdicts_do_not_reach_the_model(spark, judged_traffic):
 
 @pytest.mark.parametrize(("verdict", "expected"), [(None, ("healthy", 0.0)), ("timeout", ("timeout", 1.0))])
 def test_classifier_copes_with_no_verdicts_or_one_kind(spark, verdict, expected):
-    features = classifier.minute_features(frame(spark, [event(n, at(n), latency_ms=None) for n in (0, 1)], schemas.SILVER))
+    events = frame(spark, [event(n, at(n), latency_ms=None) for n in (0, 1)], schemas.SILVER)
+    features = classifier.minute_features(events)
     review = {"review_id": 1, "service": "api", "minute_bucket": at(1), "verdict": verdict, "reviewed_at": at(9)}
     predictions = classifier.classify(classifier.train(features, frame(spark, [review], REVIEWS)), features)
     assert [row[-2:] for row in tuples(predictions)] == [expected, expected]
@@ -91,7 +93,8 @@ def test_classifier_on_recorded_verdicts(spark, recordings):
     held_out = [(*predictions[row["service"], row["minute_bucket"]], row["verdict"]) for row in judged]
     held_out = [row[1:] for row in held_out if row[0]]
     faults = [row for row in held_out if row[2] != "healthy"]
-    assert len(held_out) >= 300 and roc_area([(chance, verdict != "healthy") for _, chance, verdict in held_out]) >= 0.85
+    assert len(held_out) >= 300
+    assert roc_area([(chance, verdict != "healthy") for _, chance, verdict in held_out]) >= 0.85
     assert sum(guess == verdict for guess, _, verdict in held_out) >= 0.9 * len(held_out)
     assert sum(guess == verdict for guess, _, verdict in faults) >= 0.6 * len(faults)
 
@@ -114,7 +117,8 @@ def test_forecast_learns_a_wave_and_ignores_what_follows_the_cutoff(spark, wareh
 
 
 def test_forecast_falls_back_to_the_baseline_and_covers_only_recent_services(spark):
-    sparse = [minute("new", -1, 30), minute("new", 2, 7), minute("old", -60, 5), minute("gone", -61, 5), minute("next", 0, 5)]
+    counts = [("new", -1, 30), ("new", 2, 7), ("old", -60, 5), ("gone", -61, 5), ("due", 0, 5)]
+    sparse = [minute(*row) for row in counts]
     assert tuples(forecast.forecast(frame(spark, sparse, schemas.GOLD), at())) == [
         *[("new", at(n), 7 if n == 2 else 0, 2.0, 2.0) for n in range(10)],
         *[("old", at(n), 0, 0.0, 0.0) for n in range(10)],
@@ -148,7 +152,11 @@ def test_a_trace_that_crosses_services_counts_once_among_very_many(spark):
         f"TIMESTAMP '{at()}' AS event_ts",
         "if(id % 20 = 0, 500, 200) AS status_code",
     )
-    exact = [(None, at(), 600_000, 300_000, 30_000), ("0", at(), 300_000, 300_000, 30_000), ("1", at(), 300_000, 300_000, 0)]
+    exact = [
+        (None, at(), 600_000, 300_000, 30_000),
+        ("0", at(), 300_000, 300_000, 30_000),
+        ("1", at(), 300_000, 300_000, 0),
+    ]
     assert_close_estimates(tuples(traces.affected_traces(events)), exact)
 
 

@@ -32,7 +32,8 @@ def results(spark, run_ahead, recordings, awkward_dir, empty_dir):
 
     def run(name, data):
         session = session_with(spark, CLUSTER_LIKE if data == "awkward" else {"spark.sql.shuffle.partitions": "2"})
-        return QUERIES[name](session, folders[data]).toArrow(), run_sql(folders[data], statement(SAME_AS.get(name, name)))
+        expected = run_sql(folders[data], statement(SAME_AS.get(name, name)))
+        return QUERIES[name](session, folders[data]).toArrow(), expected
 
     return run_ahead(test_query_matches_its_sql, run)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from logvitals.operators import dashboard, gold, questions, silver
+from logvitals.operators import dashboard, gold, questions, replay, silver
 from logvitals.operators.semantic import SERVICE_HEALTH, SemanticModel, Term, TermError
 from logvitals.sources import schemas
 from tests import awkward
@@ -43,7 +43,12 @@ def test_conditions_take_facts_and_dimensions(health):
 
 @pytest.mark.parametrize(
     ("metrics", "dimensions", "complaint"),
-    [(["speed"], [], "Unknown metric"), (["p95"], [], "is a fact"), (["volume"], ["volume"], "is a metric"), ([], [], "one")],
+    [
+        (["speed"], [], "Unknown metric"),
+        (["p95"], [], "is a fact"),
+        (["volume"], ["volume"], "is a metric"),
+        ([], [], "at least one metric"),
+    ],
 )
 def test_bad_terms_are_refused(health, metrics, dimensions, complaint):
     with pytest.raises(TermError, match=complaint):
@@ -57,7 +62,8 @@ def test_a_synonym_cannot_name_two_terms():
 
 def test_key_violations_are_reported(spark, health):
     broken = health.union(frame(spark, [minute("b", 0, 1), minute(None, 0, 1)], schemas.GOLD))
-    assert tuples(SERVICE_HEALTH.key_violations(broken)) == [(None, at(), 1, "null_key"), ("b", at(), 2, "repeated_key")]
+    violations = SERVICE_HEALTH.key_violations(broken)
+    assert tuples(violations) == [(None, at(), 1, "null_key"), ("b", at(), 2, "repeated_key")]
 
 
 @pytest.mark.parametrize(("tick", "dimensions"), [(-20, ["service"]), (3, []), (9, ["service", "time"])])
@@ -67,7 +73,7 @@ def test_an_answer_as_asked_equals_one_from_the_deliveries_landed_by_then(spark,
     requests = frame(spark, [{"request_id": 1, "asked_at": at(tick, 40), "window_minutes": 30} | terms], REQUESTS)
     landed = frame(spark, [row for row in deliveries if row["landed_at"] <= at(tick)])
     assert_same(
-        questions.answer_as_asked(requests, frame(spark, deliveries)),
+        questions.answer_as_asked(requests, replay.gold_history(frame(spark, deliveries))),
         questions.answer(requests, gold.service_health(silver.service_events(landed))),
     )
 
@@ -81,4 +87,5 @@ def test_answers_are_graded_figure_by_figure(spark, health):
         [(number, service, None, "total_requests", value) for number, service, value in said],
         "request_id long, service string, minute_bucket timestamp, metric_name string, metric_value double",
     )
-    assert tuples(questions.answer_quality(given, requests, health)) == [(at(), "total_requests", 2, 5, 2, 1, 1, 1, 0.4)]
+    grades = questions.answer_quality(given, requests, health)
+    assert tuples(grades) == [(at(), "total_requests", 2, 5, 2, 1, 1, 1, 0.4)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from datetime import datetime, timezone
+from functools import partial
 from pathlib import Path
 from random import Random
 
@@ -18,7 +19,8 @@ from logvitals.sources import inputs, schemas
 from logvitals.sources.table import Table
 from logvitals.sources.warehouse import Warehouse
 from logvitals.streaming import bounded, ingest, notifications, refresh
-from logvitals.streaming.runtime import UNTIL_DRAINED, Schedule, finish, start_files
+from logvitals.streaming.backlog import in_landing_order
+from logvitals.streaming.runtime import UNTIL_DRAINED, Schedule, finish
 from tests import awkward
 from tests.comparison import assert_same, records, run_sql, tuples
 from tests.conftest import outcome, session_with
@@ -52,12 +54,12 @@ class Feed:
         return self.run()
 
 
-def appending(transform):
-    return lambda source, warehouse, *progress: start_files(transform(source), warehouse.location("final"), *progress)
+def appending(table):
+    return partial(bounded.append_final, table)
 
 
-def appended(warehouse):
-    return warehouse.spark.read.parquet(warehouse.location("final"))
+def appended(table):
+    return partial(bounded.read_final, table=table)
 
 
 def stored(name):
@@ -92,12 +94,16 @@ IN_ANY_ORDER = {
     ),
 }
 IN_LANDING_ORDER = {
-    "events": (appending(bounded.final_events), "log_deliveries", [(appended, "silver_stream_bounded")]),
-    "minutes": (appending(bounded.final_minutes), "log_deliveries", [(appended, "gold_stream_bounded")]),
-    "rolling": (appending(bounded.rolling_health), "log_deliveries", [(appended, "stream_rolling_health")]),
-    "bursts": (appending(bounded.error_bursts), "log_deliveries", [(appended, "stream_error_bursts")]),
+    "events": (appending("final_events"), "log_deliveries", [(appended("final_events"), "silver_stream_bounded")]),
+    "minutes": (appending("final_minutes"), "log_deliveries", [(appended("final_minutes"), "gold_stream_bounded")]),
+    "rolling": (appending("rolling_health"), "log_deliveries", [(appended("rolling_health"), "stream_rolling_health")]),
+    "bursts": (appending("error_bursts"), "log_deliveries", [(appended("error_bursts"), "stream_error_bursts")]),
     "alerts": (notifications.notify_alerts, "log_deliveries", [(stored("alert_outbox"), "stream_alert_notifications")]),
-    "pairs": (notifications.record_failure_pairs, "log_deliveries", [(stored("failure_pairs"), "stream_failure_pairs")]),
+    "pairs": (
+        notifications.record_failure_pairs,
+        "log_deliveries",
+        [(stored("failure_pairs"), "stream_failure_pairs")],
+    ),
 }
 JOBS = IN_ANY_ORDER | IN_LANDING_ORDER
 
@@ -131,6 +137,18 @@ def test_batches_restarts_and_replays_change_nothing(piecemeal, awkward_dir, nam
         assert_same(read(warehouse), run_sql(awkward_dir, statement(expected)))
 
 
+def test_a_large_backlog_is_replayed_in_order_a_slice_at_a_time(spark, warehouse, awkward_dir):
+    total = len(awkward.inputs()["log_deliveries"])
+    rows_per_task = total // 3 // spark.sparkContext.defaultParallelism + 1
+    runs = [
+        finish(bounded.append_final("final_minutes", stream, warehouse, warehouse.location("progress"), UNTIL_DRAINED))
+        for stream in in_landing_order(spark, inputs.input_path(awkward_dir, "log_deliveries"), rows_per_task)
+    ]
+    sizes = [run.rows_received for run in runs]
+    assert len(sizes) == 3 and sum(sizes) == total and max(sizes) < total / 2
+    assert_same(bounded.read_final(warehouse, "final_minutes"), run_sql(awkward_dir, statement("gold_stream_bounded")))
+
+
 def fail_writing(monkeypatch, table: Table, feed: Feed, rows: list[dict] | None = None):
     """Run a feed with writes to one table failing."""
     commit = Table._commit
@@ -165,11 +183,11 @@ def test_an_open_alert_is_remembered_and_never_announced_twice(spark, tmp_path,
 
 
 def test_finality_is_exact_to_the_microsecond_and_stray_clocks_are_reported(spark, tmp_path):
-    feed = Feed(spark, tmp_path, appending(bounded.final_events))
-    on_time = [(name, at(minutes, micros=micros)) for name, minutes, micros in [("a", 0, 500), ("b", 0, 501), ("c", 5, 500)]]
+    feed = Feed(spark, tmp_path, appending("final_events"))
+    on_time = [("a", at(micros=500)), ("b", at(micros=501)), ("c", at(5, micros=500))]
     strays = [delivery(payload("ahead", at(9000))), delivery(payload("a", at(micros=500), message="late"), at(3))]
     report = feed.deliver([delivery(payload(name, moment), moment) for name, moment in on_time] + strays)
-    assert tuples(appended(feed.warehouse).select("event_id", "message")) == [("a", "served")]
+    assert tuples(bounded.read_final(feed.warehouse, "final_events").select("event_id", "message")) == [("a", "served")]
     assert (report.rows_received, report.counters["outside_limit"], report.counters["behind_watermark"]) == (5, 2, 0)
 
 

@@ -41,8 +41,9 @@ def test_replacing_leaves_no_old_row_and_disturbs_no_reader(warehouse, health):
 
 def test_a_write_that_fails_changes_nothing_and_can_be_repeated(warehouse, health):
     warehouse.gold.replace(health(("a", 0, 1)))
+    doomed = warehouse.gold.read().withColumn("service", F.raise_error("lost").cast("string"))
     with pytest.raises(PySparkException):
-        warehouse.gold.replace(warehouse.gold.read().withColumn("service", F.raise_error("lost").cast("string")), "again")
+        warehouse.gold.replace(doomed, "again")
     assert counts(warehouse.gold.read()) == [("a", 1)]
     warehouse.gold.replace(health(("b", 0, 2)), "again")
     assert counts(warehouse.gold.read()) == [("b", 2)]
