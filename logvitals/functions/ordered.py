@@ -45,8 +45,11 @@ def with_preceding(
     measures += [(name, F.max, value) for name, value in maxima.items()]
     blocks = checkpointed(rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()))
     earlier_rows = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    local = blocks.withColumns({name: combine(value).over(earlier_rows) for name, combine, value in measures})
+    if blocks.rdd.getNumPartitions() <= 1:
+        return local.select(*rows.columns, *[F.zeroifnull(name).alias(name) for name in sums], *maxima)
 
+    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         blocks.groupBy(*keys, "_block")
         .agg(*[combine(value).alias(name) for name, combine, value in measures])
@@ -58,7 +61,6 @@ def with_preceding(
         )
         .where(F.col("_earlier_blocks") > 0)
     )
-    local = blocks.withColumns({name: combine(value).over(earlier_rows) for name, combine, value in measures})
     # Only the first key of a range can have begun earlier, so the broadcast has fewer rows than there are ranges.
     return null_safe_join(local, F.broadcast(carried), [*keys, "_block"], "left").select(
         *rows.columns,

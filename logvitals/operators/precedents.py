@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logvitals.functions import ordered
-from logvitals.functions.joins import with_totals
+from logvitals.functions.joins import salted_join, with_totals
 from logvitals.functions.measures import DEGRADED_ERROR_RATE, is_error
 from logvitals.functions.text import ascii_words
 from logvitals.operators import incidents
@@ -90,7 +90,7 @@ def _with_similarity(matches: DataFrame, vocabulary: DataFrame) -> DataFrame:
         .groupBy(pair)
         .agg((F.count("*") / either).alias("similarity"))
     )
-    return matches.join(similarities, pair)
+    return salted_join(matches, similarities, pair, matches.columns)
 
 
 def _near_wordings(seekers: DataFrame, members: DataFrame, vocabulary: DataFrame) -> DataFrame:

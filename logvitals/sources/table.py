@@ -2,8 +2,8 @@
 
 Overwriting Parquet in place shows readers a half-written table and loses rows if the job dies, and changing one
 row means rewriting its whole partition. So every write here is a plain ``DataFrame.write`` to a new subfolder, a
-*commit*, which counts once Spark has marked it with ``_SUCCESS``. A table is its last replacing commit plus the
-commits after it, less the rows that those mark as removed. Nothing is ever deleted, and one job writes at a time.
+*commit*, which counts once an empty file of its name stands in ``_commits``. A table is its last replacing commit
+plus those after it, less the rows that they mark as removed. Nothing is ever deleted, and one job writes at a time.
 
 A write may carry a label, such as the number of a micro-batch. Repeating a labelled write does nothing, which is
 what makes replays and reruns safe.
@@ -30,6 +30,8 @@ REMOVED = "is_removed"
 
 _CLUSTER_FOLDERS = 8
 _MAX_LISTED_PERIODS = 10_000
+_LABEL = r"[A-Za-z0-9_-]*"
+_MARKER = re.compile(rf"/_commits/([0-9]+)\.([a-z]+)\.({_LABEL})\.([0-9a-f]+)")
 
 
 class _Commit(NamedTuple):
@@ -85,6 +87,8 @@ class Table:
 
     def changes(self, label: str) -> DataFrame:
         """The rows that one write added and removed, told apart by ``is_removed``."""
+        if not label:
+            raise ValueError("Only a write with a label can be looked up.")
         commits = [commit for commit in self._commits() if commit.label == label]
         return self._scan(commits).select(*self._columns(), REMOVED)
 
@@ -162,13 +166,13 @@ class Table:
         return [self._location(commit) for commit in commits[: _start_of_current(commits)]]
 
     def _commit(self, kind: str, rows: DataFrame, label: str) -> None:
-        if not re.fullmatch(r"[A-Za-z0-9_-]*", label):
+        if not re.fullmatch(_LABEL, label):
             raise ValueError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
         commits = self._commits()
         if label and any(commit.label == label for commit in commits):
             return
         number = int(commits[-1].number) + 1 if commits else 0
-        target = self._location(_Commit(f"{number:010d}", kind, label, uuid.uuid4().hex[:8]))
+        commit = _Commit(f"{number:010d}", kind, label, uuid.uuid4().hex[:8])
         folders = self._folders()
         rows = rows.select(*self._columns(), REMOVED)
         if self.time_column:
@@ -179,8 +183,9 @@ class Table:
             # Rebalancing gives each folder files of a good size, and splits a busy folder over many tasks.
             rows = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *self.sort_by)
         with overridden(rows.sparkSession, PARQUET_SETTINGS):
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.partitionBy(*folders).parquet(target)
+            rows.write.partitionBy(*folders).parquet(self._location(commit))
+        file_system, marker = hadoop_path(self.spark, f"{self.path}/_commits/{'.'.join(commit)}")
+        file_system.create(marker, False).close()
 
     def _scan(self, commits: Sequence[_Commit], *conditions: Column) -> DataFrame:
         extra = [f"{REMOVED} boolean", "commit string", *[f"{name} bigint" for name in self._folders()]]
@@ -200,12 +205,12 @@ class Table:
         return f"{self.path}/commit={'.'.join(commit)}"
 
     def _commits(self) -> list[_Commit]:
-        file_system, markers = hadoop_path(self.spark, f"{self.path}/commit=*/_SUCCESS")
+        file_system, markers = hadoop_path(self.spark, f"{self.path}/_commits/*")
         apache = self.spark._jvm.org.apache
         found = apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(markers))
         # Rendered in one call, since fetching thousands of names from the JVM one by one is slow.
         listing = apache.commons.lang3.ArrayUtils.toString(found)
-        return sorted(_Commit(*name.split(".")) for name in re.findall(r"/commit=([^/]+)/_SUCCESS", listing))
+        return sorted(map(_Commit._make, _MARKER.findall(listing)))
 
     def _current_commits(self) -> list[_Commit]:
         commits = self._commits()

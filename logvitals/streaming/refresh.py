@@ -6,13 +6,13 @@ The tables themselves are the state, so the split into batches, their order, rep
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from logvitals.operators import bronze, changes
 from logvitals.plans import landing, update
+from logvitals.sources.scratch import cached
 from logvitals.sources.warehouse import Warehouse
 from logvitals.streaming.runtime import EVERY_MINUTE, Schedule, start_batches
 
@@ -21,7 +21,12 @@ def refresh_silver(
     deliveries: DataFrame, warehouse: Warehouse, checkpoint: str, schedule: Schedule = EVERY_MINUTE
 ) -> StreamingQuery:
     """Keep Silver and Quarantine current."""
-    return start_batches(bronze.stamped(deliveries), partial(update.upsert_silver, warehouse), checkpoint, schedule)
+
+    def refresh(batch: DataFrame, label: str) -> None:
+        with cached(batch):
+            update.upsert_silver(warehouse, batch, label)
+
+    return start_batches(bronze.stamped(deliveries), refresh, checkpoint, schedule)
 
 
 def refresh_layers(

@@ -22,6 +22,7 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 _ADAPTIVE = "spark.sql.adaptive.enabled"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _POLL_SECONDS = 2
 
 
@@ -39,7 +40,10 @@ UNTIL_DRAINED = Schedule(until_drained=True)
 
 @dataclass
 class RunReport:
-    """What one run of a stream did. ``counters`` sums the figures that the job observes, by name."""
+    """What one run of a stream did. ``counters`` sums the figures that the job observes, by name.
+
+    A stream that is joined with itself receives each row twice.
+    """
 
     batches: int = 0
     rows_received: int = 0
@@ -93,6 +97,10 @@ def finish(query: StreamingQuery) -> RunReport:
 
 def _start(rows: DataFrame, writer: DataStreamWriter, checkpoint: str, schedule: Schedule) -> StreamingQuery:
     trigger = {"availableNow": True} if schedule.until_drained else {"processingTime": schedule.interval}
+    spark, settings = rows.sparkSession, dict(_STREAM_SETTINGS)
+    if spark.sparkContext.master.startswith("local") and spark.conf.get(_PARTITIONS, None) is None:
+        # State partitions are never coalesced, and the default of 200 is far too many for one machine.
+        settings[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
     # A stream copies the session's settings as it starts.
-    with overridden(rows.sparkSession, _STREAM_SETTINGS):
+    with overridden(spark, settings):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

@@ -29,8 +29,11 @@ def spark() -> SparkSession:
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
+        # Thousands of tiny jobs spend their time compiling code and touching files.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     }
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from logvitals.operators import channels, dashboard, drilldown, gold, quality, silver, traces
+from logvitals.operators import channels, dashboard, drilldown, gold, incidents, quality, silver, traces
 from logvitals.queries import recording
 from logvitals.sources import inputs, schemas
 from tests.samples import delivery, write_file
@@ -59,6 +59,18 @@ def test_channel_accounting_never_reads_payloads(plan, spark, awkward_dir, deliv
     assert "raw_payload" not in plan(channels.ingest_counters(deliveries, reports))
 
 
+def test_a_flood_in_one_incident_minute_is_split_over_tasks(plan, cluster_like):
+    cluster_like.conf.unset("spark.sql.adaptive.forceOptimizeSkewedJoin")
+    cluster_like.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    cluster_like.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    events = cluster_like.range(0, 20_000, numPartitions=4).selectExpr(
+        "string(least(id, 30)) AS service", "timestamp_micros(id) AS event_ts", "500 AS status_code", "id AS latency_ms"
+    )
+    evidence = incidents.evidence(events, gold.service_health(events))
+    assert len(evidence.collect()) == 20_000
+    assert "skew=true" in plan(evidence)
+
+
 def test_an_input_with_enough_splits_is_not_shuffled_for_parsing(plan, spark, tmp_path):
     for number in range(spark.sparkContext.defaultParallelism):
         write_file(tmp_path / f"{number}.parquet", [delivery("{}")])

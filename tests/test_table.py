@@ -52,7 +52,7 @@ def test_a_write_that_fails_changes_nothing_and_can_be_repeated(warehouse, healt
 def test_files_of_an_unfinished_write_are_not_read(warehouse, health):
     warehouse.gold.replace(health(("a", 0, 1)))
     warehouse.gold.append(health(("b", 0, 2)), "torn")
-    next(Path(warehouse.gold.path).glob("*torn*/_SUCCESS")).unlink()
+    next(Path(warehouse.gold.path).glob("_commits/[0-9]*torn*")).unlink()
     assert counts(warehouse.gold.read()) == [("a", 1)]
     assert not warehouse.gold.has("torn")
 
