@@ -43,12 +43,19 @@ _PANELS = {
 
 
 def _build(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Build all layers from a table of deliveries."""
+    """Replace all layers, Bronze included, with those of a table of deliveries."""
     warehouse = Warehouse(spark, options.warehouse)
     build.build_all(warehouse, spark.read.schema(schemas.DELIVERIES).parquet(options.source))
     return build.inventory(warehouse)
 
 
+def _rebuild(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Build the derived layers again from all that has landed in Bronze."""
+    warehouse = _existing(spark, options)
+    build.build_from_bronze(warehouse)
+    return build.inventory(warehouse)
+
+
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Land a stream in Bronze, and nothing more."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -175,6 +182,7 @@ def _parser() -> ArgumentParser:
         return entry
 
     command("build", _build, source, stored, shown)
+    command("rebuild", _rebuild, stored, shown)
     entry = command("ingest", _ingest, source, stored, stream)
     entry.add_argument("--format", choices=_INGESTS, default="deliveries")
     entry = command("refresh", _refresh, source, stored, stream)

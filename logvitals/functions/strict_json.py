@@ -115,7 +115,7 @@ def _is_sealed(parsed: str, text: str) -> Column:
 
 
 def _has_distinct_keys(fields: Column) -> Column:
-    return F.size(F.array_distinct(F.map_keys(fields))) == F.size(fields)
+    return F.array_size(F.array_distinct(F.map_keys(fields))) == F.size(fields)
 
 
 @cache

@@ -57,9 +57,8 @@ def publish_serving(warehouse: Warehouse, label: str = "") -> None:
     warehouse.serving.replace(health, label)
 
 
-def build_all(warehouse: Warehouse, deliveries: DataFrame) -> None:
-    """Store Bronze, Quarantine, Silver, Gold and Serving, each from the stored layer before it."""
-    warehouse.bronze.replace(bronze.stamped(deliveries))
+def build_from_bronze(warehouse: Warehouse) -> None:
+    """Store Quarantine, Silver, Gold and Serving, each from the stored layer before it."""
     landed = spread(warehouse.bronze.read())
     build_quarantine(warehouse, landed)
     build_silver(warehouse, landed)
@@ -67,6 +66,12 @@ def build_all(warehouse: Warehouse, deliveries: DataFrame) -> None:
     publish_serving(warehouse)
 
 
+def build_all(warehouse: Warehouse, deliveries: DataFrame) -> None:
+    """Make ``deliveries`` the whole of Bronze, and build every other layer from that."""
+    warehouse.bronze.replace(bronze.stamped(deliveries))
+    build_from_bronze(warehouse)
+
+
 def inventory(warehouse: Warehouse) -> DataFrame:
     """What each stored layer holds: its rows, the events they stand for, and its latest time."""
     layers = [

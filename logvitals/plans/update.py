@@ -1,7 +1,8 @@
 """Bring stored layers up to date without rebuilding them: only rows that change are written.
 
 Every step takes the ``label`` of the batch it applies and is skipped once a table holds that label. A job that died
-between two layers is therefore finished by running it again.
+between two layers is therefore finished by running it again. A step asks the batch only which keys to look at, and
+takes their values from the layer before as it now stands, so other jobs may have run in between.
 """
 
 from __future__ import annotations
@@ -34,17 +35,20 @@ def update_gold(warehouse: Warehouse, label: str) -> None:
     elif not warehouse.gold.has(label):
         touched = staged(warehouse.silver.changes(label).select("service", gold.minute_bucket()).distinct())
         hours = warehouse.silver.around(touched.withColumnRenamed("minute_bucket", "event_ts"))
-        events = warehouse.silver.read(hours).select("*", gold.minute_bucket())
-        old = warehouse.gold.read(warehouse.gold.around(touched)).join(touched, list(GOLD_KEY), "left_semi")
-        warehouse.gold.swap(old, gold.service_health(events.join(touched, list(GOLD_KEY), "left_semi")), label)
+        events = _among(warehouse.silver.read(hours).select("*", gold.minute_bucket()), touched)
+        old = _among(warehouse.gold.read(warehouse.gold.around(touched)), touched)
+        warehouse.gold.swap(old, gold.service_health(events), label)
 
 
 def update_serving(warehouse: Warehouse, label: str) -> None:
-    """Repeat a write to Gold on the serving copy."""
-    if warehouse.serving.exists():
-        warehouse.serving.amend(warehouse.gold.changes(label), label)
-    else:
+    """Copy the service minutes that a write to Gold touched, as they now stand, to the serving table."""
+    if not warehouse.serving.exists():
         build.publish_serving(warehouse, label)
+    elif not warehouse.serving.has(label):
+        touched = warehouse.gold.changes(label)
+        days = warehouse.gold.around(touched)
+        old, new = _among(warehouse.serving.read(days), touched), _among(warehouse.gold.read(days), touched)
+        warehouse.serving.swap(old, new, label)
 
 
 def follow_bronze(warehouse: Warehouse, label: str) -> None:
@@ -68,7 +72,7 @@ def merge_into_silver(warehouse: Warehouse, records: DataFrame, label: str) -> N
     warehouse.rejected_changes.append(records.where(~changes.is_usable()), label)
     warehouse.merged_changes.upsert(changes.deciding(records), changes.newest_first(), label)
     if not warehouse.silver.has(label):
-        decisions = warehouse.merged_changes.changes(label).where(f"NOT {REMOVED}")
+        decisions = staged(warehouse.merged_changes.matching(warehouse.merged_changes.changes(label)))
         warehouse.silver.swap(warehouse.silver.matching(decisions), changes.silver_rows(decisions), label)
 
 
@@ -92,3 +96,7 @@ def backfill_gold(warehouse: Warehouse, deliveries: DataFrame, start: datetime,
     health = staged(gold.service_health(build.corrected_events(warehouse, deliveries).where(in_range)))
     for table in [warehouse.gold, warehouse.serving] if warehouse.serving.exists() else [warehouse.gold]:
         table.swap(table.read(table.during(first, after)), health)
+
+
+def _among(rows: DataFrame, minutes: DataFrame) -> DataFrame:
+    return rows.join(minutes, list(GOLD_KEY), "left_semi")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from logvitals.sources import schemas
+from logvitals.sources.scratch import hadoop_path
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -37,9 +38,12 @@ def spread(deliveries: DataFrame, like: DataFrame | None = None) -> DataFrame:
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream a Parquet file, or the files that are in a folder or arrive there, oldest first."""
-    parent, slash, name = str(path).rstrip("/").rpartition("/")
-    # The file source refuses the path of a single file, but takes a pattern that matches only that file.
-    return _file_stream(spark, files_per_batch).schema(schema).parquet(f"{parent}{slash}{{{name}}}")
+    file_system, location = hadoop_path(spark, path)
+    if file_system.isFile(location):
+        # The file source refuses the path of a single file, but takes a pattern that matches only that file.
+        parent, slash, name = path.rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
+    return _file_stream(spark, files_per_batch).schema(schema).parquet(path)
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

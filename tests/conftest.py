@@ -13,13 +13,7 @@ from pyspark.sql import SparkSession
 from logvitals.session import get_session
 from logvitals.sources.warehouse import Warehouse
 from tests import awkward, samples
-
-# Keeps small inputs in many partitions and out of broadcasts, so that they take the paths that large ones do.
-CLUSTER_LIKE = {
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.shuffle.partitions": "3",
-}
+from tests.helpers import CLUSTER_LIKE, session_with
 
 
 @pytest.fixture(scope="session")
@@ -77,15 +71,3 @@ def run_ahead(request: pytest.FixtureRequest) -> Iterator[Callable[[Callable, Ca
 
         yield start
         pool.shutdown(cancel_futures=True)
-
-
-def outcome(started: dict[tuple, Future], **case: object):
-    """The result of the work that ``run_ahead`` started for one case."""
-    return started[tuple(sorted(case.items()))].result()
-
-
-def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
-    session = spark.newSession()
-    for name, value in settings.items():
-        session.conf.set(name, value)
-    return session

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from logvitals.cli import main
 from logvitals.sources import schemas
@@ -61,10 +62,11 @@ def test_plain_logs_and_broker_records_feed_one_live_chain(command, result, tmp_
     assert result("sql", f"SELECT request_count, {counts} FROM serving") == [(3, 5, 1)]
 
 
-def test_ingest_and_watch_report_their_runs(spark, command, warehouse, tmp_path, capsys):
+def test_ingest_and_watch_report_their_runs(spark, command, result, warehouse, tmp_path, capsys):
     write_file(tmp_path / "logs" / "1.parquet", [delivery(payload(n, at(n)), at(n)) for n in (0, 9)])
     command("ingest", "--source", tmp_path / "logs", "--progress", tmp_path / "one", "--drain")
     assert "'rows_written': 2" in capsys.readouterr().out
+    assert [row[2] for row in result("rebuild")] == [2, 2, 0, 2, 2]
     command("watch", "final_minutes", "--source", tmp_path / "logs", "--progress", tmp_path / "two", "--drain")
     assert "'outside_limit': 0" in capsys.readouterr().out
     assert tuples(spark.read.parquet(warehouse.location("final_minutes"))) == [("api", at(), 1, 0, 0.0, 10.0)]
@@ -75,6 +77,11 @@ def test_a_missing_warehouse_is_an_error_and_not_a_clean_bill_of_health(command)
         command("panel", "worst")
 
 
+def test_a_missing_source_is_an_error_and_not_an_empty_stream(command, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        command("refresh", "--source", tmp_path / "mistyped", "--progress", tmp_path / "progress", "--drain")
+
+
 def test_queries_can_be_listed_and_run(spark, awkward_dir, capsys):
     main(["list"])
     assert "incident_report" in capsys.readouterr().out

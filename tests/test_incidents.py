@@ -12,7 +12,7 @@ from logvitals.queries import outages
 from logvitals.queries.sql import statement
 from logvitals.sources import schemas
 from tests.comparison import records, run_sql, tuples
-from tests.conftest import session_with
+from tests.helpers import session_with
 from tests.samples import at, event, frame, minute
 
 CASES = "service string, start_minute timestamp, end_minute timestamp, suspected_dependency string, words array<string>"

@@ -11,6 +11,7 @@ from logvitals.plans import build, landing, panels, reports, update
 from logvitals.sources import schemas
 from logvitals.sources.inputs import read_input
 from tests.comparison import assert_same, records, tuples
+from tests.helpers import failing_writes
 from tests.samples import at, change, delivery, event, frame, minute, payload
 
 
@@ -20,8 +21,7 @@ def requests_by_minute(table):
 
 def test_a_build_that_failed_halfway_is_finished_by_a_rerun(spark, warehouse, monkeypatch):
     deliveries = frame(spark, [delivery(payload(1)), delivery(payload(1)), delivery(payload(2)), delivery("{")])
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(build, "build_gold", lambda *_: 1 / 0)
+    with failing_writes(monkeypatch, warehouse.gold), pytest.raises(OSError, match="out of order"):
         build.build_all(warehouse, deliveries)
     build.build_all(warehouse, deliveries)
     assert [tuple(row.values())[:4] for row in records(build.inventory(warehouse))] == [
@@ -61,8 +61,7 @@ def test_merged_changes_outlast_reruns_stragglers_redeliveries_and_rebuilds(spar
     first = frame(spark, first, schemas.EVENT_CHANGES)
     expected = [("api", at(0), 1), ("db", at(-90), 1)]
 
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(update, "update_gold", lambda *_: 1 / 0)
+    with failing_writes(monkeypatch, warehouse.gold), pytest.raises(OSError, match="out of order"):
         update.apply_changes(warehouse, first, "first")
     corrections = update.apply_changes(warehouse, first, "first")
     assert tuples(corrections.select("service", "action")) == [("api", "update"), ("db", "insert")]
@@ -82,6 +81,17 @@ def test_merged_changes_outlast_reruns_stragglers_redeliveries_and_rebuilds(spar
     assert requests_by_minute(warehouse.serving) == [("api", at(0), 2), ("db", at(-90), 1)]
 
 
+@pytest.mark.parametrize("layer", ["silver", "serving"])
+def test_finishing_a_failed_merge_after_a_later_one_undoes_nothing(spark, warehouse, monkeypatch, layer):
+    build.build_all(warehouse, frame(spark, [delivery(payload("e"))]))
+    earlier, later = (frame(spark, [change(n, "e", "u", latency_ms=n)], schemas.EVENT_CHANGES) for n in (1, 2))
+    with failing_writes(monkeypatch, getattr(warehouse, layer)), pytest.raises(OSError, match="out of order"):
+        update.apply_changes(warehouse, earlier, "earlier")
+    update.apply_changes(warehouse, later, "later")
+    update.apply_changes(warehouse, earlier, "earlier")
+    assert tuples(warehouse.serving.read().select("p95_latency_ms")) == [(2.0,)]
+
+
 def test_panels_go_by_the_clock_and_each_layer_by_its_own_table(spark, warehouse):
     now = datetime.now(timezone.utc)
     recently, long_ago = now - timedelta(seconds=90), now - timedelta(days=2)

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from logvitals.operators import gold, silver
 from tests.comparison import records, tuples
+from tests.helpers import session_with
 from tests.samples import at, delivery, frame, payload
 
 
@@ -107,8 +108,9 @@ REJECTED = {
 }
 
 
-@pytest.fixture(scope="module")
-def flattened(spark):
+@pytest.fixture(scope="module", params=["true", "false"], ids=["ansi", "legacy"])
+def flattened(spark, request):
+    spark = session_with(spark, {"spark.sql.ansi.enabled": request.param})
     texts = [text for text, _, _ in READABLE] + [text for texts in REJECTED.values() for text in texts]
     return {row["raw_payload"]: row for row in records(silver.flatten(frame(spark, list(map(delivery, texts)))))}
 

@@ -7,7 +7,7 @@ import pytest
 from logvitals.queries.catalog import all_queries
 from logvitals.queries.sql import statement
 from tests.comparison import assert_same, run_sql
-from tests.conftest import CLUSTER_LIKE, outcome, session_with
+from tests.helpers import CLUSTER_LIKE, outcome, session_with
 
 QUERIES = all_queries()
 SAME_AS = {

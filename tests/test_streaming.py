@@ -23,7 +23,7 @@ from logvitals.streaming.backlog import in_landing_order
 from logvitals.streaming.runtime import UNTIL_DRAINED, Schedule, finish
 from tests import awkward
 from tests.comparison import assert_same, records, run_sql, tuples
-from tests.conftest import outcome, session_with
+from tests.helpers import failing_writes, outcome, session_with
 from tests.samples import at, delivery, frame, payload, write_file
 
 
@@ -151,9 +151,7 @@ def test_a_large_backlog_is_replayed_in_order_a_slice_at_a_time(spark, warehouse
 
 def fail_writing(monkeypatch, table: Table, feed: Feed, rows: list[dict] | None = None):
     """Run a feed with writes to one table failing."""
-    commit = Table._commit
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
-        patch.setattr(Table, "_commit", lambda self, *rest: 1 / 0 if self is table else commit(self, *rest))
+    with failing_writes(monkeypatch, table), pytest.raises(StreamingQueryException, match="out of order"):
         feed.deliver(rows) if rows else feed.run()
 
 
