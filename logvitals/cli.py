@@ -64,14 +64,8 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Land a stream in Bronze and keep Silver, Gold and Serving in step with it."""
-    job = refresh.refresh_layers(
-        _stream(spark, options),
-        Warehouse(spark, options.warehouse),
-        *_progress(options),
-        land=_LANDINGS[options.format],
-        compact_every=options.compact_every,
-    )
-    print(finish(job))
+    warehouse, land = Warehouse(spark, options.warehouse), _LANDINGS[options.format]
+    print(finish(refresh.refresh_layers(_stream(spark, options), warehouse, *_progress(options), land=land)))
 
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
@@ -187,7 +181,6 @@ def _parser() -> ArgumentParser:
     entry.add_argument("--format", choices=_INGESTS, default="deliveries")
     entry = command("refresh", _refresh, source, stored, stream)
     entry.add_argument("--format", choices=_LANDINGS, default="deliveries")
-    entry.add_argument("--compact-every", type=int, help="rewrite the derived layers after this many batches")
     entry = command("watch", _watch, source, stored, stream)
     entry.add_argument("table", choices=_WATCHES)
     entry.set_defaults(format="deliveries")

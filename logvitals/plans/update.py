@@ -58,10 +58,10 @@ def follow_bronze(warehouse: Warehouse, label: str) -> None:
     update_serving(warehouse, label)
 
 
-def compact(warehouse: Warehouse, beyond: int = 1) -> None:
-    """Compact those of Silver, Gold and Serving that have more than ``beyond`` commits."""
+def compact(warehouse: Warehouse) -> None:
+    """Rewrite Silver, Gold and Serving as one commit each."""
     for table in (warehouse.silver, warehouse.gold, warehouse.serving):
-        table.compact(beyond)
+        table.compact()
 
 
 def merge_into_silver(warehouse: Warehouse, records: DataFrame, label: str) -> None:

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import atexit
-import shutil
-import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager, suppress
-from functools import cache
+from contextlib import ExitStack, contextmanager, suppress
+from contextvars import ContextVar
+from tempfile import TemporaryDirectory
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JError
@@ -19,6 +18,11 @@ from logvitals.session import overridden
 # Unlike Spark's default encoding, these timestamps carry statistics, so time filters can skip row groups.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+_run_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_until_exit = ExitStack()
+atexit.register(_until_exit.close)
+
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path for a location, be it local, on HDFS or in an object store."""
@@ -38,14 +42,28 @@ def shared_folder(spark: SparkSession) -> str:
         if not folder:
             if not context.master.startswith("local"):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-            folder = _own_temporary_folder()
+            folder = _until_exit.enter_context(TemporaryDirectory(prefix="logvitals-", ignore_cleanup_errors=True))
         context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet. What is written there lasts until the process ends."""
-    return f"{_own_run_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing has used yet. It lasts for the current :func:`scope`, or the process."""
+    parent = shared_folder(spark)
+    if parent not in _run_folders:
+        _run_folders[parent] = _until_exit.enter_context(_own_folder(spark, parent))
+    return f"{_scope_folder.get() or _run_folders[parent]}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scope(spark: SparkSession) -> Iterator[None]:
+    """Drop the tables staged within a block at its end, so that a stream does not pile up those of every batch."""
+    with _own_folder(spark, shared_folder(spark)) as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def staged(rows: DataFrame) -> DataFrame:
@@ -76,22 +94,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@cache
-def _own_run_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new, uniquely named folder for this process's intermediate tables, and remove only that at exit."""
+@contextmanager
+def _own_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new, uniquely named folder, and afterwards remove that folder and nothing else."""
     name = f"{parent}/logvitals-{uuid.uuid4().hex}"
     file_system, made = hadoop_path(spark, name)
     file_system.mkdirs(made)
-
-    def remove() -> None:
+    try:
+        yield name
+    finally:
+        # At exit the JVM may be gone already, and a leftover folder is no reason to fail a job.
         with suppress(Py4JError, OSError):
             file_system.delete(made, True)
-
-    atexit.register(remove)
-    return name
-
-
-def _own_temporary_folder() -> str:
-    made = tempfile.mkdtemp(prefix="logvitals-")
-    atexit.register(shutil.rmtree, made, ignore_errors=True)
-    return made

@@ -3,7 +3,8 @@
 Overwriting Parquet in place shows readers a half-written table and loses rows if the job dies, and changing one
 row means rewriting its whole partition. So every write here is a plain ``DataFrame.write`` to a new subfolder, a
 *commit*, which counts once an empty file of its name stands in ``_commits``. A table is its last replacing commit
-plus those after it, less the rows that they mark as removed. Nothing is ever deleted, and one job writes at a time.
+plus those after it, less the rows that they mark as removed. Every so often a run of such amendments is folded into
+one, so that a stream does not leave ever more to read. Nothing is ever deleted, and one job writes at a time.
 
 A write may carry a label, such as the number of a micro-batch. Repeating a labelled write does nothing, which is
 what makes replays and reruns safe.
@@ -16,6 +17,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -57,6 +59,7 @@ class Table:
     period: int = clock.DAY
     cluster_by: str | None = None
     sort_by: tuple[str, ...] = ()
+    fold_after: int = 30
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -70,7 +73,7 @@ class Table:
         """The current rows. Conditions from :meth:`during`, :meth:`around` and :meth:`of` skip whole folders."""
         commits = self._current_commits()
         rows = self._scan(commits, *conditions)
-        amendments = [commit for commit in commits if commit.kind == "amend"]
+        amendments = [commit for commit in commits if commit.kind in ("amend", "fold")]
         if amendments:
             removals = self._scan(amendments, F.col(REMOVED), *conditions).alias("removal")
             matches = [F.col(f"row.{name}") == F.col(f"removal.{name}") for name in self.key]
@@ -123,13 +126,15 @@ class Table:
         if not self.key:
             raise ValueError(f"Rows cannot be removed from {self.path}: it has no key.")
         self._commit("amend", changes, label)
+        loose = _trailing_amendments(self._commits())
+        if len(loose) >= self.fold_after:
+            self._commit("fold", self._net_effect(self._scan(loose)), "")
 
     def swap(self, old: DataFrame, new: DataFrame, label: str = "") -> None:
         """Put ``new`` in the place of the stored rows ``old``. Rows that are in both are not written again."""
-        columns = self._columns()
-        signed = old.select(*columns, F.lit(-1).alias("_sign")).union(new.select(*columns, F.lit(1)))
-        net = signed.groupBy(*columns).agg(F.sum("_sign").alias("_net")).where(F.col("_net") != 0)
-        self.amend(net.withColumn(REMOVED, F.col("_net") < 0), label)
+        removed = old.select(*self._columns(), F.lit(True).alias(REMOVED))
+        added = new.select(*self._columns(), F.lit(False).alias(REMOVED))
+        self.amend(self._net_effect(removed.union(added)), label)
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows with the keys of ``rows``.
@@ -155,15 +160,20 @@ class Table:
             # What changes: the newcomers that won and the stored rows that lost.
             self.amend(contest.withColumn("_lost", place > 1).where(F.col("_lost") == F.col(REMOVED)), label)
 
-    def compact(self, beyond: int = 1) -> None:
-        """Rewrite the table as one commit if it has more than ``beyond``, so that reads open fewer files."""
-        if len(self._current_commits()) > beyond:
+    def compact(self) -> None:
+        """Rewrite the table as one commit, so that reads open fewer files and have no removals to apply."""
+        if len(self._current_commits()) > 1:
             self.replace(self.read())
 
     def superseded_folders(self) -> list[str]:
         """The commits that new reads no longer use, for a retention policy to clear away."""
-        commits = self._commits()
-        return [self._location(commit) for commit in commits[: _start_of_current(commits)]]
+        return [self._location(commit) for commit in sorted(set(self._commits()) - set(self._current_commits()))]
+
+    def _net_effect(self, changes: DataFrame) -> DataFrame:
+        """Cancel each addition of a row against a removal of the same row."""
+        balance = F.sum(F.when(F.col(REMOVED), -1).otherwise(1)).alias("_balance")
+        net = changes.groupBy(self._columns()).agg(balance).where(F.col("_balance") != 0)
+        return net.withColumn(REMOVED, F.col("_balance") < 0)
 
     def _commit(self, kind: str, rows: DataFrame, label: str) -> None:
         if not re.fullmatch(_LABEL, label):
@@ -213,12 +223,18 @@ class Table:
         return sorted(map(_Commit._make, _MARKER.findall(listing)))
 
     def _current_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        return commits[_start_of_current(commits) :]
-
-
-def _start_of_current(commits: Sequence[_Commit]) -> int:
-    return max((index for index, commit in enumerate(commits) if commit.kind == "replace"), default=0)
+        current = []
+        for commit in self._commits():
+            if commit.kind == "replace":
+                current = []
+            elif commit.kind == "fold":
+                current = current[: len(current) - len(_trailing_amendments(current))]
+            current.append(commit)
+        return current
+
+
+def _trailing_amendments(commits: Sequence[_Commit]) -> list[_Commit]:
+    return list(takewhile(lambda commit: commit.kind == "amend", reversed(commits)))
 
 
 def _cluster_of(value: Column) -> Column:

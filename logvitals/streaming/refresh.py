@@ -35,19 +35,15 @@ def refresh_layers(
     checkpoint: str,
     schedule: Schedule = EVERY_MINUTE,
     land: Callable[[Warehouse, DataFrame, str], None] = landing.append_deliveries,
-    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Keep Bronze, Quarantine, Silver, Gold and Serving in step. Late events correct their own minutes.
 
-    ``land`` puts a batch in Bronze; :mod:`logvitals.plans.landing` has one for each kind of source. With
-    ``compact_every``, the derived layers are rewritten after that many batches.
+    ``land`` puts a batch in Bronze; :mod:`logvitals.plans.landing` has one for each kind of source.
     """
 
     def refresh(batch: DataFrame, label: str) -> None:
         land(warehouse, batch, label)
         update.follow_bronze(warehouse, label)
-        if compact_every:
-            update.compact(warehouse, compact_every)
 
     return start_batches(deliveries, refresh, checkpoint, schedule)
 

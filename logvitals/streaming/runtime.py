@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from logvitals.session import overridden
-from logvitals.sources.scratch import PARQUET_SETTINGS
+from logvitals.sources import scratch
 
 _log = logging.getLogger(__name__)
 
 _STREAM_SETTINGS = {
-    **PARQUET_SETTINGS,
+    **scratch.PARQUET_SETTINGS,
     # Tasks merge their own sessions before the shuffle, so one service's errors do not all reach one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -70,7 +70,7 @@ def start_batches(
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         if stream_id is None:
             raise RuntimeError("The stream's id is not visible to foreachBatch; leave PYSPARK_PIN_THREAD on.")
-        with overridden(batch.sparkSession, adaptive):
+        with overridden(batch.sparkSession, adaptive), scratch.scope(batch.sparkSession):
             apply(batch, f"{stream_id}_{number}")
 
     return _start(rows, rows.writeStream.foreachBatch(labelled), checkpoint, schedule)

@@ -22,10 +22,11 @@ def spark() -> SparkSession:
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "4",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.ui.showConsoleProgress": "false",
         # Thousands of tiny jobs spend their time compiling code and touching files.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     }

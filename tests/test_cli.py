@@ -57,7 +57,7 @@ def test_plain_logs_and_broker_records_feed_one_live_chain(command, result, tmp_
     write_file(tmp_path / "broker" / "1.parquet", records, schemas.BROKER_RECORDS)
     for kind in ("payloads", "broker"):
         places = ["--source", tmp_path / kind, "--progress", tmp_path / f"{kind}-progress"]
-        command("refresh", "--format", kind, *places, "--drain", "--compact-every", 1)
+        command("refresh", "--format", kind, *places, "--drain")
     counts = "(SELECT count(*) FROM bronze) AS landed, (SELECT count(*) FROM quarantine) AS invalid"
     assert result("sql", f"SELECT request_count, {counts} FROM serving") == [(3, 5, 1)]
 

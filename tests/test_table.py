@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import dataclasses
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -79,13 +81,28 @@ def test_upsert_keeps_the_better_row_and_compaction_keeps_the_rows(warehouse, he
     table.upsert(health(("a", 0, 5), ("b", -1, 5), ("c", 0, 5)), most_requests)
     table.upsert(health(("a", 0, 4), ("b", -1, 6), ("c", 0, 5), ("d", 0, 1)), most_requests, "second")
     assert counts(table.changes("second")) == [("b", 5), ("b", 6), ("d", 1)]
-    table.compact(beyond=2)
     assert table.superseded_folders() == []
     table.compact()
     assert counts(table.read()) == [("a", 5), ("b", 6), ("c", 5), ("d", 1)]
     assert len(table.superseded_folders()) == 2
 
 
+def test_amendments_are_folded_without_rewriting_the_rest(warehouse, health):
+    table = dataclasses.replace(warehouse.gold, fold_after=2)
+    table.replace(health(("untouched", 0, 1), ("restored", 0, 1), ("drifting", 0, 1)))
+    states = [
+        [("drifting", 2), ("fleeting", 1), ("untouched", 1)],
+        [("drifting", 3), ("restored", 1), ("untouched", 1)],
+        [("drifting", 1), ("untouched", 1)],
+        [("drifting", 4), ("fleeting", 1), ("untouched", 1)],
+    ]
+    for number, state in enumerate(states):
+        table.swap(table.read(), health(*[(name, 0, requests) for name, requests in state]), f"step{number}")
+        assert counts(table.read()) == state
+    assert [".amend." in folder for folder in table.superseded_folders()] == [True] * 4
+    assert table.has("step0")
+
+
 def test_reading_one_service_or_day_skips_the_files_of_the_others(warehouse, health):
     serving = warehouse.serving
     serving.replace(health(*[(f"s/{n}", day * 1440, n + 1) for n in range(20) for day in (0, 1)]))
@@ -106,6 +123,15 @@ def test_staged_rows_live_in_the_checkpoint_folder_and_leave_the_session_alone(s
     assert spark.conf.getAll == before
 
 
+def test_a_scope_removes_what_it_staged_and_nothing_else(spark):
+    kept = scratch.staged(spark.range(3))
+    with scratch.scope(spark):
+        files = [Path(urlparse(file).path) for file in scratch.staged(kept).inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert scratch.staged(kept).count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(**{"sparkContext.master": "yarn", "sparkContext.getCheckpointDir.return_value": None})
     cluster.conf.get.return_value = None
