@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import atexit
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager, suppress
 from contextvars import ContextVar
 from tempfile import TemporaryDirectory
@@ -17,6 +17,8 @@ from logvitals.session import overridden
 
 # Unlike Spark's default encoding, these timestamps carry statistics, so time filters can skip row groups.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# Once a table is written, nothing reads the shuffles that made it, so they need not wait for the garbage collector.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _run_folders: dict[str, str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -71,11 +73,14 @@ def staged(rows: DataFrame) -> DataFrame:
 
     Readers get column pruning, and the planner a measured size on which to decide for or against a broadcast.
     """
-    spark = rows.sparkSession
+    return _stored(rows, new_folder(rows.sparkSession, "staged"))
+
+
+def staged_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``build`` returns, and drop the tables that it staged on the way."""
     path = new_folder(spark, "staged")
-    with overridden(spark, PARQUET_SETTINGS):
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with scope(spark):
+        return _stored(build(), path)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -94,6 +99,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    with overridden(rows.sparkSession, PARQUET_SETTINGS | _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def _own_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new, uniquely named folder, and afterwards remove that folder and nothing else."""
