@@ -18,10 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logvitals.functions.graph import connected_components
 from logvitals.functions.joins import with_totals
 from logvitals.functions.ordered import with_preceding
 from logvitals.llm import arrays, tasks
+from logvitals.llm.components import FINDINGS, findings, with_components
 from logvitals.llm.rows import is_finite, one_per_id
 from logvitals.sources.scratch import staged, staged_result
 
@@ -60,9 +60,8 @@ def near_duplicates(
         classes = staged(copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
         windows = _windows(classes, passes, window, run_bits, seed)
         found = staged(_links(classes.join(windows, "node"), threshold, block))
-        forest = found.select(F.col("node").alias("source"), F.col("root").alias("target"))
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
-        figures = staged(connected_components(classes, forest).join(links, "node", "left"))
+        figures = staged(with_components(classes, found).join(links, "node", "left"))
         linked = rows.where("usable").join(figures, ["label", "embedding"])
         component = F.coalesce("component", "vec_id")
         return linked.unionByName(rows.where("NOT usable"), allowMissingColumns=True).select(
@@ -125,9 +124,7 @@ def _links(nodes: DataFrame, threshold: float, block: int) -> DataFrame:
             met = (first[one, earlier] <= rank[other, earlier]) & (rank[other, earlier] <= last[one, earlier])
             is_new = met if earlier == sweep else ~met
             one, other = one[is_new], other[is_new]
-        links = (np.bincount(one, copies[other], len(node)) + np.bincount(other, copies[one], len(node))).astype(int)
-        root = node[arrays.smallest_connected(len(node), one, other)]
-        return pa.table({"node": node[links > 0], "links": links[links > 0], "root": root[links > 0]})
+        return findings(node, copies, one, other)
 
     def block_of(name: str) -> Column:
         return F.expr(f"`{name}`[sweep] div {block}")
@@ -138,7 +135,7 @@ def _links(nodes: DataFrame, threshold: float, block: int) -> DataFrame:
         .withColumn("width", F.size("embedding"))
         .withColumns({"low": F.least(block_of("rank"), "partner"), "high": F.greatest(block_of("rank"), "partner")})
         .groupBy(*_ORDERING, "low", "high")
-        .applyInArrow(compare, "node bigint, links bigint, root bigint")
+        .applyInArrow(compare, FINDINGS)
     )
 
 
