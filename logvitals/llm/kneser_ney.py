@@ -107,10 +107,11 @@ def perplexities(documents: DataFrame, model: Model, passes: int = 4, task_ngram
     """``(doc_id, text_hash, n_tokens, perplexity)``, once for each :func:`rows.identity` among the documents.
 
     The end of a text is predicted like a token, so a null or empty text has a perplexity too. A token outside the
-    vocabulary has the probability of its class, shared with as many others as the vocabulary has ids.
+    vocabulary has the probability of its class, shared with as many others as the vocabulary has ids. A stutter
+    pays that price twice, since one stutter makes the next likely and a run of them would otherwise pass for prose.
 
     N-grams and weights meet in the shard of their last two tokens, where one lookup per order settles a token. A
-    shard asked for more than ``task_ngrams`` is served by several tasks. The documents are scored in ``passes``
+    shard asked for more than ``task_ngrams`` is served by several tasks. The documents are scored in up to ``passes``
     equal parts, which divides the scratch space needed. Neither setting changes a result.
     """
     spark = documents.sparkSession
@@ -119,7 +120,9 @@ def perplexities(documents: DataFrame, model: Model, passes: int = 4, task_ngram
     texts = documents.select(*keys, tasks.readable().alias("text"))
     texts = texts.withColumn("lot", F.shiftrightunsigned(F.xxhash64(*identity()), 1))
     shards = min(max(_FEWEST_SHARDS, math.ceil(model.weights.count() / _SHARD_WEIGHTS)), _MOST_SHARDS)
-    replicas = _shard_loads(texts, model.vocabulary, shards) // (passes * task_ngrams) + 1
+    loads = _shard_loads(texts, model.vocabulary, shards)
+    passes = min(passes, int(loads.sum()) // (4 * task_ngrams) + 1)
+    replicas = loads // (passes * task_ngrams) + 1
     scorer = spark.sparkContext.broadcast(_Scorer(model.vocabulary, _token_weights(model), replicas))
 
     def score() -> DataFrame:
@@ -235,7 +238,8 @@ def _token_weights(model: Model) -> np.ndarray:
     weights = np.bincount(short["gram"].to_numpy(), short["weight"].to_numpy(), size + 1).astype(np.int64)
     uniform = round(-math.log(size - 1) / _UNIT)
     weights[END:] += weights[0] + uniform
-    weights[LOWER : STUTTER + 1] += uniform
+    weights[LOWER:STUTTER] += uniform
+    weights[STUTTER] += 2 * uniform
     return weights
 
 

@@ -12,6 +12,8 @@ from logvitals.sources.scratch import staged, staged_result
 
 # Quantiles are read off a histogram of all documents, whose bins are a thousandth wide in log-perplexity.
 _BINS_PER_NAT = 1000
+# About what one unknown word costs. Without this, a text of a few words would fall by a single rare one.
+_FORGIVEN_NATS = 15
 _MOST_BROADCAST_IDS = 2_000_000
 
 
@@ -26,9 +28,9 @@ def classify(
     """``(doc_id, text_hash, lang, n_tokens, perplexity, tier, cutoff, kept)`` for each row of ``(doc_id, text, lang)``.
 
     ``trusted`` lists the ``doc_id`` of good documents. Half of their texts, chosen by hash, train a Kneser-Ney model,
-    and the other half shows what perplexity unseen good text has. A document is ``kept`` up to its language's
-    ``cutoff``: ``margin`` times the ``quantile`` of that half. ``tier`` is ``head``, ``middle`` or ``tail``, the third
-    of all documents of its language that it falls in; ties share the better tier.
+    and the other half shows what perplexity unseen good text has. A document is ``kept`` up to a ``cutoff``:
+    ``margin`` times the ``quantile`` of that half in its language, with one rare word forgiven. ``tier`` is ``head``,
+    ``middle`` or ``tail``, the third of all documents of its language that it falls in; ties share the better tier.
 
     A language with fewer than ``min_trusted`` such texts takes the quantile of all languages together, or its own
     median if that is higher, so a language that the model never saw is not lost. With no such texts at all, the
@@ -51,7 +53,7 @@ def classify(
             .withColumn("bin", F.ceil(F.log("perplexity") * _BINS_PER_NAT))
         )
         limits = staged(_limits(scored, quantile, min_trusted))
-        cutoff = margin * F.exp(F.col("limit") / _BINS_PER_NAT)
+        cutoff = margin * F.exp(F.col("limit") / _BINS_PER_NAT + _FORGIVEN_NATS / (F.col("n_tokens") + 1))
         tier = F.when(F.col("bin") <= F.col("head"), "head").when(F.col("bin") <= F.col("middle"), "middle")
         return salted_join(scored, limits, ["lang"], list(identity())).select(
             *identity(),

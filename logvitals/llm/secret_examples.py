@@ -16,6 +16,7 @@ from logvitals.llm import tasks
 _EXCERPT_CHARACTERS = 240
 _ALPHABETS = {
     "digits": string.digits,
+    "letters": string.ascii_lowercase,
     "hex": "0123456789abcdef",
     "HEX": "0123456789ABCDEF",
     "upper": string.ascii_uppercase + string.digits,
@@ -66,6 +67,7 @@ _LOOK_ALIKES = (
     "{word}_{word}({word}, {digits:1-2});",
     "getUserName({word})",
     "{word}{word}{word}{word}{word}",
+    "{letters:14-24} {letters:14-24} {letters:14-40}",
     "v{digits:1-1}.{digits:1-2}, CC BY-NC 4.0",
     "the password {word} a token of the secret key",
     "{word}### {word}$$$ | {word}%%% {word}!! {word}*** {word}&&&",
