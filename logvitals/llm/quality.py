@@ -71,7 +71,7 @@ def classify(
 def drop_rejected(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents, with all their columns, but for those that the ``verdicts`` of :func:`classify` reject."""
     keys = identity() | {"lang": F.col("lang")}
-    rejected = verdicts.where(~F.col("kept")).select(*keys)
+    rejected = verdicts.where(~F.col("kept")).select(*keys).hint("merge")
     return unboxed(null_safe_join(boxed(documents, **keys), rejected, list(keys), "left_anti"))
 
 
