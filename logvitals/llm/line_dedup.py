@@ -27,7 +27,8 @@ def remove_repeated_lines(documents: DataFrame, window: int = 3) -> DataFrame:
     if window < 1:
         raise ValueError("window must be 1 or more")
     cuts = staged_result(documents.sparkSession, lambda: _covered_lines(staged(_windows(documents, window))))
-    rows = null_safe_join(boxed(documents, **identity()), cuts, list(identity()), "left")
+    # The cuts grow with the corpus, and their size as Parquet says little of their size in memory: no broadcast.
+    rows = null_safe_join(boxed(documents, **identity()), cuts.hint("merge"), list(identity()), "left")
     text, covered = F.col("row.text"), F.col("covered")
 
     def remainder(lines: Column) -> Column:
