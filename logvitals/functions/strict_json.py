@@ -17,18 +17,28 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
 _PLAIN_DECIMAL = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
-_EXPONENT_FORM = r"\A-?[0-9]\.[0-9]+E-?[0-9]{1,3}\z"
+_EXPONENT_FORM = r"\A-?[0-9]+(?:\.[0-9]+)?[eE][+-]?[0-9]{1,3}\z"
 _WALL_CLOCK = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
 _USUAL_ZONE = r"(?:Z|[+-](?:0[0-9]|1[0-7]):[0-5][0-9])"
 _FAR_ZONE = r"[+-](?:1[89]|2[0-3]):[0-5][0-9]"
 
+# Spark reads numbers as doubles. Those with too many digits for one are parsed as strings, between two noncharacters.
+_TOO_LONG = r"(?:[0-9.]{17}|[0-9.]++[eE][+-]?[0-9]{3})"
+_LONG_NUMBER = rf"-?(?={_TOO_LONG})(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=\s*[,\]}}])"
+_UP_TO_LONG_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|(?!{_LONG_NUMBER})[-0-9][-+.eE0-9]*+)*+)({_LONG_NUMBER})'
+_OPEN, _CLOSE = chr(0xFDD0), chr(0xFDD1)
+_GUARD = f'$1"{_OPEN}$2{_CLOSE}"'
+_GUARDED = f'"?{_OPEN}([-+.eE0-9]+){_CLOSE}"?'
+
 
 def with_values(rows: DataFrame, name: str, text: str, keys: tuple[str, ...]) -> DataFrame:
     """Add an array of the values of ``keys`` in column ``text``; null unless that is one object with distinct keys.
 
-    Strings are unquoted, an absent key or JSON null is null, and other values are JSON text.
+    Strings are unquoted, an absent key or JSON null is null, and other values are JSON text, with every digit.
     """
-    return rows.withColumn(name, _parse_sealed(text)).withColumn(name, _values(name, text, keys))
+    guards, unguarded = _guards(name, text)
+    parsed = rows.withColumns(guards).withColumn(name, _parse_sealed("_guarded"))
+    return parsed.withColumn(name, _values(name, "_guarded", keys)).withColumn(name, unguarded).drop(*guards)
 
 
 def with_tagged_object(rows: DataFrame, name: str, text: str) -> DataFrame:
@@ -71,8 +81,11 @@ def to_int(value: Column, text: Column, key: str) -> Column:
     look at the text to learn whether it was quoted.
     """
     original_type = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{key}", "variant"))
-    number = F.when(value.rlike(_PLAIN_DECIMAL), value).when(
-        value.rlike(_EXPONENT_FORM), F.when(~original_type.eqNullSafe("STRING"), value)
+    is_unquoted = ~original_type.eqNullSafe("STRING")
+    number = (
+        F.when(value.rlike(_PLAIN_DECIMAL), value)
+        .when(F.abs(value.try_cast("double")) < 0.25, F.when(is_unquoted, "0"))
+        .when(value.rlike(_EXPONENT_FORM), F.when(is_unquoted, value))
     )
     return number.try_cast("decimal(11,0)").try_cast("int")
 
@@ -95,6 +108,18 @@ def to_instant(value: Column) -> Column:
     )
 
 
+@cache
+def _guards(values: str, text: str) -> tuple[dict[str, Column], Column]:
+    """The text with its long numbers guarded, which few texts need, and the values with those guards taken off."""
+    is_guarded = F.col("_is_guarded")
+    guards = {
+        "_is_guarded": F.col(text).rlike(rf"[:,\[]\s*+-?{_TOO_LONG}"),
+        "_guarded": F.when(is_guarded, F.regexp_replace(text, _UP_TO_LONG_NUMBER, _GUARD)).otherwise(F.col(text)),
+    }
+    unguarded = F.transform(values, lambda value: F.regexp_replace(value, _GUARDED, "$1"))
+    return guards, F.when(is_guarded, unguarded).otherwise(F.col(values))
+
+
 def _seal(text: str) -> Column:
     return F.xxhash64(text).cast("string")
 

@@ -201,3 +201,19 @@ def test_gold_counts_server_errors_and_interpolates_the_percentile(spark):
         ("api", at(0), 5, 1, 0.2, pytest.approx(8.95)),
         ("api", at(2), 1, 0, 0.0, None),
     ]
+
+
+def test_numbers_keep_the_digits_that_a_double_would_lose(spark):
+    cases = {
+        '{"status_code": 499.49999999999999999, "latency_ms": 4.9949999999999999999e2}': (None, 499, 499, None),
+        '{"status_code": -0.50000000000000000001, "latency_ms": 1e-99999}': (None, -1, 0, None),
+        '{"event_id": 12345678901234567.1, "latency_ms": "1e-999"}': ("12345678901234567.1", None, None, None),
+        '{"event_id":12345678901234567.2 , "message": "\\": 1e400}"}': ("12345678901234567.2", None, None, '": 1e400}'),
+        '{"message": 1e400, "status_code": 1e400}': (None, None, None, "1e400"),
+        '{"message": [1, 0.10000000000000000001, "a"]}': (None, None, None, '[1,0.10000000000000000001,"a"]'),
+        '{"message": 0123456789012345678.5}': (None, None, None, None),
+        '{"message": "a", 12345678901234567.5: 1}': (None, None, None, None),
+    }
+    flat = silver.flatten(frame(spark, list(map(delivery, cases))))
+    found = tuples(flat.select("raw_payload", "event_id", "status_code", "latency_ms", "message"))
+    assert {row[0]: row[1:] for row in found} == cases
