@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logvitals.functions import strict_json
-from logvitals.functions.joins import salted_join
 from logvitals.operators import silver
 
 RECORD_KEY = ["topic", "partition_id", "record_offset"]
@@ -62,7 +61,7 @@ def validate(records: DataFrame, rules: DataFrame) -> DataFrame:
         F.filter(F.transform(F.transform("rules", with_value), check), lambda entry: entry["violation"].isNotNull())
     )
     registry = rules.groupBy("schema_id").agg(F.collect_set(F.struct(*rules.drop("schema_id").columns)).alias("rules"))
-    governed = salted_join(records.distinct(), registry, ["schema_id"], ["record_offset"], "left")
+    governed = records.distinct().join(registry, "schema_id", "left")
     parsed = strict_json.with_tagged_object(decode(governed), "fields", "raw_payload")
     return parsed.select(*records.columns, violations.alias("violations"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logvitals.functions import clock, ordered
 from logvitals.functions.joins import salted_join
+from logvitals.sources.scratch import staged
 
 
 def offset_number(token: str) -> Column:
@@ -70,7 +71,7 @@ def ingest_counters(deliveries: DataFrame, reports: DataFrame) -> DataFrame:
         clock.elapsed(F.min("reported_at"), F.max("reported_at"), clock.SECOND).alias("elapsed_seconds"),
     )
     landed = (
-        salted_join(_landed_offsets(deliveries), counters, ["channel_id"], ["offset"], "left")
+        salted_join(staged(_landed_offsets(deliveries)), counters, ["channel_id"], ["offset"], "left")
         .groupBy("channel_id")
         .agg(F.sum("copies").alias("rows"), F.count_if(F.col("offset") <= F.col("sent")).alias("offsets"))
     )
