@@ -18,6 +18,9 @@ from logvitals.sources.scratch import staged
 
 # A failed request that took at least this long was probably waiting for something.
 _SLOW_FAILURE_MS = 2_000
+# Fewer failed requests than this may be chance, and are no ground for a change to a service.
+_ENOUGH_ERRORS = 3
+_MOST_NAMES = 10
 
 # The sections of a report, in order, with their headings.
 _SECTIONS = {
@@ -94,9 +97,16 @@ def _mostly(counter: str) -> Column:
     return F.col(counter) * 2 > F.col("error_count")
 
 
+def _is_thin() -> Column:
+    return F.col("error_count") < _ENOUGH_ERRORS
+
+
 def _impact() -> Column:
     def listed(title: str, names: str) -> Column:
-        return F.when(F.size(names) > 0, _say(f"{title} hit: %s.", F.array_join(names, ", ")))
+        shown, others = F.array_join(F.slice(names, 1, _MOST_NAMES), ", "), F.size(names) - _MOST_NAMES
+        return F.when(others > 0, _say(f"{title} hit: %s and %d more.", shown, others)).when(
+            F.size(names) > 0, _say(f"{title} hit: %s.", shown)
+        )
 
     return _sentences(
         _say("%d of %d requests failed. Known traces hit: %d.", "error_count", "request_count", "failed_traces"),
@@ -126,6 +136,7 @@ def _root_cause() -> Column:
         F.when(F.isnotnull("suspected_dependency"), blamed).otherwise(unblamed),
         F.when(F.col("shared_minutes") > 0, cascade),
         F.when(F.isnotnull("top_message"), _say('The commonest message is "%s".', "top_message")),
+        F.when(_is_thin(), _say("The evidence is thin: only %d of the requests failed.", "error_count")),
     )
 
 
@@ -134,6 +145,7 @@ def _next_steps() -> Column:
     return _sentences(
         F.when(F.col("shared_minutes") > 0, _say("Page the owners of '%s' and work its incident first.", suspect))
         .when(suspect.isNotNull(), _say("Check the health and recent changes of '%s'.", suspect))
+        .when(_is_thin(), _say("Watch %s for more failures before changing anything.", "service"))
         .otherwise(_say("Look for a release or setting of %s that changed just before, and undo it.", "service")),
         F.when(
             _mostly("slow_errors"),

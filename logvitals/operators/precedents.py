@@ -5,18 +5,22 @@ incidents, so the search is exact without comparing them pairwise:
 
 1. Incidents with the same set of words share a *wording*, and only wordings are compared.
 2. A few recent incidents give each incident a *floor*, a similarity that its best matches must reach.
-3. A wording that reaches the floor must contain one of the incident's rarest words (prefix filtering: Bayardo et
-   al., "Scaling Up All Pairs Similarity Search", 2007), so only those words are looked up.
+3. The search goes down through levels of similarity, and an incident retires once its floor has reached the level.
+   Wordings that alike share one of the rarest few words of each (prefix and position filtering: Xiao et al.,
+   "Efficient Similarity Joins for Near Duplicate Detection", 2008), so only those words are indexed and looked up.
 4. Of each wording found, only the latest incidents that were over in time can place.
+
+The worst case is a large pool of distinct wordings, none much like another, all made of a few common words. Nothing
+then rules candidates out; they are still all compared, spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logvitals.functions import ordered
-from logvitals.functions.joins import salted_join, with_totals
+from logvitals.functions.joins import with_totals
 from logvitals.functions.measures import DEGRADED_ERROR_RATE, is_error
 from logvitals.functions.text import ascii_words
 from logvitals.operators import incidents
@@ -25,6 +29,9 @@ from logvitals.sources.scratch import staged
 
 # Keeps rounding in the floor from excluding a candidate that ties with it.
 _SLACK = 1e-9
+_GROUP = ["pool", "wording"]
+_LEVELS = (0.7, 0.4, 0.0)
+_WORDINGS_PER_PART = 256
 
 
 def similar_incidents(
@@ -53,21 +60,67 @@ def best_precedents(cases: DataFrame, words: DataFrame, k: int = 3) -> DataFrame
         )
     )
     vocabulary = staged(words.join(members, INCIDENT_KEY).select("wording", "word").distinct())
+    counted = with_totals(vocabulary, ["word"], ["wording"], frequency=(F.sum, F.lit(1)))
+    rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "word"))).alias("words")
+    wordings = staged(counted.groupBy("wording").agg(rarest_first))
 
     recent = _latest_before(members, members, ["pool"], k)
-    repeats = _latest_before(members, members, ["pool", "wording"], k)
-    seeds = staged(_best(_with_similarity(staged(recent.unionByName(repeats)), vocabulary), k))
-    floors = seeds.where(F.col("match_rank") == k).select(*INCIDENT_KEY, F.col("similarity").alias("floor"))
-    # With k exact repeats behind it, an incident has its answer already.
-    seekers = members.join(floors, INCIDENT_KEY, "left").fillna({"floor": 0.0}).where(F.col("floor") < 1)
-
-    leads = staged(
-        seekers.join(_with_similarity(_near_wordings(seekers, members, vocabulary), vocabulary), ["pool", "wording"])
+    repeats = _latest_before(members, members, _GROUP, k)
+    best = staged(_best(_with_similarity(recent.unionByName(repeats), wordings), k))
+    for reached, level in zip((1.0, *_LEVELS), _LEVELS):
+        floors = best.where(F.col("match_rank") == k).select(*INCIDENT_KEY, F.col("similarity").alias("floor"))
+        unsettled = members.join(floors, INCIDENT_KEY, "left").where(F.zeroifnull("floor") < reached)
+        seekers = unsettled.withColumn("floor", F.greatest("floor", F.lit(level)))
+        candidates = staged(near_wordings(seekers, members, wordings, level))
+        if not candidates.isEmpty():
+            found = _latest_before(_leads(seekers, _with_similarity(candidates, wordings), k), members, _GROUP, k)
+            best = staged(_best(found.unionByName(best, allowMissingColumns=True), k))
+    return best
+
+
+def near_wordings(seekers: DataFrame, members: DataFrame, wordings: DataFrame, level: float) -> DataFrame:
+    """For each pool and wording of the seekers, the other wordings that might reach the lowest of their floors.
+
+    The wordings that hold a common word are indexed in several parts, so that no task has to meet them all.
+    """
+    size, other_size, floor = F.col("wording.size"), F.col("other_wording.size"), F.col("lowest_floor")
+    parts = F.ceil(F.col("entry.frequency") / _WORDINGS_PER_PART)
+
+    def prefixes(groups: DataFrame, least: Column | float) -> DataFrame:
+        prefix = F.slice("words", 1, (size - F.ceil(least * size) + 1).cast("int"))
+        entries = groups.join(wordings, "wording").select(*groups.columns, F.posexplode(prefix).alias("place", "entry"))
+        return entries.withColumns({"word": F.col("entry.word"), "words_left": size - F.col("place")})
+
+    lowest = [(F.min("floor") - _SLACK).alias("lowest_floor"), F.max("start_minute").alias("last_start")]
+    probes = prefixes(seekers.groupBy(_GROUP).agg(*lowest), floor)
+    index = prefixes(members.groupBy(_GROUP).agg(F.min("end_minute").alias("first_end")), level - _SLACK).select(
+        "pool",
+        "word",
+        F.pmod("wording.low", parts).alias("part"),
+        F.col("wording").alias("other_wording"),
+        F.col("words_left").alias("other_words_left"),
+        "first_end",
+    )
+    return (
+        probes.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .join(index, ["pool", "word", "part"])
+        .where((F.col("first_end") < F.col("last_start")) & (F.col("wording") != F.col("other_wording")))
+        .where(F.least("words_left", "other_words_left") * (1 + floor) >= floor * (size + other_size))
+        .select(*_GROUP, "other_wording", "first_end")
+        .distinct()
+    )
+
+
+def _leads(seekers: DataFrame, compared: DataFrame, k: int) -> DataFrame:
+    """Per seeker, the wordings that can place: each has an incident that was over in time, so ``k`` and ties do."""
+    rank = F.rank().over(Window.partitionBy(*INCIDENT_KEY, "pool").orderBy(F.desc("similarity")))
+    return staged(
+        seekers.join(compared, _GROUP)
         .where((F.col("similarity") >= F.col("floor")) & (F.col("first_end") < F.col("start_minute")))
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= k)
         .select(*INCIDENT_KEY, "pool", F.col("other_wording").alias("wording"), "similarity")
     )
-    found = _latest_before(leads, members, ["pool", "wording"], k)
-    return _best(found.unionByName(seeds, allowMissingColumns=True), k)
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:
@@ -78,45 +131,13 @@ def _best(matches: DataFrame, k: int) -> DataFrame:
     return ranked.select(*INCIDENT_KEY, "match_rank", *match)
 
 
-def _with_similarity(matches: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def _with_similarity(matches: DataFrame, wordings: DataFrame) -> DataFrame:
     """Add the Jaccard ``similarity`` of ``wording`` and ``other_wording``, dropping those with no word in common."""
-    pair = ["wording", "other_wording"]
-    either = F.col("wording.size") + F.col("other_wording.size") - F.count("*")
-    similarities = (
-        matches.select(pair)
-        .distinct()
-        .join(vocabulary, "wording")
-        .join(vocabulary.toDF("other_wording", "word"), ["other_wording", "word"])
-        .groupBy(pair)
-        .agg((F.count("*") / either).alias("similarity"))
-    )
-    return salted_join(matches, similarities, pair, matches.columns)
-
-
-def _near_wordings(seekers: DataFrame, members: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """For each pool and wording of the seekers, the other wordings that might reach the lowest of their floors."""
-    frequencies = with_totals(vocabulary, ["word"], ["wording"], frequency=(F.sum, F.lit(1)))
-    rarest_first = ordered.numbered(frequencies, ["wording"], ["frequency", "word"], "place")
-    size, other_size, floor = F.col("wording.size"), F.col("other_wording.size"), F.col("lowest_floor")
-    probes = (
-        seekers.groupBy("pool", "wording")
-        .agg((F.min("floor") - _SLACK).alias("lowest_floor"), F.max("start_minute").alias("last_start"))
-        .join(rarest_first, "wording")
-        .where(F.col("place") <= size - F.ceil(floor * size) + 1)
-    )
-    index = (
-        members.groupBy("pool", "wording")
-        .agg(F.min("end_minute").alias("first_end"))
-        .join(vocabulary, "wording")
-        .select("pool", "word", F.col("wording").alias("other_wording"), "first_end")
-    )
-    return staged(
-        probes.join(index, ["pool", "word"])
-        .where((F.col("first_end") < F.col("last_start")) & (F.col("wording") != F.col("other_wording")))
-        .where(F.least(size, other_size) >= floor * F.greatest(size, other_size))
-        .select("pool", "wording", "other_wording", "first_end")
-        .distinct()
-    )
+    spelt = wordings.select("wording", F.col("words.word").alias("words"))
+    shared = F.size(F.array_intersect("words", "other_words"))
+    similarity = shared / (F.col("wording.size") + F.col("other_wording.size") - shared)
+    both = matches.join(spelt, "wording").join(spelt.toDF("other_wording", "other_words"), "other_wording")
+    return both.select(*matches.columns, similarity.alias("similarity")).where(F.col("similarity") > 0)
 
 
 def _latest_before(asks: DataFrame, members: DataFrame, keys: list[str], k: int) -> DataFrame:

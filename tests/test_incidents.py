@@ -78,6 +78,22 @@ def test_precedent_search_copes_with_one_suspect_behind_every_incident(spark):
     assert tuple(search(cases, 3).agg(F.count("*"), F.min("similarity")).first()) == (3 * 57_000, 1.0)
 
 
+def test_many_distinct_wordings_are_compared_only_with_their_likes(spark, monkeypatch):
+    random, compared, near_wordings = Random(1), [], precedents.near_wordings
+
+    def counted(*arguments):
+        compared.append((candidates := near_wordings(*arguments)).count())
+        return candidates
+
+    families = [[f"w{word}" for word in random.sample(range(400), 10)] for _ in range(200)]
+    wordings = [[*families[n % 200], "failed", "request", f"own{n}"] for n in range(2000)]
+    monkeypatch.setattr(precedents, "near_wordings", counted)
+    cases = [("api", at(2 * n), at(2 * n), None, words) for n, words in enumerate(wordings)]
+    found = search(spark.createDataFrame(cases, CASES), 1)
+    assert found.where(F.col("similarity") == 12 / 14).count() == 1800
+    assert sum(compared) < 0.02 * 2000 * 1999 / 2
+
+
 def test_narrative_advice_follows_the_evidence(spark):
     def failing(service, number, **fields):
         return [event(n, at(number), service=service, **{"status_code": 500} | fields) for n in range(2)]
@@ -87,7 +103,8 @@ def test_narrative_advice_follows_the_evidence(spark):
         event(0, at(0), service="web"),
         *failing("web", 1, dependency="db", latency_ms=3000),
         event(0, at(2), service="web"),
-        *failing("db", 1, status_code=503, region="north", latency_ms=None),
+        *failing("db", 1, status_code=503, region="north", latency_ms=None) * 2,
+        *failing("cache", 7),
         *failing("mailer", 5, dependency="relay"),
     ]
     events = frame(spark, rows, schemas.SILVER)
@@ -105,6 +122,7 @@ def test_narrative_advice_follows_the_evidence(spark):
         "connection pools, and shorten timeouts or trip a breaker.",
     ]
     assert all(hint in told["db"]["next_steps"] for hint in ("release", "capacity", "Only north", "logs are arriving"))
+    assert "evidence is thin" in told["cache"]["report"] and "release" not in told["cache"]["next_steps"]
     assert "not confirmed" in told["db"]["timeline"] and "P95" not in told["db"]["impact"]
     assert told["mailer"]["next_steps"].startswith("Check the health and recent changes of 'relay'.")
 
