@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -10,24 +11,26 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logvitals.functions import clock
 from logvitals.functions.measures import DEGRADED_ERROR_RATE
-from logvitals.operators import dashboard, narrative
-from logvitals.operators.semantic import SERVICE_HEALTH, TermError
-from logvitals.plans import build, landing, panels, reports, update
+from logvitals.operators import monitors, narrative, silver
+from logvitals.operators.semantic import SERVICE_HEALTH, Condition, TermError
+from logvitals.plans import build, panels, reads, repair, reports, update
 from logvitals.queries.catalog import all_queries
+from logvitals.queries.recording import MissingInputError, Stored
 from logvitals.session import get_session
 from logvitals.sources import inputs, schemas
+from logvitals.sources.table import Table
 from logvitals.sources.warehouse import Warehouse
-from logvitals.streaming import bounded, ingest, notifications, refresh
-from logvitals.streaming.runtime import Schedule, finish
-
-_LANDINGS = {
-    "deliveries": landing.append_deliveries,
-    "payloads": landing.append_payloads,
-    "lines": landing.append_lines,
-    "broker": landing.append_broker_records,
+from logvitals.streaming import bounded, feed, ingest, notifications, refresh
+from logvitals.streaming.runtime import Schedule, finish, run_chain
+
+_INGESTS = {
+    "deliveries": ingest.land_deliveries,
+    "payloads": ingest.land_payloads,
+    "lines": ingest.land_lines,
+    "broker": ingest.land_broker_records,
 }
-_INGESTS = {"deliveries": ingest.land_deliveries, "lines": ingest.land_lines, "broker": ingest.land_broker_records}
 _WATCHES = {
     **{table: partial(bounded.append_final, table) for table in bounded.FINAL_TABLES},
     "alert_outbox": notifications.notify_alerts,
@@ -43,7 +46,7 @@ _PANELS = {
 
 
 def _build(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Replace all layers, Bronze included, with those of a table of deliveries."""
+    """Load a table of deliveries into Bronze in the place of the last one, and build all layers."""
     warehouse = Warehouse(spark, options.warehouse)
     build.build_all(warehouse, spark.read.schema(schemas.DELIVERIES).parquet(options.source))
     return build.inventory(warehouse)
@@ -59,25 +62,52 @@ def _rebuild(spark: SparkSession, options: Namespace) -> DataFrame:
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Land a stream in Bronze, and nothing more."""
     warehouse = Warehouse(spark, options.warehouse)
-    print(finish(_INGESTS[options.format](_stream(spark, options), warehouse, *_progress(options))))
+    print(finish(_INGESTS[options.format](_stream(spark, options), warehouse, options.progress, _schedule(options))))
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
-    """Land a stream in Bronze and keep Silver, Gold and Serving in step with it."""
-    warehouse, land = Warehouse(spark, options.warehouse), _LANDINGS[options.format]
-    print(finish(refresh.refresh_layers(_stream(spark, options), warehouse, *_progress(options), land=land)))
+    """Keep Silver, Gold and Serving in step with all that is ingested into Bronze; with --source, ingest that too."""
+    warehouse, schedule = Warehouse(spark, options.warehouse), _schedule(options)
+    jobs = [partial(refresh.follow_bronze, warehouse, f"{options.progress}/layers", schedule, options.files_per_batch)]
+    if options.source:
+        landing = f"{options.progress}/{options.format}"
+        jobs.insert(0, partial(_INGESTS[options.format], _stream(spark, options), warehouse, landing, schedule))
+    else:
+        _existing(spark, options)
+    print(*run_chain(schedule, *jobs), sep="\n")
 
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """Run one of the event-time streams that append rows once they are final."""
-    warehouse = Warehouse(spark, options.warehouse)
-    print(finish(_WATCHES[options.table](_stream(spark, options), warehouse, *_progress(options))))
+    job, deliveries = _WATCHES[options.table], feed.arrivals(spark, options.source)
+    warehouse, schedule = Warehouse(spark, options.warehouse), _schedule(options)
+    print(feed.run_in_landing_order(job, deliveries, warehouse, options.progress, schedule, options.files_per_batch))
+
+
+def _catch_up(spark: SparkSession, options: Namespace) -> None:
+    """Bring the layers, the alert outbox and the incident reports up to date with what has been ingested."""
+    refresh.catch_up(_existing(spark, options), options.progress)
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
-    """Recompute a range of Gold minutes from Bronze."""
+    """Recompute a range of Gold minutes, and their events in Silver, from Bronze."""
+    warehouse = _existing(spark, options)
+    repair.backfill_gold(warehouse, warehouse.bronze.read(), options.start, options.end)
+
+
+def _replay(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Repair quarantined deliveries, and show the service minutes that hold released ones."""
+    if unknown := {key for key, _, _ in options.repair} - set(silver.PAYLOAD_KEYS):
+        raise SystemExit(f"Unknown payload key {min(unknown)!r}. Known: {', '.join(silver.PAYLOAD_KEYS)}.")
     warehouse = _existing(spark, options)
-    update.backfill_gold(warehouse, warehouse.bronze.read(), options.start, options.end)
+    repair.replay_quarantine(warehouse, {key: (fault, fix) for key, fault, fix in options.repair})
+    return repair.with_recovered_counts(warehouse).where("recovered_count > 0")
+
+
+def _monitor(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Store an alert for each spell in which a sender was malformed, lagging or silent, and show the newest."""
+    limits = monitors.Limits(**{name: getattr(options, name) for name in dataclasses.asdict(monitors.USUAL_LIMITS)})
+    return reports.publish_ingest_alerts(_existing(spark, options), limits).orderBy("last_interval", ascending=False)
 
 
 def _merge(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -87,11 +117,11 @@ def _merge(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Rewrite Silver, Gold and Serving compactly, and list the folders that are no longer read."""
+    """Rewrite the tables whose rows change compactly, and list the folders that are no longer read."""
     warehouse = _existing(spark, options)
     update.compact(warehouse)
-    for table in (warehouse.bronze, warehouse.quarantine, warehouse.silver, warehouse.gold, warehouse.serving):
-        for folder in table.superseded_folders():
+    for table in (warehouse.bronze.loaded, *warehouse.tables().values()):
+        for folder in table.superseded_folders() if isinstance(table, Table) else ():
             print(folder)
 
 
@@ -101,19 +131,20 @@ def _panel(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _ask(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Ask the semantic layer for metrics, by name or synonym."""
-    serving = _existing(spark, options).serving
-    conditions = [] if options.service is None else [serving.of(options.service)]
-    if options.minutes is not None:
-        conditions.append(serving.during(dashboard.window_start(options.now, options.minutes)))
-    rows = serving.read(*conditions)
-    return SERVICE_HEALTH.query(rows, options.metrics, options.by, highest_first=options.metrics[0])
+    """Ask the semantic layer for metrics or for row-level facts, by name or synonym."""
+    warehouse, where = _existing(spark, options), [_condition(*words) for words in options.where]
+    return reads.ask(warehouse, options.terms, options.by, where, options.service, options.minutes, options.now)
+
+
+def _condition(word: str, comparison: str, text: str) -> Condition:
+    readers = {"service": str, "minute_bucket": lambda moment: clock.instant(datetime.fromisoformat(moment))}
+    read = readers.get(SERVICE_HEALTH.resolve(word, "dimension", "fact").name, float)
+    return word, comparison, list(map(read, text.split(","))) if comparison == "in" else read(text)
 
 
 def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Run Spark SQL on the views bronze, quarantine, silver, gold and serving."""
-    _existing(spark, options).create_views()
-    return spark.sql(options.statement)
+    """Run Spark SQL on the layers, side tables and reports by name; SHOW VIEWS lists them."""
+    return reads.sql(_existing(spark, options), options.statement)
 
 
 def _incidents(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -127,15 +158,22 @@ def _incidents(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Run a ready-made query on a folder of recorded inputs."""
-    return all_queries()[options.name](spark, options.data)
+    """Run a ready-made query on a folder of recorded inputs, or on the stored layers of a warehouse."""
+    query = all_queries()[options.name]
+    moments = {name: options.now for name in ("now", "cutoff") if name in inspect.signature(query).parameters}
+    if not options.data and not options.warehouse:
+        raise SystemExit("Give --data, --warehouse or both.")
+    if options.now and not moments:
+        raise SystemExit(f"{options.name} covers all history and takes no --now.")
+    source = Stored(_existing(spark, options), options.data) if options.warehouse else options.data
+    return query(spark, source, **moments)
 
 
 def _existing(spark: SparkSession, options: Namespace) -> Warehouse:
     """A mistyped path must not pass for a warehouse in which nothing is wrong."""
     warehouse = Warehouse(spark, options.warehouse)
     if not warehouse.bronze.exists():
-        raise SystemExit(f"There is no warehouse at {options.warehouse}. Run build or refresh first.")
+        raise SystemExit(f"There is no warehouse at {options.warehouse}. Run build or ingest first.")
     return warehouse
 
 
@@ -150,19 +188,20 @@ def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
     return inputs.stream_parquet(spark, options.source, schema, options.files_per_batch)
 
 
-def _progress(options: Namespace) -> tuple[str, Schedule]:
-    return options.progress, Schedule(options.interval, options.drain)
+def _schedule(options: Namespace) -> Schedule:
+    return Schedule(options.interval, options.drain)
 
 
 def _parser() -> ArgumentParser:
-    stored, source, stream, shown, timed = (ArgumentParser(add_help=False) for _ in range(5))
+    stored, source, stream, landing, shown, timed = (ArgumentParser(add_help=False) for _ in range(6))
     stored.add_argument("--warehouse", required=True, help="root folder of the stored tables")
     source.add_argument("--source", required=True, help="file or folder to read")
     stream.add_argument("--progress", required=True, help="folder in which this stream keeps its progress")
     stream.add_argument("--interval", default=Schedule.interval, help="time between batches (default: %(default)s)")
     stream.add_argument("--drain", action="store_true", help="stop when the input that is there has been read")
     stream.add_argument("--files-per-batch", type=int, help="read at most this many new files in a batch")
-    stream.add_argument("--kafka", metavar="SERVERS", help="read from these brokers; --source then names the topics")
+    landing.add_argument("--format", choices=_INGESTS, default="deliveries")
+    landing.add_argument("--kafka", metavar="SERVERS", help="read from these brokers; --source then names the topics")
     shown.add_argument("--rows", type=int, default=50, help="rows to print (default: %(default)s)")
     shown.add_argument("--output", help="write the whole result to this new Parquet folder instead of printing")
     timed.add_argument("--now", type=datetime.fromisoformat, help="ISO time, UTC unless stated (default: the clock)")
@@ -177,13 +216,16 @@ def _parser() -> ArgumentParser:
 
     command("build", _build, source, stored, shown)
     command("rebuild", _rebuild, stored, shown)
-    entry = command("ingest", _ingest, source, stored, stream)
-    entry.add_argument("--format", choices=_INGESTS, default="deliveries")
-    entry = command("refresh", _refresh, source, stored, stream)
-    entry.add_argument("--format", choices=_LANDINGS, default="deliveries")
-    entry = command("watch", _watch, source, stored, stream)
-    entry.add_argument("table", choices=_WATCHES)
-    entry.set_defaults(format="deliveries")
+    command("ingest", _ingest, source, stored, stream, landing)
+    command("refresh", _refresh, stored, stream, landing).add_argument("--source", help="file or folder to ingest")
+    command("watch", _watch, source, stored, stream).add_argument("table", choices=_WATCHES)
+    entry = command("catch-up", _catch_up, stored)
+    entry.add_argument("--progress", required=True, help="folder in which its streams keep their progress")
+    entry = command("replay", _replay, stored, shown)
+    entry.add_argument("--repair", required=True, nargs=3, action="append", metavar=("KEY", "PATTERN", "REPLACEMENT"))
+    entry = command("monitor", _monitor, stored, shown)
+    for name, usual in dataclasses.asdict(monitors.USUAL_LIMITS).items():
+        entry.add_argument(f"--{name.replace('_', '-')}", type=type(usual), default=usual, help="default: %(default)s")
     entry = command("backfill", _backfill, stored)
     entry.add_argument("--start", required=True, type=datetime.fromisoformat, help="first minute, inclusive")
     entry.add_argument("--end", required=True, type=datetime.fromisoformat, help="end of the range, exclusive")
@@ -192,16 +234,18 @@ def _parser() -> ArgumentParser:
     command("compact", _compact, stored)
     command("panel", _panel, stored, timed, shown).add_argument("name", choices=_PANELS)
     entry = command("ask", _ask, stored, timed, shown)
-    entry.add_argument("metrics", nargs="+")
+    entry.add_argument("terms", nargs="+", metavar="METRIC_OR_FACT")
+    entry.add_argument("--where", nargs=3, action="append", default=[], metavar=("TERM", "COMPARISON", "VALUE"))
     entry.add_argument("--by", nargs="+", default=[], metavar="DIMENSION")
     entry.add_argument("--service", help="only this service")
     entry.add_argument("--minutes", type=int, help="only this many minutes back from now")
     command("sql", _sql, stored, shown).add_argument("statement")
     entry = command("incidents", _incidents, stored, shown)
     entry.add_argument("--threshold", type=float, default=DEGRADED_ERROR_RATE, help="error rate that is degraded")
-    entry = command("query", _query, shown)
+    entry = command("query", _query, timed, shown)
     entry.add_argument("name", choices=all_queries(), metavar="NAME", help="see the list command")
-    entry.add_argument("--data", required=True, help="folder with log_deliveries.parquet and the other inputs")
+    entry.add_argument("--data", help="folder with log_deliveries.parquet and the other inputs")
+    entry.add_argument("--warehouse", help="read the layers stored here instead of computing them")
     commands.add_parser("list", help="List the ready-made queries.")
     return parser
 
@@ -215,7 +259,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return
     try:
         result = options.run(spark or get_session(), options)
-    except TermError as error:
+    except (TermError, MissingInputError) as error:
         raise SystemExit(str(error)) from error
     if result is not None and options.output:
         result.write.parquet(options.output)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 _BITS_PER_GRID = 4
 _SALTS = 256
+_BITMAP_WORDS = 1 << 22
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -46,6 +47,18 @@ def salted_join(
     return null_safe_join(salted, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def might_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every row whose keys occur in ``others``, and by chance a few more, found without shuffling ``rows``.
+
+    What is broadcast is the set words of a bitmap of hashed keys: four million rows at most, however many there are.
+    """
+    digest = F.xxhash64(*keys)
+    word = F.shiftright(digest, 6).bitwiseAND(_BITMAP_WORDS - 1)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), digest.bitwiseAND(63).cast("int"))
+    bitmap = others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+
+
 def range_join(
     points: DataFrame, ranges: DataFrame, keys: Sequence[str], point: str, first: str, last: str
 ) -> DataFrame:

@@ -41,7 +41,7 @@ def silver_rows(decisions: DataFrame) -> DataFrame:
         current_state(decisions)
         .where(silver.is_request())
         .withColumnRenamed("changed_at", "landed_at")
-        .withColumn("raw_payload", F.lit(None).cast("string"))
+        .withColumn("payload_digest", F.lit(None).cast("bigint"))
     )
 
 

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import cache
+from collections.abc import Callable, Sequence
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +13,16 @@ from logvitals.functions.joins import range_join
 from logvitals.functions.projection import evaluated_once
 from logvitals.operators import replay
 from logvitals.operators.dashboard import WINDOW_MINUTES
-from logvitals.operators.semantic import SERVICE_HEALTH
+from logvitals.operators.gold import health_by
+from logvitals.operators.semantic import SERVICE_HEALTH, Term
+from logvitals.sources.schemas import GOLD_KEY
 from logvitals.sources.scratch import staged
 
 _ANSWER_KEY = ("request_id", "service", "minute_bucket", "metric_name")
+# Questions that name no service would all have one join key, so that key is split this many ways.
+_PARTS = 32
+# Figures are stated to six decimals.
+_ROUNDING = 1e-6
 
 
 @cache
@@ -81,101 +87,130 @@ def _service_scope(service: Column) -> Column:
     return F.concat(F.lit("service:"), service)
 
 
-def _questions(requests: DataFrame) -> DataFrame:
-    """Answerable requests with their range of minutes, once for each ``scope`` of subtotals that they draw on."""
-    look_back = -F.coalesce("window_minutes", F.lit(WINDOW_MINUTES)).cast("bigint")
-    named = F.transform(F.array_distinct(F.array_compact("services")), _service_scope)
-    unnamed = F.array(F.when(F.array_contains("names", "service"), "each").otherwise("fleet"))
-    accepted = _interpreted(requests).where(F.isnull("reason"))
-    return staged(
-        accepted.select(
-            "request_id",
-            F.array_distinct("names").alias("names"),
-            clock.minute_number_up(clock.plus_minutes("asked_at", look_back)).alias("first_minute"),
-            clock.minute_number("asked_at").alias("asked_minute"),
-            F.explode(F.when(F.size("services") > 0, named).otherwise(unnamed)).alias("scope"),
-        )
-    )
+def _part_of(scope: str, by: str) -> Column:
+    return F.concat(F.lit(f"{scope}:"), F.pmod(F.hash(by), _PARTS))
 
 
-def _subtotals_in_range(requests: DataFrame, gold: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
-    """Each question with the per-minute subtotals it covers.
+def _all_parts(scope: str) -> Column:
+    return F.transform(F.sequence(F.lit(0), F.lit(_PARTS - 1)), lambda part: F.concat(F.lit(f"{scope}:"), part))
 
-    A question about the whole fleet meets one subtotal per minute, not one row for every service.
-    """
-    by_minute = ["minute_bucket", *kept]
-    scopes = F.when(F.grouping("service") == 1, F.array(F.lit("fleet"))).otherwise(
-        F.array(F.lit("each"), _service_scope(F.col("service")))
-    )
-    subtotals = (
-        gold.groupingSets([["service", *by_minute], by_minute], "service", *by_minute)
-        .agg(scopes.alias("scope"), *[metric.subtotal() for metric in SERVICE_HEALTH.metrics])
-        .withColumn("scope", F.explode("scope"))
-        .withColumn("minute", clock.minute_number("minute_bucket"))
-    )
-    return range_join(subtotals, _questions(requests), ["scope"], "minute", "first_minute", "asked_minute")
 
+def _scopes_of_service() -> Column:
+    return F.array(_service_scope(F.col("service")), _part_of("each", "service"))
 
-def _answers(covered: DataFrame) -> DataFrame:
-    def if_asked(dimension: str) -> Column:
-        return F.when(F.array_contains("names", dimension), F.col(dimension)).alias(dimension)
 
-    values = [
-        F.struct(F.lit(metric.name).alias("metric_name"), metric.from_subtotals().cast("double").alias("metric_value"))
-        for metric in SERVICE_HEALTH.metrics
-    ]
+def _accepted(requests: DataFrame, *told_apart_by: str) -> DataFrame:
+    """The answerable requests. Those with the same minutes, services and dimensions put the same ``question``."""
+    look_back = -F.coalesce("window_minutes", F.lit(WINDOW_MINUTES)).cast("bigint")
+    traits = {
+        "by_service": F.array_contains("names", "service"),
+        "by_minute_bucket": F.array_contains("names", "minute_bucket"),
+        "first_minute": clock.minute_number_up(clock.plus_minutes("asked_at", look_back)),
+        "asked_minute": clock.minute_number("asked_at"),
+        "services": F.when(F.size("services") > 0, F.sort_array(F.array_distinct(F.array_compact("services")))),
+    }
+    exact = [F.unix_micros(name) for name in told_apart_by]
+    question = F.unhex(F.md5(F.to_json(F.struct(*traits, *exact)))).alias("question")
+    accepted = _interpreted(requests).where(F.isnull("reason")).withColumns(traits)
+    return staged(accepted.select("request_id", "names", question, *traits, *told_apart_by))
+
+
+def _covered(accepted: DataFrame, minutes: DataFrame, unnamed: Column) -> DataFrame:
+    """Each distinct question with the ``minutes`` in its range that share one of its ``scopes``."""
+    scopes = F.coalesce(F.transform("services", _service_scope), unnamed)
+    asked = accepted.drop("request_id", "names").distinct().withColumn("scope", F.explode(scopes)).drop("services")
+    points = minutes.select("*", F.explode("scopes").alias("scope"), clock.minute_number("minute_bucket").alias("minute"))
+    return range_join(points, staged(asked), ["scope"], "minute", "first_minute", "asked_minute")
+
+
+def _answers(accepted: DataFrame, covered: DataFrame, measure: Callable[[Term], Column]) -> DataFrame:
+    groups = [F.when(F.col(f"by_{dimension}"), F.col(dimension)).alias(dimension) for dimension in GOLD_KEY]
+    names = [metric.name for metric in SERVICE_HEALTH.metrics]
+    values = [measure(metric).cast("double").alias(metric.name) for metric in SERVICE_HEALTH.metrics]
     return (
-        covered.groupBy("request_id", "names", if_asked("service"), if_asked("minute_bucket"))
-        .agg(F.array(*values).alias("values"))
-        .select("*", F.inline("values"))
+        covered.groupBy("question", *groups)
+        .agg(*values)
+        .join(accepted, "question")
+        .unpivot(["request_id", "names", *GOLD_KEY], names, "metric_name", "metric_value")
         .where(F.array_contains("names", F.col("metric_name")))
         .select(*_ANSWER_KEY, "metric_value")
     )
 
 
+def subtotals_in_range(requests: DataFrame, gold: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The answerable requests, and each of their questions with the per-minute subtotals that it covers.
+
+    A question about the whole fleet meets one subtotal per minute, not one row for every service.
+    """
+    scopes = F.when(F.grouping("service") == 1, _all_parts("fleet")).otherwise(_scopes_of_service())
+    subtotals = gold.groupingSets([GOLD_KEY, ["minute_bucket"]], *GOLD_KEY).agg(
+        scopes.alias("scopes"), *[metric.subtotal() for metric in SERVICE_HEALTH.metrics]
+    )
+    accepted = _accepted(requests)
+    unnamed = F.when(F.col("by_service"), _all_parts("each")).otherwise(F.array(_part_of("fleet", "question")))
+    return accepted, _covered(accepted, subtotals, unnamed)
+
+
 def answer(requests: DataFrame, gold: DataFrame) -> DataFrame:
     """Answer every acceptable request in one join: a row per request, group and metric."""
-    return _answers(_subtotals_in_range(requests, gold))
+    return _answers(*subtotals_in_range(requests, gold), Term.from_subtotals)
 
 
-def answer_as_asked(requests: DataFrame, gold_history: DataFrame) -> DataFrame:
-    """Answer every request from Gold as it stood at the last refresh before the question was put."""
-    covered = _subtotals_in_range(requests, gold_history, replay.VISIBILITY)
-    return _answers(covered.where(replay.is_visible_at(F.col("asked_minute"))))
+def answer_as_asked(requests: DataFrame, history: DataFrame) -> DataFrame:
+    """Answer every request from just what had landed when it was put, given :func:`replay.exact_history`."""
+    accepted = _accepted(requests, "asked_at")
+    minutes = history.select(*GOLD_KEY).distinct().withColumn("scopes", _scopes_of_service())
+    needed = ["question", "asked_at", "by_service", "by_minute_bucket", *GOLD_KEY]
+    asks = staged(_covered(accepted, minutes, _all_parts("each")).select(needed))
+    return _answers(accepted, replay.gold_as_of(history, asks, "asked_at"), Term.measure)
 
 
-def answer_quality(given: DataFrame, requests: DataFrame, gold: DataFrame, tolerance: float = 0.05) -> DataFrame:
-    """Grade the figures that an assistant gave against Gold, per hour of asking and metric.
+def answer_quality(given: DataFrame, requests: DataFrame, deliveries: DataFrame, tolerance: float = 0.0) -> DataFrame:
+    """Grade an assistant's figures against the data that had landed when it was asked, per hour of asking and metric.
 
-    ``given`` has the columns of :func:`answer`. A figure agrees if it is within ``tolerance`` of Gold's, relative
-    to the larger of the two. It is missing if only Gold has it, and unfounded if only the answer does.
+    ``given`` has the columns of :func:`answer`. A figure agrees if every statement of it is the due value, but for
+    rounding and a relative ``tolerance``. It is missing if it was due and not stated, and unfounded if the reverse.
+    ``drifted_count`` is no fault of the assistant's: it counts the due figures that later deliveries have changed.
     """
-    expected = answer(requests, gold).withColumn("is_given", F.lit(False))
-    figures = expected.unionByName(given.select(*_ANSWER_KEY, "metric_value", F.lit(True).alias("is_given")))
-    compared = figures.groupBy(*_ANSWER_KEY).agg(
-        F.bool_or("is_given").alias("was_given"),
-        F.bool_or(~F.col("is_given")).alias("was_due"),
-        F.max(F.when(F.col("is_given"), F.col("metric_value"))).alias("said"),
-        F.max(F.when(~F.col("is_given"), F.col("metric_value"))).alias("actual"),
-    )
-    said, actual = F.col("said"), F.col("actual")
-    deviation = F.round(F.try_divide(F.abs(said - actual), F.greatest(F.abs(said), F.abs(actual))), 9)
+    history = staged(replay.exact_history(deliveries))
+    settled = answer(requests, health_by(history.where(F.isnull("visible_through")), *GOLD_KEY))
+    compared = _side_by_side([given, answer_as_asked(requests, history), settled], ["said", "due", "settled"])
+    due = F.col("due_low.metric_value")
+
+    def matches_due(name: str) -> Column:
+        value = F.col(f"{name}.metric_value")
+        is_close = F.abs(value - due) <= _ROUNDING + tolerance * F.abs(due)
+        return F.isnotnull(name) & F.coalesce(is_close, value.eqNullSafe(due))
+
     grade = (
-        F.when(~F.col("was_given"), "missing")
-        .when(~F.col("was_due"), "unfounded")
-        .when(said.eqNullSafe(actual) | (deviation <= tolerance), "agreeing")
+        F.when(F.isnull("said_low"), "missing")
+        .when(F.isnull("due_low"), "unfounded")
+        .when(matches_due("said_low") & matches_due("said_high"), "agreeing")
         .otherwise("differing")
     )
     grades = ("agreeing", "differing", "missing", "unfounded")
     hours = requests.select("request_id", clock.hour_of("asked_at").alias("asked_hour"))
     return (
-        compared.join(hours, "request_id", "left")
+        compared.where(F.isnotnull("said_low") | F.isnotnull("due_low"))
+        .join(hours, "request_id", "left")
         .withColumn("grade", grade)
         .groupBy("asked_hour", "metric_name")
         .agg(
             F.count_distinct("request_id").alias("request_count"),
             F.count("*").alias("figure_count"),
             *[F.count_if(F.col("grade") == name).alias(f"{name}_count") for name in grades],
+            F.count_if(F.isnotnull("due_low") & ~matches_due("settled_low")).alias("drifted_count"),
         )
         .withColumn("agreement_rate", F.col("agreeing_count") / F.col("figure_count"))
     )
+
+
+def _side_by_side(answers: Sequence[DataFrame], names: Sequence[str]) -> DataFrame:
+    """Per figure, the lowest and highest value in each set of answers, boxed so that a null value differs from none."""
+    labelled = [rows.select(*_ANSWER_KEY, "metric_value", F.lit(name).alias("of")) for rows, name in zip(answers, names)]
+    extremes = [
+        fold(F.when(F.col("of") == name, F.struct("metric_value"))).alias(f"{name}_{end}")
+        for name in names
+        for end, fold in (("low", F.min), ("high", F.max))
+    ]
+    return reduce(DataFrame.union, labelled).groupBy(*_ANSWER_KEY).agg(*extremes)

@@ -1,8 +1,8 @@
 """What the layers showed at past moments, when only part of the data had landed.
 
-The layers refresh at every whole minute, a *tick*, counted here in minutes since the epoch. Instead of rebuilding
-them for each tick, every row is given the ticks ``visible_from`` to ``visible_through`` at which it was current;
-the latter is null while it still is.
+Instead of rebuilding them for each moment, every copy of an event is given the moments ``visible_from`` to
+``visible_through`` at which it was the winning one; the latter is null while it still is. The dashboard is replayed
+at every whole minute, a *tick*, counted in minutes since the epoch.
 """
 
 from __future__ import annotations
@@ -11,20 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logvitals.functions import clock, ordered
-from logvitals.functions.joins import salted_join
-from logvitals.functions.measures import error_rate, latency_percentile, ratio, request_counts, summed_counts
+from logvitals.functions.measures import ratio, request_counts
 from logvitals.operators import dashboard, silver
-from logvitals.operators.gold import minute_bucket
+from logvitals.operators.gold import health_by, minute_bucket
 from logvitals.sources.schemas import GOLD_KEY
 from logvitals.sources.scratch import staged
 
-VISIBILITY = ("visible_from", "visible_through")
-
-
-def is_visible_at(tick: Column) -> Column:
-    """Whether a row of a history was current at ``tick``."""
-    return tick.between(F.col("visible_from"), F.coalesce("visible_through", tick))
-
 
 def silver_history(deliveries: DataFrame) -> DataFrame:
     """Every copy that was ever the winning one at a tick. An event keeps at most one copy per tick."""
@@ -35,24 +27,33 @@ def silver_history(deliveries: DataFrame) -> DataFrame:
     return winners.drop("raw_payload").withColumn("visible_through", replaced_at - 1)
 
 
-def gold_history(deliveries: DataFrame) -> DataFrame:
-    """Every version that each Gold row went through as its events landed and were superseded."""
-    tallies = staged(
-        silver_history(deliveries).groupBy("service", minute_bucket(), *VISIBILITY, "latency_ms").agg(*request_counts())
-    )
-    turning_points = F.array_compact(F.array("visible_from", F.col("visible_through") + 1))
-    versions = (
-        tallies.select(*GOLD_KEY, F.explode(turning_points).alias("tick"))
-        .distinct()
-        .withColumn("last_tick", F.lead("tick").over(Window.partitionBy(*GOLD_KEY).orderBy("tick")) - 1)
-    )
-    return (
-        salted_join(tallies, versions, GOLD_KEY, ["latency_ms"])
-        .where(is_visible_at(F.col("tick")))
-        .groupBy(*GOLD_KEY, F.col("tick").alias("visible_from"), F.col("last_tick").alias("visible_through"))
-        .agg(*summed_counts(), latency_percentile(95, F.col("request_count")))
-        .select("*", error_rate())
-    )
+def exact_history(deliveries: DataFrame) -> DataFrame:
+    """What Gold needs of every copy that ever won, with the microseconds at which it was the winning one."""
+    copies = silver.request_copies(silver.flatten(deliveries))
+    winners = ordered.first_per_key(copies, ["event_id", "landed_at"], silver.latest_first())
+    landed = F.unix_micros("landed_at").alias("visible_from")
+    stored = staged(winners.select("event_id", "service", minute_bucket(), "status_code", "latency_ms", landed))
+    # Newest first, the earliest of the landings so far is that of the copy which took over.
+    later = ordered.with_preceding(stored, ["event_id"], [F.desc("visible_from")], maxima={"next": -F.col("visible_from")})
+    return later.withColumn("visible_through", -F.col("next") - 1).drop("event_id", "next")
+
+
+def gold_as_of(history: DataFrame, asks: DataFrame, moment: str) -> DataFrame:
+    """Add to each stored ask, a service minute and a ``moment``, Gold's figures as they then stood, if it had any.
+
+    Asks between the same two changes of a minute share one version of it, which is computed once.
+    """
+    asks = asks.withColumn("at", F.unix_micros(moment))
+    turning_points = F.explode(F.array_compact(F.array("visible_from", F.col("visible_through") + 1))).alias("at")
+    changed = history.select(*GOLD_KEY, turning_points, F.lit(False).alias("is_ask"))
+    timeline = changed.union(asks.select(*GOLD_KEY, "at", F.lit(True))).distinct()
+    last_change = {"version": F.when(~F.col("is_ask"), F.col("at"))}
+    versions = staged(ordered.with_preceding(timeline, GOLD_KEY, ["at", "is_ask"], maxima=last_change).where("is_ask"))
+    version = F.col("version")
+    is_visible = version.between(F.col("visible_from"), F.coalesce("visible_through", version))
+    events = history.join(staged(versions.select(*GOLD_KEY, version).distinct()), list(GOLD_KEY)).where(is_visible)
+    figures = versions.join(health_by(events, *GOLD_KEY, version), [*GOLD_KEY, "version"])
+    return asks.join(figures, [*GOLD_KEY, "at"]).drop("at", "is_ask", "version")
 
 
 def health_panel_history(deliveries: DataFrame, minutes: int = dashboard.WINDOW_MINUTES) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from functools import cache
+from collections.abc import Callable, Mapping, Sequence
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logvitals.functions import strict_json
+from logvitals.functions.joins import might_match
 from logvitals.functions.ordered import first_per_key
 from logvitals.functions.projection import evaluated_once
 
@@ -29,6 +31,10 @@ EVENT_COLUMNS = tuple("log_level" if key == "level" else key for key in PAYLOAD_
 SILVER_COLUMNS = (*EVENT_COLUMNS, "landed_at")
 HEARTBEAT = "HEARTBEAT"
 
+Repairs = Mapping[str, tuple[str, str]]
+"""By payload key: a regular expression for the whole text of a faulty value, and what to read in its place."""
+LATENCY_WITH_UNIT: Repairs = {"latency_ms": ("([0-9]+)ms", "$1")}
+
 _REQUIRED_KEYS = ("event_id", "event_ts", "service")
 
 
@@ -51,13 +57,17 @@ def _typing_rules() -> tuple[dict[str, Column], Column]:
     return conversions, evaluated_once(*typed, reason.alias("reason"))
 
 
-def flatten(deliveries: DataFrame) -> DataFrame:
+def flatten(deliveries: DataFrame, repairs: Repairs | None = None) -> DataFrame:
     """Add the typed payload fields to every delivery, and the ``reason`` why it is invalid, null if it is not.
 
     An absent, null or unreadable field gives null; no payload, however damaged, raises an error.
     """
     conversions, typed = _typing_rules()
     parsed = strict_json.with_values(deliveries, "_values", "raw_payload", PAYLOAD_KEYS)
+    if repairs:
+        values = {key: F.col("_values")[index] for index, key in enumerate(PAYLOAD_KEYS)}
+        values |= {key: F.regexp_replace(values[key], rf"\A(?:{fault})\z", fix) for key, (fault, fix) in repairs.items()}
+        parsed = parsed.withColumn("_values", F.when(F.isnotnull("_values"), F.array(*values.values())))
     return parsed.withColumns(conversions).select(*deliveries.columns, typed)
 
 
@@ -76,23 +86,51 @@ def latest_first() -> list[Column]:
     return [F.desc("landed_at"), F.desc("raw_payload")]
 
 
+def payload_digest() -> Column:
+    """``payload_digest``: enough to tell whether two copies of an event have the same payload."""
+    return F.xxhash64("raw_payload").alias("payload_digest")
+
+
 def valid_deliveries(deliveries: DataFrame) -> DataFrame:
     """The flattened deliveries that passed validation, heartbeats and copies included."""
     return flatten(deliveries).where(is_valid())
 
 
 def request_copies(flat: DataFrame) -> DataFrame:
-    """The flattened deliveries that compete for a place in Silver."""
-    return flat.where(is_valid() & is_request()).select(*SILVER_COLUMNS, "raw_payload")
+    """The flattened deliveries that compete for a place in Silver. Heartbeats and invalid copies displace nothing."""
+    return flat.where(is_valid() & is_request()).select(*SILVER_COLUMNS, "raw_payload", payload_digest())
+
+
+def latest_copies(copies: DataFrame) -> DataFrame:
+    """The winning copy of each event of a batch, with its payload. Each task drops its losers before the shuffle."""
+    return first_per_key(copies, ["event_id"], latest_first())
 
 
-def latest_copies(flat: DataFrame) -> DataFrame:
-    """The winning copy of each event, with its payload.
+def winners(copies: DataFrame, columns: Sequence[str], reread: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Some ``columns`` of the winning copy of each event, for inputs whose payloads are too many to shuffle.
 
-    Heartbeats and invalid copies are dropped first, so they never displace a good one. Each task drops its losing
-    copies before the shuffle, so an event that is redelivered endlessly sends one row per task.
+    Copies compete on landing time, and digests show the few events whose latest copies differ. ``reread`` is given
+    the ``landed_at`` of those, and returns at least the copies that landed then, this time with their payloads.
     """
-    return first_per_key(request_copies(flat), ["event_id"], latest_first())
+    body = [name for name in columns if name not in ("event_id", "landed_at", "payload_digest")]
+    latest = copies.groupBy("event_id").agg(
+        F.max(F.struct("landed_at", "payload_digest", *body)).alias("copy"),
+        F.min(F.struct(-F.unix_micros("landed_at"), "payload_digest")).alias("rival"),
+    )
+    is_tied = F.col("copy.payload_digest") != F.col("rival.payload_digest")
+    decided = latest_copies(reread(latest.where(is_tied).select("copy.landed_at")))
+    by_payload = decided.select("event_id", F.struct("landed_at", "payload_digest", *body).alias("decided"))
+    return (
+        latest.join(by_payload, "event_id", "left")
+        .select("event_id", F.when(is_tied, F.col("decided")).otherwise(F.col("copy")).alias("copy"))
+        .select("event_id", "copy.*")
+        .select(*columns)
+    )
+
+
+def copies_landed_at(deliveries: DataFrame, instants: DataFrame) -> DataFrame:
+    """At least the copies with one of some ``landed_at``. Hardly any other delivery is parsed."""
+    return request_copies(flatten(might_match(deliveries, instants, ["landed_at"])))
 
 
 def quarantined(flat: DataFrame) -> DataFrame:
@@ -100,6 +138,6 @@ def quarantined(flat: DataFrame) -> DataFrame:
     return flat.where(~is_valid()).drop(*EVENT_COLUMNS)
 
 
-def service_events(deliveries: DataFrame) -> DataFrame:
-    """Silver: one typed row per event, over all history."""
-    return latest_copies(flatten(deliveries)).select(*SILVER_COLUMNS)
+def service_events(deliveries: DataFrame, columns: Sequence[str] = SILVER_COLUMNS) -> DataFrame:
+    """Silver: one typed row per event, over all history. Only the ``columns`` asked for are shuffled."""
+    return winners(request_copies(flatten(deliveries)), columns, partial(copies_landed_at, deliveries))

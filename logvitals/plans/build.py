@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from logvitals.operators import bronze, changes, gold, silver
 from logvitals.sources.inputs import spread
 from logvitals.sources.schemas import GOLD_KEY
+from logvitals.sources.scratch import staged
 from logvitals.sources.warehouse import Warehouse
 
 
@@ -17,30 +18,52 @@ class KeyViolationError(ValueError):
     """Rows that were to be published break the table's declared key."""
 
 
-def uncorrected_events(warehouse: Warehouse, flat: DataFrame) -> DataFrame:
-    """The winning copies as Silver stores them, less the events that a merged change record has decided."""
-    events = silver.latest_copies(flat).withColumn("change_seq", F.lit(None).cast("bigint"))
+def uncorrected(warehouse: Warehouse, events: DataFrame) -> DataFrame:
+    """Winning copies as Silver stores them, less the events that a merged change record has decided."""
+    events = events.withColumn("change_seq", F.lit(None).cast("bigint"))
     if warehouse.merged_changes.exists():
         return events.join(warehouse.merged_changes.read(), "event_id", "left_anti")
     return events
 
 
-def corrected_events(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
-    """All of Silver from deliveries, with the changes merged so far: a rebuild never revives a deleted event."""
-    events = uncorrected_events(warehouse, silver.flatten(deliveries))
-    if warehouse.merged_changes.exists():
-        return events.unionByName(changes.silver_rows(warehouse.merged_changes.read()))
-    return events
+def changed_events(warehouse: Warehouse) -> DataFrame:
+    """The Silver rows that merged change records have set."""
+    return changes.silver_rows(warehouse.merged_changes.read())
+
+
+def released_copies(warehouse: Warehouse) -> DataFrame:
+    """The copies that replays have let out of Quarantine, as they were repaired."""
+    return silver.request_copies(warehouse.released.read().withColumn("reason", F.lit(None)))
 
 
-def build_quarantine(warehouse: Warehouse, deliveries: DataFrame) -> None:
-    """Store the invalid deliveries verbatim, each with its reason."""
-    warehouse.quarantine.replace(silver.quarantined(silver.flatten(deliveries)))
+def unreleased(warehouse: Warehouse, invalid: DataFrame) -> DataFrame:
+    """The invalid deliveries that no replay has released."""
+    if warehouse.released.exists():
+        return invalid.join(warehouse.released.read(), ["landed_at", "raw_payload"], "left_anti")
+    return invalid
+
+
+def build_quarantine(warehouse: Warehouse, flat: DataFrame) -> None:
+    """Store the invalid ones among flattened deliveries verbatim, each with its reason."""
+    invalid = silver.quarantined(flat if "origin" in flat.columns else flat.withColumn("origin", F.lit("build")))
+    warehouse.quarantine.replace(unreleased(warehouse, invalid))
 
 
 def build_silver(warehouse: Warehouse, deliveries: DataFrame) -> None:
-    """Store one typed row per event."""
-    warehouse.silver.replace(corrected_events(warehouse, deliveries))
+    """Store Quarantine and Silver from one parse. Merged changes and released deliveries stay in force."""
+    table = warehouse.silver.pinned()
+    slim = {"payload_digest": silver.payload_digest(), "raw_payload": F.when(~silver.is_valid(), F.col("raw_payload"))}
+    flat = staged(silver.flatten(deliveries).withColumns(slim))
+    build_quarantine(warehouse, flat)
+
+    def with_released(copies: DataFrame) -> DataFrame:
+        return copies.union(released_copies(warehouse).select(copies.columns)) if warehouse.released.exists() else copies
+
+    columns = [*silver.SILVER_COLUMNS, "payload_digest"]
+    copies = with_released(flat.where(silver.is_valid() & silver.is_request()).select(columns))
+    winners = silver.winners(copies, columns, lambda ties: with_released(silver.copies_landed_at(deliveries, ties)))
+    events = uncorrected(warehouse, winners)
+    table.replace(events.unionByName(changed_events(warehouse)) if warehouse.merged_changes.exists() else events)
 
 
 def build_gold(warehouse: Warehouse, events: DataFrame, label: str = "") -> None:
@@ -59,16 +82,14 @@ def publish_serving(warehouse: Warehouse, label: str = "") -> None:
 
 def build_from_bronze(warehouse: Warehouse) -> None:
     """Store Quarantine, Silver, Gold and Serving, each from the stored layer before it."""
-    landed = spread(warehouse.bronze.read())
-    build_quarantine(warehouse, landed)
-    build_silver(warehouse, landed)
+    build_silver(warehouse, spread(warehouse.bronze.read_with_origin()))
     build_gold(warehouse, warehouse.silver.read())
     publish_serving(warehouse)
 
 
 def build_all(warehouse: Warehouse, deliveries: DataFrame) -> None:
-    """Make ``deliveries`` the whole of Bronze, and build every other layer from that."""
-    warehouse.bronze.replace(bronze.stamped(deliveries))
+    """Load ``deliveries`` into Bronze in the place of the last build's, and build every other layer from Bronze."""
+    warehouse.bronze.loaded.replace(bronze.stamped(deliveries))
     build_from_bronze(warehouse)
 
 

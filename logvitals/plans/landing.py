@@ -26,7 +26,8 @@ def append_lines(warehouse: Warehouse, lines: DataFrame, label: str) -> None:
     """Append a shipper's file, in which every line is one delivery. Torn lines go verbatim to ``rejected_lines``."""
     is_torn = ~F.col("is_intact")
     with cached(bronze.parse_lines(lines).withColumn("line", F.when(is_torn, F.col("line")))) as parsed:
-        warehouse.rejected_lines.append(parsed.where(is_torn), label)
+        if not parsed.where(is_torn).isEmpty():
+            warehouse.rejected_lines.append(parsed.where(is_torn), label)
         append_deliveries(warehouse, parsed.where(~is_torn), label)
 
 
@@ -46,7 +47,7 @@ def store_broker_records(warehouse: Warehouse, records: DataFrame, label: str) -
 def append_broker_records(warehouse: Warehouse, records: DataFrame, label: str) -> None:
     """Store broker records, and hand the new ones on to Bronze: for services that have switched to the broker."""
     store_broker_records(warehouse, records, label)
-    append_deliveries(warehouse, broker.as_deliveries(warehouse.broker_bronze.changes(label)), label)
+    append_deliveries(warehouse, broker.as_deliveries(warehouse.broker_bronze.batch(label)), label)
 
 
 def stored_broker_records(warehouse: Warehouse) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logvitals.functions.measures import DEGRADED_ERROR_RATE
-from logvitals.operators import alerts, broker, classifier, forecast, incidents, questions
+from logvitals.operators import alerts, broker, classifier, forecast, incidents, monitors, questions
+from logvitals.sources.inputs import spread
 from logvitals.sources.scratch import staged
 from logvitals.sources.warehouse import Warehouse
 
@@ -19,6 +20,11 @@ def publish_alerts(warehouse: Warehouse, gold: DataFrame, threshold: float = DEG
     return warehouse.publish("health_alerts", alerts.transitions(gold, threshold))
 
 
+def publish_ingest_alerts(warehouse: Warehouse, limits: monitors.Limits = monitors.USUAL_LIMITS) -> DataFrame:
+    """Store ``ingest_alerts``, the spells of trouble that Bronze shows for each sender."""
+    return warehouse.publish("ingest_alerts", monitors.sender_alerts(spread(warehouse.bronze.read()), limits))
+
+
 def publish_incident_report(
     warehouse: Warehouse, events: DataFrame, gold: DataFrame, threshold: float = DEGRADED_ERROR_RATE
 ) -> DataFrame:

@@ -1,67 +1,64 @@
 """Bring stored layers up to date without rebuilding them: only rows that change are written.
 
 Every step takes the ``label`` of the batch it applies and is skipped once a table holds that label. A job that died
-between two layers is therefore finished by running it again. A step asks the batch only which keys to look at, and
-takes their values from the layer before as it now stands, so other jobs may have run in between.
+between two layers is therefore finished by running it again. Gold and Serving take up every write to the layer before
+that they have not followed yet, with its values as they now stand, so other jobs may have run in between.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+from functools import partial
+from itertools import takewhile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from logvitals.functions import clock
 from logvitals.operators import changes, gold, silver
-from logvitals.plans import build
-from logvitals.sources.inputs import spread
+from logvitals.plans import build, merge
 from logvitals.sources.schemas import GOLD_KEY
 from logvitals.sources.scratch import staged
-from logvitals.sources.table import REMOVED
+from logvitals.sources.table import REMOVED, Table
 from logvitals.sources.warehouse import Warehouse
 
 
-def upsert_silver(warehouse: Warehouse, deliveries: DataFrame, label: str) -> None:
-    """Quarantine the invalid deliveries of a batch, and let the others compete with the stored copies."""
-    flat = silver.flatten(spread(deliveries))
-    warehouse.quarantine.append(silver.quarantined(flat), label)
-    warehouse.silver.upsert(build.uncorrected_events(warehouse, flat), silver.latest_first(), label)
+def upsert_silver(warehouse: Warehouse, flat: DataFrame, label: str, within: Column | None = None) -> None:
+    """Let flattened deliveries compete with the stored copies, which lie ``within`` some hours, if those are known."""
+    events = build.uncorrected(warehouse, silver.latest_copies(silver.request_copies(flat)))
+    merge.upsert(warehouse.silver, events, silver.latest_first(), label, within, partial(_with_tied_payloads, warehouse))
 
 
 def update_gold(warehouse: Warehouse, label: str) -> None:
-    """Recompute the service minutes that a write to Silver added events to or took events from."""
-    if not warehouse.gold.exists():
-        build.build_gold(warehouse, warehouse.silver.read(), label)
-    elif not warehouse.gold.has(label):
-        touched = staged(warehouse.silver.changes(label).select("service", gold.minute_bucket()).distinct())
-        hours = warehouse.silver.around(touched.withColumnRenamed("minute_bucket", "event_ts"))
-        events = _among(warehouse.silver.read(hours).select("*", gold.minute_bucket()), touched)
-        old = _among(warehouse.gold.read(warehouse.gold.around(touched)), touched)
-        warehouse.gold.swap(old, gold.service_health(events), label)
+    """Recompute the service minutes that writes to Silver added events to or took events from."""
+    health, events = warehouse.gold.pinned(), warehouse.silver.pinned()
+    if not health.exists():
+        health.replace(gold.service_health(events.read()), label)
+    elif not health.has(label):
+        touched = staged(_unfollowed(events, health).select("service", gold.minute_bucket()).distinct())
+        hours = events.around(touched.withColumnRenamed("minute_bucket", "event_ts"))
+        new = gold.service_health(_among(events.read(hours).select("*", gold.minute_bucket()), touched))
+        health.swap(_among(health.read(health.at(touched)), touched), new, label)
 
 
 def update_serving(warehouse: Warehouse, label: str) -> None:
-    """Copy the service minutes that a write to Gold touched, as they now stand, to the serving table."""
-    if not warehouse.serving.exists():
+    """Copy the service minutes that writes to Gold touched, as they now stand, to the serving table."""
+    serving, health = warehouse.serving.pinned(), warehouse.gold.pinned()
+    if not serving.exists():
         build.publish_serving(warehouse, label)
-    elif not warehouse.serving.has(label):
-        touched = warehouse.gold.changes(label)
-        days = warehouse.gold.around(touched)
-        old, new = _among(warehouse.serving.read(days), touched), _among(warehouse.gold.read(days), touched)
-        warehouse.serving.swap(old, new, label)
-
-
-def follow_bronze(warehouse: Warehouse, label: str) -> None:
-    """Carry a write to Bronze through Quarantine, Silver, Gold and Serving."""
-    upsert_silver(warehouse, warehouse.bronze.changes(label).drop(REMOVED), label)
-    update_gold(warehouse, label)
-    update_serving(warehouse, label)
+    elif not serving.has(label):
+        touched = _unfollowed(health, serving)
+        minutes = health.at(touched)
+        serving.swap(_among(serving.read(minutes), touched), _among(health.read(minutes), touched), label)
 
 
 def compact(warehouse: Warehouse) -> None:
-    """Rewrite Silver, Gold and Serving as one commit each."""
-    for table in (warehouse.silver, warehouse.gold, warehouse.serving):
-        table.compact()
+    """Rewrite each table whose rows change as one commit, once Gold and Serving have nothing left to follow."""
+    if warehouse.silver.exists() and warehouse.gold.exists():
+        update_gold(warehouse, "")
+    if warehouse.serving.exists():
+        update_serving(warehouse, "")
+    for table in warehouse.tables().values():
+        if isinstance(table, Table):
+            table.compact()
 
 
 def merge_into_silver(warehouse: Warehouse, records: DataFrame, label: str) -> None:
@@ -69,11 +66,12 @@ def merge_into_silver(warehouse: Warehouse, records: DataFrame, label: str) -> N
 
     The deciding change of every event is remembered, so an older one that turns up later has no effect.
     """
+    merged, events = warehouse.merged_changes, warehouse.silver.pinned()
     warehouse.rejected_changes.append(records.where(~changes.is_usable()), label)
-    warehouse.merged_changes.upsert(changes.deciding(records), changes.newest_first(), label)
-    if not warehouse.silver.has(label):
-        decisions = staged(warehouse.merged_changes.matching(warehouse.merged_changes.changes(label)))
-        warehouse.silver.swap(warehouse.silver.matching(decisions), changes.silver_rows(decisions), label)
+    merge.upsert(merged, changes.deciding(records), changes.newest_first(), label)
+    if not events.has(label):
+        decisions = staged(merge.matching(merged, merged.changes(label)))
+        events.swap(merge.matching(events, decisions), changes.silver_rows(decisions), label)
 
 
 def apply_changes(warehouse: Warehouse, records: DataFrame, label: str) -> DataFrame:
@@ -86,16 +84,26 @@ def apply_changes(warehouse: Warehouse, records: DataFrame, label: str) -> DataF
     return changes.gold_corrections(written.where(REMOVED), written.where(f"NOT {REMOVED}"))
 
 
-def backfill_gold(warehouse: Warehouse, deliveries: DataFrame, start: datetime, end: datetime) -> None:
-    """Recompute the Gold minutes from ``start`` up to, but excluding, ``end``, and leave all others as they are.
-
-    Copies compete before the range is applied, because the winning copy may have moved an event out of it.
-    """
-    first, after = clock.instant(start), clock.instant(end)
-    in_range = (gold.minute_bucket() >= first) & (gold.minute_bucket() < after)
-    health = staged(gold.service_health(build.corrected_events(warehouse, deliveries).where(in_range)))
-    for table in [warehouse.gold, warehouse.serving] if warehouse.serving.exists() else [warehouse.gold]:
-        table.swap(table.read(table.during(first, after)), health)
+def _with_tied_payloads(warehouse: Warehouse, contest: DataFrame) -> DataFrame:
+    """Silver keeps only a digest of each payload. Where a different one landed at the same instant, ask Bronze."""
+    contest = staged(contest)
+    copy = ["landed_at", "payload_digest"]
+    digests = [F.max(F.when(side, F.col("payload_digest"))) for side in (F.col(REMOVED), ~F.col(REMOVED))]
+    rivals = contest.groupBy("event_id", "landed_at").agg(digests[0].alias("payload_digest"), digests[1].alias("rival"))
+    ties = rivals.where(F.col("payload_digest") != F.col("rival"))
+    if ties.isEmpty():
+        return contest
+    ties = staged(ties)
+    found = warehouse.bronze.read(warehouse.bronze.at(ties)).select("landed_at", silver.payload_digest(), "raw_payload")
+    payloads = found.join(ties, copy, "left_semi").distinct().withColumnRenamed("raw_payload", "stored_payload")
+    return contest.join(payloads, copy, "left").withColumn("raw_payload", F.coalesce("raw_payload", "stored_payload"))
+
+
+def _unfollowed(leader: Table, follower: Table) -> DataFrame:
+    """The rows that ``leader`` has added and removed since the last of its writes whose label ``follower`` holds."""
+    followed = {commit.label for commit in follower.commits() if commit.label}
+    recent = takewhile(lambda commit: commit.kind != "replace" and commit.label not in followed, leader.commits()[::-1])
+    return leader.scan([commit for commit in recent if commit.kind != "fold"])
 
 
 def _among(rows: DataFrame, minutes: DataFrame) -> DataFrame:

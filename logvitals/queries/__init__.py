@@ -1,5 +1,5 @@
-"""Ready-made queries over a folder of recorded inputs. Each takes ``(spark, data_dir)`` and returns a DataFrame.
+"""Ready-made queries. Each takes ``(spark, source)`` and returns a DataFrame.
 
-They start from the raw deliveries, so they need no warehouse; those that store tables do so in a scratch one. With
-a warehouse at hand, pass its Silver or Gold to the same operators instead.
+The source is a folder of recorded inputs, from whose raw deliveries a query computes what it needs, storing any tables
+in a scratch warehouse; or a :class:`recording.Stored` warehouse, whose layers it reads.
 """

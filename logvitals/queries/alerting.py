@@ -10,49 +10,48 @@ from logvitals.functions.measures import DEGRADED_ERROR_RATE
 from logvitals.operators import alerts
 from logvitals.plans import reports
 from logvitals.queries import recording
-from logvitals.queries.recording import FORECAST_FROM
-from logvitals.sources.inputs import read_input
+from logvitals.queries.recording import Source
 from logvitals.sources.warehouse import Warehouse
 
 
-def health_alerts(spark: SparkSession, data_dir: str, threshold: float = DEGRADED_ERROR_RATE) -> DataFrame:
+def health_alerts(spark: SparkSession, source: Source, threshold: float = DEGRADED_ERROR_RATE) -> DataFrame:
     """Store and return the minutes at which services start and stop being degraded."""
-    return reports.publish_alerts(Warehouse.scratch(spark), recording.gold(spark, data_dir), threshold)
+    return reports.publish_alerts(Warehouse.scratch(spark), recording.gold(spark, source), threshold)
 
 
-def alert_rule_firings(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_rule_firings(spark: SparkSession, source: Source) -> DataFrame:
     """When each alert rule fired, for which service and for how long."""
-    return alerts.rule_firings(recording.gold(spark, data_dir), read_input(spark, data_dir, "alert_rules"))
+    return alerts.rule_firings(recording.gold(spark, source), recording.table(spark, source, "alert_rules"))
 
 
-def alert_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_threshold_backtest(spark: SparkSession, source: Source) -> DataFrame:
     """Candidate degradation thresholds, scored against on-call verdicts."""
-    return alerts.threshold_backtest(recording.gold(spark, data_dir), read_input(spark, data_dir, "minute_reviews"))
+    return alerts.threshold_backtest(recording.gold(spark, source), recording.table(spark, source, "minute_reviews"))
 
 
-def error_budget_burn(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_budget_burn(spark: SparkSession, source: Source) -> DataFrame:
     """How fast each service spends a daily allowance of one percent errors."""
-    return alerts.error_budget_burn(recording.gold(spark, data_dir))
+    return alerts.error_budget_burn(recording.gold(spark, source))
 
 
-def latency_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def latency_anomalies(spark: SparkSession, source: Source) -> DataFrame:
     """Each minute's P95 against the service's previous half hour."""
-    return alerts.latency_anomalies(recording.gold(spark, data_dir))
+    return alerts.latency_anomalies(recording.gold(spark, source))
 
 
-def error_onset_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_onset_detection(spark: SparkSession, source: Source) -> DataFrame:
     """Sustained rises in errors, and when they began."""
-    return alerts.error_onsets(recording.gold(spark, data_dir))
+    return alerts.error_onsets(recording.gold(spark, source))
 
 
-def fault_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def fault_classifier(spark: SparkSession, source: Source) -> DataFrame:
     """Train and store a model on on-call verdicts, and classify every service minute."""
-    warehouse, reviews = Warehouse.scratch(spark), read_input(spark, data_dir, "minute_reviews")
-    model_path = warehouse.location("fault_model")
-    return reports.train_fault_classifier(warehouse, recording.events(spark, data_dir), reviews, model_path)
+    warehouse, reviews = Warehouse.scratch(spark), recording.table(spark, source, "minute_reviews")
+    events = recording.events(spark, source, "log_level", "dependency")
+    return reports.train_fault_classifier(warehouse, events, reviews, warehouse.location("fault_model"))
 
 
-def traffic_forecast(spark: SparkSession, data_dir: str, cutoff: datetime = FORECAST_FROM) -> DataFrame:
-    """Each service's forecast and actual requests for the ten minutes from ``cutoff``."""
-    forecasts = reports.publish_forecast(Warehouse.scratch(spark), recording.gold(spark, data_dir), cutoff)
+def traffic_forecast(spark: SparkSession, source: Source, cutoff: datetime | None = None) -> DataFrame:
+    """Each service's forecast and actual requests for the ten minutes from ``cutoff``, by default now."""
+    forecasts = reports.publish_forecast(Warehouse.scratch(spark), recording.gold(spark, source), cutoff)
     return forecasts.drop("baseline_requests")

@@ -8,9 +8,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from logvitals.queries import alerting, corrections, delivery, failures, health, layers, metrics, outages, streams
+from logvitals.queries.recording import Source
 
 
-def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def all_queries() -> dict[str, Callable[[SparkSession, Source], DataFrame]]:
     """Every public function of the query modules."""
     return {
         name: function

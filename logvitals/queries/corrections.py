@@ -1,35 +1,43 @@
-"""Inserts, updates and deletes of events, carried into the layers."""
+"""Inserts, updates, deletes and repairs of events, carried into the layers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from logvitals.operators import changes
-from logvitals.operators.silver import EVENT_COLUMNS
-from logvitals.plans import build, update
+from logvitals.operators.silver import EVENT_COLUMNS, LATENCY_WITH_UNIT
+from logvitals.plans import build, repair, update
 from logvitals.queries import recording
-from logvitals.sources.inputs import read_input
+from logvitals.queries.recording import Source
 from logvitals.sources.warehouse import Warehouse
 
 _LABEL = "recorded-changes"
 
 
-def cdc_merge_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def cdc_merge_silver(spark: SparkSession, source: Source) -> DataFrame:
     """Store Silver, merge the change records into it, and return the merged table."""
     warehouse = Warehouse.scratch(spark)
-    build.build_silver(warehouse, recording.deliveries(spark, data_dir))
-    update.merge_into_silver(warehouse, read_input(spark, data_dir, "event_changes"), _LABEL)
+    build.build_silver(warehouse, recording.deliveries(spark, source))
+    update.merge_into_silver(warehouse, recording.table(spark, source, "event_changes"), _LABEL)
     return warehouse.silver.read().select(*EVENT_COLUMNS, "change_seq")
 
 
-def cdc_gold_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def cdc_gold_corrections(spark: SparkSession, source: Source) -> DataFrame:
     """Store Silver and Gold, apply the change records to both, and return the service minutes that changed."""
     warehouse = Warehouse.scratch(spark)
-    build.build_silver(warehouse, recording.deliveries(spark, data_dir))
+    build.build_silver(warehouse, recording.deliveries(spark, source))
     build.build_gold(warehouse, warehouse.silver.read())
-    return update.apply_changes(warehouse, read_input(spark, data_dir, "event_changes"), _LABEL)
+    return update.apply_changes(warehouse, recording.table(spark, source, "event_changes"), _LABEL)
 
 
-def cdc_event_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def cdc_event_history(spark: SparkSession, source: Source) -> DataFrame:
     """Every version of every changed event."""
-    return changes.event_history(read_input(spark, data_dir, "event_changes"))
+    return changes.event_history(recording.table(spark, source, "event_changes"))
+
+
+def quarantine_replay(spark: SparkSession, source: Source) -> DataFrame:
+    """Store all layers, release the deliveries whose latency came with a unit, and return Gold with what they added."""
+    warehouse = Warehouse.scratch(spark)
+    build.build_all(warehouse, recording.deliveries(spark, source))
+    repair.replay_quarantine(warehouse, LATENCY_WITH_UNIT)
+    return repair.with_recovered_counts(warehouse)

@@ -6,72 +6,78 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logvitals.functions import clock
 from logvitals.operators import broker, channels, quality, silver
 from logvitals.plans import reports
 from logvitals.queries import recording
-from logvitals.queries.recording import SNAPSHOT_AT
-from logvitals.sources.inputs import read_input
+from logvitals.queries.recording import Source
 from logvitals.sources.warehouse import Warehouse
 
 
-def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """What became of every delivery between Bronze and Silver."""
-    return quality.layer_reconciliation(recording.deliveries(spark, data_dir))
+    return quality.layer_reconciliation(recording.deliveries(spark, source))
 
 
-def quarantine_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_volume(spark: SparkSession, source: Source) -> DataFrame:
     """Malformed deliveries per sender and five minutes, with spikes flagged."""
-    return quality.quarantine_volume(recording.deliveries(spark, data_dir))
+    return quality.quarantine_volume(recording.deliveries(spark, source))
 
 
-def redelivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def redelivery_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The events delivered more than once, and whether their copies disagree."""
-    return quality.redelivery_audit(recording.deliveries(spark, data_dir))
+    return quality.redelivery_audit(recording.deliveries(spark, source))
 
 
-def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_schema_drift(spark: SparkSession, source: Source) -> DataFrame:
     """The keys and JSON types that payloads really carry, and since when."""
-    return quality.schema_drift(recording.deliveries(spark, data_dir))
+    return quality.schema_drift(recording.deliveries(spark, source))
 
 
-def late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_rows(spark: SparkSession, source: Source) -> DataFrame:
     """The service minutes that late events corrected."""
-    return quality.late_rows(recording.events(spark, data_dir))
+    return quality.late_rows(recording.events(spark, source, "landed_at"))
 
 
-def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_lag(spark: SparkSession, source: Source) -> DataFrame:
     """The time from event to landing, minute by minute."""
-    return quality.ingest_lag(recording.deliveries(spark, data_dir))
+    return quality.ingest_lag(recording.deliveries(spark, source))
 
 
-def service_liveness(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_AT) -> DataFrame:
+def service_liveness(spark: SparkSession, source: Source, now: datetime | None = None) -> DataFrame:
     """When each service was last heard from, and whether it has gone silent."""
-    return quality.service_liveness(recording.deliveries(spark, data_dir, now), now)
+    now = clock.resolve(now)
+    return quality.service_liveness(recording.deliveries(spark, source, now), now)
 
 
-def ingest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_monitor_alerts(spark: SparkSession, source: Source) -> DataFrame:
+    """Store and return one alert for each spell in which a sender was lagging, malformed or silent."""
+    return reports.publish_ingest_alerts(recording.built(spark, source))
+
+
+def ingest_counters(spark: SparkSession, source: Source) -> DataFrame:
     """Each channel's own counters against what landed."""
-    return channels.ingest_counters(recording.landed(spark, data_dir), read_input(spark, data_dir, "channel_reports"))
+    return channels.ingest_counters(recording.landed(spark, source), recording.table(spark, source, "channel_reports"))
 
 
-def committed_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def committed_offsets(spark: SparkSession, source: Source) -> DataFrame:
     """The offset from which each channel can resume without losing rows."""
-    return channels.committed_offsets(recording.landed(spark, data_dir), read_input(spark, data_dir, "channel_reports"))
+    return channels.committed_offsets(recording.landed(spark, source), recording.table(spark, source, "channel_reports"))
 
 
-def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def offset_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """The ranges of rows that were sent but never landed."""
-    return channels.offset_gaps(recording.landed(spark, data_dir))
+    return channels.offset_gaps(recording.landed(spark, source))
 
 
-def broker_schema_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def broker_schema_validation(spark: SparkSession, source: Source) -> DataFrame:
     """Store passing and failing broker records apart, and return every violation of a registered schema."""
-    records, rules = read_input(spark, data_dir, "broker_records"), read_input(spark, data_dir, "payload_rules")
+    records, rules = recording.table(spark, source, "broker_records"), recording.table(spark, source, "payload_rules")
     return reports.route_broker_records(Warehouse.scratch(spark), records, rules)
 
 
-def broker_cutover_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def broker_cutover_diff(spark: SparkSession, source: Source) -> DataFrame:
     """Per service, the events that came through the broker against those delivered directly."""
-    records = broker.decode(read_input(spark, data_dir, "broker_records"))
+    records = broker.decode(recording.table(spark, source, "broker_records"))
     brokered = silver.service_events(broker.as_deliveries(records))
-    return broker.cutover_diff(brokered, recording.events(spark, data_dir))
+    return broker.cutover_diff(brokered, recording.events(spark, source, *silver.SILVER_COLUMNS))

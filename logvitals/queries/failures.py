@@ -6,43 +6,44 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logvitals.operators import dependencies, messages, traces
 from logvitals.queries import recording
+from logvitals.queries.recording import Source
 
 
-def error_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_signatures(spark: SparkSession, source: Source) -> DataFrame:
     """Each service's distinct failures, with their first and last appearance."""
-    return messages.error_signatures(recording.events(spark, data_dir))
+    return messages.error_signatures(recording.events(spark, source, "event_id", "message"))
 
 
-def frequent_error_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_error_messages(spark: SparkSession, source: Source) -> DataFrame:
     """The message patterns behind at least one percent of all errors."""
-    return messages.frequent_messages(recording.events(spark, data_dir))
+    return messages.frequent_messages(recording.events(spark, source, "message"))
 
 
-def error_message_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_message_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Message templates, grouped into families that mean the same failure."""
-    return messages.message_families(recording.events(spark, data_dir))
+    return messages.message_families(recording.events(spark, source, "dependency", "message"))
 
 
-def trace_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def trace_failures(spark: SparkSession, source: Source) -> DataFrame:
     """How far each failed trace spread, and which service failed first."""
-    return traces.trace_failures(recording.events(spark, data_dir))
+    return traces.trace_failures(recording.events(spark, source, "event_id", "trace_id", "dependency"))
 
 
-def dependency_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def dependency_health(spark: SparkSession, source: Source) -> DataFrame:
     """Per dependency and hour, how many services blame it, how often and how slowly."""
-    return dependencies.dependency_health(recording.events(spark, data_dir))
+    return dependencies.dependency_health(recording.events(spark, source, "dependency"))
 
 
-def cascade_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+def cascade_root_causes(spark: SparkSession, source: Source) -> DataFrame:
     """The chain of blame from each degraded service minute to its root."""
-    return dependencies.cascade_root_causes(recording.events(spark, data_dir))
+    return dependencies.cascade_root_causes(recording.events(spark, source, "dependency"))
 
 
-def dependency_blast_radius(spark: SparkSession, data_dir: str) -> DataFrame:
+def dependency_blast_radius(spark: SparkSession, source: Source) -> DataFrame:
     """Every service that each dependency can reach, and in how many hops."""
-    return dependencies.blast_radius(recording.events(spark, data_dir))
+    return dependencies.blast_radius(recording.events(spark, source, "dependency"))
 
 
-def dependency_blame_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def dependency_blame_rank(spark: SparkSession, source: Source) -> DataFrame:
     """Services and outside systems, scored by how much of the fleet's errors lead back to them."""
-    return dependencies.blame_rank(recording.events(spark, data_dir))
+    return dependencies.blame_rank(recording.events(spark, source, "dependency"))

@@ -1,4 +1,4 @@
-"""The dashboard as of ``now``, from the deliveries landed by then, and drill-downs over all history."""
+"""The dashboard as of ``now``, by default the clock, from the deliveries landed by then; and drill-downs."""
 
 from __future__ import annotations
 
@@ -6,80 +6,86 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logvitals.functions import clock
 from logvitals.operators import dashboard, drilldown, replay, traces
-from logvitals.plans import build, panels
+from logvitals.plans import panels
 from logvitals.queries import recording
-from logvitals.queries.recording import SNAPSHOT_AT
-from logvitals.sources.warehouse import Warehouse
+from logvitals.queries.recording import Source
 
 
-def layer_freshness(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_AT) -> DataFrame:
+def layer_freshness(spark: SparkSession, source: Source, now: datetime | None = None) -> DataFrame:
     """How many seconds each stored layer is behind the clock."""
-    warehouse = Warehouse.scratch(spark)
-    build.build_all(warehouse, recording.deliveries(spark, data_dir, now))
-    return panels.freshness(warehouse, now)
+    now = clock.resolve(now)
+    return panels.freshness(recording.built(spark, source, now), now)
 
 
-def raw_event_feed(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_AT) -> DataFrame:
+def raw_event_feed(spark: SparkSession, source: Source, now: datetime | None = None) -> DataFrame:
     """The 15 most recently landed deliveries."""
-    return dashboard.raw_feed(recording.landed(spark, data_dir, now), now)
+    now = clock.resolve(now)
+    return dashboard.raw_feed(recording.landed(spark, source, now), now)
 
 
-def service_health_last_5m(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_AT) -> DataFrame:
+def service_health_last_5m(spark: SparkSession, source: Source, now: datetime | None = None) -> DataFrame:
     """Each service's last five minutes from the serving table, worst first."""
-    return panels.health(recording.served(spark, data_dir, now), now)
+    now = clock.resolve(now)
+    return panels.health(recording.served(spark, source, now), now)
 
 
-def p95_true_window(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_AT) -> DataFrame:
+def p95_true_window(spark: SparkSession, source: Source, now: datetime | None = None) -> DataFrame:
     """Each service's last five minutes, with the P95 of the whole window instead of that of its worst minute."""
-    return dashboard.true_window_health(recording.events(spark, data_dir, now), now)
+    now = clock.resolve(now)
+    return dashboard.true_window_health(recording.events(spark, source, by=now), now)
 
 
-def worst_service(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_AT) -> DataFrame:
+def worst_service(spark: SparkSession, source: Source, now: datetime | None = None) -> DataFrame:
     """The service with the highest error rate in the last five minutes."""
-    return dashboard.worst_service(recording.gold(spark, data_dir, now), now)
+    now = clock.resolve(now)
+    return dashboard.worst_service(recording.gold(spark, source, now), now)
 
 
-def worst_on_both(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_AT) -> DataFrame:
+def worst_on_both(spark: SparkSession, source: Source, now: datetime | None = None) -> DataFrame:
     """Whether one service is worse than every other on both error rate and latency."""
-    return dashboard.worst_on_both(recording.gold(spark, data_dir, now), now)
+    now = clock.resolve(now)
+    return dashboard.worst_on_both(recording.gold(spark, source, now), now)
 
 
-def health_grid(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_AT) -> DataFrame:
+def health_grid(spark: SparkSession, source: Source, now: datetime | None = None) -> DataFrame:
     """Every service by every minute of the last hour, without gaps."""
-    return dashboard.health_grid(recording.gold(spark, data_dir, now), now)
+    now = clock.resolve(now)
+    return dashboard.health_grid(recording.gold(spark, source, now), now)
 
 
-def current_root_cause(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_AT) -> DataFrame:
+def current_root_cause(spark: SparkSession, source: Source, now: datetime | None = None) -> DataFrame:
     """The dependencies and messages behind each service that is degrading."""
-    return dashboard.current_root_cause(recording.events(spark, data_dir, now), now)
+    now = clock.resolve(now)
+    return dashboard.current_root_cause(recording.events(spark, source, "event_id", "dependency", "message", by=now), now)
 
 
-def dashboard_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_replay(spark: SparkSession, source: Source) -> DataFrame:
     """What the five-minute health panel showed at every past minute."""
-    return replay.health_panel_history(recording.deliveries(spark, data_dir))
+    return replay.health_panel_history(recording.deliveries(spark, source))
 
 
-def health_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def health_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Health by service, region and hour at six grains, each with its own P95."""
-    return drilldown.health_rollup(recording.events(spark, data_dir))
+    return drilldown.health_rollup(recording.events(spark, source, "region"))
 
 
-def endpoint_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def endpoint_health(spark: SparkSession, source: Source) -> DataFrame:
     """Status mix, latency and share of errors for every endpoint and hour."""
-    return drilldown.endpoint_health(recording.events(spark, data_dir))
+    return drilldown.endpoint_health(recording.events(spark, source, "endpoint"))
 
 
-def latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def latency_histogram(spark: SparkSession, source: Source) -> DataFrame:
     """Each service's latency distribution in doubling buckets."""
-    return drilldown.latency_histogram(recording.events(spark, data_dir))
+    return drilldown.latency_histogram(recording.events(spark, source))
 
 
-def slowest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def slowest_requests(spark: SparkSession, source: Source) -> DataFrame:
     """The three slowest requests of every service and hour."""
-    return drilldown.slowest_requests(recording.events(spark, data_dir))
+    return drilldown.slowest_requests(recording.events(spark, source, "event_id", "endpoint", "trace_id"))
 
 
-def affected_traces_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def affected_traces_approx(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated distinct traces served and failed, per service and fleet-wide, by hour."""
-    return traces.affected_traces(recording.events(spark, data_dir))
+    return traces.affected_traces(recording.events(spark, source, "trace_id"))

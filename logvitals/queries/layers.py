@@ -7,63 +7,63 @@ from pyspark.sql import DataFrame, SparkSession
 from logvitals.operators import bronze, dashboard, silver
 from logvitals.plans import build
 from logvitals.queries import recording
+from logvitals.queries.recording import Source
 from logvitals.sources.warehouse import Warehouse
 
 
-def bronze_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_count(spark: SparkSession, source: Source) -> DataFrame:
     """Start-up check: how many deliveries have landed, and over what time."""
-    return bronze.volume(recording.landed(spark, data_dir))
+    return bronze.volume(recording.landed(spark, source))
 
 
-def silver_flatten_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_flatten_typed(spark: SparkSession, source: Source) -> DataFrame:
     """Every delivery as typed columns, before any filter or deduplication."""
-    return silver.flatten(recording.deliveries(spark, data_dir)).select(*silver.SILVER_COLUMNS)
+    return silver.flatten(recording.deliveries(spark, source)).select(*silver.SILVER_COLUMNS)
 
 
-def silver_heartbeat_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_heartbeat_filter(spark: SparkSession, source: Source) -> DataFrame:
     """The valid deliveries that describe requests, before deduplication: no heartbeats, none without a level."""
-    return silver.request_copies(silver.flatten(recording.deliveries(spark, data_dir))).select(*silver.SILVER_COLUMNS)
+    return silver.request_copies(silver.flatten(recording.deliveries(spark, source))).select(*silver.SILVER_COLUMNS)
 
 
-def quarantine_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_events(spark: SparkSession, source: Source) -> DataFrame:
     """Store the malformed deliveries, each with its reason, and return them."""
     warehouse = Warehouse.scratch(spark)
-    build.build_quarantine(warehouse, recording.deliveries(spark, data_dir))
-    return warehouse.quarantine.read()
+    build.build_quarantine(warehouse, silver.flatten(recording.deliveries(spark, source)))
+    return warehouse.quarantine.read().drop("origin")
 
 
-def silver_service_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_service_events(spark: SparkSession, source: Source) -> DataFrame:
     """Store Quarantine and Silver, and return Silver: one typed row per event, from its latest copy."""
-    warehouse, deliveries = Warehouse.scratch(spark), recording.deliveries(spark, data_dir)
-    build.build_quarantine(warehouse, deliveries)
-    build.build_silver(warehouse, deliveries)
+    warehouse = Warehouse.scratch(spark)
+    build.build_silver(warehouse, recording.deliveries(spark, source))
     return warehouse.silver.read().select(*silver.SILVER_COLUMNS)
 
 
-def silver_sample(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
+def silver_sample(spark: SparkSession, source: Source, size: int = 10) -> DataFrame:
     """Start-up check: the Silver rows with the smallest ids, so that the sample is repeatable."""
-    return recording.events(spark, data_dir).orderBy("event_id").limit(size)
+    return recording.events(spark, source, *silver.SILVER_COLUMNS).orderBy("event_id").limit(size)
 
 
-def gold_service_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_service_health(spark: SparkSession, source: Source) -> DataFrame:
     """Store Gold and return it: requests, errors, error rate and exact P95 latency per service and minute."""
     warehouse = Warehouse.scratch(spark)
-    build.build_gold(warehouse, recording.events(spark, data_dir))
+    build.build_gold(warehouse, recording.events(spark, source))
     return warehouse.gold.read()
 
 
-def recent_gold_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_gold_minutes(spark: SparkSession, source: Source) -> DataFrame:
     """Start-up check: the ten newest Gold rows."""
-    return dashboard.newest_minutes(recording.gold(spark, data_dir))
+    return dashboard.newest_minutes(recording.gold(spark, source))
 
 
-def serving_service_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def serving_service_health(spark: SparkSession, source: Source) -> DataFrame:
     """Publish Gold as the serving table, with its key checked, and return what was stored."""
-    return recording.served(spark, data_dir).serving.read()
+    return recording.served(spark, source).serving.read()
 
 
-def medallion_full_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def medallion_full_build(spark: SparkSession, source: Source, root: str | None = None) -> DataFrame:
     """Build all five tables under ``root``, by default a scratch folder, and report what each holds."""
     warehouse = Warehouse(spark, root) if root else Warehouse.scratch(spark)
-    build.build_all(warehouse, recording.deliveries(spark, data_dir))
+    build.build_all(warehouse, recording.deliveries(spark, source))
     return build.inventory(warehouse)

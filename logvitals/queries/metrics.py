@@ -8,49 +8,55 @@ from logvitals.operators import questions
 from logvitals.operators.semantic import SERVICE_HEALTH
 from logvitals.plans import reports
 from logvitals.queries import recording
-from logvitals.sources.inputs import read_input
+from logvitals.queries.recording import Source
 from logvitals.sources.warehouse import Warehouse
 
 _ALL_METRICS = [metric.name for metric in SERVICE_HEALTH.metrics]
 
 
-def semantic_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
+def semantic_by_service(spark: SparkSession, source: Source) -> DataFrame:
     """All metrics by service from the serving table, worst average error rate first."""
-    serving = recording.served(spark, data_dir).serving.read()
+    serving = recording.served(spark, source).serving.read()
     return SERVICE_HEALTH.query(serving, _ALL_METRICS, ["service"], highest_first="avg_error_rate")
 
 
-def semantic_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+def semantic_by_minute(spark: SparkSession, source: Source) -> DataFrame:
     """All metrics by minute, across the fleet."""
-    return SERVICE_HEALTH.query(recording.gold(spark, data_dir), _ALL_METRICS, ["minute_bucket"])
+    return SERVICE_HEALTH.query(recording.gold(spark, source), _ALL_METRICS, ["minute_bucket"])
 
 
-def semantic_total(spark: SparkSession, data_dir: str) -> DataFrame:
+def semantic_total(spark: SparkSession, source: Source) -> DataFrame:
     """All metrics in one line, for the whole fleet and history."""
-    return SERVICE_HEALTH.query(recording.gold(spark, data_dir), _ALL_METRICS)
+    return SERVICE_HEALTH.query(recording.gold(spark, source), _ALL_METRICS)
 
 
-def semantic_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def semantic_facts(spark: SparkSession, source: Source) -> DataFrame:
     """The service minutes with errors, asked for by synonym, from a serving table whose key has been checked."""
     return SERVICE_HEALTH.facts(
-        recording.served(spark, data_dir).serving.read(),
+        recording.served(spark, source).serving.read(),
         facts=["request_count", "error_count", "failure rate", "response time"],
         dimensions=["component", "time"],
         where=[("error percentage", ">", 0)],
     )
 
 
-def semantic_pk_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def semantic_pk_violations(spark: SparkSession, source: Source) -> DataFrame:
     """The null or repeated values of the semantic layer's key. No rows means that its metrics can be trusted."""
-    return SERVICE_HEALTH.key_violations(recording.gold(spark, data_dir))
+    return SERVICE_HEALTH.key_violations(recording.gold(spark, source))
 
 
-def semantic_term_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def semantic_term_resolution(spark: SparkSession, source: Source) -> DataFrame:
     """What each term of the logged metric questions resolves to, or why it fails."""
-    return questions.resolve_terms(read_input(spark, data_dir, "metric_requests"))
+    return questions.resolve_terms(recording.table(spark, source, "metric_requests"))
 
 
-def semantic_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def semantic_request_answers(spark: SparkSession, source: Source) -> DataFrame:
     """The answers to all logged metric questions; refused ones are stored with their reason."""
-    requests = read_input(spark, data_dir, "metric_requests")
-    return reports.answer_requests(Warehouse.scratch(spark), requests, recording.gold(spark, data_dir))
+    requests = recording.table(spark, source, "metric_requests")
+    return reports.answer_requests(Warehouse.scratch(spark), requests, recording.gold(spark, source))
+
+
+def agent_answer_quality(spark: SparkSession, source: Source) -> DataFrame:
+    """Per hour and metric, how the assistant's figures agree with the data that had landed when it was asked."""
+    given, requests = (recording.table(spark, source, name) for name in ("assistant_figures", "metric_requests"))
+    return questions.answer_quality(given, requests, recording.deliveries(spark, source))

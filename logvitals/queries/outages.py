@@ -9,74 +9,75 @@ from logvitals.operators import dependencies, incidents, narrative, precedents
 from logvitals.operators.silver import SILVER_COLUMNS
 from logvitals.plans import reports
 from logvitals.queries import recording
+from logvitals.queries.recording import Source
 from logvitals.sources.scratch import staged
 from logvitals.sources.warehouse import Warehouse
 
 
-def incident_windows(spark: SparkSession, data_dir: str, threshold: float = DEGRADED_ERROR_RATE) -> DataFrame:
+def incident_windows(spark: SparkSession, source: Source, threshold: float = DEGRADED_ERROR_RATE) -> DataFrame:
     """Each run of consecutive degraded minutes of a service."""
-    return incidents.windows(recording.gold(spark, data_dir), threshold)
+    return incidents.windows(recording.gold(spark, source), threshold)
 
 
-def incident_events(spark: SparkSession, data_dir: str, threshold: float = DEGRADED_ERROR_RATE) -> DataFrame:
+def incident_events(spark: SparkSession, source: Source, threshold: float = DEGRADED_ERROR_RATE) -> DataFrame:
     """The log events of each incident."""
-    events, gold = recording.events_and_gold(spark, data_dir, *SILVER_COLUMNS)
+    events, gold = recording.events_and_gold(spark, source, *SILVER_COLUMNS)
     return incidents.evidence(events, gold, threshold)
 
 
-def incident_causes(spark: SparkSession, data_dir: str, threshold: float = DEGRADED_ERROR_RATE) -> DataFrame:
+def incident_causes(spark: SparkSession, source: Source, threshold: float = DEGRADED_ERROR_RATE) -> DataFrame:
     """The dependencies and messages that each incident's events name, most frequent first."""
-    events, gold = recording.events_and_gold(spark, data_dir, "dependency", "message")
+    events, gold = recording.events_and_gold(spark, source, "dependency", "message")
     return incidents.causes(events, gold, threshold)
 
 
-def incident_impact(spark: SparkSession, data_dir: str, threshold: float = DEGRADED_ERROR_RATE) -> DataFrame:
+def incident_impact(spark: SparkSession, source: Source, threshold: float = DEGRADED_ERROR_RATE) -> DataFrame:
     """The requests, errors, latency, endpoints, regions and traces of each incident."""
-    events, gold = recording.events_and_gold(spark, data_dir, "endpoint", "region", "trace_id")
+    events, gold = recording.events_and_gold(spark, source, "endpoint", "region", "trace_id")
     return incidents.impact(events, gold, threshold)
 
 
-def incident_timeline(spark: SparkSession, data_dir: str, threshold: float = DEGRADED_ERROR_RATE) -> DataFrame:
+def incident_timeline(spark: SparkSession, source: Source, threshold: float = DEGRADED_ERROR_RATE) -> DataFrame:
     """Health minute by minute through each incident, from the minute before it."""
-    return incidents.timeline(recording.gold(spark, data_dir), threshold)
+    return incidents.timeline(recording.gold(spark, source), threshold)
 
 
-def incident_report(spark: SparkSession, data_dir: str, threshold: float = DEGRADED_ERROR_RATE) -> DataFrame:
+def incident_report(spark: SparkSession, source: Source, threshold: float = DEGRADED_ERROR_RATE) -> DataFrame:
     """Store the root-cause report and the timelines, and return the report."""
-    events, gold = recording.events_and_gold(spark, data_dir, "dependency", "message")
+    events, gold = recording.events_and_gold(spark, source, "dependency", "message")
     return reports.publish_incident_report(Warehouse.scratch(spark), events, staged(gold), threshold)
 
 
-def incident_narrative(spark: SparkSession, data_dir: str, threshold: float = DEGRADED_ERROR_RATE) -> DataFrame:
+def incident_narrative(spark: SparkSession, source: Source, threshold: float = DEGRADED_ERROR_RATE) -> DataFrame:
     """Each incident's root-cause report in prose, with next steps."""
-    events, gold = recording.events_and_gold(spark, data_dir, "endpoint", "region", "trace_id", "dependency", "message")
+    events, gold = recording.events_and_gold(spark, source, "endpoint", "region", "trace_id", "dependency", "message")
     return narrative.narratives(events, gold, threshold)
 
 
-def incident_breakdown(spark: SparkSession, data_dir: str, threshold: float = DEGRADED_ERROR_RATE) -> DataFrame:
+def incident_breakdown(spark: SparkSession, source: Source, threshold: float = DEGRADED_ERROR_RATE) -> DataFrame:
     """Each incident by region and by endpoint, against the quarter hour before."""
-    events, gold = recording.events_and_gold(spark, data_dir, "endpoint", "region")
+    events, gold = recording.events_and_gold(spark, source, "endpoint", "region")
     return incidents.breakdown(events, gold, threshold)
 
 
-def incident_detection_delay(spark: SparkSession, data_dir: str, threshold: float = DEGRADED_ERROR_RATE) -> DataFrame:
+def incident_detection_delay(spark: SparkSession, source: Source, threshold: float = DEGRADED_ERROR_RATE) -> DataFrame:
     """How long after its first error each incident could be seen in landed data."""
-    events, gold = recording.events_and_gold(spark, data_dir, "landed_at")
+    events, gold = recording.events_and_gold(spark, source, "landed_at")
     return incidents.detection_delay(events, gold, threshold)
 
 
-def incident_recovery_stats(spark: SparkSession, data_dir: str, threshold: float = DEGRADED_ERROR_RATE) -> DataFrame:
+def incident_recovery_stats(spark: SparkSession, source: Source, threshold: float = DEGRADED_ERROR_RATE) -> DataFrame:
     """How often each service degrades, how long it takes to recover and how long it stays well."""
-    return incidents.recovery_stats(recording.gold(spark, data_dir), threshold)
+    return incidents.recovery_stats(recording.gold(spark, source), threshold)
 
 
-def incident_clusters(spark: SparkSession, data_dir: str, threshold: float = DEGRADED_ERROR_RATE) -> DataFrame:
+def incident_clusters(spark: SparkSession, source: Source, threshold: float = DEGRADED_ERROR_RATE) -> DataFrame:
     """The incidents of each cascade, merged into one outage."""
-    events, gold = recording.events_and_gold(spark, data_dir, "dependency")
+    events, gold = recording.events_and_gold(spark, source, "dependency")
     return dependencies.incident_clusters(events, gold, threshold)
 
 
-def similar_incidents(spark: SparkSession, data_dir: str, threshold: float = DEGRADED_ERROR_RATE) -> DataFrame:
+def similar_incidents(spark: SparkSession, source: Source, threshold: float = DEGRADED_ERROR_RATE) -> DataFrame:
     """The three earlier incidents whose error messages are most like each incident's."""
-    events, gold = recording.events_and_gold(spark, data_dir, "dependency", "message")
+    events, gold = recording.events_and_gold(spark, source, "dependency", "message")
     return precedents.similar_incidents(events, gold, threshold)

@@ -1,8 +1,9 @@
-"""The layers of a recorded data folder, computed on demand."""
+"""The layers that a query starts from: computed on demand from a recorded data folder, or read from a warehouse."""
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,51 +12,93 @@ from logvitals.functions import clock
 from logvitals.operators import silver
 from logvitals.operators.gold import service_health
 from logvitals.plans import build
-from logvitals.sources.inputs import read_input, spread, stream_input
+from logvitals.sources.inputs import read_input, spread
 from logvitals.sources.scratch import staged
 from logvitals.sources.warehouse import Warehouse
 
-# A recording has no present. Unless told otherwise, its dashboard is shown, and its traffic forecast, as of these.
-SNAPSHOT_AT = datetime(2026, 3, 3, 0, 12, 30, tzinfo=timezone.utc)
-FORECAST_FROM = datetime(2026, 3, 3, tzinfo=timezone.utc)
+_FOR_GOLD = ("service", "event_ts", "status_code", "latency_ms")
 
 
-def landed(spark: SparkSession, data_dir: str, by: datetime | None = None) -> DataFrame:
-    """The deliveries: all of them, or those that had landed by a given moment."""
-    rows = read_input(spark, data_dir, "log_deliveries")
-    return rows if by is None else rows.where(F.col("landed_at") <= clock.instant(by))
+class Stored(NamedTuple):
+    """A warehouse, whose layers are read as they stand, and the folder of any other inputs that a query needs."""
 
+    warehouse: Warehouse
+    data_dir: str | None = None
 
-def deliveries(spark: SparkSession, data_dir: str, by: datetime | None = None) -> DataFrame:
-    """The deliveries, spread over the cores for parsing."""
-    return spread(landed(spark, data_dir, by))
+
+class MissingInputError(ValueError):
+    """A query needs an input that a warehouse does not hold."""
+
+
+Source = str | Stored
 
 
-def delivery_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deliveries as a stream, in no particular order."""
-    return spread(stream_input(spark, data_dir, "log_deliveries"), like=landed(spark, data_dir))
+def folder(source: Source) -> str:
+    """The folder of recorded inputs."""
+    if not isinstance(source, Stored):
+        return source
+    if source.data_dir is None:
+        raise MissingInputError("This query reads recorded inputs, so it needs a data folder too.")
+    return source.data_dir
 
 
-def events(spark: SparkSession, data_dir: str, by: datetime | None = None) -> DataFrame:
-    """Silver."""
-    return silver.service_events(deliveries(spark, data_dir, by))
+def table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """One of the recorded inputs."""
+    return read_input(spark, folder(source), name)
 
 
-def gold(spark: SparkSession, data_dir: str, by: datetime | None = None) -> DataFrame:
+def landed(spark: SparkSession, source: Source, by: datetime | None = None) -> DataFrame:
+    """The deliveries: all of them, or those that had landed by a given moment."""
+    rows = source.warehouse.bronze.read() if isinstance(source, Stored) else table(spark, source, "log_deliveries")
+    return _until(rows, "landed_at", by)
+
+
+def deliveries(spark: SparkSession, source: Source, by: datetime | None = None) -> DataFrame:
+    """The deliveries, spread over the cores for parsing."""
+    return spread(landed(spark, source, by))
+
+
+def events(spark: SparkSession, source: Source, *columns: str, by: datetime | None = None) -> DataFrame:
+    """Silver, with what Gold needs and ``columns``."""
+    wanted = [name for name in silver.SILVER_COLUMNS if name in (*_FOR_GOLD, *columns)]
+    if isinstance(source, Stored):
+        return _until(source.warehouse.silver.read(), "landed_at", by).select(wanted)
+    return silver.service_events(deliveries(spark, source, by), wanted)
+
+
+def gold(spark: SparkSession, source: Source, by: datetime | None = None) -> DataFrame:
     """Gold."""
-    return service_health(events(spark, data_dir, by))
+    if isinstance(source, Stored):
+        return _until(source.warehouse.gold.read(), "minute_bucket", by)
+    return service_health(events(spark, source, by=by))
 
 
-def events_and_gold(spark: SparkSession, data_dir: str, *columns: str) -> tuple[DataFrame, DataFrame]:
-    """Silver and Gold from one pass over the payloads. Silver holds what Gold needs, and ``columns``."""
-    wanted = {"service", "event_ts", "status_code", "latency_ms", *columns}
-    stored = staged(events(spark, data_dir).select([name for name in silver.SILVER_COLUMNS if name in wanted]))
+def events_and_gold(spark: SparkSession, source: Source, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """Silver, as :func:`events` gives it, and Gold, from one pass over the payloads."""
+    if isinstance(source, Stored):
+        return events(spark, source, *columns), gold(spark, source)
+    stored = staged(events(spark, source, *columns))
     return stored, service_health(stored)
 
 
-def served(spark: SparkSession, data_dir: str, by: datetime | None = None) -> Warehouse:
-    """A scratch warehouse with Gold and Serving."""
+def served(spark: SparkSession, source: Source, by: datetime | None = None) -> Warehouse:
+    """A warehouse with Gold and Serving."""
+    if isinstance(source, Stored):
+        return source.warehouse
     warehouse = Warehouse.scratch(spark)
-    build.build_gold(warehouse, events(spark, data_dir, by))
+    build.build_gold(warehouse, events(spark, source, by=by))
     build.publish_serving(warehouse)
     return warehouse
+
+
+def built(spark: SparkSession, source: Source, by: datetime | None = None) -> Warehouse:
+    """A warehouse with all five layers."""
+    if isinstance(source, Stored):
+        return source.warehouse
+    warehouse = Warehouse.scratch(spark)
+    build.build_all(warehouse, deliveries(spark, source, by))
+    return warehouse
+
+
+def _until(rows: DataFrame, time: str, by: datetime | None) -> DataFrame:
+    return rows if by is None else rows.where(F.col(time) <= clock.instant(by))

@@ -2,94 +2,118 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
 from logvitals.operators import changes
 from logvitals.operators.silver import SILVER_COLUMNS
 from logvitals.plans import landing
-from logvitals.queries.recording import delivery_stream
-from logvitals.sources.inputs import input_path, stream_input
+from logvitals.queries import recording
+from logvitals.queries.recording import Source
+from logvitals.sources.inputs import stream_input
+from logvitals.sources.journal import Journal
+from logvitals.sources.scratch import new_folder
 from logvitals.sources.warehouse import Warehouse
-from logvitals.streaming import bounded, ingest, notifications, refresh
-from logvitals.streaming.backlog import in_landing_order
+from logvitals.streaming import bounded, feed, ingest, notifications, refresh
 from logvitals.streaming.runtime import UNTIL_DRAINED, finish
 
 
-def _drained(spark: SparkSession, job: Callable[..., StreamingQuery], runs: Iterable[DataFrame]) -> Warehouse:
-    """Run a job until drained, once for each state of its source, into a scratch warehouse."""
-    warehouse = Warehouse.scratch(spark)
-    for source in runs:
-        finish(job(source, warehouse, warehouse.location("progress"), UNTIL_DRAINED))
+def _stream(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    return stream_input(spark, recording.folder(source), name)
+
+
+def _in_batches(rows: DataFrame, time: str, batches: int) -> DataFrame:
+    """A recording as a stream of so many batches of consecutive times, however many files it was kept in."""
+    spark = rows.sparkSession
+    files = max(math.ceil(rows.count() / feed.ROWS_PER_FILE), spark.sparkContext.defaultParallelism, batches) // batches
+    played = Journal(spark, new_folder(spark, "played"), rows.schema.toDDL())
+    played.append(rows.repartitionByRange(files * batches, time, F.xxhash64(*rows.columns)), "recording")
+    return played.stream(files).drop("origin")
+
+
+def _drained(job: feed.Job, stream: DataFrame) -> Warehouse:
+    warehouse = Warehouse.scratch(stream.sparkSession)
+    finish(job(stream, warehouse, warehouse.location("progress"), UNTIL_DRAINED))
     return warehouse
 
 
-def _replayed(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery]) -> Warehouse:
-    return _drained(spark, job, in_landing_order(spark, input_path(data_dir, "log_deliveries")))
+def _replayed(spark: SparkSession, source: Source, job: feed.Job) -> Warehouse:
+    """A recording is complete, so each delivery can arrive exactly when it says it landed."""
+    warehouse = Warehouse.scratch(spark)
+    deliveries = _stream(spark, source, "log_deliveries").withColumn("arrived_at", F.col("landed_at"))
+    feed.run_in_landing_order(job, deliveries, warehouse, warehouse.location("progress"), UNTIL_DRAINED)
+    return warehouse
 
 
-def _final_rows(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return bounded.read_final(_replayed(spark, data_dir, partial(bounded.append_final, table)), table)
+def _final_rows(spark: SparkSession, source: Source, table: str) -> DataFrame:
+    return bounded.read_final(_replayed(spark, source, partial(bounded.append_final, table)), table)
 
 
-def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_ingest(spark: SparkSession, source: Source) -> DataFrame:
     """Bronze, after every delivery has been appended untouched."""
-    warehouse = _drained(spark, ingest.land_deliveries, [stream_input(spark, data_dir, "log_deliveries")])
-    return warehouse.bronze.read()
+    return _drained(ingest.land_deliveries, _stream(spark, source, "log_deliveries")).bronze.read()
 
 
-def broker_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def broker_ingest(spark: SparkSession, source: Source) -> DataFrame:
     """Each broker record once, landed as text or kept as a dead letter."""
-    warehouse = _drained(spark, ingest.land_broker_records, [stream_input(spark, data_dir, "broker_records")])
-    return landing.stored_broker_records(warehouse)
+    return landing.stored_broker_records(_drained(ingest.land_broker_records, _stream(spark, source, "broker_records")))
 
 
-def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_refresh(spark: SparkSession, source: Source, batches: int = 2) -> DataFrame:
     """Silver, kept current by upserts with no limit on lateness."""
-    warehouse = _drained(spark, refresh.refresh_silver, [delivery_stream(spark, data_dir)])
-    return warehouse.silver.read().select(*SILVER_COLUMNS)
+    deliveries = _in_batches(recording.landed(spark, source), "landed_at", batches)
+    return _drained(refresh.refresh_silver, deliveries).silver.read().select(*SILVER_COLUMNS)
 
 
-def medallion_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def medallion_refresh(spark: SparkSession, source: Source, batches: int = 2) -> DataFrame:
     """Serving, at the end of the live chain through Bronze, Silver and Gold."""
-    warehouse = _drained(spark, refresh.refresh_layers, [delivery_stream(spark, data_dir)])
+    deliveries = _in_batches(recording.landed(spark, source), "landed_at", batches)
+    return _drained(refresh.refresh_layers, deliveries).serving.read()
+
+
+def shared_bronze_refresh(spark: SparkSession, source: Source) -> DataFrame:
+    """Serving, refreshed from one Bronze after the direct ingest job and again after the broker's."""
+    warehouse = Warehouse.scratch(spark)
+    for land, name in ((ingest.land_deliveries, "log_deliveries"), (ingest.land_broker_records, "broker_records")):
+        finish(land(_stream(spark, source, name), warehouse, warehouse.location(f"progress/{name}"), UNTIL_DRAINED))
+        finish(refresh.follow_bronze(warehouse, warehouse.location("progress/layers"), UNTIL_DRAINED))
     return warehouse.serving.read()
 
 
-def cdc_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def cdc_latest(spark: SparkSession, source: Source, batches: int = 2) -> DataFrame:
     """The current state of every event that the change records have not deleted."""
-    warehouse = _drained(spark, refresh.track_changes, [stream_input(spark, data_dir, "event_changes")])
-    return changes.current_state(warehouse.latest_changes.read())
+    records = _in_batches(recording.table(spark, source, "event_changes"), "changed_at", batches)
+    return changes.current_state(_drained(refresh.track_changes, records).latest_changes.read())
 
 
-def silver_stream_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_stream_bounded(spark: SparkSession, source: Source) -> DataFrame:
     """The events that landed on time, each appended once when final."""
-    return _final_rows(spark, data_dir, "final_events")
+    return _final_rows(spark, source, "final_events")
 
 
-def gold_stream_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_stream_bounded(spark: SparkSession, source: Source) -> DataFrame:
     """Health per service and minute from on-time events, each minute appended once when final."""
-    return _final_rows(spark, data_dir, "final_minutes")
+    return _final_rows(spark, source, "final_minutes")
 
 
-def stream_rolling_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rolling_health(spark: SparkSession, source: Source) -> DataFrame:
     """Five-minute health that slides every minute, with each window's own P95."""
-    return _final_rows(spark, data_dir, "rolling_health")
+    return _final_rows(spark, source, "rolling_health")
 
 
-def stream_error_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_error_bursts(spark: SparkSession, source: Source) -> DataFrame:
     """Each service's bursts of errors, with start and end to the microsecond."""
-    return _final_rows(spark, data_dir, "error_bursts")
+    return _final_rows(spark, source, "error_bursts")
 
 
-def stream_alert_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_alert_notifications(spark: SparkSession, source: Source) -> DataFrame:
     """The outbox of alerts that opened and closed."""
-    return _replayed(spark, data_dir, notifications.notify_alerts).alert_outbox.read()
+    return _replayed(spark, source, notifications.notify_alerts).alert_outbox.read()
 
 
-def stream_failure_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_failure_pairs(spark: SparkSession, source: Source) -> DataFrame:
     """Each failed request with the failure it met in its dependency."""
-    return _replayed(spark, data_dir, notifications.record_failure_pairs).failure_pairs.read()
+    return _replayed(spark, source, notifications.record_failure_pairs).failure_pairs.read()

@@ -25,15 +25,13 @@ def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, input_path(data_dir, name), schemas.INPUTS[name])
 
 
-def spread(deliveries: DataFrame, like: DataFrame | None = None) -> DataFrame:
+def spread(deliveries: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has far fewer splits, since parsing costs much more than reading.
 
-    A large input has splits enough and is not shuffled. A stream cannot be asked for its splits, so it is judged
-    ``like`` a batch read of the same files.
+    A large input has splits enough and is not shuffled.
     """
     cores = deliveries.sparkSession.sparkContext.defaultParallelism
-    splits = (deliveries if like is None else like).rdd.getNumPartitions()
-    return deliveries.repartition(cores, "raw_payload") if splits < cores / 2 else deliveries
+    return deliveries.repartition(cores, "raw_payload") if deliveries.rdd.getNumPartitions() < cores / 2 else deliveries
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:

@@ -42,4 +42,7 @@ INPUTS = {
         review_id bigint, service string, minute_bucket timestamp, verdict string, reviewed_at timestamp
     """,
     "alert_rules": "rule_id bigint, service string, fact_name string, threshold double, for_minutes int",
+    "assistant_figures": """
+        request_id bigint, service string, minute_bucket timestamp, metric_name string, metric_value double
+    """,
 }

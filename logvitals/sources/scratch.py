@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager, suppress
@@ -28,10 +29,19 @@ atexit.register(_until_exit.close)
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path for a location, be it local, on HDFS or in an object store."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that a glob matches, in order."""
+    file_system, glob = hadoop_path(spark, pattern)
+    found = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(glob))
+    # Rendered in one call, since fetching thousands of names from the JVM one by one is slow.
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(found)[1:-1]
+    return sorted(re.split(r",(?=[\w+.-]+:/)", listing)) if listing else []
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, from ``spark.checkpoint.dir``.
 

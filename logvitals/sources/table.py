@@ -1,10 +1,8 @@
-"""A stored table as a folder of Parquet writes.
+"""Tables whose rows change, as folders of Parquet writes. Delta or Iceberg would take the place of this module.
 
-Overwriting Parquet in place shows readers a half-written table and loses rows if the job dies, and changing one
-row means rewriting its whole partition. So every write here is a plain ``DataFrame.write`` to a new subfolder, a
-*commit*, which counts once an empty file of its name stands in ``_commits``. A table is its last replacing commit
-plus those after it, less the rows that they mark as removed. Every so often a run of such amendments is folded into
-one, so that a stream does not leave ever more to read. Nothing is ever deleted, and one job writes at a time.
+Overwriting Parquet in place shows readers a half-written table and loses rows if the job dies. So every write is a
+plain ``DataFrame.write`` to a new subfolder, a *commit*, which counts once an empty file of its name stands in
+``_commits``. A table is its last replacing commit plus those after it, less the rows that they mark as removed.
 
 A write may carry a label, such as the number of a micro-batch. Repeating a labelled write does nothing, which is
 what makes replays and reruns safe.
@@ -12,107 +10,85 @@ what makes replays and reruns safe.
 
 from __future__ import annotations
 
-import re
+import dataclasses
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from logvitals.functions import clock
-from logvitals.session import overridden
-from logvitals.sources.scratch import PARQUET_SETTINGS, hadoop_path, staged
+from logvitals.sources.layout import Layout, check_label
+from logvitals.sources.scratch import hadoop_path, matching_paths
 
 REMOVED = "is_removed"
 
-_CLUSTER_FOLDERS = 8
-_MAX_LISTED_PERIODS = 10_000
-_LABEL = r"[A-Za-z0-9_-]*"
-_MARKER = re.compile(rf"/_commits/([0-9]+)\.([a-z]+)\.({_LABEL})\.([0-9a-f]+)")
 
+class ConcurrentWriteError(RuntimeError):
+    """Another job has written to the table since this one read it. Nothing was changed; run the job again."""
 
-class _Commit(NamedTuple):
+
+class Commit(NamedTuple):
     number: str
     kind: str
     label: str
     attempt: str
 
 
-@dataclass(frozen=True)
-class Table:
-    """A table at ``path``.
-
-    ``key`` identifies a row when it is removed. Rows are filed in one folder per ``period`` of ``time_column``,
-    and within that by a hash of ``cluster_by``, so that no name from the data ever becomes a folder name.
-    """
+@dataclasses.dataclass(frozen=True)
+class Table(Layout):
+    """``key`` identifies a row when it is removed. Every ``fold_after`` small writes are folded into one."""
 
-    spark: SparkSession
-    path: str
-    schema: str
     key: tuple[str, ...] = ()
-    time_column: str | None = None
-    period: int = clock.DAY
-    cluster_by: str | None = None
-    sort_by: tuple[str, ...] = ()
     fold_after: int = 30
+    snapshot: tuple[Commit, ...] | None = None
+
+    def pinned(self) -> Table:
+        """The table as it is now. A write through it fails if the table has changed since."""
+        return dataclasses.replace(self, snapshot=self.commits())
+
+    def commits(self) -> tuple[Commit, ...]:
+        """Every write so far, oldest first."""
+        return self._listed() if self.snapshot is None else self.snapshot
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._commits())
+        return bool(self.commits())
 
     def has(self, label: str) -> bool:
         """Whether the write with this label has been committed."""
-        return bool(label) and any(commit.label == label for commit in self._commits())
+        return bool(label) and any(commit.label == label for commit in self.commits())
 
     def read(self, *conditions: Column) -> DataFrame:
         """The current rows. Conditions from :meth:`during`, :meth:`around` and :meth:`of` skip whole folders."""
         commits = self._current_commits()
-        rows = self._scan(commits, *conditions)
+        rows = self.scan(commits, *conditions)
         amendments = [commit for commit in commits if commit.kind in ("amend", "fold")]
-        if amendments:
-            removals = self._scan(amendments, F.col(REMOVED), *conditions).alias("removal")
+        if amendments and self.key:
+            removals = self.scan(amendments, F.col(REMOVED), *conditions).alias("removal")
             matches = [F.col(f"row.{name}") == F.col(f"removal.{name}") for name in self.key]
             is_later = F.col("row.commit") < F.col("removal.commit")
             rows = rows.where(~F.col(REMOVED)).alias("row").join(removals, [*matches, is_later], "left_anti")
-        return rows.select(self._columns())
+        return rows.select(self.columns)
+
+    def scan(self, commits: Sequence[Commit], *conditions: Column) -> DataFrame:
+        """The rows that some writes added and removed, told apart by ``is_removed``."""
+        return self._read(list(map(self._location, commits)), conditions, f"{REMOVED} boolean", "commit string")
+
+    def changes(self, label: str) -> DataFrame:
+        """The rows that one labelled write added and removed."""
+        if not label:
+            raise ValueError("Only a write with a label can be looked up.")
+        return self.scan([commit for commit in self.commits() if commit.label == label]).select(*self.columns, REMOVED)
 
     def last_replacement(self) -> DataFrame:
         """The rows of the last replacing write, with the schema they were written with."""
-        commits = [commit for commit in self._commits() if commit.kind == "replace"]
+        commits = [commit for commit in self.commits() if commit.kind == "replace"]
         if not commits:
             raise LookupError(f"Nothing has been published at {self.path}.")
         return self.spark.read.parquet(self._location(commits[-1])).drop(REMOVED, *self._folders())
 
-    def changes(self, label: str) -> DataFrame:
-        """The rows that one write added and removed, told apart by ``is_removed``."""
-        if not label:
-            raise ValueError("Only a write with a label can be looked up.")
-        commits = [commit for commit in self._commits() if commit.label == label]
-        return self._scan(commits).select(*self._columns(), REMOVED)
-
-    def during(self, start: Column, end: Column | None = None) -> Column:
-        """A condition for the rows from ``start`` up to, but excluding, ``end``."""
-        time, period = F.col(self.time_column), F.col("period")
-        condition = (time >= start) & (period >= clock.period_number(start, self.period))
-        if end is not None:
-            condition &= (time < end) & (period <= clock.period_number(end, self.period))
-        return condition
-
-    def around(self, rows: DataFrame) -> Column:
-        """A condition that skips the periods in which none of ``rows`` lies, unless there are too many to list."""
-        touched = rows.select(clock.period_number(self.time_column, self.period)).distinct()
-        periods = [row[0] for row in touched.take(_MAX_LISTED_PERIODS)]
-        return F.col("period").isin(periods) if len(periods) < _MAX_LISTED_PERIODS else F.lit(True)
-
-    def of(self, value: str) -> Column:
-        """A condition for the rows whose ``cluster_by`` column holds ``value``."""
-        return (F.col(self.cluster_by) == value) & (F.col("cluster") == _cluster_of(F.lit(value)))
-
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole table."""
         self._commit("replace", rows.withColumn(REMOVED, F.lit(False)), label)
@@ -126,116 +102,64 @@ class Table:
         if not self.key:
             raise ValueError(f"Rows cannot be removed from {self.path}: it has no key.")
         self._commit("amend", changes, label)
-        loose = _trailing_amendments(self._commits())
-        if len(loose) >= self.fold_after:
-            self._commit("fold", self._net_effect(self._scan(loose)), "")
 
     def swap(self, old: DataFrame, new: DataFrame, label: str = "") -> None:
         """Put ``new`` in the place of the stored rows ``old``. Rows that are in both are not written again."""
-        removed = old.select(*self._columns(), F.lit(True).alias(REMOVED))
-        added = new.select(*self._columns(), F.lit(False).alias(REMOVED))
-        self.amend(self._net_effect(removed.union(added)), label)
-
-    def matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows with the keys of ``rows``.
-
-        A first pass over keys and times alone finds the periods that hold any; only those are read in full.
-        """
-        conditions = []
-        if self.time_column:
-            fingerprint = F.xxhash64(*self.key).alias("_fingerprint")
-            stored = self._scan(self._current_commits()).select(fingerprint, self.time_column)
-            conditions.append(self.around(stored.join(rows.select(fingerprint), "_fingerprint", "left_semi")))
-        return self.read(*conditions).join(rows, list(self.key), "left_semi")
-
-    def upsert(self, rows: DataFrame, best_first: Sequence[Column], label: str = "") -> None:
-        """Store each of ``rows``, one per key, unless the stored row comes before it or ties in ``best_first``."""
-        if not self.exists():
-            self.append(rows, label)
-        elif not self.has(label):
-            rows = staged(rows)
-            stored = self.matching(rows).withColumn(REMOVED, F.lit(True))
-            contest = stored.unionByName(rows.withColumn(REMOVED, F.lit(False)))
-            place = F.row_number().over(Window.partitionBy(*self.key).orderBy(*best_first, F.desc(REMOVED)))
-            # What changes: the newcomers that won and the stored rows that lost.
-            self.amend(contest.withColumn("_lost", place > 1).where(F.col("_lost") == F.col(REMOVED)), label)
+        removed = old.select(*self.columns, F.lit(True).alias(REMOVED))
+        self.amend(self._net_effect(removed.union(new.select(*self.columns, F.lit(False)))), label)
 
     def compact(self) -> None:
         """Rewrite the table as one commit, so that reads open fewer files and have no removals to apply."""
-        if len(self._current_commits()) > 1:
-            self.replace(self.read())
+        table = self.pinned()
+        if len(table._current_commits()) > 1:
+            table.replace(table.read())
 
     def superseded_folders(self) -> list[str]:
         """The commits that new reads no longer use, for a retention policy to clear away."""
-        return [self._location(commit) for commit in sorted(set(self._commits()) - set(self._current_commits()))]
+        return [self._location(commit) for commit in sorted(set(self.commits()) - set(self._current_commits()))]
 
     def _net_effect(self, changes: DataFrame) -> DataFrame:
         """Cancel each addition of a row against a removal of the same row."""
         balance = F.sum(F.when(F.col(REMOVED), -1).otherwise(1)).alias("_balance")
-        net = changes.groupBy(self._columns()).agg(balance).where(F.col("_balance") != 0)
+        net = changes.groupBy(self.columns).agg(balance).where(F.col("_balance") != 0)
         return net.withColumn(REMOVED, F.col("_balance") < 0)
 
     def _commit(self, kind: str, rows: DataFrame, label: str) -> None:
-        if not re.fullmatch(_LABEL, label):
-            raise ValueError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
-        commits = self._commits()
-        if label and any(commit.label == label for commit in commits):
+        check_label(label)
+        base = self.commits()
+        if label and any(commit.label == label for commit in base):
             return
-        number = int(commits[-1].number) + 1 if commits else 0
-        commit = _Commit(f"{number:010d}", kind, label, uuid.uuid4().hex[:8])
-        folders = self._folders()
-        rows = rows.select(*self._columns(), REMOVED)
-        if self.time_column:
-            rows = rows.withColumn("period", clock.period_number(self.time_column, self.period))
-        if self.cluster_by:
-            rows = rows.withColumn("cluster", _cluster_of(F.col(self.cluster_by)))
-        if self.sort_by:
-            # Rebalancing gives each folder files of a good size, and splits a busy folder over many tasks.
-            rows = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *self.sort_by)
-        with overridden(rows.sparkSession, PARQUET_SETTINGS):
-            rows.write.partitionBy(*folders).parquet(self._location(commit))
+        commit = Commit(f"{int(base[-1].number) + 1 if base else 0:010d}", kind, label, uuid.uuid4().hex[:8])
+        self._write(rows.select(*self.columns, REMOVED), self._location(commit))
         file_system, marker = hadoop_path(self.spark, f"{self.path}/_commits/{'.'.join(commit)}")
-        file_system.create(marker, False).close()
-
-    def _scan(self, commits: Sequence[_Commit], *conditions: Column) -> DataFrame:
-        extra = [f"{REMOVED} boolean", "commit string", *[f"{name} bigint" for name in self._folders()]]
-        reader = self.spark.read.schema(", ".join([self.schema, *extra]))
-        if not commits:
-            return reader.parquet().limit(0)
-        rows = reader.option("basePath", self.path).parquet(*map(self._location, commits))
-        return reduce(lambda kept, condition: kept.where(condition), conditions, rows)
-
-    def _columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).fieldNames()
-
-    def _folders(self) -> list[str]:
-        return [name for name, column in (("period", self.time_column), ("cluster", self.cluster_by)) if column]
+        if not self._listed(commit.number):
+            file_system.create(marker, False).close()
+        # Of two jobs that take the same number at once, at least the later sees the other here.
+        if self._listed(commit.number) != (commit,):
+            file_system.delete(marker, False)
+            raise ConcurrentWriteError(f"{self.path} was written by another job meanwhile.")
+        loose = _unfolded((*base, commit))
+        if len(loose) >= self.fold_after:
+            folded = self._net_effect(self.scan(loose)) if self.key else self.scan(loose)
+            dataclasses.replace(self, snapshot=(*base, commit))._commit("fold", folded, "")
 
-    def _location(self, commit: _Commit) -> str:
+    def _location(self, commit: Commit) -> str:
         return f"{self.path}/commit={'.'.join(commit)}"
 
-    def _commits(self) -> list[_Commit]:
-        file_system, markers = hadoop_path(self.spark, f"{self.path}/_commits/*")
-        apache = self.spark._jvm.org.apache
-        found = apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(markers))
-        # Rendered in one call, since fetching thousands of names from the JVM one by one is slow.
-        listing = apache.commons.lang3.ArrayUtils.toString(found)
-        return sorted(map(_Commit._make, _MARKER.findall(listing)))
+    def _listed(self, number: str = "[0-9]*") -> tuple[Commit, ...]:
+        markers = matching_paths(self.spark, f"{self.path}/_commits/{number}.*")
+        return tuple(Commit(*marker.rpartition("/")[2].split(".")) for marker in markers)
 
-    def _current_commits(self) -> list[_Commit]:
+    def _current_commits(self) -> list[Commit]:
         current = []
-        for commit in self._commits():
+        for commit in self.commits():
             if commit.kind == "replace":
                 current = []
             elif commit.kind == "fold":
-                current = current[: len(current) - len(_trailing_amendments(current))]
+                current = current[: len(current) - len(_unfolded(current))]
             current.append(commit)
         return current
 
 
-def _trailing_amendments(commits: Sequence[_Commit]) -> list[_Commit]:
-    return list(takewhile(lambda commit: commit.kind == "amend", reversed(commits)))
-
-
-def _cluster_of(value: Column) -> Column:
-    return F.pmod(F.xxhash64(value), _CLUSTER_FOLDERS)
+def _unfolded(commits: Sequence[Commit]) -> list[Commit]:
+    return list(takewhile(lambda commit: commit.kind in ("append", "amend"), reversed(commits)))

@@ -2,15 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logvitals.functions import clock
 from logvitals.sources import schemas
-from logvitals.sources.scratch import new_folder
+from logvitals.sources.journal import Journal
+from logvitals.sources.scratch import matching_paths, new_folder
 from logvitals.sources.table import Table
 
 
+class Bronze(Journal):
+    """What ingest jobs have appended, together with the deliveries that the last full build was given."""
+
+    @property
+    def loaded(self) -> Table:
+        """The deliveries of the last full build. That build has refined them, so :meth:`stream` leaves them out."""
+        return Table(self.spark, f"{self.path}_loaded", self.schema, self.time_column, self.period)
+
+    def exists(self) -> bool:
+        return super().exists() or self.loaded.exists()
+
+    def read_with_origin(self, *conditions: Column) -> DataFrame:
+        loaded = self.loaded.read(*conditions).withColumn("origin", F.lit("build"))
+        return loaded.union(super().read_with_origin(*conditions)) if super().exists() else loaded
+
+
 class Warehouse:
     """The layers, from raw deliveries to the serving copy, and the side tables that the jobs keep."""
 
@@ -18,46 +37,47 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/")
         by_minute = {"key": schemas.GOLD_KEY, "time_column": "minute_bucket", "sort_by": schemas.GOLD_KEY}
-
-        self.bronze = self.table("bronze", schemas.DELIVERIES, time_column="landed_at")
-        self.quarantine = self.table("quarantine", f"{schemas.DELIVERIES}, reason string")
-        # Beside each event: the payload that won, to settle ties with later copies, and the change that set it.
-        self.silver = self.table(
-            "silver",
-            f"{schemas.SILVER}, raw_payload string, change_seq bigint",
-            key=("event_id",),
-            time_column="event_ts",
-            period=clock.HOUR,
-            sort_by=("event_ts",),
-        )
+        by_event = {"key": ("event_id",)}
+
+        def by_hour(time: str) -> dict:
+            return {"time_column": time, "period": clock.HOUR, "sort_by": (time,)}
+
+        self.bronze = Bronze(spark, self.location("bronze"), schemas.DELIVERIES, time_column="landed_at")
+        invalid = f"{schemas.DELIVERIES}, reason string, origin string"
+        self.quarantine = self.table("quarantine", invalid, time_column="landed_at")
+        repaired = f"{schemas.DELIVERIES}, former_reason string, event_id string, {schemas.EVENT_BODY}"
+        self.released = self.journal("released", repaired)
+        # Beside each event: a digest of the payload that won, to notice ties, and the change that set it.
+        events = f"{schemas.SILVER}, payload_digest bigint, change_seq bigint"
+        self.silver = self.table("silver", events, **by_event, **by_hour("event_ts"))
         self.gold = self.table("gold", schemas.GOLD, **by_minute)
         self.serving = self.table("serving", schemas.GOLD, cluster_by="service", **by_minute)
 
         # The deciding change of each event, deletes included: as streamed, and as merged into Silver.
-        self.latest_changes = self.table("latest_changes", schemas.EVENT_CHANGES, key=("event_id",))
-        self.merged_changes = self.table("merged_changes", schemas.EVENT_CHANGES, key=("event_id",))
-        self.rejected_changes = self.table("rejected_changes", schemas.EVENT_CHANGES)
-        self.rejected_lines = self.table("rejected_lines", "line string, source_file string")
+        self.latest_changes = self.table("latest_changes", schemas.EVENT_CHANGES, **by_event, **by_hour("changed_at"))
+        self.merged_changes = self.table("merged_changes", schemas.EVENT_CHANGES, **by_event, **by_hour("changed_at"))
+        self.rejected_changes = self.journal("rejected_changes", schemas.EVENT_CHANGES)
+        self.rejected_lines = self.journal("rejected_lines", "line string, source_file string")
 
         record = (
             "topic string, partition_id bigint, record_offset bigint, schema_id bigint, "
             "appended_at timestamp, landed_at timestamp"
         )
-        by_hour = {"time_column": "appended_at", "period": clock.HOUR, "sort_by": ("appended_at",)}
-        self.broker_bronze = self.table("broker_bronze", f"{record}, raw_payload string", **by_hour)
-        self.broker_dead_letters = self.table(
-            "broker_dead_letters", f"{record}, outcome string, record_key binary, record_value binary", **by_hour
-        )
+        dead_letter = f"{record}, outcome string, record_key binary, record_value binary"
+        self.broker_bronze = self.journal("broker_bronze", f"{record}, raw_payload string", **by_hour("appended_at"))
+        self.broker_dead_letters = self.journal("broker_dead_letters", dead_letter, **by_hour("appended_at"))
 
         alert = "service string, minute_bucket timestamp"
-        self.alert_outbox = self.table(
+        self.alert_outbox = self.journal(
             "alert_outbox", f"{alert}, notification string, opened_minute timestamp, error_rate double"
         )
         self.alert_standing = self.table("alert_standing", f"{alert}, opened_minute timestamp, error_rate double")
-        self.failure_pairs = self.table(
+        self.failure_pairs = self.journal(
             "failure_pairs",
             "trace_id string, caller_event_id string, caller_service string, "
             "callee_event_id string, callee_service string",
+            cluster_by="trace_id",
+            sort_by=("trace_id",),
         )
 
     @classmethod
@@ -70,9 +90,17 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def table(self, name: str, schema: str, **layout) -> Table:
-        """A table under the root."""
+        """A table under the root whose rows may change."""
         return Table(self.spark, self.location(name), schema, **layout)
 
+    def journal(self, name: str, schema: str, **layout) -> Journal:
+        """An insert-only table under the root."""
+        return Journal(self.spark, self.location(name), schema, **layout)
+
+    def tables(self) -> dict[str, Table | Journal]:
+        """The layers and side tables, by name."""
+        return {name: table for name, table in vars(self).items() if isinstance(table, Table | Journal)}
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a report in the place of its earlier version, and return the stored rows."""
         table = self.table(name, ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes))
@@ -84,10 +112,19 @@ class Warehouse:
         return Table(self.spark, self.location(name), schema="").last_replacement()
 
     def create_views(self) -> None:
-        """Make the layers, as they are now, available to ``spark.sql`` under their names.
+        """Name the current rows of every table, report and final stream for ``spark.sql``.
 
         Bronze also offers each payload as a variant, for paths such as ``payload:service::string``.
         """
-        self.bronze.read().withColumn("payload", F.try_parse_json("raw_payload")).createOrReplaceTempView("bronze")
-        for name in ("quarantine", "silver", "gold", "serving"):
-            getattr(self, name).read().createOrReplaceTempView(name)
+        views = {name: table.read() for name, table in self.tables().items()}
+        views["bronze"] = views["bronze"].withColumn("payload", F.try_parse_json("raw_payload"))
+        for name in self._folders_with("_commits/*.replace.*") - {*views, "bronze_loaded"}:
+            views[name] = self.report(name)
+        for name in self._folders_with("_spark_metadata") & self._folders_with("*.parquet"):
+            views[name] = self.spark.read.parquet(self.location(name))
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
+
+    def _folders_with(self, pattern: str) -> set[str]:
+        paths = matching_paths(self.spark, f"{self.root}/*/{pattern}")
+        return {name for path in paths if re.fullmatch(r"\w+", name := path.split("/")[-2 - pattern.count("/")])}

@@ -1,10 +1,11 @@
 """Event-time streams with a lateness limit: rows are emitted once, when final, and state stays a few minutes deep.
 
-Whether a delivery counts depends on its own two timestamps, not on the watermark, so results do not depend on how
-the stream is batched, and a clock that is far ahead cannot push the watermark past everyone else's events.
+Whether a delivery counts depends on its own timestamps, not on the watermark, so results do not depend on how the
+stream is batched. A shipper sets both ``event_ts`` and ``landed_at``, so a delivery that says it landed after it really
+arrived is set aside: one fast clock would otherwise push the watermark past everyone else's events.
 
-Deliveries must be read in landing order. A counted one then lies at most three minutes (the two limits together)
-behind the newest event seen, and every watermark here trails by more than that.
+Deliveries must be read in landing order, which :mod:`feed` sees to. A counted one then lies at most three minutes (the
+two limits together) behind the newest event seen, or four with a clock's leeway, and no watermark here trails by less.
 """
 
 from __future__ import annotations
@@ -23,8 +24,10 @@ from logvitals.streaming.runtime import EVERY_MINUTE, Schedule, start_files
 
 MAX_EARLY_SECONDS = 60
 MAX_LATE_SECONDS = 120
+MAX_AHEAD_SECONDS = 55
 FINAL_AFTER_SECONDS = 300
 
+# In the year 2255, where the stretched clock of the exact watermarks ends.
 _LAST_STRETCHED_MICROS = 9 * 10**15
 
 
@@ -34,10 +37,19 @@ def is_on_time() -> Column:
     return lag.between(-MAX_EARLY_SECONDS * clock.SECOND, MAX_LATE_SECONDS * clock.SECOND)
 
 
-def counted_copies(deliveries: DataFrame) -> DataFrame:
-    """The valid requests that landed on time. The others are reported in the counter ``outside_limit``."""
-    copies = silver.request_copies(silver.flatten(deliveries))
-    return copies.observe("lateness", F.count_if(~is_on_time()).alias("outside_limit")).where(is_on_time())
+def counted_copies(deliveries: DataFrame, reported: bool = True) -> DataFrame:
+    """The valid requests that landed on time. The others are ``reported`` as ``outside_limit`` or ``ahead_of_clock``.
+
+    Deliveries without an ``arrived_at`` column are taken to arrive with their batch.
+    """
+    arrived_at = F.col("arrived_at") if "arrived_at" in deliveries.columns else F.current_timestamp()
+    latest = F.least(F.unix_micros(arrived_at) + MAX_AHEAD_SECONDS * clock.SECOND, F.lit(_LAST_STRETCHED_MICROS))
+    is_ahead = F.unix_micros("landed_at") > latest
+    copies = silver.flatten(deliveries).where(silver.is_valid() & silver.is_request())
+    if reported:
+        left_out = {"outside_limit": ~is_on_time(), "ahead_of_clock": is_on_time() & is_ahead}
+        copies = copies.observe("lateness", *[F.count_if(reason).alias(name) for name, reason in left_out.items()])
+    return copies.where(is_on_time() & ~is_ahead).select(*silver.SILVER_COLUMNS, "raw_payload")
 
 
 def final_events(deliveries: DataFrame) -> DataFrame:
@@ -84,9 +96,9 @@ def failure_pairs(deliveries: DataFrame) -> DataFrame:
     Copies are dropped before the join. Its key includes the minute, so a trace id that never changes still meets
     only its neighbours in time. A pair comes more than once only if copies of an event differ in their time.
     """
-    failures = silver.request_copies(silver.flatten(deliveries)).where(is_on_time() & is_error() & is_traced())
 
     def side(name: str, called: str) -> DataFrame:
+        failures = counted_copies(deliveries, reported=name == "caller").where(is_error() & is_traced())
         own = [F.col(column).alias(f"{name}_{column}") for column in ("event_id", "service", "event_ts")]
         # Each side deduplicates under its own names: in a step shared by both sides, one never drops its state.
         return (
@@ -144,7 +156,7 @@ def _events_by_minute(deliveries: DataFrame, delay_seconds: int) -> DataFrame:
 
 def _with_exact_watermark(events: DataFrame, delay_seconds: int) -> DataFrame:
     """Watermarks count milliseconds. On a clock stretched a thousandfold they are exact to the microsecond."""
-    stretched = F.timestamp_millis(F.least(F.unix_micros("event_ts"), F.lit(_LAST_STRETCHED_MICROS)))
+    stretched = F.timestamp_millis(F.unix_micros("event_ts"))
     return events.withColumn("stretched_ts", stretched).withWatermark("stretched_ts", _stretched(delay_seconds))
 
 

@@ -22,6 +22,13 @@ def land_deliveries(
     return start_batches(counted, partial(landing.append_deliveries, warehouse), checkpoint, schedule)
 
 
+def land_payloads(
+    lines: DataFrame, warehouse: Warehouse, checkpoint: str, schedule: Schedule = EVERY_MINUTE
+) -> StreamingQuery:
+    """Append plain log files to Bronze, each line as one event's payload."""
+    return start_batches(lines, partial(landing.append_payloads, warehouse), checkpoint, schedule)
+
+
 def land_lines(
     lines: DataFrame, warehouse: Warehouse, checkpoint: str, schedule: Schedule = EVERY_MINUTE
 ) -> StreamingQuery:
@@ -32,5 +39,5 @@ def land_lines(
 def land_broker_records(
     records: DataFrame, warehouse: Warehouse, checkpoint: str, schedule: Schedule = EVERY_MINUTE
 ) -> StreamingQuery:
-    """Store each broker record once, however often it is read, with undecodable ones as dead letters."""
-    return start_batches(records, partial(landing.store_broker_records, warehouse), checkpoint, schedule)
+    """Append each broker record to Bronze once, however often it is read; keep undecodable ones as dead letters."""
+    return start_batches(records, partial(landing.append_broker_records, warehouse), checkpoint, schedule)

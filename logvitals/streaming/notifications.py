@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logvitals.functions import clock
 from logvitals.functions.measures import DEGRADED_ERROR_RATE
+from logvitals.sources.layout import among
 from logvitals.sources.scratch import checkpointed
 from logvitals.sources.warehouse import Warehouse
 from logvitals.streaming import bounded
@@ -67,13 +68,14 @@ def record_failure_pairs(
     """Append each pair of a failed call and the failure it met to ``failure_pairs``, once.
 
     Copies of an event may carry times that are hours apart, longer than the stream's state remembers, so new pairs
-    are checked against the table.
+    are checked against the table. Its files are sorted by trace and carry Bloom filters, so few of them are read.
     """
 
     def record(pairs: DataFrame, label: str) -> None:
         pairs = checkpointed(pairs)
         if not pairs.isEmpty():
-            known = warehouse.failure_pairs.read().join(pairs, pairs.columns, "left_semi")
+            traces = among(F.col("trace_id"), pairs.select("trace_id"))
+            known = warehouse.failure_pairs.read(traces).join(pairs, pairs.columns, "left_semi")
             warehouse.failure_pairs.append(pairs.subtract(known), label)
 
     return start_batches(bounded.failure_pairs(deliveries), record, checkpoint, schedule)

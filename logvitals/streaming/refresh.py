@@ -1,32 +1,47 @@
 """Keep stored tables exactly current from a stream, with no limit on lateness.
 
-The tables themselves are the state, so the split into batches, their order, replays and restarts change nothing.
+Each batch competes with the stored rows, so the split into batches, their order, replays and restarts change nothing.
+The stream's state only says where those rows lie (see :mod:`locator`), so a batch costs what it touches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logvitals.operators import bronze, changes
-from logvitals.plans import landing, update
-from logvitals.sources.scratch import cached
+from logvitals.operators import bronze, changes, silver
+from logvitals.plans import merge, reports, update
+from logvitals.sources.journal import ALL_FILES
+from logvitals.sources.table import Table
 from logvitals.sources.warehouse import Warehouse
-from logvitals.streaming.runtime import EVERY_MINUTE, Schedule, start_batches
+from logvitals.streaming import feed, notifications
+from logvitals.streaming.locator import Locator
+from logvitals.streaming.runtime import EVERY_MINUTE, UNTIL_DRAINED, Schedule, finish, start_batches
 
 
-def refresh_silver(
-    deliveries: DataFrame, warehouse: Warehouse, checkpoint: str, schedule: Schedule = EVERY_MINUTE
+def follow_bronze(
+    warehouse: Warehouse, checkpoint: str, schedule: Schedule = EVERY_MINUTE, files_per_batch: int | None = None
 ) -> StreamingQuery:
-    """Keep Silver and Quarantine current."""
+    """Keep Quarantine, Silver, Gold and Serving in step with whatever any ingest job appends to Bronze."""
 
-    def refresh(batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            update.upsert_silver(warehouse, batch, label)
+    def refresh(flat: DataFrame, label: str, hours: Column) -> None:
+        warehouse.quarantine.append(_not_yet_quarantined(warehouse, silver.quarantined(flat)), label)
+        update.upsert_silver(warehouse, flat, label, hours)
+        update.update_gold(warehouse, label)
+        update.update_serving(warehouse, label)
 
-    return start_batches(bronze.stamped(deliveries), refresh, checkpoint, schedule)
+    flat = silver.flatten(warehouse.bronze.stream(files_per_batch))
+    return _start_located(flat, warehouse.silver, refresh, checkpoint, schedule)
+
+
+def refresh_silver(
+    deliveries: DataFrame, warehouse: Warehouse, checkpoint: str, schedule: Schedule = EVERY_MINUTE
+) -> StreamingQuery:
+    """Land deliveries in Bronze, and keep Quarantine and Silver current."""
+    return refresh_layers(deliveries, warehouse, checkpoint, schedule, through_serving=False)
 
 
 def refresh_layers(
@@ -34,18 +49,19 @@ def refresh_layers(
     warehouse: Warehouse,
     checkpoint: str,
     schedule: Schedule = EVERY_MINUTE,
-    land: Callable[[Warehouse, DataFrame, str], None] = landing.append_deliveries,
+    through_serving: bool = True,
 ) -> StreamingQuery:
-    """Keep Bronze, Quarantine, Silver, Gold and Serving in step. Late events correct their own minutes.
+    """Take each batch through Bronze, Quarantine, Silver, Gold and Serving. Late events correct their own minutes."""
 
-    ``land`` puts a batch in Bronze; :mod:`logvitals.plans.landing` has one for each kind of source.
-    """
+    def refresh(flat: DataFrame, label: str, hours: Column) -> None:
+        warehouse.bronze.append(flat, label)
+        warehouse.quarantine.append(silver.quarantined(flat).withColumn("origin", F.lit(f"batch{label}")), label)
+        update.upsert_silver(warehouse, flat, label, hours)
+        if through_serving:
+            update.update_gold(warehouse, label)
+            update.update_serving(warehouse, label)
 
-    def refresh(batch: DataFrame, label: str) -> None:
-        land(warehouse, batch, label)
-        update.follow_bronze(warehouse, label)
-
-    return start_batches(deliveries, refresh, checkpoint, schedule)
+    return _start_located(silver.flatten(bronze.stamped(deliveries)), warehouse.silver, refresh, checkpoint, schedule)
 
 
 def track_changes(
@@ -53,7 +69,36 @@ def track_changes(
 ) -> StreamingQuery:
     """Keep each event's deciding change in ``latest_changes``. Deletes stay there, to outrank stragglers."""
 
-    def track(batch: DataFrame, label: str) -> None:
-        warehouse.latest_changes.upsert(changes.deciding(batch), changes.newest_first(), label)
+    def track(batch: DataFrame, label: str, hours: Column) -> None:
+        merge.upsert(warehouse.latest_changes, changes.deciding(batch), changes.newest_first(), label, hours)
+
+    return _start_located(records, warehouse.latest_changes, track, checkpoint, schedule)
+
+
+def catch_up(warehouse: Warehouse, progress: str) -> None:
+    """Bring the layers, the alert outbox and the incident reports up to date with what ingest jobs have landed."""
+    finish(follow_bronze(warehouse, f"{progress}/layers", UNTIL_DRAINED))
+    landed = warehouse.bronze.stream(ALL_FILES)
+    feed.run_in_landing_order(notifications.notify_alerts, landed, warehouse, f"{progress}/alerts", UNTIL_DRAINED)
+    reports.publish_incident_report(warehouse, warehouse.silver.read(), warehouse.gold.read())
+
+
+def _start_located(
+    rows: DataFrame, table: Table, apply: Callable[[DataFrame, str, Column], None], checkpoint: str, schedule: Schedule
+) -> StreamingQuery:
+    """Call ``apply(batch, label, within)``, where ``within`` covers the rows of ``table`` with the batch's keys."""
+    locator = Locator(table)
+
+    def located(batch: DataFrame, label: str) -> None:
+        own_rows, within = locator.detach(batch, label)
+        apply(own_rows, label, within)
+
+    return start_batches(locator.attach(rows), located, checkpoint, schedule, keeps_all_keys=True)
+
 
-    return start_batches(records, track, checkpoint, schedule)
+def _not_yet_quarantined(warehouse: Warehouse, invalid: DataFrame) -> DataFrame:
+    """Leave out the Bronze files, or whole batches of them, that a rebuild or another refresh has been through."""
+    done = warehouse.quarantine.read(warehouse.quarantine.around(invalid)).select(F.col("origin").alias("done")).distinct()
+    for name in (F.col("origin"), F.substring_index("origin", ".", 1)):
+        invalid = invalid.join(done, name == F.col("done"), "left_anti")
+    return invalid

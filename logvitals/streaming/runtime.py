@@ -5,15 +5,19 @@ from __future__ import annotations
 import logging
 import time
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from logvitals.session import overridden
 from logvitals.sources import scratch
 
+STREAM_MARK = "_"
+"""What the label of every micro-batch starts with."""
+
 _log = logging.getLogger(__name__)
 
 _STREAM_SETTINGS = {
@@ -21,6 +25,13 @@ _STREAM_SETTINGS = {
     # Tasks merge their own sessions before the shuffle, so one service's errors do not all reach one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# State that is never dropped belongs on disk, not on the heap. A session's own choices come first.
+_LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _POLL_SECONDS = 2
@@ -42,13 +53,15 @@ UNTIL_DRAINED = Schedule(until_drained=True)
 class RunReport:
     """What one run of a stream did. ``counters`` sums the figures that the job observes, by name.
 
-    A stream that is joined with itself receives each row twice.
+    A stream that is joined with itself receives each row twice. ``lost_by_batch`` says in which batches state
+    operators met rows behind the watermark, and how many; it is empty unless rows have been lost.
     """
 
     batches: int = 0
     rows_received: int = 0
     elapsed_seconds: float = 0.0
     counters: Counter = field(default_factory=Counter)
+    lost_by_batch: dict[int, int] = field(default_factory=dict)
 
 
 def start_files(rows: DataFrame, path: str, checkpoint: str, schedule: Schedule = EVERY_MINUTE) -> StreamingQuery:
@@ -57,11 +70,16 @@ def start_files(rows: DataFrame, path: str, checkpoint: str, schedule: Schedule
 
 
 def start_batches(
-    rows: DataFrame, apply: Callable[[DataFrame, str], None], checkpoint: str, schedule: Schedule = EVERY_MINUTE
+    rows: DataFrame,
+    apply: Callable[[DataFrame, str], None],
+    checkpoint: str,
+    schedule: Schedule = EVERY_MINUTE,
+    keeps_all_keys: bool = False,
 ) -> StreamingQuery:
     """Call ``apply(batch, label)`` for each micro-batch.
 
-    The label is the same when a batch is replayed after a failure, and differs between checkpoints.
+    The label is the same when a batch is replayed after a failure, and differs between checkpoints. A stream that
+    ``keeps_all_keys`` in its state runs in update mode.
     """
     # A stateful stream turns adaptive execution off, but the jobs run on its batches are ordinary ones and need it.
     adaptive = {_ADAPTIVE: rows.sparkSession.conf.get(_ADAPTIVE)}
@@ -71,33 +89,76 @@ def start_batches(
         if stream_id is None:
             raise RuntimeError("The stream's id is not visible to foreachBatch; leave PYSPARK_PIN_THREAD on.")
         with overridden(batch.sparkSession, adaptive), scratch.scope(batch.sparkSession):
-            apply(batch, f"{stream_id}_{number}")
+            apply(batch, f"{STREAM_MARK}{stream_id}_{number:010d}")
+
+    writer = rows.writeStream.outputMode("update" if keeps_all_keys else "append").foreachBatch(labelled)
+    return _start(rows, writer, checkpoint, schedule, _LARGE_STATE_SETTINGS if keeps_all_keys else None)
 
-    return _start(rows, rows.writeStream.foreachBatch(labelled), checkpoint, schedule)
+
+def stream_of(label: str) -> str | None:
+    """The stream that gave a label, or None for the label of a batch job."""
+    return label.rpartition("_")[0] or label if label.startswith(STREAM_MARK) else None
 
 
 def finish(query: StreamingQuery) -> RunReport:
     """Wait until a stream is drained or stopped, and report on the run. Raises the stream's error if it fails."""
-    report, started, last_batch, is_over = RunReport(), time.monotonic(), -1, False
+    return _watch([query])[0]
+
+
+def run_chain(schedule: Schedule, *starters: Callable[[], StreamingQuery]) -> list[RunReport]:
+    """Run streams of which each reads what the one before writes: drained in turn, or side by side until one ends."""
+    if schedule.until_drained:
+        return [finish(start()) for start in starters]
+    queries = []
+    try:
+        for start in starters:
+            queries.append(start())
+        return _watch(queries)
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def _watch(queries: list[StreamingQuery]) -> list[RunReport]:
+    reports, last_batches, started, is_over = [RunReport() for _ in queries], {}, time.monotonic(), False
     while not is_over:
-        is_over = query.awaitTermination(_POLL_SECONDS)
-        for progress in query.recentProgress:
-            if progress.batchId > last_batch and "addBatch" in progress.durationMs:
-                last_batch = progress.batchId
-                report.batches += 1
-                report.rows_received += progress.numInputRows
-                for observed in progress.observedMetrics.values():
-                    report.counters.update(observed.asDict())
-                for operator in progress.stateOperators:
-                    report.counters["behind_watermark"] += operator.numRowsDroppedByWatermark
-    report.elapsed_seconds = time.monotonic() - started
-    _log.info("Stream %s ended: %s", query.id, report)
-    return report
-
-
-def _start(rows: DataFrame, writer: DataStreamWriter, checkpoint: str, schedule: Schedule) -> StreamingQuery:
+        is_over = any([query.awaitTermination(_POLL_SECONDS) for query in queries])
+        for query, report in zip(queries, reports):
+            for progress in query.recentProgress:
+                if progress.batchId > last_batches.get(query.id, -1) and "addBatch" in progress.durationMs:
+                    last_batches[query.id] = progress.batchId
+                    _account(report, progress)
+    for query, report in zip(queries, reports):
+        report.elapsed_seconds = time.monotonic() - started
+        _log.info("Stream %s ended: %s", query.id, report)
+    return reports
+
+
+def _account(report: RunReport, progress: StreamingQueryProgress) -> None:
+    counters = Counter()
+    for observed in progress.observedMetrics.values():
+        counters.update(observed.asDict())
+    for operator in progress.stateOperators:
+        counters["behind_watermark"] += operator.numRowsDroppedByWatermark
+    report.batches += 1
+    report.rows_received += progress.numInputRows
+    report.counters.update(counters)
+    if counters["behind_watermark"]:
+        report.lost_by_batch[progress.batchId] = counters["behind_watermark"]
+    if counters["behind_watermark"] or counters["ahead_of_clock"]:
+        _log.warning("Batch %d of stream %s left rows out: %s", progress.batchId, progress.id, dict(counters))
+
+
+def _start(
+    rows: DataFrame,
+    writer: DataStreamWriter,
+    checkpoint: str,
+    schedule: Schedule,
+    defaults: Mapping[str, str] | None = None,
+) -> StreamingQuery:
     trigger = {"availableNow": True} if schedule.until_drained else {"processingTime": schedule.interval}
     spark, settings = rows.sparkSession, dict(_STREAM_SETTINGS)
+    settings |= {name: value for name, value in (defaults or {}).items() if spark.conf.get(name, None) is None}
     if spark.sparkContext.master.startswith("local") and spark.conf.get(_PARTITIONS, None) is None:
         # State partitions are never coalesced, and the default of 200 is far too many for one machine.
         settings[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)

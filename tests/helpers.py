@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from logvitals.sources.table import Table
 
@@ -31,13 +32,22 @@ def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     return session
 
 
+def rows_read(spark: SparkSession, query: StreamingQuery) -> int:
+    """How many rows the jobs of one run of a stream read from files."""
+    context = spark.sparkContext
+    tracker, scala = context.statusTracker(), context._jsc.sc()
+    scala.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(query.runId) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(scala.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 @contextmanager
 def failing_writes(monkeypatch: pytest.MonkeyPatch, table: Table) -> Iterator[None]:
     """Make every write to one table fail, as if the job had died there."""
     commit = Table._commit
 
     def commit_unless_broken(self, *arguments):
-        if self is table:
+        if self.path == table.path:
             raise OSError("the storage is out of order")
         commit(self, *arguments)
 

@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 from logvitals.sources import schemas
 
 MIDNIGHT = datetime(2026, 3, 3, tzinfo=timezone.utc)
+# The moment at which the SQL statements look at the dashboard.
+SNAPSHOT_AT = MIDNIGHT + timedelta(minutes=12, seconds=30)
 
 
 def at(minutes: float = 0, seconds: float = 0, micros: int = 0) -> datetime:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -10,7 +11,7 @@ from pyspark.errors import AnalysisException
 from logvitals.cli import main
 from logvitals.sources import schemas
 from tests.comparison import tuples
-from tests.samples import at, change, delivery, payload, write_file
+from tests.samples import at, change, delivery, payload, write_file, write_inputs
 
 
 @pytest.fixture
@@ -47,6 +48,35 @@ def test_build_correct_and_query_a_warehouse(command, result, tmp_path, capsys):
     assert result("sql", "SELECT max(payload:status_code::int) FROM bronze") == [(500,)]
     command("incidents")
     assert "the suspected dependency is db" in capsys.readouterr().out
+    assert result("sql", "SELECT service, suspected_dependency FROM incident_report") == [("api", "db")]
+    assert result("ask", "traffic", "--where", "failure rate", ">=", 0.2) == [(1,)]
+    recent = ["--where", "time", ">=", "2026-03-03T00:00", "--where", "service", "in", "api,web"]
+    assert result("ask", "error_count", "p95", "--by", "component", *recent) == [("api", 1, 10.0), ("web", 0, 10.0)]
+    assert result("query", "semantic_total")[0][:2] == (3, 1)
+    with pytest.raises(SystemExit, match="data folder"):
+        result("query", "alert_rule_firings")
+
+
+def test_ingested_rows_reach_serving_the_outbox_and_the_monitors(command, result, tmp_path):
+    texts = [payload(n, at(n), status_code=500) for n in range(9)] + [payload(9, at(9), latency_ms="5ms")]
+    write_file(tmp_path / "logs" / "1.parquet", [delivery(text, at(n)) for n, text in enumerate(texts)])
+    command("ingest", "--source", tmp_path / "logs", "--progress", tmp_path / "ingest", "--drain")
+    command("refresh", "--progress", tmp_path / "upkeep", "--drain")
+    assert result("ask", "traffic") == [(9,)]
+    command("catch-up", "--progress", tmp_path / "upkeep")
+    assert result("sql", "SELECT notification, minute_bucket FROM alert_outbox") == [("opened", at(1))]
+    assert result("monitor", "--min-rows", 1) == [("malformed", None, at(5), at(5), 1, True)]
+    assert result("replay", "--repair", "latency_ms", "([0-9]+)ms", "$1") == [("api", at(9), 1, 0, 0.0, 5.0, 1)]
+
+
+@pytest.mark.parametrize("name", ["worst_service", "raw_event_feed", "service_liveness"])
+def test_queries_go_by_the_clock_unless_given_a_moment(spark, tmp_path, capsys, name):
+    recently = datetime.now(timezone.utc) - timedelta(seconds=30)
+    folder = write_inputs(tmp_path, log_deliveries=[delivery(payload(1, recently, service="fresh"), recently)])
+    main(["query", name, "--data", folder], spark)
+    assert "fresh" in capsys.readouterr().out
+    main(["query", name, "--data", folder, "--now", "2020-01-01"], spark)
+    assert "fresh" not in capsys.readouterr().out
 
 
 def test_plain_logs_and_broker_records_feed_one_live_chain(command, result, tmp_path):
@@ -62,14 +92,14 @@ def test_plain_logs_and_broker_records_feed_one_live_chain(command, result, tmp_
     assert result("sql", f"SELECT request_count, {counts} FROM serving") == [(3, 5, 1)]
 
 
-def test_ingest_and_watch_report_their_runs(spark, command, result, warehouse, tmp_path, capsys):
+def test_ingest_and_watch_report_their_runs(command, result, tmp_path, capsys):
     write_file(tmp_path / "logs" / "1.parquet", [delivery(payload(n, at(n)), at(n)) for n in (0, 9)])
     command("ingest", "--source", tmp_path / "logs", "--progress", tmp_path / "one", "--drain")
     assert "'rows_written': 2" in capsys.readouterr().out
     assert [row[2] for row in result("rebuild")] == [2, 2, 0, 2, 2]
     command("watch", "final_minutes", "--source", tmp_path / "logs", "--progress", tmp_path / "two", "--drain")
     assert "'outside_limit': 0" in capsys.readouterr().out
-    assert tuples(spark.read.parquet(warehouse.location("final_minutes"))) == [("api", at(), 1, 0, 0.0, 10.0)]
+    assert result("sql", "SELECT * FROM final_minutes") == [("api", at(), 1, 0, 0.0, 10.0)]
 
 
 def test_a_missing_warehouse_is_an_error_and_not_a_clean_bill_of_health(command):

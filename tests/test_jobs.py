@@ -6,10 +6,12 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from logvitals.operators import gold
-from logvitals.plans import build, landing, panels, reports, update
+from logvitals.operators import gold, silver
+from logvitals.plans import build, landing, panels, repair, reports, update
 from logvitals.sources import schemas
 from logvitals.sources.inputs import read_input
+from logvitals.streaming.refresh import follow_bronze
+from logvitals.streaming.runtime import UNTIL_DRAINED, finish
 from tests.comparison import assert_same, records, tuples
 from tests.helpers import failing_writes
 from tests.samples import at, change, delivery, event, frame, minute, payload
@@ -19,6 +21,10 @@ def requests_by_minute(table):
     return tuples(table.read().select("service", "minute_bucket", "request_count"))
 
 
+def refresh(warehouse):
+    finish(follow_bronze(warehouse, warehouse.location("progress"), UNTIL_DRAINED))
+
+
 def test_a_build_that_failed_halfway_is_finished_by_a_rerun(spark, warehouse, monkeypatch):
     deliveries = frame(spark, [delivery(payload(1)), delivery(payload(1)), delivery(payload(2)), delivery("{")])
     with failing_writes(monkeypatch, warehouse.gold), pytest.raises(OSError, match="out of order"):
@@ -49,11 +55,58 @@ def test_backfill_repairs_its_range_and_nothing_else(spark, warehouse):
     moved_out = delivery(payload(0, at(5)), at(9))
     build.build_all(warehouse, frame(spark, early))
     for start, end in [(at(-2, 30), at(0)), (at(0), at(1)), (at(-1), at(1))]:
-        update.backfill_gold(warehouse, frame(spark, [*early, *late, moved_out]), start, end)
+        repair.backfill_gold(warehouse, frame(spark, [*early, *late, moved_out]), start, end)
     assert requests_by_minute(warehouse.gold) == [("api", at(-2), 1), ("api", at(-1), 2), ("api", at(1), 1)]
     assert_same(warehouse.serving.read(), warehouse.gold.read())
 
 
+def test_a_backfill_lasts_and_a_refresh_after_it_equals_a_full_build(spark, warehouse):
+    build.build_all(warehouse, frame(spark, [delivery(payload(n, at(n))) for n in (0, 100)] + [delivery(payload("out"))]))
+    missed = [payload(1), payload(2), payload(100), payload("out", at(-100))]
+    landing.append_deliveries(warehouse, frame(spark, [delivery(text, at(1)) for text in missed]), "missed")
+    repair.backfill_gold(warehouse, warehouse.bronze.read(), at(0), at(1))
+    assert requests_by_minute(warehouse.serving) == [("api", at(0), 4), ("api", at(100), 1)]
+
+    landing.append_deliveries(warehouse, frame(spark, [delivery(payload(3))]), "next")
+    update.upsert_silver(warehouse, silver.flatten(warehouse.bronze.batch("next")), "next")
+    update.update_gold(warehouse, "next")
+    assert requests_by_minute(warehouse.gold) == [("api", at(-100), 1), ("api", at(0), 5)]
+    refresh(warehouse)
+    assert_same(warehouse.serving.read(), gold.service_health(silver.service_events(warehouse.bronze.read())))
+
+
+def test_a_replay_outlasts_failures_reruns_ties_and_rebuilds(spark, warehouse, monkeypatch):
+    # Deliberately faulty latencies: three that the repair mends, of which one is a heartbeat, and three that it does not.
+    mended = [payload("new", latency_ms="120ms"), payload("moved", at(5), latency_ms="7ms")]
+    mended += [payload("beat", level="HEARTBEAT", latency_ms="1ms")]
+    hopeless = [payload(1, latency_ms="1.5ms"), payload(2, latency_ms="9" * 11 + "ms"), payload(None, latency_ms="1ms")]
+    deliveries = [delivery(text, at(1)) for text in mended * 2 + hopeless] + [delivery(payload("moved", at(9)))]
+    build.build_all(warehouse, frame(spark, deliveries))
+    with failing_writes(monkeypatch, warehouse.gold), pytest.raises(OSError, match="out of order"):
+        repair.replay_quarantine(warehouse, silver.LATENCY_WITH_UNIT)
+    for _ in range(2):
+        repair.replay_quarantine(warehouse, silver.LATENCY_WITH_UNIT)
+    smaller_payload = delivery(payload("moved", at(4)), at(1))
+    landing.append_deliveries(warehouse, frame(spark, [smaller_payload]), "tie")
+
+    for later_job in (refresh, build.build_from_bronze):
+        later_job(warehouse)
+        assert tuples(repair.with_recovered_counts(warehouse)) == [
+            ("api", at(0), 1, 0, 0.0, 120.0, 1),
+            ("api", at(5), 1, 0, 0.0, 7.0, 1),
+        ]
+        assert_same(warehouse.serving.read(), warehouse.gold.read())
+        assert tuples(warehouse.quarantine.read().select("reason")) == [("bad_latency_ms",)] * 2 + [("missing_event_id",)]
+    assert (warehouse.released.read().count(), warehouse.bronze.read().count()) == (6, 11)
+
+
+def test_a_delivery_is_quarantined_once_whichever_job_meets_it_first(spark, warehouse):
+    for label, job in (("first", build.build_from_bronze), ("second", refresh)):
+        landing.append_deliveries(warehouse, frame(spark, [delivery("{"), delivery("{")]), label)
+        job(warehouse)
+    assert warehouse.quarantine.read().count() == 4
+
+
 def test_merged_changes_outlast_reruns_stragglers_redeliveries_and_rebuilds(spark, warehouse, monkeypatch):
     deliveries = [delivery(payload(name)) for name in ("kept", "erased", "moved")]
     build.build_all(warehouse, frame(spark, deliveries))
@@ -71,7 +124,7 @@ def test_merged_changes_outlast_reruns_stragglers_redeliveries_and_rebuilds(spar
     straggler = frame(spark, [change(4, "erased", "u")], schemas.EVENT_CHANGES)
     assert update.apply_changes(warehouse, first.union(straggler), "second").collect() == []
     landing.append_deliveries(warehouse, frame(spark, [row | {"landed_at": at(60)} for row in deliveries]), "again")
-    update.follow_bronze(warehouse, "again")
+    refresh(warehouse)
     assert requests_by_minute(warehouse.serving) == expected
 
     build.build_all(warehouse, frame(spark, deliveries))

@@ -127,7 +127,7 @@ def test_forecast_falls_back_to_the_baseline_and_covers_only_recent_services(spa
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_forecast_on_recorded_traffic(spark, recordings, scale):
-    forecasts = forecast.forecast(recording.gold(spark, str(recordings / scale)), recording.FORECAST_FROM)
+    forecasts = forecast.forecast(recording.gold(spark, str(recordings / scale)), at())
     ((_, error, baseline_error),) = tuples(forecast.forecast_errors(forecasts))
     assert error <= 1.15 * baseline_error
 

@@ -6,10 +6,10 @@ import re
 
 import pytest
 
-from logvitals.operators import channels, dashboard, drilldown, gold, incidents, quality, silver, traces
+from logvitals.operators import broker, channels, dashboard, drilldown, gold, incidents, quality, questions, silver, traces
 from logvitals.queries import recording
 from logvitals.sources import inputs, schemas
-from tests.samples import delivery, write_file
+from tests.samples import SNAPSHOT_AT, at, delivery, frame, minute, payload, write_file
 
 
 @pytest.fixture
@@ -26,22 +26,35 @@ def deliveries(spark, awkward_dir):
     return recording.landed(spark, awkward_dir)
 
 
-def test_gold_reads_two_columns_and_shuffles_twice(plan, deliveries):
+@pytest.fixture
+def executed(plan):
+    def final_plan(rows) -> str:
+        rows.collect()
+        return plan(rows).split("== Initial Plan ==")[0]
+
+    return final_plan
+
+
+def test_gold_reads_two_columns_and_folds_latencies_before_its_shuffle(plan, deliveries):
     text = plan(gold.service_health(silver.service_events(deliveries)))
-    assert "ReadSchema: struct<raw_payload:string,landed_at:timestamp>" in text
-    assert text.count("Exchange ") == 2 and "partial_percentile" in text and "Python" not in text
+    assert set(re.findall(r"ReadSchema: (.*)", text)) == {"struct<raw_payload:string,landed_at:timestamp>"}
+    assert "partial_percentile" in text and "Python" not in text
+
 
+def test_losing_copies_payloads_and_unused_fields_are_dropped_before_the_shuffle(executed, deliveries):
+    (below_shuffle,) = re.findall(r"partial_max.*", executed(silver.service_events(deliveries, ["service"])))
+    assert "service" in below_shuffle and "message" not in below_shuffle and "raw_payload" not in below_shuffle
 
-def test_losing_copies_and_unused_fields_are_dropped_before_the_shuffle(plan, deliveries):
-    below_shuffle = plan(silver.service_events(deliveries).select("service")).split("Exchange ")[1]
-    assert re.search(r"WindowGroupLimit .* Partial", below_shuffle)
-    assert "message" not in re.search(r"Project \[.*", below_shuffle).group()
+
+def test_only_the_deliveries_of_tied_instants_are_parsed_again(spark):
+    deliveries = frame(spark, [delivery(payload(n // 2), at(n)) for n in range(1000)])
+    assert silver.copies_landed_at(deliveries, frame(spark, [delivery(None, at(7))])).count() == 1
 
 
 @pytest.mark.parametrize("operator", [gold.service_health, drilldown.health_rollup, traces.trace_failures])
-def test_filters_do_not_repeat_the_parse(plan, deliveries, operator):
-    events = silver.service_events(deliveries).where("service <> '' AND event_id <> '' AND status_code > 0")
-    assert plan(operator(events)).count("from_json(") == 1
+def test_filters_do_not_repeat_the_parse(executed, deliveries, operator):
+    events = silver.service_events(deliveries).where("service <> '' AND status_code > 0")
+    assert executed(operator(events)).count("from_json(") == len(["all deliveries", "those of tied instants"])
 
 
 def test_drift_parses_once(plan, deliveries):
@@ -49,7 +62,7 @@ def test_drift_parses_once(plan, deliveries):
 
 
 def test_the_snapshot_bound_reaches_the_scan_and_the_feed_parses_only_its_rows(plan, spark, awkward_dir):
-    text = plan(dashboard.raw_feed(recording.landed(spark, awkward_dir, recording.SNAPSHOT_AT)))
+    text = plan(dashboard.raw_feed(recording.landed(spark, awkward_dir, SNAPSHOT_AT)))
     assert "LessThanOrEqual(landed_at" in text
     assert text.index("from_json(") < text.index("TakeOrderedAndProject")
 
@@ -59,6 +72,22 @@ def test_channel_accounting_never_reads_payloads(plan, spark, awkward_dir, deliv
     assert "raw_payload" not in plan(channels.ingest_counters(deliveries, reports))
 
 
+def test_broker_records_are_scanned_once_for_validation(plan, spark, awkward_dir):
+    tables = [inputs.read_input(spark, awkward_dir, name) for name in ("broker_records", "payload_rules")]
+    assert plan(broker.validate(*tables)).count("FileScan") == len(tables)
+
+
+@pytest.mark.parametrize("dimensions", [["service"], []])
+def test_questions_about_all_services_are_spread_over_tasks_and_repeats_answered_once(cluster_like, dimensions):
+    cluster_like.conf.set("spark.sql.shuffle.partitions", "8")
+    health = frame(cluster_like, [minute(f"s{n}", 0, 1) for n in range(200)], schemas.GOLD)
+    terms = {"asked_at": at(), "metric_terms": ["traffic"], "dimension_terms": dimensions}
+    asked = [{"request_id": n, "window_minutes": 10_000 + n % 200} | terms for n in range(600)]
+    _, covered = questions.subtotals_in_range(frame(cluster_like, asked, schemas.INPUTS["metric_requests"]), health)
+    per_task = [row[1] for row in covered.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    assert sum(per_task) == 200 * (200 if dimensions else 1) and max(per_task) < sum(per_task) / 3
+
+
 def test_a_flood_in_one_incident_minute_is_split_over_tasks(plan, cluster_like):
     cluster_like.conf.unset("spark.sql.adaptive.forceOptimizeSkewedJoin")
     cluster_like.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")

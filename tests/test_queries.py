@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import inspect
+
 import pytest
 
 from logvitals.queries.catalog import all_queries
 from logvitals.queries.sql import statement
 from tests.comparison import assert_same, run_sql
 from tests.helpers import CLUSTER_LIKE, outcome, session_with
+from tests.samples import SNAPSHOT_AT
 
 QUERIES = all_queries()
 SAME_AS = {
@@ -33,7 +36,8 @@ def results(spark, run_ahead, recordings, awkward_dir, empty_dir):
     def run(name, data):
         session = session_with(spark, CLUSTER_LIKE if data == "awkward" else {"spark.sql.shuffle.partitions": "2"})
         expected = run_sql(folders[data], statement(SAME_AS.get(name, name)))
-        return QUERIES[name](session, folders[data]).toArrow(), expected
+        moment = {"now": SNAPSHOT_AT} if "now" in inspect.signature(QUERIES[name]).parameters else {}
+        return QUERIES[name](session, folders[data], **moment).toArrow(), expected
 
     return run_ahead(test_query_matches_its_sql, run)
 

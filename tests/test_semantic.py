@@ -9,7 +9,7 @@ from logvitals.operators.semantic import SERVICE_HEALTH, SemanticModel, Term, Te
 from logvitals.sources import schemas
 from tests import awkward
 from tests.comparison import assert_same, records, tuples
-from tests.samples import at, frame, minute
+from tests.samples import at, delivery, frame, minute, payload
 
 REQUESTS = schemas.INPUTS["metric_requests"]
 
@@ -71,21 +71,27 @@ def test_an_answer_as_asked_equals_one_from_the_deliveries_landed_by_then(spark,
     deliveries = awkward.inputs()["log_deliveries"]
     terms = {"metric_terms": [metric.name for metric in SERVICE_HEALTH.metrics], "dimension_terms": dimensions}
     requests = frame(spark, [{"request_id": 1, "asked_at": at(tick, 40), "window_minutes": 30} | terms], REQUESTS)
-    landed = frame(spark, [row for row in deliveries if row["landed_at"] <= at(tick)])
+    landed = frame(spark, [row for row in deliveries if row["landed_at"] <= at(tick, 40)])
     assert_same(
-        questions.answer_as_asked(requests, replay.gold_history(frame(spark, deliveries))),
+        questions.answer_as_asked(requests, replay.exact_history(frame(spark, deliveries))),
         questions.answer(requests, gold.service_health(silver.service_events(landed))),
     )
 
 
-def test_answers_are_graded_figure_by_figure(spark, health):
-    terms = {"asked_at": at(2), "metric_terms": ["traffic"], "dimension_terms": ["service"]}
-    requests = frame(spark, [{"request_id": number} | terms for number in (1, 2)], REQUESTS)
-    # Made-up answers of an assistant: one close, one far off, one exact, one invented; one is left out.
-    said = [(1, "a", 96.0), (1, "b", 3.0), (2, "a", 100.0), (2, "ghost", 1.0)]
+def test_answers_are_graded_against_what_had_landed_and_drift_is_kept_apart(spark):
+    landings = [("a", at(1)), ("a", at(2)), ("a", at(2, micros=1)), ("b", at(1)), ("c", at(1)), ("d", at(500))]
+    deliveries = frame(spark, [delivery(payload(n, service=name), when) for n, (name, when) in enumerate(landings)])
+    terms = {"metric_terms": ["traffic"], "dimension_terms": ["service"], "window_minutes": 90}
+    requests = frame(spark, [{"request_id": n, "asked_at": at(n)} | terms for n in (2, 60)], REQUESTS)
+    # Made-up answers of an assistant. The first is faultless. The second is stale on a, contradicts itself on b,
+    # leaves c out, and tells of d before it landed.
+    said = [(2, "a", 2.0), (2, "b", 1.0), (2, "c", 1.0), (2, "c", 1.0)]
+    said += [(60, "a", 2.0), (60, "b", 1.0), (60, "b", None), (60, "d", 1.0)]
     given = spark.createDataFrame(
         [(number, service, None, "total_requests", value) for number, service, value in said],
-        "request_id long, service string, minute_bucket timestamp, metric_name string, metric_value double",
+        schemas.INPUTS["assistant_figures"],
     )
-    grades = questions.answer_quality(given, requests, health)
-    assert tuples(grades) == [(at(), "total_requests", 2, 5, 2, 1, 1, 1, 0.4)]
+    assert tuples(questions.answer_quality(given, requests, deliveries)) == [
+        (at(0), "total_requests", 1, 3, 3, 0, 0, 0, 1, 1.0),
+        (at(60), "total_requests", 1, 4, 0, 2, 1, 1, 0, 0.0),
+    ]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from datetime import datetime, timezone
 from functools import partial
 from pathlib import Path
@@ -13,18 +14,18 @@ from pyspark.errors import StreamingQueryException
 
 from logvitals.operators import changes
 from logvitals.operators.silver import SILVER_COLUMNS
-from logvitals.plans import landing
+from logvitals.plans import build, landing
 from logvitals.queries.sql import statement
 from logvitals.sources import inputs, schemas
 from logvitals.sources.table import Table
 from logvitals.sources.warehouse import Warehouse
 from logvitals.streaming import bounded, ingest, notifications, refresh
-from logvitals.streaming.backlog import in_landing_order
+from logvitals.streaming.feed import arrivals, run_in_landing_order
 from logvitals.streaming.runtime import UNTIL_DRAINED, Schedule, finish
 from tests import awkward
 from tests.comparison import assert_same, records, run_sql, tuples
-from tests.helpers import failing_writes, outcome, session_with
-from tests.samples import at, delivery, frame, payload, write_file
+from tests.helpers import failing_writes, outcome, rows_read, session_with
+from tests.samples import at, change, delivery, frame, payload, write_file
 
 
 class Feed:
@@ -70,7 +71,16 @@ def stored_silver(warehouse):
     return warehouse.silver.read().select(*SILVER_COLUMNS)
 
 
-SILVER_TABLES = [(stored_silver, "silver_service_events"), (stored("quarantine"), "quarantine_events")]
+def stored_quarantine(warehouse):
+    return warehouse.quarantine.read().drop("origin")
+
+
+def ingest_then_follow(deliveries, warehouse, progress, schedule):
+    finish(ingest.land_deliveries(deliveries, warehouse, f"{progress}-ingest", schedule))
+    return refresh.follow_bronze(warehouse, progress, schedule)
+
+
+SILVER_TABLES = [(stored_silver, "silver_service_events"), (stored_quarantine, "quarantine_events")]
 HEALTH_TABLES = [(stored("gold"), "gold_service_health"), (stored("serving"), "gold_service_health")]
 
 # Each job with its input and with the statements that its tables must match.
@@ -80,6 +90,7 @@ IN_ANY_ORDER = {
         "log_deliveries",
         [(stored("bronze"), "bronze_ingest"), *SILVER_TABLES, *HEALTH_TABLES],
     ),
+    "follower": (ingest_then_follow, "log_deliveries", [*SILVER_TABLES, *HEALTH_TABLES]),
     "silver": (refresh.refresh_silver, "log_deliveries", SILVER_TABLES),
     "bronze": (ingest.land_deliveries, "log_deliveries", [(stored("bronze"), "bronze_ingest")]),
     "broker": (
@@ -137,16 +148,93 @@ def test_batches_restarts_and_replays_change_nothing(piecemeal, awkward_dir, nam
         assert_same(read(warehouse), run_sql(awkward_dir, statement(expected)))
 
 
-def test_a_large_backlog_is_replayed_in_order_a_slice_at_a_time(spark, warehouse, awkward_dir):
-    total = len(awkward.inputs()["log_deliveries"])
-    rows_per_task = total // 3 // spark.sparkContext.defaultParallelism + 1
-    runs = [
-        finish(bounded.append_final("final_minutes", stream, warehouse, warehouse.location("progress"), UNTIL_DRAINED))
-        for stream in in_landing_order(spark, inputs.input_path(awkward_dir, "log_deliveries"), rows_per_task)
-    ]
-    sizes = [run.rows_received for run in runs]
-    assert len(sizes) == 3 and sum(sizes) == total and max(sizes) < total / 2
-    assert_same(bounded.read_final(warehouse, "final_minutes"), run_sql(awkward_dir, statement("gold_stream_bounded")))
+@pytest.fixture(scope="module")
+def watched(spark, run_ahead, tmp_path_factory):
+    """Two waves of files that are split by chance, not by time. The first holds a shipper three hours fast."""
+    root = tmp_path_factory.mktemp("watched")
+
+    def run(name):
+        session = session_with(spark, {"spark.sql.shuffle.partitions": "2"})
+        warehouse, source = Warehouse(session, str(root / name)), root / name / "source"
+        rows = sorted(awkward.inputs()["log_deliveries"], key=lambda row: row["landed_at"])
+        fast = delivery(payload("fast", at(180), status_code=500, dependency="api"), at(180))
+        reports = []
+        for wave, strays in ((rows[: len(rows) // 2], [fast]), (rows[len(rows) // 2 :], [])):
+            for part, content in enumerate([wave[::2], wave[1::2] + strays]):
+                write_file(file := source / f"{len(reports)}-{part}.parquet", content)
+                os.utime(file, (0, wave[-1]["landed_at"].timestamp()))
+            stream, progress = arrivals(session, str(source)), warehouse.location("progress")
+            sizes = {"files_per_batch": 1, "rows_per_file": len(rows) // 3}
+            reports.append(run_in_landing_order(JOBS[name][0], stream, warehouse, progress, UNTIL_DRAINED, **sizes))
+        return warehouse, reports
+
+    return run_ahead(test_unordered_files_small_batches_and_a_fast_shipper_cost_no_row, run)
+
+
+@pytest.mark.parametrize("name", IN_LANDING_ORDER)
+def test_unordered_files_small_batches_and_a_fast_shipper_cost_no_row(watched, awkward_dir, name):
+    warehouse, reports = outcome(watched, name=name)
+    assert [(report.counters["ahead_of_clock"], report.lost_by_batch) for report in reports] == [(1, {}), (0, {})]
+    assert all(report.batches >= 2 for report in reports)
+    for read, expected in JOBS[name][2]:
+        assert_same(read(warehouse), run_sql(awkward_dir, statement(expected)))
+
+
+def test_rows_behind_the_watermark_are_reported_with_their_batch(spark, tmp_path, caplog):
+    feed = Feed(spark, tmp_path, appending("final_minutes"))
+    feed.deliver([delivery(payload(1, at(60)), at(60))])
+    assert feed.deliver([delivery(payload(2), at(0))]).lost_by_batch == {2: 1}
+    assert "Batch 2 of stream" in caplog.text and "'behind_watermark': 1" in caplog.text
+
+
+def old_delivery(number, step=0):
+    return delivery(payload(number, at(-number)), at(step))
+
+
+def old_change(number, step=0):
+    return change(10**6 * step + number, str(number), "u") | {"changed_at": at(-number)}
+
+
+def old_failure(number, step=0):
+    moment = at(10**4 * step + number // 2)
+    return delivery(payload(number, moment, status_code=500, dependency="api", trace_id=f"t{number // 2}"), moment)
+
+
+GROWING = {"layers": old_delivery, "silver": old_delivery, "changes": old_change, "pairs": old_failure}
+
+
+@pytest.fixture(scope="module")
+def batch_costs(spark, run_ahead, tmp_path_factory):
+    root = tmp_path_factory.mktemp("costs")
+
+    def run(name):
+        job, source, _ = JOBS[name]
+        feed, row, costs = Feed(spark, root / name, job, schemas.INPUTS[source]), GROWING[name], []
+        for step, history in ((0, range(200)), (2, range(200, 800))):
+            feed.deliver([row(number, step) for number in history])
+            feed.deliver([row(number, step + 1) for number in range(10, 20)])
+            costs.append(rows_read(spark, feed.query))
+        return costs
+
+    return run_ahead(test_a_batch_reads_no_more_when_untouched_history_grows_fourfold, run)
+
+
+@pytest.mark.parametrize("name", GROWING)
+def test_a_batch_reads_no_more_when_untouched_history_grows_fourfold(batch_costs, name):
+    short, long = outcome(batch_costs, name=name)
+    # Scanning the added history once would read 600 rows or 600 pairs; the second batch only meets the first's changes.
+    assert 0 < short and long < short + 200
+
+
+def test_a_follower_learns_where_a_build_put_each_event_and_asks_bronze_to_settle_ties(spark, tmp_path):
+    feed = Feed(spark, tmp_path, ingest_then_follow)
+    days = [at(-1440 * (number % 10)) for number in range(3000)]
+    build.build_all(feed.warehouse, frame(feed.spark, [delivery(payload(n, day), day) for n, day in enumerate(days)]))
+    feed.deliver([delivery(payload("first"))])
+    feed.deliver([delivery(payload(1, at(5000)), days[1]), delivery(payload(11, at(-5000)), days[11])])
+    assert rows_read(spark, feed.query) < len(days)
+    events = feed.warehouse.silver.read().where("event_id IN ('1', '11')")
+    assert tuples(events.select("event_id", "event_ts")) == [("1", at(5000)), ("11", days[11])]
 
 
 def fail_writing(monkeypatch, table: Table, feed: Feed, rows: list[dict] | None = None):

@@ -12,9 +12,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from logvitals.functions import clock
+from logvitals.plans import merge
 from logvitals.sources import schemas, scratch
+from logvitals.sources.layout import among
+from logvitals.sources.table import ConcurrentWriteError, Table
 from tests.comparison import tuples
-from tests.samples import at, frame, minute
+from tests.samples import at, delivery, frame, minute
 
 
 @pytest.fixture
@@ -78,8 +81,8 @@ def test_swapping_writes_only_differences_and_a_key_can_come_back(warehouse, hea
 
 def test_upsert_keeps_the_better_row_and_compaction_keeps_the_rows(warehouse, health):
     table, most_requests = warehouse.gold, [F.desc("request_count")]
-    table.upsert(health(("a", 0, 5), ("b", -1, 5), ("c", 0, 5)), most_requests)
-    table.upsert(health(("a", 0, 4), ("b", -1, 6), ("c", 0, 5), ("d", 0, 1)), most_requests, "second")
+    merge.upsert(table, health(("a", 0, 5), ("b", -1, 5), ("c", 0, 5)), most_requests)
+    merge.upsert(table, health(("a", 0, 4), ("b", -1, 6), ("c", 0, 5), ("d", 0, 1)), most_requests, "second")
     assert counts(table.changes("second")) == [("b", 5), ("b", 6), ("d", 1)]
     assert table.superseded_folders() == []
     table.compact()
@@ -103,6 +106,50 @@ def test_amendments_are_folded_without_rewriting_the_rest(warehouse, health):
     assert table.has("step0")
 
 
+def test_appends_are_folded_too_and_keep_their_repeats(spark, warehouse):
+    table = warehouse.table("numbers", "id bigint", fold_after=2)
+    for _ in range(3):
+        table.append(spark.range(1))
+    assert table.read().count() == 3 and len(table.superseded_folders()) == 2
+
+
+def test_a_write_that_races_a_compaction_survives_and_the_compaction_fails(warehouse, health, monkeypatch):
+    table, write = warehouse.gold, Table._write
+    for name in "ab":
+        table.append(health((name, 0, 1)))
+
+    def overtaken(self, rows, location):
+        monkeypatch.undo()
+        table.append(health(("between", 0, 1)), "batch")
+        write(self, rows, location)
+
+    monkeypatch.setattr(Table, "_write", overtaken)
+    with pytest.raises(ConcurrentWriteError):
+        table.compact()
+    table.compact()
+    assert counts(table.read()) == [("a", 1), ("b", 1), ("between", 1)]
+
+
+def test_bronze_is_plain_parquet_with_a_folder_per_day_and_a_retry_finishes_a_batch(spark, warehouse):
+    bronze, rows = warehouse.bronze, frame(spark, [delivery("a", at(0)), delivery("b", at(1440))])
+    for label in ("one", "two", "one"):
+        bronze.append(rows, label)
+    assert len(list(Path(bronze.path).glob("[!_]*"))) == 2
+    # As if the job had died before it had put this file in place.
+    file = next(Path(bronze.path).glob("period=*/batchtwo.*"))
+    file.rename(next(Path(bronze.path).glob("_batches/batchtwo/*")) / file.parent.name / file.name.partition(".")[2])
+    assert bronze.read().count() == 3
+    bronze.append(rows, "two")
+    assert tuples(spark.read.parquet(bronze.path).select("raw_payload")) == [("a",), ("a",), ("b",), ("b",)]
+    assert bronze.batch("two").count() == 2
+
+
+def test_too_many_values_to_list_still_bound_a_scan(spark):
+    rows, values = spark.range(100), spark.range(20, 50, 10)
+    assert tuples(rows.where(among(F.col("id"), values, most_listed=3))) == [(20,), (30,), (40,)]
+    assert tuples(rows.where(among(F.col("id"), values, most_listed=2))) == [(n,) for n in range(20, 41)]
+
+
 def test_reading_one_service_or_day_skips_the_files_of_the_others(warehouse, health):
     serving = warehouse.serving
     serving.replace(health(*[(f"s/{n}", day * 1440, n + 1) for n in range(20) for day in (0, 1)]))
