@@ -169,9 +169,10 @@ def _split(regions: DataFrame, reach: float, capacity: int) -> DataFrame:
     chunks = F.ceil(F.col("weight") / capacity)
     by_lot = [F.xxhash64("region", "node"), "node"]
     sample = top_per_key(regions.where("at_home"), ["region"], by_lot, voronoi.SAMPLE_SIZE, "place")
-    samples = sample.select(F.col("region").alias("sampled"), _each_below(chunks).alias("chunk"), "place", "shingles")
+    # All columns are named anew: Spark prunes from one side of a cogroup those that it shares with the other.
+    samples = sample.select("region", _each_below(chunks), "place", "shingles").toDF("of", "chunk", "place", "shingles")
     chunked = regions.withColumn("chunk", F.pmod(F.xxhash64("node"), chunks))
-    return chunked.groupBy("region", "chunk").cogroup(samples.groupBy("sampled", "chunk")).applyInArrow(deal, _REGION)
+    return chunked.groupBy("region", "chunk").cogroup(samples.groupBy("of", "chunk")).applyInArrow(deal, _REGION)
 
 
 def _links(regions: DataFrame, similarity: Fraction, capacity: int) -> DataFrame:
