@@ -21,10 +21,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logvitals.functions.graph import connected_components
 from logvitals.functions.joins import with_totals
 from logvitals.functions.ordered import top_per_key
 from logvitals.llm import arrays, shingles, voronoi
+from logvitals.llm.components import FINDINGS, findings, with_components
 from logvitals.llm.rows import boxed, one_per_id, unboxed
 from logvitals.sources.scratch import staged, staged_result
 
@@ -75,9 +75,8 @@ def similarity_join(
         )
         regions = _leaf_regions(_root_regions(classes, reach), reach, core_radius, task_shingles)
         found = staged(_links(regions, similarity, task_shingles))
-        forest = found.select(F.col("node").alias("source"), F.col("root").alias("target"))
         figures = staged(
-            connected_components(classes.select("node", "digest", "copies"), forest)
+            with_components(classes.select("node", "digest", "copies"), found)
             .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
             .select("digest", "component", (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"))
         )
@@ -102,10 +101,10 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = 0.75, width: i
 def _root_regions(classes: DataFrame, reach: float) -> DataFrame:
     """The classes that share a rare shingle with another, in the regions that such shingles connect."""
     postings = classes.select("node", F.explode("prefix").alias("shingle"))
-    led = with_totals(postings, ["shingle"], ["node"], target=(F.min, "node"))
-    edges = staged(led.where(F.col("node") != F.col("target")).select(F.col("node").alias("source"), "target").distinct())
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    return classes.join(connected_components(nodes, edges), "node").select(
+    led = with_totals(postings, ["shingle"], ["node"], root=(F.min, "node"))
+    edges = staged(led.where(F.col("node") != F.col("root")).select("node", "root").distinct())
+    nodes = edges.select(F.explode(F.array("node", "root")).alias("node")).distinct()
+    return classes.join(with_components(nodes, edges), "node").select(
         F.col("component").alias("region"),
         F.lit(voronoi.first_radius(reach)).alias("radius"),
         F.lit(None).cast("bigint").alias("parent_weight"),
@@ -186,9 +185,7 @@ def _links(regions: DataFrame, similarity: Fraction, capacity: int) -> DataFrame
         if tile["low"][0] != tile["high"][0]:
             across = chunk[one] != chunk[other]
             one, other = one[across], other[across]
-        links = (np.bincount(one, copies[other], len(node)) + np.bincount(other, copies[one], len(node))).astype(int)
-        root = node[arrays.smallest_connected(len(node), one, other)]
-        return pa.table({"node": node[links > 0], "links": links[links > 0], "root": root[links > 0]})
+        return findings(node, copies, one, other)
 
     # The chunks of the rim come first, then those of the core. Each is paired with every chunk of the rim.
     is_crowd = F.col("weight") > capacity
@@ -202,7 +199,7 @@ def _links(regions: DataFrame, similarity: Fraction, capacity: int) -> DataFrame
         regions.select("region", "radius", "node", "copies", "shingles", "at_home", chunk.alias("chunk"), partner)
         .withColumns({"low": F.least("chunk", "col"), "high": F.greatest("chunk", "col")})
         .groupBy("region", "low", "high")
-        .applyInArrow(join_tile, "node bigint, links bigint, root bigint")
+        .applyInArrow(join_tile, FINDINGS)
     )
     within_core = F.when(F.col("at_home"), F.col("core_copies") - F.col("copies")).otherwise(F.col("core_home_copies"))
     return compared.union(regions.where(in_core).select("node", within_core, "core_root"))
