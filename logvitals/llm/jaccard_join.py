@@ -1,6 +1,6 @@
 """An exact Jaccard self-join of documents on word shingles, as a metric-space join.
 
-1. Equal sets become one *class*, so copies cost nothing further.
+1. Copies, and near copies that differ only in shingles of their own, become one *class* and cost nothing further.
 2. Nearly all pairs of documents lie at distance 1, where no pivot can tell them apart. The space is therefore first
    parted along its gaps: classes connected by their rarest shingles form a root *region*, and no link leaves one.
 3. Pivots cut a region into Voronoi cells, triangle-inequality windows copy the documents near a boundary, and each
@@ -62,8 +62,7 @@ def similarity_join(
     core_radius = (reach / 2 if count_links else reach) - voronoi.SLACK
 
     def join() -> DataFrame:
-        has_partners = (F.size("prefix") > 0) & F.isnotnull("doc_id")
-        digest = F.when(has_partners, F.unhex(F.md5("shingles")))
+        digest = F.when(F.isnotnull("doc_id"), F.col("digest"))
         sets = staged(shingles.with_prefixes(documents, width, similarity).withColumn("digest", digest))
         candidates = sets.where(F.isnotnull("digest"))
         classes = staged(

@@ -46,11 +46,12 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def with_prefixes(documents: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """``(doc_id, n_shingles, shingles, prefix)``, one row per id, and one for each row without an id.
+    """``(doc_id, n_shingles, shingles, prefix, digest)``, one row per id, and one for each row without an id.
 
     With all shingles ordered from rare to common, two sets as similar as ``threshold`` share one of the first
     ``n - ceil(threshold * n) + 1`` of each. ``prefix`` lists those of them that another document holds too. Where
-    there is none, the document is similar to nothing, and its ``shingles`` are left empty.
+    there is none, the document is similar to nothing, its ``shingles`` are left empty and its ``digest`` null.
+    Documents with the same digest are similar to each other, and equally similar to any third.
 
     Shingles are counted over the whole corpus. Each shard of documents sends its own counts, packed, to the buckets
     that sum them and gets the totals back, so even a shingle in every document costs a bucket one entry per shard.
@@ -93,6 +94,7 @@ def with_prefixes(documents: DataFrame, width: int, threshold: Fraction) -> Data
                 "n_shingles": pa.array(sizes, pa.int64()),
                 "shingles": pa.array([found.tobytes() for found in needed], pa.binary()),
                 "prefix": pa.array([prefix.view(np.int64) for prefix in prefixes], pa.list_(pa.int64())),
+                "digest": pa.array([_digest(*each, threshold) for each in zip(needed, holders)], pa.binary()),
             }
         )
 
@@ -101,7 +103,8 @@ def with_prefixes(documents: DataFrame, width: int, threshold: Fraction) -> Data
     message = "bucket bigint, asker bigint, keys binary, counts binary"
     replies = shards.groupBy("shard").applyInArrow(count, message).groupBy("bucket").applyInArrow(_totals, message)
     answered = shards.groupBy("shard").cogroup(replies.groupBy("asker"))
-    return answered.applyInArrow(choose, "doc_id bigint, n_shingles bigint, shingles binary, prefix array<bigint>")
+    described = "doc_id bigint, n_shingles bigint, shingles binary, prefix array<bigint>, digest binary"
+    return answered.applyInArrow(choose, described)
 
 
 def _sets_of(shard: pa.Table, width: int) -> tuple[pa.Array, list[np.ndarray]]:
@@ -129,3 +132,12 @@ def _shared_prefix(shingles: np.ndarray, holders: np.ndarray, threshold: Fractio
     length = len(shingles) * (threshold.denominator - threshold.numerator) // threshold.denominator + 1
     unique = np.count_nonzero(holders == 1)
     return shingles[:0] if unique >= length else shingles[np.argsort(holders, kind="stable")[unique:length]]
+
+
+def _digest(shingles: np.ndarray, holders: np.ndarray, threshold: Fraction) -> bytes | None:
+    """Of the shingles that no other document holds only the number matters, so one page with many dates is one set."""
+    if not len(shingles):
+        return None
+    shared = shingles[holders > 1]
+    twins_link = Fraction(len(shared), 2 * len(shingles) - len(shared)) >= threshold
+    return xxhash.xxh3_128_digest(shared if twins_link else shingles, seed=len(shingles))

@@ -14,6 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from logvitals.llm import arrays, jaccard_join, voronoi
+from logvitals.llm.shingles import with_prefixes
 from tests.comparison import tuples
 from tests.llm.samples import ODD_TEXTS, WORDS, cluttered, components, documents, edited, prose
 
@@ -46,6 +47,9 @@ def corpus():
     texts += [prose(random, words) for words in range(1, 30)] + [long, "other " * 2000 + long[14_000:]]
     # Three shingles of four are just enough, and three of five are not.
     texts += [" ".join(WORDS[:7]), "\n".join(WORDS[:8]), " ".join(WORDS[20:27]), " ".join(WORDS[20:29])]
+    # One page under many stamps: long enough for them all to link, and too short for that but for the bare page.
+    for page in (prose(random, 50), prose(random, 8)):
+        texts += [page, *[f"{page} stamp{number}" for number in range(12)]]
     texts += ["Few words", " few\tWORDS\n", "few words more"]
     random.shuffle(texts)
     return list(enumerate(texts)) + ODD_TEXTS
@@ -58,7 +62,8 @@ def test_every_link_is_counted_once_however_regions_are_split(spark, corpus, tas
 
 
 def test_components_alone_are_exact_at_another_threshold(cluster_like, corpus):
-    found = jaccard_join.similarity_join(documents(cluster_like, corpus), 0.8, 3, count_links=False, task_shingles=40_000)
+    rows = documents(cluster_like, corpus)
+    found = jaccard_join.similarity_join(rows, 0.8, 3, count_links=False, task_shingles=40_000)
     assert tuples(found) == [row[:3] for row in brute_force(corpus, Fraction(4, 5), 3)]
 
 
@@ -69,6 +74,14 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert [row[0] for row in tuples(kept)] == [None, None, -9006, 1, 3, 4, 9001, 9002, 9003, 9004, 9005]
 
 
+def test_one_page_under_many_stamps_is_one_class_and_strangers_are_none(spark):
+    random = Random(2)
+    page = prose(random, 50)
+    rows = [(n, f"{page} stamp{n}" if n % 3 == 0 else prose(random, 50)) for n in range(900)]
+    classes = with_prefixes(documents(spark, rows), 5, Fraction(3, 4)).groupBy("digest").count()
+    assert [(digest is None, count) for digest, count in tuples(classes)] == [(True, 600), (False, 300)]
+
+
 @settings(deadline=None, max_examples=60)
 @given(st.integers(0, 10**6), st.sampled_from([Fraction(1, 3), Fraction(3, 4), Fraction(9, 10), Fraction(1)]))
 def test_windows_meet_each_pair_with_a_set_at_home_exactly_once(seed, threshold):
