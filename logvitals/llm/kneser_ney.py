@@ -189,7 +189,8 @@ class _Scorer:
             runs, shares = arrays.run_offsets(task), arrays.run_offsets(task * len(batch) + owner)
             per_share = {name: batch[name].take(owner[shares[:-1]]) for name in ("doc_id", "text_hash")}
             per_share["lengths"] = np.diff(shares)
-            listed = {name: arrays.as_lists(values, np.searchsorted(shares, runs)) for name, values in per_share.items()}
+            bounds = np.searchsorted(shares, runs)
+            listed = {name: arrays.as_lists(values, bounds) for name, values in per_share.items()}
             yield pa.record_batch({"task": task[runs[:-1]], "grams": arrays.packed(grams[order], runs), **listed})
 
     def answer(self, asked: pa.Table, table: pa.Table) -> pa.Table:
@@ -260,7 +261,8 @@ def _counts(texts: DataFrame, vocabulary: Vocabulary) -> dict[int, DataFrame]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _sliced(batches):
             grams, offsets = vocabulary.ngrams(batch["text"])
-            yield pa.record_batch(list(np.unique(np.delete(grams, offsets[:-1]), return_counts=True)), ["gram", "count"])
+            distinct, times = np.unique(np.delete(grams, offsets[:-1]), return_counts=True)
+            yield pa.record_batch({"gram": distinct, "count": times})
 
     longest = texts.mapInArrow(count, "gram bigint, count bigint")
     counts = {vocabulary.order: staged(longest.groupBy("gram").agg(F.sum("count").alias("count")))}

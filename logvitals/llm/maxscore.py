@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from logvitals.functions.ordered import first_per_key, top_per_key
 from logvitals.llm import arrays, tasks
 from logvitals.llm.rows import is_finite
-from logvitals.sources.scratch import staged
 
 _FIRST_SEGMENT = 256
 _SEGMENT_GROWTH = 8

@@ -80,13 +80,14 @@ def place(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     earlier = Window.partitionBy("length").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
     bases = grouped.groupBy("length", "group").count().withColumn("base", F.zeroifnull(F.sum("count").over(earlier)))
     in_group = Window.partitionBy("length", "group").orderBy("row.doc_id", "row.start")
-    ranked = grouped.join(bases, ["length", "group"]).withColumn("rank", F.col("base") + F.row_number().over(in_group) - 1)
+    rank = F.col("base") + F.row_number().over(in_group) - 1
+    ranked = grouped.join(bases, ["length", "group"]).withColumn("rank", rank)
 
     # Each length adds at most three patterns, so the capacity alone bounds this broadcast.
     names = ["slot_length", "first_rank", "end_rank", "repeats", "first_sequence", "first_offset"]
     columns = np.array(list(_slots(shortest_pack_first(histogram, capacity))), np.int64).reshape(-1, len(names)).T
     slots = pieces.sparkSession.createDataFrame(pa.table(dict(zip(names, columns))))
-    takes = (F.col("length") == F.col("slot_length")) & F.col("rank").between(F.col("first_rank"), F.col("end_rank") - 1)
+    takes = F.expr("length = slot_length AND first_rank <= rank AND rank < end_rank")
     return unboxed(
         ranked.join(F.broadcast(slots), takes),
         sequence_id=F.expr("first_sequence + (rank - first_rank) div repeats"),

@@ -77,7 +77,8 @@ def drop_rejected(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 def _limits(scored: DataFrame, quantile: float, min_trusted: int) -> DataFrame:
     """Per language, the last bins of the ``head``, of the ``middle``, and within the ``limit`` of good text."""
-    histogram = staged(scored.groupBy("lang", "bin").agg(F.count("*").alias("all"), F.count_if("is_yardstick").alias("good")))
+    counts = [F.count("*").alias("all"), F.count_if("is_yardstick").alias("good")]
+    histogram = staged(scored.groupBy("lang", "bin").agg(*counts))
 
     def reaching(share: float, of: str) -> Column:
         return F.min(F.when(F.col(of) >= share, F.col("bin")))
@@ -91,7 +92,8 @@ def _limits(scored: DataFrame, quantile: float, min_trusted: int) -> DataFrame:
             }
         )
 
-    together = histogram.groupBy(F.lit("").alias("lang"), "bin").agg(*[F.sum(name).alias(name) for name in ("all", "good")])
+    totals = [F.sum(name).alias(name) for name in ("all", "good")]
+    together = histogram.groupBy(F.lit("").alias("lang"), "bin").agg(*totals)
     pooled = with_shares(together).agg(reaching(quantile, "good_share")).first()[0]
     borrowed = None if pooled is None else F.greatest(F.lit(pooled), reaching(1 / 2, "all_share"))
     limit = F.when(F.sum("good") >= min_trusted, reaching(quantile, "good_share")).otherwise(borrowed)

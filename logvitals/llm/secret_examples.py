@@ -48,7 +48,9 @@ _SECRET_NAMES = (
     "client_secret", "auth_token", "db_password", "credential",
 )
 _PLAIN_NAMES = ("id", "commit", "sha256", "md5", "checksum", "etag", "request_id", "version", "name", "host", "{word}")
-_ASSIGNMENTS = (("{}=", ""), ("{} = ", ""), ("{}: ", ""), ('{} = "', '"'), ("{}='", "'"), ('"{}": "', '",'), ("--{} ", ""))
+_ASSIGNMENTS = (
+    ("{}=", ""), ("{} = ", ""), ("{}: ", ""), ('{} = "', '"'), ("{}='", "'"), ('"{}": "', '",'), ("--{} ", ""),
+)
 _INTRODUCTIONS = (
     ("Authorization: Bearer ", ""),
     ("Authorization: Basic ", ""),

@@ -169,7 +169,8 @@ def _templates(tokens: Tokens) -> Iterator[np.ndarray]:
     cast[cast & _DIGIT == 0] |= _NOT_HEX
     length = np.searchsorted(_LENGTH_STEPS, np.diff(bounds), "right").astype(np.int16)
     name = numbers_in(pc.ascii_lower(tokens.forms), pa.array(_LEXICON))
-    symbol = (2 * np.where(name > 0, name, 1 + len(_LEXICON) + length * _CASTS + cast) + tokens.is_glued).astype(np.int16)
+    shape = 1 + len(_LEXICON) + length * _CASTS + cast
+    symbol = (2 * np.where(name > 0, name, shape) + tokens.is_glued).astype(np.int16)
 
     laid_out, places = arrays.spaced(symbol[tokens.form_of], tokens.offsets, max(map(abs, _NEIGHBOURS)))
     for step in _NEIGHBOURS:

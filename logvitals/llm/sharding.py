@@ -18,7 +18,7 @@ from logvitals.sources.scratch import staged
 def assign_shards(
     rows: DataFrame, dimensions: Sequence[str], shards: int, tie_break: Sequence[str] = ("doc_id",), bits: int = 8
 ) -> DataFrame:
-    """Add ``curve_index``, ``shard`` and ``slot``: the rows in curve order, cut into runs at most one row apart in size.
+    """Add ``curve_index``, ``shard`` and ``slot``: the rows in curve order, cut into runs that differ by a row at most.
 
     Each dimension is quantised into ``2 ** bits`` cells by the share of all rows that sort before a value, so any
     orderable type will do and skew does no harm. ``slot`` numbers the rows of a shard from 0.

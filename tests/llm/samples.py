@@ -26,7 +26,7 @@ ODD_TEXTS = [
     (9005, "two texts"),
     (None, "twice the same row"),
     (None, None),
-    (-9006, "İstanbul ſ 東京 🙂\x00\x1c end"),
+    (-9006, "İstanbul\xa0ſ 東京 🙂\x00\x1c\N{LINE SEPARATOR}end"),
 ]
 # Names that the operators use for columns of their own.
 WORKING_NAMES = "row text_hash digest shard node rank length group lot covered position bin _block _salt _place col"

@@ -16,7 +16,7 @@ from logvitals.llm import byte_bpe, queries
 from tests.comparison import records, tuples
 from tests.llm.samples import ODD_TEXTS, cluttered, documents, prose
 
-FRAGMENTS = [*"aeinst'  \n\n\t \x1c\x85.!=017é東🙂", "'ll", "'re", "tion", "the", "    ", "<|endoftext|>"]
+FRAGMENTS = [*"aeinst'  \n\n\t\xa0\x1c\x85.!=017é東🙂", "'ll", "'re", "tion", "the", "    ", "<|endoftext|>"]
 tricky_texts = st.lists(st.sampled_from(FRAGMENTS), max_size=120).map("".join)
 
 

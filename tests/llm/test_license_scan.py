@@ -31,7 +31,8 @@ def test_every_template_is_told_from_all_others_wherever_it_stands():
 def test_coverage_follows_the_damage():
     words = MIT_TERMS.split()
     # Deliberately damaged copies of the terms.
-    reworded, with_insertion = edited(Random(8), " ".join(words), 20), " ".join(words[:80] + ["extra"] * 15 + words[80:])
+    reworded = edited(Random(8), " ".join(words), 20)
+    with_insertion = " ".join(words[:80] + ["extra"] * 15 + words[80:])
     found = find(reworded, with_insertion, " ".join(words[:120]), " ".join(words[:40]))
     assert [[round(match[4], 1) for match in matches] for matches in found] == [[0.9], [1.0], [0.7], []]
 

@@ -57,7 +57,8 @@ def test_documents_can_be_read_back_from_the_sequences(cluster_like):
 
     for number, sequence in sequences.items():
         assert sequence["n_tokens"] == filled[number] <= capacity
-        assert np.frombuffer(sequence["token_ids"], ID_TYPE)[filled[number] :].tolist() == [7] * (capacity - filled[number])
+        padding = np.frombuffer(sequence["token_ids"], ID_TYPE)[filled[number] :]
+        assert padding.tolist() == [7] * (capacity - filled[number])
     assert filled.total() > 0.97 * capacity * len(sequences)
 
 

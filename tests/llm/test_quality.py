@@ -92,7 +92,8 @@ def test_junk_goes_and_clean_text_stays_in_each_language(spark):
     clean += [(700, prose(random, 50_000), "en"), (701, prose(random, 100), None), (702, "nieznany język", "pl")]
     # Deliberately spoilt texts.
     junk = [prose(random, 80).upper(), prose(random, 80).replace(" ", " | "), f"{WORDS[0]} " * 80, "qzx wvk jjp " * 20]
-    junk = [(800 + n, text, "en") for n, text in enumerate(junk)] + [(None, junk[0], "en"), (810, writers["en"](), "de")]
+    junk = [(None, junk[0], "en"), *[(800 + n, text, "en") for n, text in enumerate(junk)]]
+    junk.append((810, writers["en"](), "de"))
     rows = cluttered(documents(spark, clean + junk + ODD_TEXTS), "perplexity", "kept")
     verdicts = quality.classify(rows, spark.range(400).toDF("doc_id"))
 

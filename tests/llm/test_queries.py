@@ -7,18 +7,17 @@ import re
 import zlib
 from random import Random
 
+import duckdb
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from logvitals.llm import queries
+from logvitals.llm import queries, statements
 from logvitals.llm.byte_bpe import ID_TYPE
-from tests.comparison import records, tuples
+from tests.comparison import assert_same, records, tuples
 from tests.helpers import outcome, session_with
 from tests.llm.samples import DOCUMENTS, EMBEDDINGS, ODD_TEXTS, cluttered, documents, edited, prose
-from tests.llm.test_jaccard_join import brute_force
-from tests.llm.test_line_dedup import in_one_pass
 from tests.samples import write_file
 
 LABELS = "doc_id bigint, quality int, toxic int"
@@ -57,10 +56,20 @@ def sha256(data):
     return hashlib.sha256(data).hexdigest()
 
 
-def test_components_and_lines_match_brute_force(spark, folder, texts):
-    assert tuples(queries.document_components(spark, folder)) == brute_force(texts.items())
-    cut = tuples(queries.deduplicated_lines(spark, folder))
-    assert [(text, removed) for _, text, _, removed in cut] == list(in_one_pass(texts.values()))
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (queries.document_components, statements.DOCUMENT_COMPONENTS_SQL),
+        (queries.deduplicated_lines, statements.DEDUPLICATED_LINES_SQL),
+        (queries.nearest_embeddings, statements.NEAREST_EMBEDDINGS_SQL),
+    ],
+    ids=["components", "lines", "nearest"],
+)
+def test_query_matches_its_sql(spark, folder, query, sql):
+    with duckdb.connect(config={"temp_directory": ""}) as connection:
+        for name in ("documents", "embeddings"):
+            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        assert_same(query(spark, folder), connection.sql(sql).to_arrow_table())
 
 
 def test_token_digests_match_the_tokenizer(spark, folder, texts, tokenizer):
@@ -76,7 +85,8 @@ def test_token_digests_match_the_tokenizer(spark, folder, texts, tokenizer):
 
 
 def test_shards_describe_every_document(spark, folder, texts):
-    assert tuples(queries.document_shards(spark, folder).select("doc_id", "size", "text_crc32", "law", "grown_shard")) == [
+    described = queries.document_shards(spark, folder).select("doc_id", "size", "text_crc32", "law", "grown_shard")
+    assert tuples(described) == [
         (doc_id, len(text.encode()) + 1, zlib.crc32(text.encode()), "rows", None) for doc_id, text in texts.items()
     ]
 
@@ -91,7 +101,8 @@ def test_secret_spans_include_all_that_the_plain_patterns_find(spark, folder, te
     assert len(found) == len(texts) and any(row["spans"] for row in found)
     for row in found:
         text = texts[row["doc_id"]]
-        spans = [(kind, *at.span(1)) for kind, rule, least in rules for at in re.finditer(rule, text) if len(at[1]) >= least]
+        matches = [(kind, match, least) for kind, rule, least in rules for match in re.finditer(rule, text)]
+        spans = [(kind, *match.span(1)) for kind, match, least in matches if len(match[1]) >= least]
         listed = [":".join(map(str, span)) for span in sorted(spans, key=lambda span: span[1])]
         assert row["base_sha256"] == sha256(",".join(listed).encode()) and set(listed) <= set(row["spans"].split(","))
         assert all(row[f"n_{kind}"] == [span[0] for span in spans].count(kind) for kind, _, _ in rules)
@@ -115,7 +126,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, tokenizer):
     rows = [*clean.items(), (2, clean[2]), *[(1000 + n, text) for n, (text, _) in enumerate(planted)]]
     corpus = documents(spark, [(doc_id, text, "en", "web", len(text)) for doc_id, text in rows] + ODD_TEXTS)
     cluttered(corpus).write.parquet(str(tmp_path / "documents.parquet"))
-    write_file(tmp_path / "labels.parquet", [{"doc_id": n, "quality": 1} for n in range(150)] + [{"doc_id": 1000}], LABELS)
+    labels = [{"doc_id": n, "quality": 1} for n in range(150)] + [{"doc_id": 1000}]
+    write_file(tmp_path / "labels.parquet", labels, LABELS)
 
     ids = {}
     for piece in records(corpus_pipeline.run(spark, str(tmp_path)).where("doc_id BETWEEN 0 AND 2000").orderBy("start")):

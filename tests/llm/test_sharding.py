@@ -23,7 +23,7 @@ def test_the_curve_visits_every_cell_once_in_single_steps(dimensions, bits):
 
 @pytest.mark.parametrize("count", [3, 1003])
 def test_shards_are_even_gapless_runs_of_the_curve_despite_nulls_and_ties(cluster_like, count):
-    usual = [(n, "x" * 100_000 * (n == 0), ["en", "de", None][n % 3], f"s{min(n % 20, 5)}", n % 4) for n in range(count)]
+    usual = [(n, "x" * 10**5 * (n == 0), ["en", "de", None][n % 3], f"s{min(n % 20, 5)}", n % 4) for n in range(count)]
     rows = cluttered(documents(cluster_like, (ODD_TEXTS + usual)[:count]), "slot")
     assigned = sharding.assign_shards(rows, ["lang", "source", "n_chars"], 8)
     assert tuples(assigned.drop("shard", "slot", "curve_index")) == tuples(rows.drop("shard", "slot"))
