@@ -45,10 +45,11 @@ def sender_alerts(deliveries: DataFrame, limits: Limits = USUAL_LIMITS) -> DataF
     )
     latest = F.lit(counts.agg(F.max(interval)).first()[0]).cast("bigint")
 
+    breaches = Window.partitionBy("monitor", "service_tag").orderBy(interval)
     spells = (
         counts.unpivot(["service_tag", "interval", "rows"], ["malformed", "lag"], "monitor", "affected_rows")
         .where((affected >= limits.min_rows) & (affected / F.col("rows") >= limits.min_share))
-        .withColumn("run", interval - F.row_number().over(Window.partitionBy("monitor", "service_tag").orderBy(interval)))
+        .withColumn("run", interval - F.row_number().over(breaches))
         .groupBy("monitor", "service_tag", "run")
         .agg(F.min(interval).alias("first"), F.max(interval).alias("last"), F.sum(affected).alias("affected_rows"))
         .drop("run")

@@ -119,7 +119,7 @@ def _covered(accepted: DataFrame, minutes: DataFrame, unnamed: Column) -> DataFr
     """Each distinct question with the ``minutes`` in its range that share one of its ``scopes``."""
     scopes = F.coalesce(F.transform("services", _service_scope), unnamed)
     asked = accepted.drop("request_id", "names").distinct().withColumn("scope", F.explode(scopes)).drop("services")
-    points = minutes.select("*", F.explode("scopes").alias("scope"), clock.minute_number("minute_bucket").alias("minute"))
+    points = minutes.withColumn("scope", F.explode("scopes")).withColumn("minute", clock.minute_number("minute_bucket"))
     return range_join(points, staged(asked), ["scope"], "minute", "first_minute", "asked_minute")
 
 
@@ -207,7 +207,7 @@ def answer_quality(given: DataFrame, requests: DataFrame, deliveries: DataFrame,
 
 def _side_by_side(answers: Sequence[DataFrame], names: Sequence[str]) -> DataFrame:
     """Per figure, the lowest and highest value in each set of answers, boxed so that a null value differs from none."""
-    labelled = [rows.select(*_ANSWER_KEY, "metric_value", F.lit(name).alias("of")) for rows, name in zip(answers, names)]
+    labelled = [rows.select(*_ANSWER_KEY, "metric_value", F.lit(of).alias("of")) for rows, of in zip(answers, names)]
     extremes = [
         fold(F.when(F.col("of") == name, F.struct("metric_value"))).alias(f"{name}_{end}")
         for name in names

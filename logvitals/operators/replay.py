@@ -7,7 +7,7 @@ at every whole minute, a *tick*, counted in minutes since the epoch.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logvitals.functions import clock, ordered
@@ -34,7 +34,8 @@ def exact_history(deliveries: DataFrame) -> DataFrame:
     landed = F.unix_micros("landed_at").alias("visible_from")
     stored = staged(winners.select("event_id", "service", minute_bucket(), "status_code", "latency_ms", landed))
     # Newest first, the earliest of the landings so far is that of the copy which took over.
-    later = ordered.with_preceding(stored, ["event_id"], [F.desc("visible_from")], maxima={"next": -F.col("visible_from")})
+    successor = {"next": -F.col("visible_from")}
+    later = ordered.with_preceding(stored, ["event_id"], [F.desc("visible_from")], maxima=successor)
     return later.withColumn("visible_through", -F.col("next") - 1).drop("event_id", "next")
 
 

@@ -66,7 +66,8 @@ def flatten(deliveries: DataFrame, repairs: Repairs | None = None) -> DataFrame:
     parsed = strict_json.with_values(deliveries, "_values", "raw_payload", PAYLOAD_KEYS)
     if repairs:
         values = {key: F.col("_values")[index] for index, key in enumerate(PAYLOAD_KEYS)}
-        values |= {key: F.regexp_replace(values[key], rf"\A(?:{fault})\z", fix) for key, (fault, fix) in repairs.items()}
+        for key, (fault, fix) in repairs.items():
+            values[key] = F.regexp_replace(values[key], rf"\A(?:{fault})\z", fix)
         parsed = parsed.withColumn("_values", F.when(F.isnotnull("_values"), F.array(*values.values())))
     return parsed.withColumns(conversions).select(*deliveries.columns, typed)
 

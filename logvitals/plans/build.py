@@ -57,7 +57,9 @@ def build_silver(warehouse: Warehouse, deliveries: DataFrame) -> None:
     build_quarantine(warehouse, flat)
 
     def with_released(copies: DataFrame) -> DataFrame:
-        return copies.union(released_copies(warehouse).select(copies.columns)) if warehouse.released.exists() else copies
+        if warehouse.released.exists():
+            return copies.union(released_copies(warehouse).select(copies.columns))
+        return copies
 
     columns = [*silver.SILVER_COLUMNS, "payload_digest"]
     copies = with_released(flat.where(silver.is_valid() & silver.is_request()).select(columns))

@@ -24,7 +24,8 @@ from logvitals.sources.warehouse import Warehouse
 def upsert_silver(warehouse: Warehouse, flat: DataFrame, label: str, within: Column | None = None) -> None:
     """Let flattened deliveries compete with the stored copies, which lie ``within`` some hours, if those are known."""
     events = build.uncorrected(warehouse, silver.latest_copies(silver.request_copies(flat)))
-    merge.upsert(warehouse.silver, events, silver.latest_first(), label, within, partial(_with_tied_payloads, warehouse))
+    with_payloads = partial(_with_tied_payloads, warehouse)
+    merge.upsert(warehouse.silver, events, silver.latest_first(), label, within, with_payloads)
 
 
 def update_gold(warehouse: Warehouse, label: str) -> None:

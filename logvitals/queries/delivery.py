@@ -62,7 +62,8 @@ def ingest_counters(spark: SparkSession, source: Source) -> DataFrame:
 
 def committed_offsets(spark: SparkSession, source: Source) -> DataFrame:
     """The offset from which each channel can resume without losing rows."""
-    return channels.committed_offsets(recording.landed(spark, source), recording.table(spark, source, "channel_reports"))
+    progress_lines = recording.table(spark, source, "channel_reports")
+    return channels.committed_offsets(recording.landed(spark, source), progress_lines)
 
 
 def offset_gaps(spark: SparkSession, source: Source) -> DataFrame:

@@ -58,7 +58,8 @@ def health_grid(spark: SparkSession, source: Source, now: datetime | None = None
 def current_root_cause(spark: SparkSession, source: Source, now: datetime | None = None) -> DataFrame:
     """The dependencies and messages behind each service that is degrading."""
     now = clock.resolve(now)
-    return dashboard.current_root_cause(recording.events(spark, source, "event_id", "dependency", "message", by=now), now)
+    events = recording.events(spark, source, "event_id", "dependency", "message", by=now)
+    return dashboard.current_root_cause(events, now)
 
 
 def dashboard_replay(spark: SparkSession, source: Source) -> DataFrame:

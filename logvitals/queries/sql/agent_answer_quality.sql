@@ -15,7 +15,8 @@ WITH figures AS (
                     THEN 'agreeing'
                 ELSE 'differing'
            END AS grade,
-           due IS NOT NULL AND NOT coalesce(abs(settled[1] - due[1]) <= 1e-6, settled IS NOT DISTINCT FROM due) AS drifted
+           due IS NOT NULL
+               AND NOT coalesce(abs(settled[1] - due[1]) <= 1e-6, settled IS NOT DISTINCT FROM due) AS drifted
     FROM figures
     WHERE said IS NOT NULL OR due IS NOT NULL
 )

@@ -71,5 +71,6 @@ def kafka_records(rows: DataFrame) -> DataFrame:
 
 
 def _file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream
+    # By default Spark silently skips a file that is dated a week before the newest, such as one moved in late.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -57,7 +57,7 @@ class Layout:
         return among(F.col("period"), rows.select(self.own_period()))
 
     def at(self, rows: DataFrame) -> Column:
-        """Like :meth:`around`, but it also skips the files and row groups between the few instants that ``rows`` have."""
+        """Like :meth:`around`; where ``rows`` have few instants, it also skips the row groups between them."""
         instants = [row[0] for row in rows.select(F.unix_micros(self.time_column)).distinct().take(_MOST_INSTANTS + 1)]
         if len(instants) > _MOST_INSTANTS:
             return self.around(rows)

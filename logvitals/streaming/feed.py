@@ -42,7 +42,7 @@ def run_in_landing_order(
     files_per_batch: int | None = None,
     rows_per_file: int = ROWS_PER_FILE,
 ) -> RunReport:
-    """Run ``job`` on a stream that yields all its new files in each batch. The sorted copy is kept under ``progress``."""
+    """Run ``job`` on a stream that yields all its new files in each batch. ``progress`` also holds the sorted copy."""
     ordered = Journal(warehouse.spark, f"{progress}/ordered", deliveries.drop("origin").schema.toNullable().toDDL())
     cores = warehouse.spark.sparkContext.defaultParallelism
 

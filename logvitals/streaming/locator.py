@@ -32,7 +32,8 @@ class Locator:
         reader = rows.sparkSession.readStream.schema(table.schema).option("recursiveFileLookup", True)
         written = reader.parquet(f"{table.path}/commit=*.{{replace,append,amend}}.[^{STREAM_MARK}]*")
         own, others = (self._timed(side).select(self._key, table.own_period().alias("_at")) for side in (rows, written))
-        state = own.union(others).groupBy("_key").agg(F.collect_set("_at").alias("_periods"), F.count("*").alias("_seen"))
+        sightings = [F.collect_set("_at").alias("_periods"), F.count("*").alias("_seen")]
+        state = own.union(others).groupBy("_key").agg(*sightings)
         return rows.unionByName(state, allowMissingColumns=True)
 
     def detach(self, batch: DataFrame, label: str) -> tuple[DataFrame, Column]:
@@ -56,7 +57,8 @@ class Locator:
         unknown = []
         for commit in newest_first:
             writer = stream_of(commit.label)
-            is_learnt = writer == stream_of(label) if writer else commit in self._before_start and commit not in since_own
+            was_listed = commit in self._before_start and commit not in since_own
+            is_learnt = writer == stream_of(label) if writer else was_listed
             if not is_learnt:
                 unknown.append(commit)
             if commit.kind == "replace":

@@ -98,7 +98,8 @@ def _start_located(
 
 def _not_yet_quarantined(warehouse: Warehouse, invalid: DataFrame) -> DataFrame:
     """Leave out the Bronze files, or whole batches of them, that a rebuild or another refresh has been through."""
-    done = warehouse.quarantine.read(warehouse.quarantine.around(invalid)).select(F.col("origin").alias("done")).distinct()
+    stored = warehouse.quarantine.read(warehouse.quarantine.at(invalid))
+    done = stored.select(F.col("origin").alias("done")).distinct()
     for name in (F.col("origin"), F.substring_index("origin", ".", 1)):
         invalid = invalid.join(done, name == F.col("done"), "left_anti")
     return invalid

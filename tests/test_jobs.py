@@ -61,7 +61,8 @@ def test_backfill_repairs_its_range_and_nothing_else(spark, warehouse):
 
 
 def test_a_backfill_lasts_and_a_refresh_after_it_equals_a_full_build(spark, warehouse):
-    build.build_all(warehouse, frame(spark, [delivery(payload(n, at(n))) for n in (0, 100)] + [delivery(payload("out"))]))
+    built = [payload(0), payload(100, at(100)), payload("out")]
+    build.build_all(warehouse, frame(spark, list(map(delivery, built))))
     missed = [payload(1), payload(2), payload(100), payload("out", at(-100))]
     landing.append_deliveries(warehouse, frame(spark, [delivery(text, at(1)) for text in missed]), "missed")
     repair.backfill_gold(warehouse, warehouse.bronze.read(), at(0), at(1))
@@ -76,7 +77,7 @@ def test_a_backfill_lasts_and_a_refresh_after_it_equals_a_full_build(spark, ware
 
 
 def test_a_replay_outlasts_failures_reruns_ties_and_rebuilds(spark, warehouse, monkeypatch):
-    # Deliberately faulty latencies: three that the repair mends, of which one is a heartbeat, and three that it does not.
+    # Deliberately faulty latencies: three that the repair mends, one of them a heartbeat, and three that it does not.
     mended = [payload("new", latency_ms="120ms"), payload("moved", at(5), latency_ms="7ms")]
     mended += [payload("beat", level="HEARTBEAT", latency_ms="1ms")]
     hopeless = [payload(1, latency_ms="1.5ms"), payload(2, latency_ms="9" * 11 + "ms"), payload(None, latency_ms="1ms")]
@@ -96,7 +97,8 @@ def test_a_replay_outlasts_failures_reruns_ties_and_rebuilds(spark, warehouse, m
             ("api", at(5), 1, 0, 0.0, 7.0, 1),
         ]
         assert_same(warehouse.serving.read(), warehouse.gold.read())
-        assert tuples(warehouse.quarantine.read().select("reason")) == [("bad_latency_ms",)] * 2 + [("missing_event_id",)]
+        reasons = tuples(warehouse.quarantine.read().select("reason"))
+        assert reasons == [("bad_latency_ms",)] * 2 + [("missing_event_id",)]
     assert (warehouse.released.read().count(), warehouse.bronze.read().count()) == (6, 11)
 
 

@@ -6,7 +6,18 @@ import re
 
 import pytest
 
-from logvitals.operators import broker, channels, dashboard, drilldown, gold, incidents, quality, questions, silver, traces
+from logvitals.operators import (
+    broker,
+    channels,
+    dashboard,
+    drilldown,
+    gold,
+    incidents,
+    quality,
+    questions,
+    silver,
+    traces,
+)
 from logvitals.queries import recording
 from logvitals.sources import inputs, schemas
 from tests.samples import SNAPSHOT_AT, at, delivery, frame, minute, payload, write_file

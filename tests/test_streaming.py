@@ -21,7 +21,7 @@ from logvitals.sources.table import Table
 from logvitals.sources.warehouse import Warehouse
 from logvitals.streaming import bounded, ingest, notifications, refresh
 from logvitals.streaming.feed import arrivals, run_in_landing_order
-from logvitals.streaming.runtime import UNTIL_DRAINED, Schedule, finish
+from logvitals.streaming.runtime import UNTIL_DRAINED, Schedule, finish, run_chain, start_batches
 from tests import awkward
 from tests.comparison import assert_same, records, run_sql, tuples
 from tests.helpers import failing_writes, outcome, rows_read, session_with
@@ -326,6 +326,19 @@ def test_a_continuous_stream_takes_files_as_they_arrive(spark, warehouse, tmp_pa
     assert tuples(warehouse.bronze.read().select("raw_payload")) == [("first",), ("second",)]
 
 
+def test_a_live_chain_stops_with_the_error_of_any_of_its_streams(spark, warehouse, tmp_path):
+    write_file(tmp_path / "source" / "1.parquet", [delivery("first")])
+    source, live = inputs.stream_parquet(spark, str(tmp_path / "source"), schemas.DELIVERIES), Schedule("1 second")
+
+    def give_up(batch, label):
+        raise ValueError(f"gave up on {batch.first().raw_payload}")
+
+    landing_job = partial(ingest.land_deliveries, source, warehouse, str(tmp_path / "one"), live)
+    with pytest.raises(StreamingQueryException, match="gave up on first"):
+        run_chain(live, landing_job, partial(start_batches, warehouse.bronze.stream(), give_up, f"{tmp_path}/2", live))
+    assert not spark.streams.active
+
+
 def test_each_log_file_is_read_once_and_no_line_is_lost(spark, warehouse, tmp_path):
     texts = [None, "", "{", "two\nlines\r é", "two\nlines\r é"]
     intact = [json.dumps({"raw_payload": text, "landed_at": "2026-03-03T00:00:00.000001Z"}) for text in texts]

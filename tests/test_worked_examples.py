@@ -12,7 +12,8 @@ from tests.samples import at, delivery, event, frame, minute, payload
 
 
 def test_offset_gaps(spark):
-    tokens = [("3", 5), ("03", 4), ("4", 6), ("4", 9), ("6", 7), ("10", 8), ("0", 1), ("5 ", 1), ("9" * 19, 1), (None, 1)]
+    tokens = [("3", 5), ("03", 4), ("4", 6), ("4", 9), ("6", 7), ("10", 8)]
+    tokens += [(unusable, 1) for unusable in ("0", "5 ", "9" * 19, None)]
     rows = [delivery(None, at(landed), offset_token=token) for token, landed in tokens]
     rows += [delivery(None, channel_id=2, offset_token=token) for token in "12"]
     rows += [delivery(None, channel_id=3, offset_token="9" * 18)]
