@@ -6,7 +6,7 @@ incidents, so the search is exact without comparing them pairwise:
 1. Incidents with the same set of words share a *wording*, and only wordings are compared.
 2. A few recent incidents give each incident a *floor*, a similarity that its best matches must reach.
 3. The search goes down through levels of similarity, and an incident retires once its floor has reached the level.
-   Wordings that alike share one of the rarest few words of each (prefix and position filtering: Xiao et al.,
+   Wordings that alike share two of the rarest few words of each (prefix and position filtering: Xiao et al.,
    "Efficient Similarity Joins for Near Duplicate Detection", 2008), so only those words are indexed and looked up.
 4. Of each wording found, only the latest incidents that were over in time can place.
 
@@ -84,10 +84,11 @@ def near_wordings(seekers: DataFrame, members: DataFrame, wordings: DataFrame, l
     The wordings that hold a common word are indexed in several parts, so that no task has to meet them all.
     """
     size, other_size, floor = F.col("wording.size"), F.col("other_wording.size"), F.col("lowest_floor")
+    needed = floor * (size + other_size) / (1 + floor)
     parts = F.ceil(F.col("entry.frequency") / _WORDINGS_PER_PART)
 
     def prefixes(groups: DataFrame, least: Column | float) -> DataFrame:
-        prefix = F.slice("words", 1, (size - F.ceil(least * size) + 1).cast("int"))
+        prefix = F.slice("words", 1, (size - F.ceil(least * size) + 2).cast("int"))
         entries = groups.join(wordings, "wording").select(*groups.columns, F.posexplode(prefix).alias("place", "entry"))
         return entries.withColumns({"word": F.col("entry.word"), "words_left": size - F.col("place")})
 
@@ -105,9 +106,11 @@ def near_wordings(seekers: DataFrame, members: DataFrame, wordings: DataFrame, l
         probes.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
         .join(index, ["pool", "word", "part"])
         .where((F.col("first_end") < F.col("last_start")) & (F.col("wording") != F.col("other_wording")))
-        .where(F.least("words_left", "other_words_left") * (1 + floor) >= floor * (size + other_size))
-        .select(*_GROUP, "other_wording", "first_end")
-        .distinct()
+        .where(F.least("words_left", "other_words_left") + 1 >= needed)
+        .groupBy(*_GROUP, "other_wording", "first_end", "lowest_floor")
+        .count()
+        .where(F.col("count") >= F.least(needed, F.lit(2)))
+        .drop("count", "lowest_floor")
     )
 
 
