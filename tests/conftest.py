@@ -21,7 +21,7 @@ def spark() -> SparkSession:
     """A session in a zone that is not a whole number of hours from UTC, so that any reliance on it shows."""
     settings = {
         "spark.driver.memory": "6g",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.ui.showConsoleProgress": "false",
@@ -66,7 +66,7 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 @pytest.fixture(scope="module")
 def run_ahead(request: pytest.FixtureRequest) -> Iterator[Callable[[Callable, Callable], dict[tuple, Future]]]:
     """Start the work for all selected cases of a test at once. Small Spark jobs mostly wait, so they overlap well."""
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with ThreadPoolExecutor(max_workers=6) as pool:
 
         def start(test: Callable, work: Callable) -> dict[tuple, Future]:
             cases = [item.callspec.params for item in request.session.items if item.function is test]
