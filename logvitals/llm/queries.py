@@ -33,7 +33,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents that reviewers found good, and none found bad or toxic."""
+    """The documents that are labelled good, and nowhere bad or toxic."""
     is_good = (F.min("quality") == 1) & (F.zeroifnull(F.max("toxic")) == 0)
     return read_table(spark, data_dir, "labels").groupBy("doc_id").agg(is_good.alias("is_good")).where("is_good")
 
