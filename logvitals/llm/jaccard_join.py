@@ -74,7 +74,7 @@ def similarity_join(
         )
         regions = _leaf_regions(_root_regions(classes, reach), reach, core_radius, task_shingles)
         found = staged(_links(regions, similarity, task_shingles))
-        figures = staged(
+        figures = (
             with_components(classes.select("node", "digest", "copies"), found)
             .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
             .select("digest", "component", (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"))
@@ -102,8 +102,8 @@ def _root_regions(classes: DataFrame, reach: float) -> DataFrame:
     postings = classes.select("node", F.explode("prefix").alias("shingle"))
     led = with_totals(postings, ["shingle"], ["node"], root=(F.min, "node"))
     edges = staged(led.where(F.col("node") != F.col("root")).select("node", "root").distinct())
-    nodes = edges.select(F.explode(F.array("node", "root")).alias("node")).distinct()
-    return classes.join(with_components(nodes, edges), "node").select(
+    ends = edges.select(F.explode(F.array("node", "root")).alias("node"))
+    return with_components(classes.join(ends, "node", "left_semi"), edges).select(
         F.col("component").alias("region"),
         F.lit(voronoi.first_radius(reach)).alias("radius"),
         F.lit(None).cast("bigint").alias("parent_weight"),
@@ -116,29 +116,29 @@ def _root_regions(classes: DataFrame, reach: float) -> DataFrame:
 
 
 def _leaf_regions(regions: DataFrame, reach: float, core_radius: float, capacity: int) -> DataFrame:
-    """Split regions until each fits a task or has stopped shrinking. Rows carry the figures of their region."""
+    """Split regions until each fits a task or is a crowd. The rows of a crowd carry its figures; others have nulls."""
     weight = F.greatest(F.length("shingles") / 8, F.lit(_LEAST_WEIGHT)).cast("bigint")
     in_core = F.col("in_core")
-    shrank = F.coalesce(F.col("weight") <= voronoi.SHRINKAGE * F.col("parent_weight"), F.lit(True))
-    is_due = (F.col("weight") > capacity) & shrank
+    shrank = F.coalesce(F.sum(weight) <= voronoi.SHRINKAGE * F.max("parent_weight"), F.lit(True))
+    # Where the usual set is within reach of the pivot, the windows of any cells would take in nearly all of them.
+    is_roomy = F.sum((F.col("to_pivot") > reach).cast("int")) * 2 > F.count("*")
+    figures = [
+        F.sum(weight).alias("weight"),
+        (shrank & is_roomy).alias("is_due"),
+        F.sum(F.when(in_core, weight).otherwise(0)).alias("core_weight"),
+        F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
+        F.sum(F.when(in_core & F.col("at_home"), F.col("copies")).otherwise(0)).alias("core_home_copies"),
+        F.min(F.when(in_core, F.col("node"))).alias("core_root"),
+    ]
     leaves = []
     while True:
-        sized = staged(
-            with_totals(
-                staged(regions.withColumn("in_core", F.col("to_pivot") <= core_radius)),
-                ["region"],
-                ["node"],
-                weight=(F.sum, weight),
-                core_weight=(F.sum, F.when(in_core, weight).otherwise(0)),
-                core_copies=(F.sum, F.when(in_core, F.col("copies"))),
-                core_home_copies=(F.sum, F.when(in_core & F.col("at_home"), F.col("copies")).otherwise(0)),
-                core_root=(F.min, F.when(in_core, F.col("node"))),
-            )
-        )
-        leaves.append(sized.where(~is_due))
-        if sized.where(is_due).isEmpty():
+        regions = staged(regions.withColumn("in_core", F.col("to_pivot") <= core_radius))
+        large = staged(regions.groupBy("region").agg(*figures).where(F.col("weight") > capacity))
+        sized = regions.join(large, "region", "left")
+        leaves.append(sized.where("is_due IS NOT TRUE"))
+        if large.where("is_due").isEmpty():
             return reduce(DataFrame.unionByName, leaves)
-        regions = _split(sized.where(is_due), reach, capacity)
+        regions = _split(sized.where("is_due"), reach, capacity)
 
 
 def _split(regions: DataFrame, reach: float, capacity: int) -> DataFrame:
@@ -187,7 +187,7 @@ def _links(regions: DataFrame, similarity: Fraction, capacity: int) -> DataFrame
         return findings(node, copies, one, other)
 
     # The chunks of the rim come first, then those of the core. Each is paired with every chunk of the rim.
-    is_crowd = F.col("weight") > capacity
+    is_crowd = F.isnotnull("weight")
     in_core = is_crowd & F.col("in_core")
     rim_chunks = F.when(is_crowd, F.ceil(2 * (F.col("weight") - F.col("core_weight")) / capacity)).otherwise(1)
     core_chunks = F.when(is_crowd, F.ceil(2 * F.col("core_weight") / capacity)).otherwise(0)
