@@ -12,6 +12,7 @@ import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from logvitals.llm import arrays, tasks
 from logvitals.llm.rows import identity
 from logvitals.llm.tokens import numbers_in, tokenize
-from logvitals.sources.scratch import staged, staged_result
+from logvitals.sources.scratch import scope, staged, staged_result
 
 # Ids below those of the words: the two ends of a text, then the classes that stand for tokens outside the vocabulary.
 START, END, LOWER, TITLE, UPPER, NUMBER, OTHER, STUTTER = range(1, 9)
@@ -99,7 +100,7 @@ def train(documents: DataFrame, order: int = 3, vocabulary_size: int = 65_000, m
     spark = documents.sparkSession
     tasks.prepare(spark)
     texts = documents.select(tasks.readable().alias("text"))
-    vocabulary = Vocabulary(_commonest_tokens(texts, vocabulary_size), order)
+    vocabulary = Vocabulary(commonest_tokens(texts, vocabulary_size), order)
     return Model(vocabulary, staged_result(spark, lambda: _estimate(_counts(texts, vocabulary), vocabulary, min_count)))
 
 
@@ -148,6 +149,29 @@ def perplexities(documents: DataFrame, model: Model, passes: int = 4, task_ngram
     return staged_result(spark, score)
 
 
+def commonest_tokens(texts: DataFrame, size: int) -> pa.Array:
+    """Of the tokens seen at least twice in a column ``text``, the ``size`` commonest; ties go by spelling.
+
+    A plain top-k would fetch ``size`` tokens from every task. The count that the last place takes is therefore read
+    off a histogram of all counts first, and only the tokens that reach it are fetched.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _sliced(batches):
+            tokens = tokenize(batch["text"])
+            yield pa.record_batch({"word": tokens.forms, "count": np.bincount(tokens.form_of)})
+
+    tasks.prepare(texts.sparkSession)
+    counts = texts.mapInArrow(count, "word string, count bigint").where(F.octet_length("word") <= _LONGEST_WORD_BYTES)
+    with scope(texts.sparkSession):
+        totals = staged(counts.groupBy("word").agg(F.sum("count").alias("times")).where(F.col("times") > 1))
+        histogram = totals.groupBy("times").count().orderBy(F.desc("times")).limit(size).collect()
+        places = accumulate(row["count"] for row in histogram)
+        least = next((row.times for row, place in zip(histogram, places) if place >= size), 0)
+        ranked = totals.where(F.col("times") >= least).orderBy(F.desc("times"), "word")
+        return pa.array([row.word for row in ranked.limit(size).collect()], pa.string())
+
+
 def discounts(seen: Mapping[int, int]) -> tuple[float, ...]:
     """What to take off counts of 1, 2 and more, given how many n-grams were seen 1 to 4 times."""
     if not all(seen.get(count) for count in (1, 2, 3, 4)):
@@ -244,17 +268,6 @@ def _token_weights(model: Model) -> np.ndarray:
     return weights
 
 
-def _commonest_tokens(texts: DataFrame, size: int) -> pa.Array:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _sliced(batches):
-            tokens = tokenize(batch["text"])
-            yield pa.record_batch({"word": tokens.forms, "count": np.bincount(tokens.form_of)})
-
-    counts = texts.mapInArrow(count, "word string, count bigint").where(F.octet_length("word") <= _LONGEST_WORD_BYTES)
-    totals = counts.groupBy("word").agg(F.sum("count").alias("count")).where(F.col("count") > 1)
-    return pa.array([row.word for row in totals.orderBy(F.desc("count"), "word").limit(size).collect()], pa.string())
-
-
 def _counts(texts: DataFrame, vocabulary: Vocabulary) -> dict[int, DataFrame]:
     """By length, ``(gram, count)``: occurrences for the longest n-grams, distinct tokens before it for the others."""
 

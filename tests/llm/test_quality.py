@@ -111,3 +111,9 @@ def test_junk_goes_and_clean_text_stays_in_each_language(spark):
 def test_without_trusted_text_nothing_is_rejected(spark):
     verdicts = quality.classify(documents(spark, ODD_TEXTS), spark.range(0).toDF("doc_id"))
     assert tuples(verdicts.select("cutoff", "kept")) == [(None, True)] * len(ODD_TEXTS)
+
+
+@pytest.mark.parametrize("size", [1, 2, 4, 10])
+def test_the_vocabulary_takes_the_commonest_tokens_and_settles_ties_by_spelling(spark, size):
+    texts = spark.createDataFrame([("oak elm ash fir oak",)] * 3 + [("yew pine yew",), ("",)], "text string")
+    assert kneser_ney.commonest_tokens(texts, size).to_pylist() == ["oak", "ash", "elm", "fir", "yew"][:size]
