@@ -37,8 +37,13 @@ def rows_read(spark: SparkSession, query: StreamingQuery) -> int:
     context = spark.sparkContext
     tracker, scala = context.statusTracker(), context._jsc.sc()
     scala.listenerBus().waitUntilEmpty()
-    stages = {stage for job in tracker.getJobIdsForGroup(query.runId) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(scala.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    store, stages = scala.statusStore(), set()
+    for job in tracker.getJobIdsForGroup(query.runId):
+        # A long session soon forgets skipped stages, which read nothing. Those that ran must all be known still.
+        known = list(filter(None, map(tracker.getStageInfo, tracker.getJobInfo(job).stageIds)))
+        assert sum(stage.numCompletedTasks for stage in known) >= store.job(job).numCompletedTasks()
+        stages.update(stage.stageId for stage in known)
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
 
 
 @contextmanager
