@@ -114,7 +114,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     def number(kind: str) -> Column:
         return F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}")
 
-    return secret_scan.scan(_texts(spark, data_dir), tagger).select(
+    return secret_scan.scan(_texts(spark, data_dir), tagger, whole_matches=True).select(
         "doc_id",
         *map(number, kinds),
         F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),

@@ -88,15 +88,17 @@ def fit_tagger(examples: Sequence[Example]) -> crf.Chain:
     return crf.fit(features, tags, tokens.offsets, len(features) * _TEMPLATE_SIZE)
 
 
-def scan(documents: DataFrame, tagger: crf.Chain) -> DataFrame:
+def scan(documents: DataFrame, tagger: crf.Chain, whole_matches: bool = False) -> DataFrame:
     """Add ``secrets``, the ``(kind, start, end)`` of all spans in the whole ``text``, in code points, end exclusive.
 
     They are the matches of :data:`RULES`, and what the tagger finds that lies within none of those, ordered by start
     and then by kind as listed. A null or empty text has none, and long texts are scanned whole. Every row gives one
     row, whatever its other columns hold; one named ``secrets`` is replaced.
+
+    The span of an assignment is its value or, with ``whole_matches``, all from its keyword to the end of its value.
     """
     spans = "array<struct<kind: string, start: bigint, end: bigint>>"
-    found = tasks.over_texts(documents, lambda texts: pa.array(find(texts, tagger), _SPANS), spans)
+    found = tasks.over_texts(documents, lambda texts: pa.array(find(texts, tagger, whole_matches), _SPANS), spans)
     return documents.withColumn("secrets", found)
 
 
@@ -118,9 +120,9 @@ def redact(documents: DataFrame, tagger: crf.Chain, mask: str = "[REDACTED]") ->
     return documents.withColumn("text", F.coalesce(tasks.over_texts(documents, changed, "string"), "text"))
 
 
-def find(texts: pa.Array, tagger: crf.Chain) -> list[list[Span]]:
+def find(texts: pa.Array, tagger: crf.Chain, whole_matches: bool = False) -> list[list[Span]]:
     """The spans of each text."""
-    found = _matched(texts)
+    found = _matched(texts, whole_matches)
     for text, start, end in zip(*(values.tolist() for values in tagged(texts, tagger))):
         found[text].append((TAGGED, start, end))
     return [list(_without_repeats(sorted(spans, key=lambda span: span[1]))) for spans in found]
@@ -136,13 +138,14 @@ def tagged(texts: pa.Array, tagger: crf.Chain) -> tuple[np.ndarray, np.ndarray,
     return tokens.spans(inside[~continues[inside]], inside[~continues[inside + 1]])
 
 
-def _matched(texts: pa.Array) -> list[list[Span]]:
+def _matched(texts: pa.Array, whole_matches: bool = False) -> list[list[Span]]:
+    group = 0 if whole_matches else 1
     found: list[list[Span]] = [[] for _ in range(len(texts))]
     for rule in RULES:
         # Arrow's engine rules most texts out quickly, but cannot tell where the matches are.
         for text in np.flatnonzero(pc.match_substring_regex(texts, rule.pattern)):
             matches = re.finditer(rule.pattern, texts[text].as_py(), re.ASCII)
-            found[text] += [(rule.kind, *match.span(1)) for match in matches if len(match[1]) >= rule.least]
+            found[text] += [(rule.kind, *match.span(group)) for match in matches if len(match[1]) >= rule.least]
     return found
 
 

@@ -102,12 +102,23 @@ def test_secret_spans_include_all_that_the_plain_patterns_find(spark, folder, te
     for row in found:
         text = texts[row["doc_id"]]
         matches = [(kind, match, least) for kind, rule, least in rules for match in re.finditer(rule, text)]
-        spans = [(kind, *match.span(1)) for kind, match, least in matches if len(match[1]) >= least]
+        spans = [(kind, *match.span()) for kind, match, least in matches if len(match[1]) >= least]
         listed = [":".join(map(str, span)) for span in sorted(spans, key=lambda span: span[1])]
         assert row["base_sha256"] == sha256(",".join(listed).encode()) and set(listed) <= set(row["spans"].split(","))
         assert all(row[f"n_{kind}"] == [span[0] for span in spans].count(kind) for kind, _, _ in rules)
 
 
+def test_the_span_of_an_assignment_starts_at_its_keyword(spark, tmp_path):
+    random = Random(17)
+    # The credentials are made up for the test.
+    planted = ["é🙂 API_key\" = 'abcdefghijkl'", "passwd:0123456789abcdefG", "token=abcdefghijk", None]
+    corpus = documents(spark, list(enumerate([*planted, *(prose(random, 60) for _ in range(50))])))
+    corpus.write.parquet(str(tmp_path / "documents.parquet"))
+    found = records(queries.document_secrets(spark, str(tmp_path)).orderBy("doc_id"))
+    for row, spans in zip(found, [["assign:3:27"], ["assign:0:24", "hex:7:23"], [], []]):
+        assert row["base_sha256"] == sha256(",".join(spans).encode()) and set(spans) <= set(row["spans"].split(","))
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, tokenizer):
     random = Random(16)
     clean = {number: prose(random, 100) for number in range(200)}
