@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 _BITS_PER_GRID = 4
 _SALTS = 256
 _BITMAP_WORDS = 1 << 22
+_SPLIT_WORDS = 1 << 20
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -52,11 +53,19 @@ def might_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Data
 
     What is broadcast is the set words of a bitmap of hashed keys: four million rows at most, however many there are.
     """
+    return split_by_match(rows, others, keys, _BITMAP_WORDS)[0]
+
+
+def split_by_match(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], words: int = _SPLIT_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that :func:`might_match`, by a bitmap of so many ``words``, and the rest. No key is in both parts."""
     digest = F.xxhash64(*keys)
-    word = F.shiftright(digest, 6).bitwiseAND(_BITMAP_WORDS - 1)
+    word = F.shiftright(digest, 6).bitwiseAND(words - 1)
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), digest.bitwiseAND(63).cast("int"))
     bitmap = others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi"), rows.join(F.broadcast(bitmap), is_set, "left_anti")
 
 
 def range_join(

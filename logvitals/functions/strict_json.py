@@ -41,6 +41,15 @@ def with_values(rows: DataFrame, name: str, text: str, keys: tuple[str, ...]) ->
     return parsed.withColumn(name, _values(name, "_guarded", keys)).withColumn(name, unguarded).drop(*guards)
 
 
+def with_unchecked_values(rows: DataFrame, name: str, text: str, keys: tuple[str, ...]) -> DataFrame:
+    """The values of :func:`with_values` at a part of the cost, but a damaged text may have some too."""
+    guards, unguarded = _guards(name, text)
+    fields = F.from_json("_guarded", ", ".join(f"`{key}` string" for key in keys), _STANDARD_JSON)
+    parsed = rows.withColumns(guards).withColumn(name, fields)
+    values = F.array(*[F.col(name)[key] for key in keys])
+    return parsed.withColumn(name, values).withColumn(name, unguarded).drop(*guards)
+
+
 def with_tagged_object(rows: DataFrame, name: str, text: str) -> DataFrame:
     """Add a map of all fields in column ``text``; null unless that is one object with distinct keys.
 

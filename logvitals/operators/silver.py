@@ -72,6 +72,13 @@ def flatten(deliveries: DataFrame, repairs: Repairs | None = None) -> DataFrame:
     return parsed.withColumns(conversions).select(*deliveries.columns, typed)
 
 
+def sightings(deliveries: DataFrame) -> DataFrame:
+    """``event_id`` and ``event_ts`` as :func:`flatten` gives them, without the cost of validating whole payloads."""
+    parsed = strict_json.with_unchecked_values(deliveries, "_values", "raw_payload", ("event_id", "event_ts"))
+    event_id, event_ts = F.col("_values")[0], strict_json.to_instant(F.col("_values")[1])
+    return parsed.select(evaluated_once(event_id.alias("event_id"), event_ts.alias("event_ts")))
+
+
 def is_valid() -> Column:
     """Whether a flattened delivery passed validation."""
     return F.isnull("reason")

@@ -7,19 +7,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logvitals.functions.joins import might_match
+from logvitals.functions.joins import might_match, split_by_match
 from logvitals.sources.scratch import staged
 from logvitals.sources.table import REMOVED, Table
 
 
-def matching(table: Table, rows: DataFrame, within: Column | None = None) -> DataFrame:
-    """The stored rows with the keys of ``rows``, all of which meet the condition ``within``.
-
-    A stream knows that condition from its state. Without one, a first pass over keys and times alone finds it.
-    """
-    if within is None:
-        within = table.around(might_match(table.read(), rows, table.key))
-    return table.read(within).join(rows, list(table.key), "left_semi")
+def matching(table: Table, rows: DataFrame) -> DataFrame:
+    """The stored rows with the keys of ``rows``."""
+    return table.read(_periods_with(table, rows)).join(rows, list(table.key), "left_semi")
 
 
 def upsert(
@@ -30,18 +25,37 @@ def upsert(
     within: Column | None = None,
     complete: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
-    """Store each of ``rows``, one per key, unless the stored row comes before it or ties in ``best_first``.
+    """Store each key's first of ``rows`` in ``best_first``, unless the stored row comes before it or ties.
 
-    ``complete`` is given both kinds of row, to fill in what the order needs and the table does not keep.
+    Hashes show which keys occur more than once, and only their rows are shuffled to compete. ``rows`` is read several
+    times, so it should be stored. A stream knows from its state ``within`` which periods their stored rivals lie.
+    ``complete`` is given both kinds of competing row, to fill in what the order needs and they do not carry.
     """
     table = table.pinned()
-    if not table.exists():
-        table.append(rows, label)
-    elif not table.has(label):
-        rows = staged(rows)
-        stored = matching(table, rows, within).withColumn(REMOVED, F.lit(True))
-        contest = stored.unionByName(rows.withColumn(REMOVED, F.lit(False)), allowMissingColumns=True)
-        place = F.row_number().over(Window.partitionBy(*table.key).orderBy(*best_first, F.desc(REMOVED)))
-        ranked = (complete(contest) if complete else contest).withColumn("_lost", place > 1)
-        # What changes: the newcomers that won and the stored rows that lost.
-        table.amend(ranked.where(F.col("_lost") == F.col(REMOVED)), label)
+    if table.has(label):
+        return
+    if within is None:
+        within = _periods_with(table, rows) if table.exists() else F.lit(True)
+
+    def marked(side: DataFrame, is_stored: bool) -> DataFrame:
+        return side.withColumns({"_hash": F.xxhash64(*table.key), REMOVED: F.lit(is_stored)})
+
+    def challenged(stored: DataFrame) -> DataFrame:
+        return split_by_match(marked(stored.dropna(subset=list(table.key)), True), repeated, ["_hash"])[0]
+
+    rows = marked(rows, False)
+    both = rows.unionByName(marked(table.added(within), True), allowMissingColumns=True)
+    counted = both.groupBy("_hash").agg(((F.count("*") > 1) & ~F.every(REMOVED)).alias("is_repeated"))
+    repeated = staged(counted.where("is_repeated").select("_hash"))
+    contest, unopposed = split_by_match(rows, repeated, ["_hash"])
+    contest = contest.unionByName(marked(table.read(within, narrow=challenged), True), allowMissingColumns=True)
+    place = F.row_number().over(Window.partitionBy(*table.key).orderBy(*best_first, F.desc(REMOVED)))
+    ranked = (complete(contest) if complete else contest).withColumn("_lost", place > 1)
+    # What changes: the newcomers that won and the stored rows that lost.
+    changes = ranked.where(F.col("_lost") == F.col(REMOVED)).unionByName(unopposed, allowMissingColumns=True)
+    (table.amend if table.exists() else table.append)(changes, label)
+
+
+def _periods_with(table: Table, rows: DataFrame) -> Column:
+    """A condition for the periods that hold the keys of ``rows``, from a pass over keys and times alone."""
+    return table.around(might_match(table.added(), rows, table.key))

@@ -13,6 +13,7 @@ from itertools import takewhile
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logvitals.functions.joins import might_match
 from logvitals.operators import changes, gold, silver
 from logvitals.plans import build, merge
 from logvitals.sources.schemas import GOLD_KEY
@@ -23,7 +24,7 @@ from logvitals.sources.warehouse import Warehouse
 
 def upsert_silver(warehouse: Warehouse, flat: DataFrame, label: str, within: Column | None = None) -> None:
     """Let flattened deliveries compete with the stored copies, which lie ``within`` some hours, if those are known."""
-    events = build.uncorrected(warehouse, silver.latest_copies(silver.request_copies(flat)))
+    events = build.uncorrected(warehouse, silver.request_copies(flat))
     with_payloads = partial(_with_tied_payloads, warehouse)
     merge.upsert(warehouse.silver, events, silver.latest_first(), label, within, with_payloads)
 
@@ -69,7 +70,7 @@ def merge_into_silver(warehouse: Warehouse, records: DataFrame, label: str) -> N
     """
     merged, events = warehouse.merged_changes, warehouse.silver.pinned()
     warehouse.rejected_changes.append(records.where(~changes.is_usable()), label)
-    merge.upsert(merged, changes.deciding(records), changes.newest_first(), label)
+    merge.upsert(merged, staged(changes.deciding(records)), changes.newest_first(), label)
     if not events.has(label):
         decisions = staged(merge.matching(merged, merged.changes(label)))
         events.swap(merge.matching(events, decisions), changes.silver_rows(decisions), label)
@@ -88,14 +89,13 @@ def apply_changes(warehouse: Warehouse, records: DataFrame, label: str) -> DataF
 def _with_tied_payloads(warehouse: Warehouse, contest: DataFrame) -> DataFrame:
     """Silver keeps only a digest of each payload. Where a different one landed at the same instant, ask Bronze."""
     contest = staged(contest)
-    copy = ["landed_at", "payload_digest"]
-    digests = [F.max(F.when(side, F.col("payload_digest"))) for side in (F.col(REMOVED), ~F.col(REMOVED))]
-    rivals = contest.groupBy("event_id", "landed_at").agg(digests[0].alias("payload_digest"), digests[1].alias("rival"))
-    ties = rivals.where(F.col("payload_digest") != F.col("rival"))
+    instant, copy = ["event_id", "landed_at"], ["landed_at", "payload_digest"]
+    rivals = contest.groupBy(instant).agg((F.min("payload_digest") != F.max("payload_digest")).alias("differ"))
+    ties = staged(contest.where(F.isnull("raw_payload")).join(rivals.where("differ"), instant).select(copy))
     if ties.isEmpty():
         return contest
-    ties = staged(ties)
-    found = warehouse.bronze.read(warehouse.bronze.at(ties)).select("landed_at", silver.payload_digest(), "raw_payload")
+    landed = might_match(warehouse.bronze.read(warehouse.bronze.at(ties)), ties, ["landed_at"])
+    found = landed.select("landed_at", silver.payload_digest(), "raw_payload")
     payloads = found.join(ties, copy, "left_semi").distinct().withColumnRenamed("raw_payload", "stored_payload")
     return contest.join(payloads, copy, "left").withColumn("raw_payload", F.coalesce("raw_payload", "stored_payload"))
 

@@ -18,7 +18,7 @@ from logvitals.sources.scratch import hadoop_path, matching_paths
 
 ALL_FILES = 2**31 - 1
 
-_BATCH_BYTES_PER_CORE = 32 << 20
+_BATCH_BYTES_PER_CORE = 16 << 20
 
 
 @dataclass(frozen=True)

@@ -18,6 +18,8 @@ from logvitals.sources.scratch import PARQUET_SETTINGS
 _CLUSTER_FOLDERS = 8
 _MOST_LISTED = 10_000
 _MOST_INSTANTS = 500
+# Tasks cannot share a row group, and one of the default size holds a million payloads to parse.
+_ROW_GROUP_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -79,12 +81,12 @@ class Layout:
         return reduce(lambda kept, condition: kept.where(condition), conditions, rows)
 
     def _write(self, rows: DataFrame, location: str) -> None:
-        folders, options = self._folders(), {}
+        folders, options = self._folders(), {"parquet.block.size": _ROW_GROUP_BYTES}
         if self.time_column:
             rows = rows.withColumn("period", self.own_period())
         if self.cluster_by:
             rows = rows.withColumn("cluster", _cluster_of(F.col(self.cluster_by)))
-            options = {f"parquet.bloom.filter.{on}": True for on in (f"enabled#{self.cluster_by}", "adaptive.enabled")}
+            options |= {f"parquet.bloom.filter.{on}": True for on in (f"enabled#{self.cluster_by}", "adaptive.enabled")}
         if self.sort_by:
             # Rebalancing gives each folder files of a good size, and splits a busy folder over many tasks.
             rows = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *self.sort_by)

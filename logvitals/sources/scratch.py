@@ -16,8 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logvitals.session import overridden
 
-# Unlike Spark's default encoding, these timestamps carry statistics, so time filters can skip row groups.
-PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+PARQUET_SETTINGS = {
+    # Unlike Spark's default encoding, these timestamps carry statistics, so time filters can skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Logs are full of hexadecimal ids, which the default codec cannot shorten.
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 # Once a table is written, nothing reads the shuffles that made it, so they need not wait for the garbage collector.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 

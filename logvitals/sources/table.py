@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import dataclasses
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -60,18 +60,25 @@ class Table(Layout):
         """Whether the write with this label has been committed."""
         return bool(label) and any(commit.label == label for commit in self.commits())
 
-    def read(self, *conditions: Column) -> DataFrame:
-        """The current rows. Conditions from :meth:`during`, :meth:`around` and :meth:`of` skip whole folders."""
-        commits = self._current_commits()
-        rows = self.scan(commits, *conditions)
-        amendments = [commit for commit in commits if commit.kind in ("amend", "fold")]
+    def read(self, *conditions: Column, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows. Conditions from :meth:`during`, :meth:`around` and :meth:`of` skip whole folders.
+
+        ``narrow`` drops unwanted rows as they are scanned, before they are shuffled to meet the removals.
+        """
+        table = self.pinned()
+        rows = narrow(table.added(*conditions)) if narrow else table.added(*conditions)
+        amendments = [commit for commit in table._current_commits() if commit.kind in ("amend", "fold")]
         if amendments and self.key:
             removals = self.scan(amendments, F.col(REMOVED), *conditions).alias("removal")
             matches = [F.col(f"row.{name}") == F.col(f"removal.{name}") for name in self.key]
             is_later = F.col("row.commit") < F.col("removal.commit")
-            rows = rows.where(~F.col(REMOVED)).alias("row").join(removals, [*matches, is_later], "left_anti")
+            rows = rows.alias("row").join(removals, [*matches, is_later], "left_anti")
         return rows.select(self.columns)
 
+    def added(self, *conditions: Column) -> DataFrame:
+        """The current rows and some that have been removed since, which takes no join."""
+        return self.scan(self._current_commits(), ~F.col(REMOVED), *conditions)
+
     def scan(self, commits: Sequence[Commit], *conditions: Column) -> DataFrame:
         """The rows that some writes added and removed, told apart by ``is_removed``."""
         return self._read(list(map(self._location, commits)), conditions, f"{REMOVED} boolean", "commit string")

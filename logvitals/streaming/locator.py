@@ -26,14 +26,17 @@ class Locator:
         self._before_start = set(table.commits())
         self._key = F.xxhash64(*table.key).alias("_key")
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add to a stream, which must then run in update mode, a row per key with all the periods it was seen in."""
+    def attach(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """Add to a stream, which must then run in update mode, a row per repeated key with the periods it was seen in.
+
+        ``keys`` comes from the same source, and has at least the key and time of each of ``rows``.
+        """
         table = self._table
         reader = rows.sparkSession.readStream.schema(table.schema).option("recursiveFileLookup", True)
         written = reader.parquet(f"{table.path}/commit=*.{{replace,append,amend}}.[^{STREAM_MARK}]*")
-        own, others = (self._timed(side).select(self._key, table.own_period().alias("_at")) for side in (rows, written))
+        own, others = (self._timed(side).select(self._key, table.own_period().alias("_at")) for side in (keys, written))
         sightings = [F.collect_set("_at").alias("_periods"), F.count("*").alias("_seen")]
-        state = own.union(others).groupBy("_key").agg(*sightings)
+        state = own.union(others).groupBy("_key").agg(*sightings).where(F.col("_seen") > 1)
         return rows.unionByName(state, allowMissingColumns=True)
 
     def detach(self, batch: DataFrame, label: str) -> tuple[DataFrame, Column]:

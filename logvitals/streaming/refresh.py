@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logvitals.operators import bronze, changes, silver
 from logvitals.plans import merge, reports, update
 from logvitals.sources.journal import ALL_FILES
+from logvitals.sources.scratch import staged
 from logvitals.sources.table import Table
 from logvitals.sources.warehouse import Warehouse
 from logvitals.streaming import feed, notifications
@@ -25,7 +26,11 @@ from logvitals.streaming.runtime import EVERY_MINUTE, UNTIL_DRAINED, Schedule, f
 def follow_bronze(
     warehouse: Warehouse, checkpoint: str, schedule: Schedule = EVERY_MINUTE, files_per_batch: int | None = None
 ) -> StreamingQuery:
-    """Keep Quarantine, Silver, Gold and Serving in step with whatever any ingest job appends to Bronze."""
+    """Keep Quarantine, Silver, Gold and Serving in step with whatever any ingest job appends to Bronze.
+
+    A run until drained takes its backlog as one batch, unless ``files_per_batch`` is given: the parts of a backlog may
+    all touch the same hours, which each would read again.
+    """
 
     def refresh(flat: DataFrame, label: str, hours: Column) -> None:
         warehouse.quarantine.append(_not_yet_quarantined(warehouse, silver.quarantined(flat)), label)
@@ -33,8 +38,9 @@ def follow_bronze(
         update.update_gold(warehouse, label)
         update.update_serving(warehouse, label)
 
-    flat = silver.flatten(warehouse.bronze.stream(files_per_batch))
-    return _start_located(flat, warehouse.silver, refresh, checkpoint, schedule)
+    landed = warehouse.bronze.stream(files_per_batch or (ALL_FILES if schedule.until_drained else None))
+    flat = silver.flatten(landed)
+    return _start_located(flat, silver.sightings(landed), warehouse.silver, refresh, checkpoint, schedule)
 
 
 def refresh_silver(
@@ -61,7 +67,8 @@ def refresh_layers(
             update.update_gold(warehouse, label)
             update.update_serving(warehouse, label)
 
-    return _start_located(silver.flatten(bronze.stamped(deliveries)), warehouse.silver, refresh, checkpoint, schedule)
+    flat = silver.flatten(bronze.stamped(deliveries))
+    return _start_located(flat, silver.sightings(deliveries), warehouse.silver, refresh, checkpoint, schedule)
 
 
 def track_changes(
@@ -70,9 +77,9 @@ def track_changes(
     """Keep each event's deciding change in ``latest_changes``. Deletes stay there, to outrank stragglers."""
 
     def track(batch: DataFrame, label: str, hours: Column) -> None:
-        merge.upsert(warehouse.latest_changes, changes.deciding(batch), changes.newest_first(), label, hours)
+        merge.upsert(warehouse.latest_changes, staged(changes.deciding(batch)), changes.newest_first(), label, hours)
 
-    return _start_located(records, warehouse.latest_changes, track, checkpoint, schedule)
+    return _start_located(records, records, warehouse.latest_changes, track, checkpoint, schedule)
 
 
 def catch_up(warehouse: Warehouse, progress: str) -> None:
@@ -84,7 +91,12 @@ def catch_up(warehouse: Warehouse, progress: str) -> None:
 
 
 def _start_located(
-    rows: DataFrame, table: Table, apply: Callable[[DataFrame, str, Column], None], checkpoint: str, schedule: Schedule
+    rows: DataFrame,
+    keys: DataFrame,
+    table: Table,
+    apply: Callable[[DataFrame, str, Column], None],
+    checkpoint: str,
+    schedule: Schedule,
 ) -> StreamingQuery:
     """Call ``apply(batch, label, within)``, where ``within`` covers the rows of ``table`` with the batch's keys."""
     locator = Locator(table)
@@ -93,7 +105,7 @@ def _start_located(
         own_rows, within = locator.detach(batch, label)
         apply(own_rows, label, within)
 
-    return start_batches(locator.attach(rows), located, checkpoint, schedule, keeps_all_keys=True)
+    return start_batches(locator.attach(rows, keys), located, checkpoint, schedule, keeps_all_keys=True)
 
 
 def _not_yet_quarantined(warehouse: Warehouse, invalid: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future
 from contextlib import contextmanager
 
@@ -34,16 +35,32 @@ def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
 
 def rows_read(spark: SparkSession, query: StreamingQuery) -> int:
     """How many rows the jobs of one run of a stream read from files."""
+    return stage_total(spark, query.runId, "inputRecords")
+
+
+def job_group(spark: SparkSession, work: Callable[[], object]) -> str:
+    """Do ``work`` in a job group of its own, and return the group's name."""
+    group = uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return group
+
+
+def stage_total(spark: SparkSession, group: str, metric: str) -> int:
+    """One metric, summed over the stages of a job group."""
     context = spark.sparkContext
     tracker, scala = context.statusTracker(), context._jsc.sc()
     scala.listenerBus().waitUntilEmpty()
     store, stages = scala.statusStore(), set()
-    for job in tracker.getJobIdsForGroup(query.runId):
+    for job in tracker.getJobIdsForGroup(group):
         # A long session soon forgets skipped stages, which read nothing. Those that ran must all be known still.
         known = list(filter(None, map(tracker.getStageInfo, tracker.getJobInfo(job).stageIds)))
         assert sum(stage.numCompletedTasks for stage in known) >= store.job(job).numCompletedTasks()
         stages.update(stage.stageId for stage in known)
-    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+    return sum(getattr(store.lastStageAttempt(stage), metric)() for stage in stages)
 
 
 @contextmanager
