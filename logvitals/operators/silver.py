@@ -99,6 +99,11 @@ def payload_digest() -> Column:
     return F.xxhash64("raw_payload").alias("payload_digest")
 
 
+def slimmed(flat: DataFrame) -> DataFrame:
+    """Flattened deliveries with their ``payload_digest``. Only the invalid ones keep their payload."""
+    return flat.withColumns({"payload_digest": payload_digest(), "raw_payload": F.when(~is_valid(), flat.raw_payload)})
+
+
 def valid_deliveries(deliveries: DataFrame) -> DataFrame:
     """The flattened deliveries that passed validation, heartbeats and copies included."""
     return flatten(deliveries).where(is_valid())
@@ -106,7 +111,8 @@ def valid_deliveries(deliveries: DataFrame) -> DataFrame:
 
 def request_copies(flat: DataFrame) -> DataFrame:
     """The flattened deliveries that compete for a place in Silver. Heartbeats and invalid copies displace nothing."""
-    return flat.where(is_valid() & is_request()).select(*SILVER_COLUMNS, "raw_payload", payload_digest())
+    digest = "payload_digest" if "payload_digest" in flat.columns else payload_digest()
+    return flat.where(is_valid() & is_request()).select(*SILVER_COLUMNS, "raw_payload", digest)
 
 
 def latest_copies(copies: DataFrame) -> DataFrame:

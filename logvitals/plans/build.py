@@ -52,8 +52,7 @@ def build_quarantine(warehouse: Warehouse, flat: DataFrame) -> None:
 def build_silver(warehouse: Warehouse, deliveries: DataFrame) -> None:
     """Store Quarantine and Silver from one parse. Merged changes and released deliveries stay in force."""
     table = warehouse.silver.pinned()
-    slim = {"payload_digest": silver.payload_digest(), "raw_payload": F.when(~silver.is_valid(), F.col("raw_payload"))}
-    flat = staged(silver.flatten(deliveries).withColumns(slim))
+    flat = staged(silver.slimmed(silver.flatten(deliveries)))
     build_quarantine(warehouse, flat)
 
     def with_released(copies: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def run_in_landing_order(
         rows = batch.count()
         files = max(math.ceil(rows / rows_per_file), min(cores, rows // _FEWEST_ROWS_PER_CORE), 1)
         # The second key lets the flood that lands at one instant after a stall be cut up too.
-        ordered.append(batch.repartitionByRange(files, "landed_at", F.xxhash64("channel_id", "offset_token")), label)
+        ordered.append(batch.repartitionByRange(files, "landed_at", F.xxhash64(*ordered.columns)), label)
 
     return run_chain(
         schedule,

@@ -39,7 +39,7 @@ def follow_bronze(
         update.update_serving(warehouse, label)
 
     landed = warehouse.bronze.stream(files_per_batch or (ALL_FILES if schedule.until_drained else None))
-    flat = silver.flatten(landed)
+    flat = silver.slimmed(silver.flatten(landed))
     return _start_located(flat, silver.sightings(landed), warehouse.silver, refresh, checkpoint, schedule)
 
 
@@ -85,7 +85,7 @@ def track_changes(
 def catch_up(warehouse: Warehouse, progress: str) -> None:
     """Bring the layers, the alert outbox and the incident reports up to date with what ingest jobs have landed."""
     finish(follow_bronze(warehouse, f"{progress}/layers", UNTIL_DRAINED))
-    landed = warehouse.bronze.stream(ALL_FILES)
+    landed = warehouse.bronze.stream(ALL_FILES).select("raw_payload", "landed_at")
     feed.run_in_landing_order(notifications.notify_alerts, landed, warehouse, f"{progress}/alerts", UNTIL_DRAINED)
     reports.publish_incident_report(warehouse, warehouse.silver.read(), warehouse.gold.read())
 

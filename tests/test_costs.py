@@ -9,6 +9,8 @@ import pyarrow.parquet as pq
 from logvitals.operators import silver
 from logvitals.plans import landing, update
 from logvitals.sources.warehouse import Warehouse
+from logvitals.streaming import refresh
+from logvitals.streaming.runtime import UNTIL_DRAINED, finish
 from tests import awkward
 from tests.comparison import tuples
 from tests.helpers import job_group, stage_total
@@ -42,3 +44,11 @@ def test_sightings_miss_no_id_and_time_that_the_full_parse_finds(spark):
     rows = frame(spark, [*awkward.inputs()["log_deliveries"], *(delivery(payload(name)) for name in ids)])
     parsed = silver.flatten(rows).select("event_id", "event_ts").where("event_ts IS NOT NULL")
     assert parsed.count() > len(ids) and parsed.exceptAll(silver.sightings(rows)).isEmpty()
+
+
+def test_a_follower_copies_no_valid_payload_and_still_settles_ties_within_a_batch(spark, warehouse):
+    tied = [delivery(payload("tied", message=message)) for message in "adcb"]
+    landing.append_deliveries(warehouse, frame(spark, padded(range(600)) + tied), "all")
+    finish(query := refresh.follow_bronze(warehouse, warehouse.location("progress"), UNTIL_DRAINED))
+    assert stage_total(spark, query.runId, "outputBytes") < 60 * PADDING
+    assert tuples(warehouse.silver.read().groupBy("message").count()) == [("d", 1), ("served", 600)]
