@@ -13,6 +13,7 @@ from logvitals.operators.silver import SILVER_COLUMNS
 from logvitals.plans import landing
 from logvitals.queries import recording
 from logvitals.queries.recording import Source
+from logvitals.session import overridden
 from logvitals.sources.inputs import stream_input
 from logvitals.sources.journal import Journal
 from logvitals.sources.scratch import new_folder
@@ -25,13 +26,14 @@ def _stream(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return stream_input(spark, recording.folder(source), name)
 
 
-def _in_batches(rows: DataFrame, time: str, batches: int) -> DataFrame:
-    """A recording as a stream of so many batches of consecutive times, however many files it was kept in."""
+def _in_batches(rows: DataFrame, batches: int) -> DataFrame:
+    """A recording as a stream of so many batches, however many files it was kept in, for jobs that take any order."""
     spark = rows.sparkSession
-    files = max(math.ceil(rows.count() / feed.ROWS_PER_FILE), spark.sparkContext.defaultParallelism, batches) // batches
+    share = math.ceil(rows.count() / max(spark.sparkContext.defaultParallelism, batches))
     played = Journal(spark, new_folder(spark, "played"), rows.schema.toDDL())
-    played.append(rows.repartitionByRange(files * batches, time, F.xxhash64(*rows.columns)), "recording")
-    return played.stream(files).drop("origin")
+    with overridden(spark, {"spark.sql.files.maxRecordsPerFile": str(min(share, feed.ROWS_PER_FILE))}):
+        played.append(rows, "recording")
+    return played.stream(math.ceil(len(played.read().inputFiles()) / batches)).drop("origin")
 
 
 def _drained(job: feed.Job, stream: DataFrame) -> Warehouse:
@@ -64,13 +66,13 @@ def broker_ingest(spark: SparkSession, source: Source) -> DataFrame:
 
 def silver_refresh(spark: SparkSession, source: Source, batches: int = 2) -> DataFrame:
     """Silver, kept current by upserts with no limit on lateness."""
-    deliveries = _in_batches(recording.landed(spark, source), "landed_at", batches)
+    deliveries = _in_batches(recording.landed(spark, source), batches)
     return _drained(refresh.refresh_silver, deliveries).silver.read().select(*SILVER_COLUMNS)
 
 
 def medallion_refresh(spark: SparkSession, source: Source, batches: int = 2) -> DataFrame:
     """Serving, at the end of the live chain through Bronze, Silver and Gold."""
-    deliveries = _in_batches(recording.landed(spark, source), "landed_at", batches)
+    deliveries = _in_batches(recording.landed(spark, source), batches)
     return _drained(refresh.refresh_layers, deliveries).serving.read()
 
 
@@ -85,7 +87,7 @@ def shared_bronze_refresh(spark: SparkSession, source: Source) -> DataFrame:
 
 def cdc_latest(spark: SparkSession, source: Source, batches: int = 2) -> DataFrame:
     """The current state of every event that the change records have not deleted."""
-    records = _in_batches(recording.table(spark, source, "event_changes"), "changed_at", batches)
+    records = _in_batches(recording.table(spark, source, "event_changes"), batches)
     return changes.current_state(_drained(refresh.track_changes, records).latest_changes.read())
 
 

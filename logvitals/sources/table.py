@@ -19,6 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logvitals.functions.joins import split_by_match
 from logvitals.sources.layout import Layout, check_label
 from logvitals.sources.scratch import hadoop_path, matching_paths
 
@@ -38,11 +39,15 @@ class Commit(NamedTuple):
 
 @dataclasses.dataclass(frozen=True)
 class Table(Layout):
-    """``key`` identifies a row when it is removed. Every ``fold_after`` small writes are folded into one."""
+    """``key`` identifies a row when it is removed. Every ``fold_after`` small writes are folded into one.
+
+    A table that ``is_large`` is scanned twice by a read, so that only rows that may have been removed are shuffled.
+    """
 
     key: tuple[str, ...] = ()
     fold_after: int = 30
     snapshot: tuple[Commit, ...] | None = None
+    is_large: bool = False
 
     def pinned(self) -> Table:
         """The table as it is now. A write through it fails if the table has changed since."""
@@ -72,7 +77,9 @@ class Table(Layout):
             removals = self.scan(amendments, F.col(REMOVED), *conditions).alias("removal")
             matches = [F.col(f"row.{name}") == F.col(f"removal.{name}") for name in self.key]
             is_later = F.col("row.commit") < F.col("removal.commit")
-            rows = rows.alias("row").join(removals, [*matches, is_later], "left_anti")
+            is_split = self.is_large and not narrow
+            doubtful, kept = split_by_match(rows, removals, self.key) if is_split else (rows, rows.limit(0))
+            rows = doubtful.alias("row").join(removals, [*matches, is_later], "left_anti").union(kept)
         return rows.select(self.columns)
 
     def added(self, *conditions: Column) -> DataFrame:

@@ -37,7 +37,7 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/")
         by_minute = {"key": schemas.GOLD_KEY, "time_column": "minute_bucket", "sort_by": schemas.GOLD_KEY}
-        by_event = {"key": ("event_id",)}
+        by_event = {"key": ("event_id",), "is_large": True}
 
         def by_hour(time: str) -> dict:
             return {"time_column": time, "period": clock.HOUR, "sort_by": (time,)}

@@ -8,13 +8,14 @@ import pyarrow.parquet as pq
 
 from logvitals.operators import silver
 from logvitals.plans import landing, update
+from logvitals.queries import streams
 from logvitals.sources.warehouse import Warehouse
 from logvitals.streaming import refresh
 from logvitals.streaming.runtime import UNTIL_DRAINED, finish
 from tests import awkward
 from tests.comparison import tuples
 from tests.helpers import job_group, stage_total
-from tests.samples import at, delivery, frame, payload
+from tests.samples import at, delivery, frame, payload, write_inputs
 
 PADDING = 8000
 
@@ -52,3 +53,15 @@ def test_a_follower_copies_no_valid_payload_and_still_settles_ties_within_a_batc
     finish(query := refresh.follow_bronze(warehouse, warehouse.location("progress"), UNTIL_DRAINED))
     assert stage_total(spark, query.runId, "outputBytes") < 60 * PADDING
     assert tuples(warehouse.silver.read().groupBy("message").count()) == [("d", 1), ("served", 600)]
+
+
+def test_neither_playing_a_recording_nor_reading_amended_silver_shuffles_all_rows(cluster_like, tmp_path):
+    rows = [delivery(payload(number % 995), at(seconds=number)) for number in range(1000)]
+    folder, found = write_inputs(tmp_path, log_deliveries=rows), []
+
+    def run():
+        found.extend(tuples(streams.silver_refresh(cluster_like, folder).select("landed_at")))
+
+    # The stream's own jobs run in another group.
+    assert 0 < stage_total(cluster_like, job_group(cluster_like, run), "shuffleWriteRecords") < 100
+    assert found == [(at(seconds=number),) for number in range(5, 1000)]
