@@ -13,7 +13,7 @@ from itertools import takewhile
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logvitals.functions.joins import might_match
+from logvitals.functions.joins import might_match, split_by_match
 from logvitals.operators import changes, gold, silver
 from logvitals.plans import build, merge
 from logvitals.sources.schemas import GOLD_KEY
@@ -37,7 +37,9 @@ def update_gold(warehouse: Warehouse, label: str) -> None:
     elif not health.has(label):
         touched = staged(_unfollowed(events, health).select("service", gold.minute_bucket()).distinct())
         hours = events.around(touched.withColumnRenamed("minute_bucket", "event_ts"))
-        new = gold.service_health(_among(events.read(hours).select("*", gold.minute_bucket()), touched))
+        # A minute passes the filter with all its events or none, so the exact join can wait until they are summed up.
+        near, _ = split_by_match(events.read(hours).select("*", gold.minute_bucket()), touched, GOLD_KEY)
+        new = _among(gold.service_health(near), touched)
         health.swap(_among(health.read(health.at(touched)), touched), new, label)
 
 
@@ -108,4 +110,5 @@ def _unfollowed(leader: Table, follower: Table) -> DataFrame:
 
 
 def _among(rows: DataFrame, minutes: DataFrame) -> DataFrame:
-    return rows.join(minutes, list(GOLD_KEY), "left_semi")
+    # Minutes compress so well that millions of them would pass for a table small enough to broadcast.
+    return rows.join(minutes.select(*GOLD_KEY).distinct().hint("merge"), list(GOLD_KEY))

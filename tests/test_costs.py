@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from random import Random
 
 import pyarrow.parquet as pq
@@ -15,7 +16,7 @@ from logvitals.streaming.runtime import UNTIL_DRAINED, finish
 from tests import awkward
 from tests.comparison import tuples
 from tests.helpers import job_group, stage_total
-from tests.samples import at, delivery, frame, payload, write_inputs
+from tests.samples import at, delivery, event, frame, payload, write_inputs
 
 PADDING = 8000
 
@@ -65,3 +66,13 @@ def test_neither_playing_a_recording_nor_reading_amended_silver_shuffles_all_row
     # The stream's own jobs run in another group.
     assert 0 < stage_total(cluster_like, job_group(cluster_like, run), "shuffleWriteRecords") < 100
     assert found == [(at(seconds=number),) for number in range(5, 1000)]
+
+
+def test_gold_sums_up_the_events_of_a_touched_minute_before_it_shuffles_them(cluster_like, tmp_path):
+    warehouse = Warehouse(cluster_like, str(tmp_path))
+    for label, numbers in (("first", range(2000)), ("second", [2000])):
+        events = [event(number, at(number % 2)) for number in numbers]
+        warehouse.silver.append(frame(cluster_like, events, warehouse.silver.schema), label)
+        group = job_group(cluster_like, partial(update.update_gold, warehouse, label))
+    assert stage_total(cluster_like, group, "shuffleWriteRecords") < 100
+    assert tuples(warehouse.gold.read().select("minute_bucket", "request_count")) == [(at(), 1001), (at(1), 1000)]
