@@ -81,7 +81,9 @@ def _watch(spark: SparkSession, options: Namespace) -> None:
     """Run one of the event-time streams that append rows once they are final."""
     job, deliveries = _WATCHES[options.table], feed.arrivals(spark, options.source)
     warehouse, schedule = Warehouse(spark, options.warehouse), _schedule(options)
-    print(feed.run_in_landing_order(job, deliveries, warehouse, options.progress, schedule, options.files_per_batch))
+    needed = bounded.might_be_failure() if job is notifications.record_failure_pairs else None
+    progress, files = options.progress, options.files_per_batch
+    print(feed.run_in_landing_order(job, deliveries, warehouse, progress, schedule, files, needed=needed))
 
 
 def _catch_up(spark: SparkSession, options: Namespace) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logvitals.operators import changes
@@ -42,11 +42,11 @@ def _drained(job: feed.Job, stream: DataFrame) -> Warehouse:
     return warehouse
 
 
-def _replayed(spark: SparkSession, source: Source, job: feed.Job) -> Warehouse:
+def _replayed(spark: SparkSession, source: Source, job: feed.Job, needed: Column | None = None) -> Warehouse:
     """A recording is complete, so each delivery can arrive exactly when it says it landed."""
     warehouse = Warehouse.scratch(spark)
     deliveries = _stream(spark, source, "log_deliveries").withColumn("arrived_at", F.col("landed_at"))
-    feed.run_in_landing_order(job, deliveries, warehouse, warehouse.location("progress"), UNTIL_DRAINED)
+    feed.run_in_landing_order(job, deliveries, warehouse, warehouse.location("progress"), UNTIL_DRAINED, needed=needed)
     return warehouse
 
 
@@ -118,4 +118,4 @@ def stream_alert_notifications(spark: SparkSession, source: Source) -> DataFrame
 
 def stream_failure_pairs(spark: SparkSession, source: Source) -> DataFrame:
     """Each failed request with the failure it met in its dependency."""
-    return _replayed(spark, source, notifications.record_failure_pairs).failure_pairs.read()
+    return _replayed(spark, source, notifications.record_failure_pairs, bounded.might_be_failure()).failure_pairs.read()

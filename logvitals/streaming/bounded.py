@@ -37,6 +37,15 @@ def is_on_time() -> Column:
     return lag.between(-MAX_EARLY_SECONDS * clock.SECOND, MAX_LATE_SECONDS * clock.SECOND)
 
 
+def might_be_failure() -> Column:
+    """Whether a delivery could hold a server error, told without parsing it.
+
+    It cannot if every ``status_code`` in it is a plain number from 100 to 499, and no escape could spell that key.
+    """
+    unusual_status = F.col("raw_payload").rlike(r'"status_code"\s*+:\s*+(?![1-4][0-9][0-9]\s*+[,}])')
+    return unusual_status | F.col("raw_payload").rlike(r"\\u00[5-7]")
+
+
 def counted_copies(deliveries: DataFrame, reported: bool = True) -> DataFrame:
     """The valid requests that landed on time. The others are ``reported`` as ``outside_limit`` or ``ahead_of_clock``.
 

@@ -10,13 +10,14 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logvitals.functions import clock
 from logvitals.sources import inputs, schemas
 from logvitals.sources.journal import Journal
+from logvitals.sources.scratch import staged
 from logvitals.sources.warehouse import Warehouse
 from logvitals.streaming.runtime import EVERY_MINUTE, RunReport, Schedule, run_chain, start_batches
 
@@ -41,12 +42,18 @@ def run_in_landing_order(
     schedule: Schedule = EVERY_MINUTE,
     files_per_batch: int | None = None,
     rows_per_file: int = ROWS_PER_FILE,
+    needed: Column | None = None,
 ) -> RunReport:
-    """Run ``job`` on a stream that yields all its new files in each batch. ``progress`` also holds the sorted copy."""
+    """Run ``job`` on a stream that yields all its new files in each batch. ``progress`` also holds the sorted copy.
+
+    Where the job ignores all deliveries but the ``needed`` ones, only those are sorted, parsed and reported on.
+    """
     ordered = Journal(warehouse.spark, f"{progress}/ordered", deliveries.drop("origin").schema.toNullable().toDDL())
     cores = warehouse.spark.sparkContext.defaultParallelism
 
     def sort(batch: DataFrame, label: str) -> None:
+        if needed is not None:
+            batch = staged(batch.where(needed))
         rows = batch.count()
         files = max(math.ceil(rows / rows_per_file), min(cores, rows // _FEWEST_ROWS_PER_CORE), 1)
         # The second key lets the flood that lands at one instant after a stall be cut up too.

@@ -11,7 +11,7 @@ from logvitals.operators import silver
 from logvitals.plans import landing, update
 from logvitals.queries import streams
 from logvitals.sources.warehouse import Warehouse
-from logvitals.streaming import refresh
+from logvitals.streaming import bounded, feed, notifications, refresh
 from logvitals.streaming.runtime import UNTIL_DRAINED, finish
 from tests import awkward
 from tests.comparison import tuples
@@ -76,3 +76,15 @@ def test_gold_sums_up_the_events_of_a_touched_minute_before_it_shuffles_them(clu
         group = job_group(cluster_like, partial(update.update_gold, warehouse, label))
     assert stage_total(cluster_like, group, "shuffleWriteRecords") < 100
     assert tuples(warehouse.gold.read().select("minute_bucket", "request_count")) == [(at(), 1001), (at(1), 1000)]
+
+
+def test_only_possible_failures_are_fed_to_the_pairing_however_their_status_is_spelt(spark, warehouse, tmp_path):
+    spellings = [f'"status_code"{rest}' for rest in (":500", '\n: "503"', ": 499.5", ": 5e2", ": 100E1", ": 2000")]
+    spellings += ['"status\\u005Fcode": 500', '"inner": {"status_code": 200}, "status_code": 500']
+    texts = [payload(f"c{n}", dependency="db").replace('"status_code": 200', text) for n, text in enumerate(spellings)]
+    texts += [payload("down", service="db", status_code=500), *map(payload, range(1000))]
+    folder = write_inputs(tmp_path / "inputs", log_deliveries=list(map(delivery, texts)))
+    stream, progress = feed.arrivals(spark, f"{folder}/{{log_deliveries.parquet}}"), warehouse.location("progress")
+    job, needed = notifications.record_failure_pairs, bounded.might_be_failure()
+    assert feed.run_in_landing_order(job, stream, warehouse, progress, UNTIL_DRAINED, needed=needed).rows_received < 20
+    assert tuples(warehouse.failure_pairs.read()) == [("t", f"c{n}", "api", "down", "db") for n in range(8)]
