@@ -17,7 +17,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a statement in DuckDB over the inputs of a data folder."""
     with duckdb.connect(config={"temp_directory": ""}) as connection:
         connection.sql("SET TimeZone = 'UTC'")
-        for name in schemas.INPUTS:
+        for name in {*schemas.INPUTS, *(table.stem for table in Path(data_dir).glob("*.parquet"))}:
             path = Path(input_path(data_dir, name))
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         return connection.sql(sql).to_arrow_table()
